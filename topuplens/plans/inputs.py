@@ -1,0 +1,26 @@
+"""The inputs that most jobs start from."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from topuplens.operators.orders import orders_of
+from topuplens.operators.provinces import dictionary_of
+from topuplens.sources.tables import POSITION, read_log, read_table
+
+
+def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders_of(read_log(spark, data_dir))
+
+
+def read_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dictionary_of(read_table(spark, data_dir, "province_lines"))
+
+
+def load_label(records: DataFrame) -> str:
+    """A name for a load that depends only on which records it holds, not on their order or files.
+
+    A table that adds loads up uses it to recognise one that it has already taken.
+    """
+    count, checksum = records.selectExpr(
+        "count(*)", f"hex(ifnull(bit_xor(xxhash64({', '.join(POSITION)})), 0))"
+    ).first()
+    return f"load.{count}.{checksum}"

@@ -1,0 +1,93 @@
+"""Typed KPI tables that follow the log. None has a watermark, so no order is ever too late."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from topuplens.operators.kpis import GRAINS, MEASURE_SCHEMA, sums_by
+from topuplens.operators.orders import orders_of
+from topuplens.operators.provinces import with_province
+from topuplens.sinks.versioned import VersionedTable
+from topuplens.sources.streams import LogSource
+from topuplens.sources.tables import table_path
+from topuplens.streaming.base import StreamJob, retained_log
+from topuplens.streaming.dictionary import LoadedDictionary
+from topuplens.workspace import output_folder
+
+
+class RunningAggregate(StreamJob):
+    """A streaming aggregation of the orders whose changed rows are upserted after each batch.
+
+    The rows are totals, not increments, so writing a replayed batch again does no harm.
+    """
+
+    key: tuple[str, ...]
+    schema: str
+
+    def __init__(self, spark: SparkSession, source: LogSource, output: str, **options):
+        super().__init__(spark, source, output, **options)
+        self.table = VersionedTable(spark, f"{output}/table", self.schema, key=self.key)
+
+    def aggregate(self, orders: DataFrame) -> DataFrame:
+        return sums_by(orders, *self.key)
+
+    def writer(self) -> DataStreamWriter:
+        totals = self.aggregate(orders_of(self.log())).selectExpr(*self.table.columns)
+        return totals.writeStream.outputMode("update").foreachBatch(self._upsert)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
+        self.table.append(changed)
+
+
+class DayKpis(RunningAggregate):
+    key = GRAINS["day"]
+    schema = f"day string, {MEASURE_SCHEMA}"
+
+
+class HourKpis(RunningAggregate):
+    key = GRAINS["hour"]
+    schema = "day string, hour string, total bigint, succ bigint"
+
+
+class MinuteKpis(RunningAggregate):
+    key = GRAINS["minute"]
+    schema = "day string, hour string, minutes string, succ bigint, total_money double"
+
+
+class ProvinceKpis(RunningAggregate):
+    key = ("day", "province")
+    schema = "day string, province string, succ bigint"
+
+    def __init__(self, spark: SparkSession, source: LogSource, output: str, dictionary: str, **options):
+        super().__init__(spark, source, output, **options)
+        self.dictionary = LoadedDictionary(spark, dictionary)
+
+    def aggregate(self, orders: DataFrame) -> DataFrame:
+        return super().aggregate(with_province(orders, self.dictionary.current()))
+
+
+def stream_kpi_day(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep the running overview of each day: orders, successes, money and processing time."""
+    output = output_folder(spark, "kpi_day", output)
+    return DayKpis(spark, retained_log(data_dir), output).catch_up()
+
+
+def stream_kpi_hour(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep the running trend of orders and successes per hour."""
+    output = output_folder(spark, "kpi_hour", output)
+    return HourKpis(spark, retained_log(data_dir), output).catch_up()
+
+
+def stream_kpi_minute(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep running successes and money per minute; a minute with only failures shows zeros."""
+    output = output_folder(spark, "kpi_minute", output)
+    return MinuteKpis(spark, retained_log(data_dir), output).catch_up()
+
+
+def stream_kpi_province(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep the running count of successes per day and province name."""
+    output = output_folder(spark, "kpi_province", output)
+    dictionary = table_path(data_dir, "province_lines")
+    return ProvinceKpis(spark, retained_log(data_dir), output, dictionary).catch_up()
