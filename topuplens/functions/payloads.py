@@ -5,23 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sign, digits with an optional point, optional exponent. A plain cast also takes NaN, 5d and hex.
-DECIMAL_PATTERN = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# The characters of a decimal number. A cast alone would also take NaN, 5d, 0x10 and tabs.
+DECIMAL_CHARACTERS = r"^[-+0-9.,eE ]+\z"
 
-STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_unreadable",
-}
+STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', '_unreadable')"""
 
 
-def decimal_amount(text: str) -> Column:
-    """The text as a finite number, ignoring commas and outer spaces; otherwise null."""
-    bare = f"trim(replace({text}, ',', ''))"
-    return F.expr(f"""
-        CASE WHEN {bare} RLIKE r'{DECIMAL_PATTERN}'
-              AND abs(try_cast({bare} AS double)) < double('Infinity')
-        THEN try_cast({bare} AS double) END""")
+def decimal_number(text: str) -> Column:
+    """The text as a decimal number, ignoring commas and outer spaces; otherwise null."""
+    number = f"try_cast(replace({text}, ',', '') AS double)"
+    return F.expr(f"if({text} RLIKE r'{DECIMAL_CHARACTERS}', {number}, NULL)")
+
+
+def finite(number: str) -> Column:
+    """Null for a number too large for a double, which would spoil a running sum for good."""
+    return F.expr(f"if(abs({number}) < double('Infinity'), {number}, NULL)")
 
 
 def may_mention(payload: str, words: Sequence[str]) -> Column:
@@ -44,11 +43,10 @@ def with_json_object(rows: DataFrame, name: str, text: str, object_type: str) ->
     The parse sits in a generator because Catalyst copies an ordinary expression into every filter
     that it pushes down, which would parse each line once per condition.
     """
-    listed = F.expr(f"""concat('{{"_listed":[', {text}, ',null]}}')""")
-    parsed = F.from_json(listed, f"_listed array<{object_type}>, _unreadable string", STRICT_JSON)
+    listed = f"""concat('{{"_listed":[', {text}, ',null]}}')"""
+    schema = f"_listed array<{object_type}>, _unreadable string"
+    parsed = rows.selectExpr("*", f"inline(array(from_json({listed}, '{schema}', {STRICT_JSON})))")
     is_alone = "_unreadable IS NULL AND size(_listed) = 2 AND get(_listed, 1) IS NULL"
-    return (
-        rows.select("*", F.inline(F.array(parsed)))
-        .withColumn(name, F.expr(f"if({is_alone}, get(_listed, 0), NULL)"))
-        .drop("_listed", "_unreadable")
+    return parsed.selectExpr(
+        "* EXCEPT (_listed, _unreadable)", f"if({is_alone}, get(_listed, 0), NULL) AS {name}"
     )

@@ -10,22 +10,32 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-# yyyyMMddHHmmssSSS, with a year from 0001 and a time of day that exists.
-COMPACT_TIME_PATTERN = r"^(?!0000)[0-9]{8}(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9][0-9]{3}\z"
+# yyyyMMddHHmmssSSS with every field in its range, and no year 0000.
+COMPACT_TIME_PATTERN = (
+    r"^(?!0000)[0-9]{4}(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])"
+    r"(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9][0-9]{3}\z"
+)
 
 
-def compact_time(text: str) -> Column:
-    """The instant written as exactly 17 digits, yyyyMMddHHmmssSSS; null if there is no such time.
+def compact_digits(text: str) -> Column:
+    """Text of exactly 17 digits, yyyyMMddHHmmssSSS, as a number for `compact_time`; otherwise null."""
+    return F.expr(f"if({text} RLIKE r'{COMPACT_TIME_PATTERN}', bigint({text}), NULL)")
 
-    Nothing rolls over: 30 February and second 75 are null.
+
+def compact_time(digits: str) -> Column:
+    """The instant that a column of `compact_digits` names; null for a day such as 30 February.
+
+    This takes a fraction of the time of Spark's pattern parser.
     """
-    date = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
+    year, month, day, hour, minute, millis = (
+        f"int({digits} div {10**after} % {10**width})"
+        for after, width in ((13, 4), (11, 2), (9, 2), (7, 2), (5, 2), (0, 5))
+    )
+    first_of_month = f"make_date({year}, {month}, 1)"
     return F.expr(f"""
-        CASE WHEN {text} RLIKE r'{COMPACT_TIME_PATTERN}' THEN timestamp_millis(
-            unix_date(try_cast({date} AS date)) * 86400000L
-            + int(substr({text}, 9, 2)) * 3600000
-            + int(substr({text}, 11, 2)) * 60000
-            + int(substr({text}, 13, 5)))
+        CASE WHEN {day} <= 28 OR {day} <= day(last_day({first_of_month})) THEN timestamp_millis(
+            (((unix_date({first_of_month}) + {day} - 1) * 24L + {hour}) * 60 + {minute}) * 60000
+            + {millis})
         END""")
 
 

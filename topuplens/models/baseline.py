@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from topuplens.functions.expressions import named, same_keys
 from topuplens.operators.joins import join_strategy
 from topuplens.operators.orders import successes
-from topuplens.plans.inputs import read_orders
+from topuplens.sources.inputs import read_orders
 from topuplens.workspace import cut_lineage
 
 # Widens the limit just enough that floating-point error cannot remove a value lying exactly on it.

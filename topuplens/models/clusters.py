@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from topuplens.functions.expressions import named
 from topuplens.functions.times import hour_of_day
 from topuplens.operators.orders import dated
-from topuplens.plans.inputs import read_orders
+from topuplens.sources.inputs import read_orders
 from topuplens.workspace import cut_lineage
 
 FEWEST_ORDERS_FOR_PROFILE = 20

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topuplens.functions.expressions import named
 from topuplens.functions.times import HOUR, time_block
 from topuplens.operators.orders import dated
-from topuplens.plans.inputs import read_orders
+from topuplens.sources.inputs import read_orders
 from topuplens.workspace import cut_lineage
 
 FORECAST_START = datetime(2024, 3, 4, tzinfo=UTC)

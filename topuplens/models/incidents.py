@@ -20,7 +20,7 @@ from topuplens.operators.breakdowns import FEE_CLASS
 from topuplens.operators.kpis import aggregate_grains
 from topuplens.operators.orders import IS_SUCCESS, dated
 from topuplens.operators.spans import ActivitySpans
-from topuplens.plans.inputs import read_orders
+from topuplens.sources.inputs import read_orders
 from topuplens.workspace import cut_lineage
 
 DIMENSIONS = ("p_code", "result_code", "fee_class")

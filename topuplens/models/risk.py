@@ -16,7 +16,7 @@ from topuplens.functions.times import hour_of_day
 from topuplens.operators.breakdowns import FEE_CLASS
 from topuplens.operators.joins import broadcast_if_small
 from topuplens.operators.orders import dated
-from topuplens.plans.inputs import read_orders
+from topuplens.sources.inputs import read_orders
 from topuplens.sources.tables import POSITION
 from topuplens.workspace import cut_lineage, staged
 

@@ -14,7 +14,7 @@ from topuplens.operators.grids import along_axis
 from topuplens.operators.joins import broadcast_if_small
 from topuplens.operators.offsets import OFFSET_KEY, RANGE_MEASURES, ranges_of
 from topuplens.operators.orders import IS_BAD, IS_ORDER, classify
-from topuplens.operators.running import running_total
+from topuplens.operators.running import rows_breaking_with_previous, running_total
 from topuplens.sources.tables import PARTITION, POSITION
 from topuplens.workspace import cut_lineage
 
@@ -29,6 +29,10 @@ def offset_words(records: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
+def _set_bits(bits: str) -> str:
+    return f"filter(sequence(0, 63), i -> bit_get({bits}, i) = 1)"
+
+
 def pending_from(log: DataFrame, starts: DataFrame) -> DataFrame:
     """For each partition and `start_offset`: the records `pending` from there on, and the `oldest`.
 
@@ -146,7 +150,7 @@ def capped_ranges(log: DataFrame, records_per_batch: int) -> DataFrame:
     edge_records = (
         words.selectExpr("*", "running_total - held AS before")
         .where(f"before = 0 OR running_total = group_total OR running_total % {size} < held")
-        .selectExpr("*", "posexplode(filter(sequence(0, 63), i -> bit_get(bits, i) = 1)) AS (nth, bit)")
+        .selectExpr("*", f"posexplode({_set_bits('bits')}) AS (nth, bit)")
         .selectExpr(
             *PARTITION, "group_total", "word * 64 + bit AS record_offset", "before + nth + 1 AS rank"
         )
@@ -169,6 +173,33 @@ def capped_ranges(log: DataFrame, records_per_batch: int) -> DataFrame:
     )
 
 
+def holes(log: DataFrame) -> DataFrame:
+    """The runs of offsets that are missing between two records of a partition.
+
+    Only the records at which a run of set bits begins or ends are unpacked from the bitmaps.
+    """
+    opens, closes = "bits & ~shiftleft(bits, 1)", "bits & ~shiftrightunsigned(bits, 1)"
+    runs = (
+        offset_words(log)
+        .selectExpr(
+            "*", f"inline(arrays_zip({_set_bits(opens)}, {_set_bits(closes)})) AS (opens, closes)"
+        )
+        .selectExpr(*PARTITION, "word * 64 + opens AS first", "word * 64 + closes AS last")
+    )
+    return rows_breaking_with_previous(
+        runs,
+        PARTITION,
+        block=F.shiftright("first", BLOCK_BITS + 6),
+        order="first",
+        breaks="first > previous.last + 1",
+    ).selectExpr(
+        *PARTITION,
+        "previous.last + 1 AS from_offset",
+        "first AS until_offset",
+        "first - previous.last - 1 AS missing",
+    )
+
+
 def blocking_records(log: DataFrame) -> DataFrame:
     """Each partition's first bad record, and how many records and orders lie before and behind it."""
     words = cut_lineage(offset_words(classify(log), "outcome"))

@@ -8,7 +8,7 @@ from topuplens.functions.times import millis_between
 from topuplens.operators.counters import increments_of
 from topuplens.operators.grids import along_axis
 from topuplens.operators.joins import records_in_ranges
-from topuplens.operators.kpis import all_grains
+from topuplens.operators.kpis import GRAIN_COLUMNS, all_grains
 from topuplens.sources.tables import PARTITION, POSITION
 from topuplens.workspace import staged
 
@@ -50,14 +50,46 @@ def load_profile(log: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
+def reads_per_record(records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """For each group and each record that it read, the number of its batches that held the record."""
+    spans = ranges.distinct().groupBy("group_id", *SPAN).agg(*named(reads="count(*)"))
+    return (
+        records_in_ranges(records, spans)
+        .groupBy("group_id", *records.columns)
+        .agg(*named(reads="sum(reads)"))
+    )
+
+
+def corrections(
+    orders: DataFrame, ranges: DataFrame, dictionary: DataFrame, group_id: str
+) -> DataFrame:
+    """The increments after which a group's counters hold each order that it has passed just once.
+
+    An order weighs 1 for lying between the group's first and furthest offset, less 1 for each read.
+    Orders beyond the furthest are left to the group's next batches.
+    """
+    own = ranges.where((F.col("group_id") == group_id) & F.expr("from_offset < until_offset"))
+    read = own.distinct().groupBy(*SPAN).agg(*named(weight="-count(*)"))
+    passed = own.groupBy(*PARTITION).agg(
+        *named(from_offset="min(from_offset)", until_offset="max(until_offset)", weight="1L")
+    )
+    amounts = ("t_order", "s_order", "money", "times")
+    miscounted = (
+        records_in_ranges(orders, read.unionByName(passed))
+        .groupBy(*POSITION, *GRAIN_COLUMNS, *amounts)
+        .agg(*named(weight="sum(weight)"))
+        .where("weight <> 0")
+        .selectExpr(*GRAIN_COLUMNS, *(f"{name} * weight AS {name}" for name in amounts))
+    )
+    # Money that cancels out leaves a trace of floating-point error, which is no correction.
+    return increments_of(all_grains(miscounted), dictionary).where("abs(amount) > 1e-9")
+
+
 def miscounts(orders: DataFrame, ranges: DataFrame) -> DataFrame:
     """Per group and day, the true orders and money beside what the group's batches added up."""
     orders = staged(orders.select(*POSITION, "day", "money"))
-    spans = ranges.distinct().groupBy("group_id", *SPAN).agg(*named(reads="count(*)"))
     counted = (
-        records_in_ranges(orders, spans)
-        .groupBy("group_id", *orders.columns)
-        .agg(*named(reads="sum(reads)"))
+        reads_per_record(orders, ranges)
         .groupBy("group_id", "day")
         .agg(
             *named(

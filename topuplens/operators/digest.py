@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from topuplens.operators.kpis import GRAIN_COLUMNS, GRAINS, KPI_COLUMNS, MEASURES, aggregate_grains
 from topuplens.operators.offsets import RANGE_MEASURES
-from topuplens.operators.orders import IS_BAD, IS_ORDER, REJECT_COLUMNS, classify
+from topuplens.operators.orders import IS_BAD, IS_ORDER, REJECT_COLUMNS
 from topuplens.sources.tables import PARTITION, POSITION
 from topuplens.workspace import cached
 
@@ -25,30 +25,38 @@ class LogDigest:
     reject_count: int
 
 
-@contextmanager
-def digest_of(log: DataFrame) -> Iterator[LogDigest]:
-    """Read and parse the log once for all three results.
-
-    They are grouping sets of one aggregation, in which each bad record is a group of its own. Only
-    that small result is cached, never the records, and it is released on leaving the block.
-    """
+def digest_input(classified: DataFrame) -> DataFrame:
+    """Each record's position, with its measures if it is an order, and whole if it is bad."""
     of_orders = (*GRAIN_COLUMNS, "t_order", "s_order", "money", "times")
-    records = classify(log).selectExpr(
+    return classified.selectExpr(
         *POSITION,
         *(f"if({IS_ORDER}, {name}, NULL) AS {name}" for name in of_orders),
         f"if({IS_BAD}, struct({', '.join(REJECT_COLUMNS)}), NULL) AS reject",
     )
+
+
+@contextmanager
+def digest_of(records: DataFrame) -> Iterator[LogDigest]:
+    """Read and parse the records of `digest_input` once for all three results.
+
+    They are grouping sets of one aggregation, in which each bad record is a group of its own. Only
+    that small result is cached, never the records, and it is released on leaving the block.
+    """
     sets = GRAINS | {"partition": PARTITION, "reject": ("reject",)}
-    with cached(aggregate_grains(records, sets, MEASURES | RANGE_MEASURES)) as groups:
-        partitions = groups.where("grain = 'partition'")
+    is_kpi, is_range, is_reject = "day IS NOT NULL", "topic IS NOT NULL", "reject IS NOT NULL"
+    # Spark applies this filter before aggregating: a record enters only the sets that concern it.
+    groups = aggregate_grains(records, sets, MEASURES | RANGE_MEASURES).where(
+        f"{is_kpi} OR {is_range} OR {is_reject}"
+    )
+    with cached(groups):
         counts = groups.selectExpr(
-            "sum(records) FILTER (WHERE grain = 'partition')",
-            "sum(total) FILTER (WHERE grain = 'partition')",
-            "sum(records) FILTER (WHERE reject IS NOT NULL)",
+            f"sum(records) FILTER (WHERE {is_range})",
+            f"sum(total) FILTER (WHERE {is_range})",
+            f"sum(records) FILTER (WHERE {is_reject})",
         ).first()
         yield LogDigest(
-            groups.where("day IS NOT NULL").selectExpr(*KPI_COLUMNS),
-            partitions.selectExpr(*PARTITION, *RANGE_MEASURES),
-            groups.where("reject IS NOT NULL").select("reject.*"),
+            groups.where(is_kpi).selectExpr(*KPI_COLUMNS),
+            groups.where(is_range).selectExpr(*PARTITION, *RANGE_MEASURES),
+            groups.where(is_reject).select("reject.*"),
             *(count or 0 for count in counts),
         )

@@ -3,11 +3,13 @@
 Every step is a map without a shuffle, works on streams as well as tables, and parses a line once.
 """
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topuplens.functions.payloads import decimal_amount, may_mention, with_json_object
-from topuplens.functions.times import compact_time, millis_between
+from topuplens.functions.payloads import decimal_number, finite, may_mention, with_json_object
+from topuplens.functions.times import compact_digits, compact_time, millis_between
 from topuplens.sources.tables import POSITION
 
 # The vocabulary of the log, spelled as the recharge services write it.
@@ -59,31 +61,38 @@ REJECT_SCHEMA = """topic string, partition_id bigint, record_offset bigint, appe
     payload string, reason string"""
 REJECT_COLUMNS = (*POSITION, "appended_at", "payload", "outcome AS reason")
 
+# Finds the message of `fail_if_bad` in the error that it causes.
+BAD_RECORD_ERROR = re.compile(r"bad record in topic .*?, partition -?\d+, offset -?\d+: \w+")
+
 
 def parse_fields(log: DataFrame) -> DataFrame:
     """Add the typed fields of each record's payload, for any service; null where unreadable."""
-    lines = with_json_object(log, "line", "payload", LINE_TYPE)
-    converted = F.struct(
-        decimal_amount("line.chargefee").alias("fee"),
-        compact_time("substr(line.requestId, 1, 17)").alias("request_ts"),
-        compact_time("line.receiveNotifyTime").alias("notify_ts"),
-    )
-    # As with the parse, the generator keeps later filters from repeating the conversions.
     return (
-        lines.select("*", F.inline(F.array(converted)))
+        with_json_object(log, "line", "payload", LINE_TYPE)
+        .withColumns(
+            {
+                "fee": decimal_number("line.chargefee"),
+                "request_ts": compact_digits("substr(line.requestId, 1, 17)"),
+                "notify_ts": compact_digits("line.receiveNotifyTime"),
+            }
+        )
+        .withColumns(
+            {
+                "fee": finite("fee"),
+                "request_ts": compact_time("request_ts"),
+                "notify_ts": compact_time("notify_ts"),
+            }
+        )
+        .withColumn("elapsed_ms", millis_between("request_ts", "notify_ts"))
         .selectExpr(
-            *log.columns,
+            "* EXCEPT (line)",
             "line IS NOT NULL AS is_object",
             "line.serviceName AS service_name",
             "line.bussinessRst AS result_code",
             "line.requestId AS request_id",
             "line.provinceCode AS p_code",
             "line.chargefee IS NOT NULL AS has_fee",
-            "fee",
-            "request_ts",
-            "notify_ts",
         )
-        .withColumn("elapsed_ms", millis_between("request_ts", "notify_ts"))
     )
 
 
@@ -92,11 +101,19 @@ def classify(log: DataFrame) -> DataFrame:
     rules = " ".join(f"WHEN {rule} THEN '{outcome}'" for outcome, rule in OUTCOME_RULES.items())
     return parse_fields(log).selectExpr(
         "*",
-        f"CASE {rules} ELSE '{ORDER}' END AS outcome",
+        # As with the parse, the generator keeps a filter on the outcome from converting all again.
+        f"explode(array(CASE {rules} ELSE '{ORDER}' END)) AS outcome",
         *(f"{expression} AS {name}" for name, expression in ORDER_MEASURES.items()),
     )
 
 
+def fail_if_bad(classified: DataFrame) -> DataFrame:
+    """The same records, but reading a bad one fails the job with its position and reason."""
+    message = "'bad record in topic %s, partition %d, offset %d: %s'"
+    error = f"raise_error(format_string({message}, {', '.join(POSITION)}, outcome))"
+    return classified.where(f"if({IS_BAD}, {error}, true)")
+
+
 def orders_of(log: DataFrame, *extra_columns: str) -> DataFrame:
     """The log's orders, one per usable notification; a resent line is an order again."""
     candidates = log.where(may_mention("payload", [NOTIFY_SERVICE]))

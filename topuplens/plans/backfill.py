@@ -5,10 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topuplens.operators.digest import digest_of
+from topuplens.operators.digest import digest_input, digest_of
 from topuplens.operators.kpis import MEASURE_SCHEMA, roll_up, sums_by
-from topuplens.operators.orders import REJECT_SCHEMA, orders_of
-from topuplens.plans.inputs import load_label
+from topuplens.operators.orders import REJECT_SCHEMA, classify, orders_of
+from topuplens.sources.inputs import load_label
 from topuplens.sinks.versioned import VersionedTable
 from topuplens.sources.tables import POSITION, read_log
 from topuplens.workspace import output_folder
@@ -33,7 +33,7 @@ def kpi_backfill_all_grains(
     folders = ("grain", "day_folder")
     kpis = VersionedTable(spark, f"{output}/kpis", KPI_TABLE_SCHEMA, key=["day"], partition_by=folders)
     quarantine = VersionedTable(spark, f"{output}/quarantine", REJECT_SCHEMA, key=POSITION)
-    with digest_of(read_log(spark, data_dir)) as digest:
+    with digest_of(digest_input(classify(read_log(spark, data_dir)))) as digest:
         quarantine.append(digest.rejects.hint("rebalance"))
         # The files are many and small; a stated number of tasks keeps Spark from using just one.
         tasks = spark.sparkContext.defaultParallelism

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from topuplens.operators import backlog, batches, offsets
-from topuplens.plans.inputs import read_dictionary, read_orders
+from topuplens.sources.inputs import read_dictionary, read_orders
 from topuplens.sinks.versioned import VersionedTable
 from topuplens.sources.streams import RECORDS_PER_PARTITION_SECOND
 from topuplens.sources.tables import MONITOR_GROUP, read_log, read_table
@@ -42,6 +42,11 @@ def offsets_rewind_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.rewind_points(read_log(spark, data_dir))
 
 
+def offset_holes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the offsets that the retained log lacks, to tell lost records from skipped ones."""
+    return backlog.holes(read_log(spark, data_dir))
+
+
 def offset_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where a consumer's successive batches skipped offsets or read them again."""
     return offsets.range_breaks(read_table(spark, data_dir, "batch_ranges"))
@@ -52,6 +57,18 @@ def replay_miscount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.miscounts(read_orders(spark, data_dir), read_table(spark, data_dir, "batch_ranges"))
 
 
+def counter_corrections(
+    spark: SparkSession, data_dir: str, group_id: str = MONITOR_GROUP
+) -> DataFrame:
+    """Work out the increments that undo what replays and skipped offsets did to the counters."""
+    return batches.corrections(
+        read_orders(spark, data_dir),
+        read_table(spark, data_dir, "batch_ranges"),
+        read_dictionary(spark, data_dir),
+        group_id,
+    )
+
+
 def batch_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the size, partition skew and waiting time of each past batch, to set the intake limit."""
     return batches.load_profile(read_log(spark, data_dir), read_table(spark, data_dir, "batch_ranges"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from topuplens.operators import counters, journal
 from topuplens.operators.kpis import all_grains
 from topuplens.operators.orders import orders_of
-from topuplens.plans.inputs import load_label, read_dictionary
+from topuplens.sources.inputs import load_label, read_dictionary
 from topuplens.sinks.versioned import VersionedTable
 from topuplens.sources.tables import SCHEMAS, read_log, read_table
 from topuplens.workspace import cut_lineage, output_folder

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topuplens.operators import breakdowns, series
 from topuplens.operators.orders import dated
-from topuplens.plans.inputs import read_dictionary, read_orders
+from topuplens.sources.inputs import read_dictionary, read_orders
 
 OVERVIEW_OF_LOGS = """
     SELECT day, total, succ, total_money, total_time,

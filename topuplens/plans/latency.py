@@ -6,7 +6,7 @@ from topuplens.operators.breakdowns import PERIODS_OF_DAY
 from topuplens.operators.latency import exact_percentiles, slowest_requests
 from topuplens.operators.orders import successes
 from topuplens.operators.sketches import quantiles_from_summaries, time_summaries
-from topuplens.plans.inputs import read_orders
+from topuplens.sources.inputs import read_orders
 from topuplens.sinks.versioned import VersionedTable
 from topuplens.workspace import output_folder
 

@@ -8,30 +8,27 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from topuplens.functions.expressions import named
 from topuplens.functions.times import HOUR, millis_between
 from topuplens.operators.counters import MINUTE_KEY, MINUTE_KEY_LIFE_SECONDS, expiry_after
 from topuplens.operators.orders import arrivals_of
 from topuplens.operators.spans import ActivitySpans
-from topuplens.sinks.versioned import VersionedTable
-from topuplens.sources.streams import LogSource
-from topuplens.streaming.base import StreamJob, retained_log
+from topuplens.sources.streams import LogSource, retained_log
+from topuplens.streaming.base import Batch, TableJob
 from topuplens.workspace import output_folder
 
 
-class _SpanJob(StreamJob):
+class _SpanJob(TableJob):
     """Keeps the spans of activity of each key in a table."""
 
     spans: ActivitySpans
     schema: str
 
-    def __init__(self, spark: SparkSession, source: LogSource, output: str, **options):
-        super().__init__(spark, source, output, **options)
-        self.table = VersionedTable(
-            spark,
-            f"{output}/spans",
+    def __init__(self, spark: SparkSession, source: LogSource, output: str):
+        super().__init__(spark, source, output)
+        self.table = self.open_table(
+            "spans",
             self.schema,
             fold=lambda stored: self.complete(self.spans.join_up(stored)),
         )
@@ -44,8 +41,8 @@ class _SpanJob(StreamJob):
         """Add what else is stored with a span."""
         return spans
 
-    def writer(self) -> DataStreamWriter:
-        return self.events(self.log()).writeStream.foreachBatch(self._store)
+    def transform(self, log: DataFrame) -> DataFrame:
+        return self.events(log)
 
     def keyed_spans(self) -> DataFrame:
         """The spans of the real keys, with the time of the log's last record as `log_end`."""
@@ -53,9 +50,9 @@ class _SpanJob(StreamJob):
         log_end = spans.agg(F.max("last_at")).scalar()
         return spans.where(f"{self.spans.key} IS NOT NULL").withColumn("log_end", log_end)
 
-    def _store(self, events: DataFrame, batch_id: int) -> None:
-        spans = self.complete(self.spans.of(events, "appended_at"))
-        self.table.append(spans, self.batch_label(batch_id))
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        spans = self.complete(self.spans.of(rows, "appended_at"))
+        self.table.append(spans, batch.label)
 
 
 class ExpiringMinuteCounters(_SpanJob):

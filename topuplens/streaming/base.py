@@ -4,83 +4,111 @@ import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from topuplens.sources.streams import FileLog, LogSource
-from topuplens.sources.tables import table_path
+from topuplens.sinks.versioned import VersionedTable
+from topuplens.sources.streams import LogSource
 
 DEFAULT_BATCH_SECONDS = 1.0
 
 # Applied to a stream unless the session has its own value.
-STREAM_SETTINGS = {
-    # State lives on disk and is uploaded as changes, so its size is not bound by executor memory.
+STREAM_DEFAULTS = {
+    # State lives on disk and is uploaded as changes, so executor memory does not bound its size.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost one more lookup for each write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Lets a small cached batch shrink to few partitions, and so be written as few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
-def retained_log(data_dir: str) -> FileLog:
-    """The recharge_log table of a data folder as a source."""
-    return FileLog(table_path(data_dir, "recharge_log"))
+class Batch(NamedTuple):
+    """What identifies a batch and its replays. Each new checkpoint is a new stream, from 0 again."""
+
+    stream_id: str
+    number: int
+
+    @property
+    def label(self) -> str:
+        """The name under which the batch is committed, so that a table takes it only once."""
+        return f"{self.stream_id}.{self.number}"
 
 
 class StreamJob(ABC):
     """A job that follows the log and keeps tables up to date in its `output` folder.
 
-    Its progress is kept there too, so a job made again on the same folder goes on where it stopped.
+    Its progress is kept there too, so a job made again on that folder goes on where it stopped.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        source: LogSource,
-        output: str,
-        batch_seconds: float = DEFAULT_BATCH_SECONDS,
-    ):
+    def __init__(self, spark: SparkSession, source: LogSource, output: str):
         self.spark = spark
         self.source = source
         self.output = output
         self.checkpoint = f"{output}/checkpoint"
-        self.batch_seconds = batch_seconds
 
     @abstractmethod
-    def writer(self) -> DataStreamWriter:
-        """The job's stream and where it goes."""
+    def writer(self, log: DataFrame) -> DataStreamWriter:
+        """What the job makes of the log stream, and where that goes."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def log(self, positions: DataFrame | None = None) -> DataFrame:
-        return self.source.stream(self.spark, positions, self.batch_seconds)
+    def starting_positions(self) -> DataFrame | None:
+        """The offsets from which to read, or None for the earliest records."""
+        return None
 
-    def start(self) -> StreamingQuery:
+    def stream_settings(self) -> dict[str, str]:
+        """Spark settings for this job's stream alone."""
+        unset = [name for name in STREAM_DEFAULTS if self.spark.conf.get(name, None) is None]
+        return {name: STREAM_DEFAULTS[name] for name in unset}
+
+    def start(self, batch_seconds: float = DEFAULT_BATCH_SECONDS) -> StreamingQuery:
         """Follow the log, with a batch every `batch_seconds`, until the query is stopped."""
-        return self._start(processingTime=f"{int(self.batch_seconds * 1000)} milliseconds")
+        return self._start(batch_seconds, processingTime=f"{int(batch_seconds * 1000)} milliseconds")
 
-    def catch_up(self) -> DataFrame:
-        """Process what the log holds now, within the intake limit per batch, and give the result."""
-        self._start(availableNow=True).awaitTermination()
+    def catch_up(self, batch_seconds: float = DEFAULT_BATCH_SECONDS) -> DataFrame:
+        """Process what the log holds now, in batches of the usual size, and give the result."""
+        self._start(batch_seconds, availableNow=True).awaitTermination()
         return self.result()
 
-    def batch_label(self, batch_id: int) -> str:
-        """The name under which a batch is committed, so that a table takes a replay only once.
+    def _start(self, batch_seconds: float, **trigger: str | bool) -> StreamingQuery:
+        log = self.source.stream(self.spark, self.starting_positions(), batch_seconds)
+        writer = self.writer(log).option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        # A stream takes its own copy of the session's settings when it starts.
+        with _settings_in_force(self.spark, self.stream_settings()):
+            return writer.start()
 
-        It includes the id of the stream, since a new checkpoint counts its batches from 0 again.
-        """
-        return f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}.{batch_id}"
 
-    def _start(self, **trigger: str | bool) -> StreamingQuery:
-        writer = self.writer().option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        # A stream copies the session's settings when it starts.
-        with _defaults(self.spark, STREAM_SETTINGS):
-            return writer.start()
+class TableJob(StreamJob):
+    """A streaming job that commits each batch to versioned tables."""
+
+    output_mode = "append"
+
+    @abstractmethod
+    def transform(self, log: DataFrame) -> DataFrame:
+        """The stream whose batches are stored."""
+
+    @abstractmethod
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        """Store one batch. After a stop this is called again for the last one."""
+
+    def open_table(self, name: str, schema: str, **options) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.output}/{name}", schema, **options)
+
+    def writer(self, log: DataFrame) -> DataStreamWriter:
+        def store_batch(rows: DataFrame, number: int) -> None:
+            stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            self.store(rows, Batch(stream_id, number))
+
+        stream = self.transform(log)
+        return stream.writeStream.outputMode(self.output_mode).foreachBatch(store_batch)
 
 
 def stop_after_current_batch(query: StreamingQuery) -> None:
@@ -97,12 +125,15 @@ def stop_after_current_batch(query: StreamingQuery) -> None:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
+def _settings_in_force(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

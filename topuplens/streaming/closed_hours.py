@@ -1,14 +1,12 @@
 """Hourly figures that stop changing shortly after their hour, for those who cannot restate."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from topuplens.functions.expressions import named
 from topuplens.functions.times import HOUR, MINUTE, hour_start
 from topuplens.operators.orders import dated, orders_of
-from topuplens.sinks.versioned import VersionedTable
-from topuplens.sources.streams import LogSource
-from topuplens.streaming.base import StreamJob, retained_log
+from topuplens.sources.streams import LogSource, retained_log
+from topuplens.streaming.base import Batch, TableJob
 from topuplens.workspace import cached, output_folder
 
 GRACE_SECONDS = 10 * MINUTE
@@ -26,35 +24,33 @@ LATE_ORDER_SCHEMA = """hour_start timestamp, topic string, partition_id bigint,
     appended_at timestamp, request_id string, p_code string, s_order int, money double"""
 
 
-class ClosedHours(StreamJob):
+class ClosedHours(TableJob):
     """An order is late by its own two times alone.
 
     A watermark would let one wrong clock in the year 2037 close every hour, and would make the
     figures depend on how the records were batched.
     """
 
-    def __init__(self, spark: SparkSession, source: LogSource, output: str, **options):
-        super().__init__(spark, source, output, **options)
-        self.hours = VersionedTable(spark, f"{output}/hours", HOUR_SCHEMA, fold=_add_figures)
-        self.late_orders = VersionedTable(spark, f"{output}/late_orders", LATE_ORDER_SCHEMA)
+    def __init__(self, spark: SparkSession, source: LogSource, output: str):
+        super().__init__(spark, source, output)
+        self.hours = self.open_table("hours", HOUR_SCHEMA, fold=_add_figures)
+        self.late_orders = self.open_table("late_orders", LATE_ORDER_SCHEMA)
 
-    def writer(self) -> DataStreamWriter:
+    def transform(self, log: DataFrame) -> DataFrame:
         is_late = f"unix_seconds(appended_at) >= unix_seconds(hour_start) + {HOUR + GRACE_SECONDS}"
         return (
-            dated(orders_of(self.log()))
+            dated(orders_of(log))
             .withColumn("hour_start", hour_start("request_ts"))
             .selectExpr(*self.late_orders.columns, f"{is_late} AS is_late")
-            .writeStream.foreachBatch(self._store)
         )
 
     def result(self) -> DataFrame:
         return self.hours.read()
 
-    def _store(self, orders: DataFrame, batch_id: int) -> None:
-        label = self.batch_label(batch_id)
-        with cached(orders):
-            self.late_orders.append(orders.where("is_late"), label)
-            self.hours.append(orders.groupBy("hour_start").agg(*named(**FIGURES)), label)
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            self.late_orders.append(rows.where("is_late"), batch.label)
+            self.hours.append(rows.groupBy("hour_start").agg(*named(**FIGURES)), batch.label)
 
 
 def _add_figures(figures: DataFrame) -> DataFrame:

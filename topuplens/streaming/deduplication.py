@@ -1,14 +1,12 @@
 """The daily overview with resent notifications counted once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from topuplens.functions.expressions import named
 from topuplens.operators.kpis import MEASURE_SCHEMA, roll_up, sums_by
 from topuplens.operators.orders import ORDER_MEASURES, orders_of
-from topuplens.sinks.versioned import VersionedTable
-from topuplens.sources.streams import LogSource
-from topuplens.streaming.base import StreamJob, retained_log
+from topuplens.sources.streams import LogSource, retained_log
+from topuplens.streaming.base import Batch, TableJob
 from topuplens.workspace import cached, output_folder
 
 # Orders that agree in these are copies. A failure and a later success of one request are not.
@@ -17,44 +15,45 @@ RESENT_SCHEMA = """request_id string, result_code string, p_code string, money d
     day string, copies bigint"""
 
 
-class DeduplicatedDayKpis(StreamJob):
+class DeduplicatedDayKpis(TableJob):
     """Remembers every order in the stream's state, for good, since a copy may come at any time.
 
     The state counts copies where `dropDuplicates` would discard them. That tells how many were
     dropped, and it combines a storm of copies in the tasks that read them, before the shuffle.
     """
 
-    def __init__(self, spark: SparkSession, source: LogSource, output: str, **options):
-        super().__init__(spark, source, output, **options)
-        self.days = VersionedTable(
-            spark,
-            f"{output}/days",
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, source: LogSource, output: str):
+        super().__init__(spark, source, output)
+        self.days = self.open_table(
+            "days",
             f"day string, {MEASURE_SCHEMA}",
             fold=lambda sums: roll_up(sums, "day"),
         )
-        self.resent = VersionedTable(spark, f"{output}/resent", RESENT_SCHEMA, key=IDENTITY)
+        self.resent = self.open_table("resent", RESENT_SCHEMA, key=IDENTITY)
 
-    def writer(self) -> DataStreamWriter:
+    def transform(self, log: DataFrame) -> DataFrame:
         # In a stream, the current time is that of the batch, and a replay gets the same one. An
         # order that a batch touches is therefore new if it has been seen at no other time.
         touched = (
-            orders_of(self.log())
+            orders_of(log)
             .selectExpr(*IDENTITY, "current_timestamp() AS seen_at")
             .groupBy(*IDENTITY)
             .agg(*named(copies="count(*)", is_new="min(seen_at) = max(seen_at)"))
             .select("*", *named(**{name: ORDER_MEASURES[name] for name in ("day", "t_order", "s_order")}))
         )
-        return touched.writeStream.outputMode("update").foreachBatch(self._store)
+        return touched
 
     def result(self) -> DataFrame:
         dropped = self.resent.read().groupBy("day").agg(*named(dropped="sum(copies - 1)"))
         return self.days.read().join(dropped, "day", "left").fillna(0, ["dropped"])
 
-    def _store(self, touched: DataFrame, batch_id: int) -> None:
-        with cached(touched):
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
             # The upsert also runs on a replay, as the state is only saved if the batch is read.
-            self.resent.append(touched.where("copies > 1"))
-            self.days.append(sums_by(touched.where("is_new"), "day"), self.batch_label(batch_id))
+            self.resent.append(rows.where("copies > 1"))
+            self.days.append(sums_by(rows.where("is_new"), "day"), batch.label)
 
 
 def stream_kpi_deduplicated(

@@ -2,15 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from topuplens.functions.expressions import named
 from topuplens.operators import streaks
 from topuplens.operators.orders import dated, orders_of
-from topuplens.sinks.versioned import VersionedTable
-from topuplens.sources.streams import LogSource
+from topuplens.sources.streams import LogSource, retained_log
 from topuplens.sources.tables import POSITION
-from topuplens.streaming.base import StreamJob, retained_log
+from topuplens.streaming.base import Batch, TableJob
 from topuplens.streaming.kpis import RunningAggregate
 from topuplens.workspace import output_folder
 
@@ -44,33 +42,32 @@ class FailureAlerts(RunningAggregate):
         return alerts.selectExpr("*", "failures / total AS failure_rate")
 
 
-class FailureStreaks(StreamJob):
+class FailureStreaks(TableJob):
     """Keeps the runs of failures per block of arrival time, and redoes the blocks a batch reaches.
 
     Partitions are read at different speeds, so a success may turn up in the middle of a streak that
     was already reported. The outcomes are therefore stored, not just the length of the open streak.
     """
 
-    def __init__(self, spark: SparkSession, source: LogSource, output: str, **options):
-        super().__init__(spark, source, output, **options)
-        self.outcomes = VersionedTable(
-            spark, f"{output}/outcomes", streaks.OUTCOME_SCHEMA, cluster_by=["block", *POSITION]
+    def __init__(self, spark: SparkSession, source: LogSource, output: str):
+        super().__init__(spark, source, output)
+        self.outcomes = self.open_table(
+            "outcomes", streaks.OUTCOME_SCHEMA, cluster_by=["block", *POSITION]
         )
-        self.runs = VersionedTable(spark, f"{output}/runs", streaks.RUN_SCHEMA, key=["p_code", "block"])
+        self.runs = self.open_table("runs", streaks.RUN_SCHEMA, key=["p_code", "block"])
 
-    def writer(self) -> DataStreamWriter:
-        return streaks.outcomes_of(orders_of(self.log())).writeStream.foreachBatch(self._store)
+    def transform(self, log: DataFrame) -> DataFrame:
+        return streaks.outcomes_of(orders_of(log))
 
     def result(self) -> DataFrame:
         return streaks.streaks_from_runs(self.runs.read(), SHORTEST_STREAK)
 
-    def _store(self, outcomes: DataFrame, batch_id: int) -> None:
-        label = self.batch_label(batch_id)
-        self.outcomes.append(outcomes, label)
-        first, last = self.outcomes.added_by(label).selectExpr("min(block)", "max(block)").first()
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        self.outcomes.append(rows, batch.label)
+        first, last = self.outcomes.added_by(batch.label).selectExpr("min(block)", "max(block)").first()
         if first is not None:
             blocks = self.outcomes.read().where(f"block BETWEEN {first} AND {last}")
-            self.runs.append(streaks.runs_in_blocks(blocks, SHORTEST_STREAK), label)
+            self.runs.append(streaks.runs_in_blocks(blocks, SHORTEST_STREAK), batch.label)
 
 
 def stream_sliding_failure_alerts(

@@ -7,34 +7,33 @@ from pyspark.sql.streaming import DataStreamWriter
 from topuplens.functions.expressions import named
 from topuplens.functions.times import utc_date
 from topuplens.operators.offsets import LEDGER_SCHEMA, fold_ledger, ranges_of
-from topuplens.sinks.versioned import VersionedTable
-from topuplens.sources.streams import LogSource
+from topuplens.sources.streams import LogSource, retained_log
 from topuplens.sources.tables import MONITOR_GROUP, PARTITION, SCHEMAS
-from topuplens.streaming.base import StreamJob, retained_log
+from topuplens.streaming.base import Batch, StreamJob, TableJob
 from topuplens.workspace import cached, output_folder
 
 
-class OffsetLedger(StreamJob):
+class OffsetLedger(TableJob):
     """Commits the ranges of all partitions of a batch together; an empty batch commits nothing."""
 
     def __init__(
-        self, spark: SparkSession, source: LogSource, output: str, group_id: str = MONITOR_GROUP, **options
+        self, spark: SparkSession, source: LogSource, output: str, group_id: str = MONITOR_GROUP
     ):
-        super().__init__(spark, source, output, **options)
+        super().__init__(spark, source, output)
         self.group_id = group_id
-        self.table = VersionedTable(spark, f"{output}/offsets", LEDGER_SCHEMA, fold=fold_ledger)
+        self.table = self.open_table("offsets", LEDGER_SCHEMA, fold=fold_ledger)
 
-    def writer(self) -> DataStreamWriter:
-        return self.log().select(*PARTITION, "record_offset").writeStream.foreachBatch(self._commit)
+    def transform(self, log: DataFrame) -> DataFrame:
+        return log.select(*PARTITION, "record_offset")
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _commit(self, records: DataFrame, batch_id: int) -> None:
-        with cached(ranges_of(records)) as ranges:
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        with cached(ranges_of(rows)) as ranges:
             if ranges.count():
                 entries = ranges.withColumn("group_id", F.lit(self.group_id))
-                self.table.append(entries, self.batch_label(batch_id))
+                self.table.append(entries, batch.label)
 
 
 class RawArchive(StreamJob):
@@ -44,10 +43,9 @@ class RawArchive(StreamJob):
     restart neither loses nor repeats a record.
     """
 
-    def writer(self) -> DataStreamWriter:
+    def writer(self, log: DataFrame) -> DataStreamWriter:
         return (
-            self.log()
-            .withColumn("arrival_date", utc_date("appended_at"))
+            log.withColumn("arrival_date", utc_date("appended_at"))
             .writeStream.format("parquet")
             .partitionBy("arrival_date")
             .option("path", f"{self.output}/records")

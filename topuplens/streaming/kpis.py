@@ -1,45 +1,50 @@
 """Typed KPI tables that follow the log. None has a watermark, so no order is ever too late."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from topuplens.operators.kpis import GRAINS, MEASURE_SCHEMA, sums_by
 from topuplens.operators.orders import orders_of
 from topuplens.operators.provinces import with_province
-from topuplens.sinks.versioned import VersionedTable
-from topuplens.sources.streams import LogSource
+from topuplens.sources.streams import LogSource, retained_log
 from topuplens.sources.tables import table_path
-from topuplens.streaming.base import StreamJob, retained_log
+from topuplens.streaming.base import Batch, TableJob
 from topuplens.streaming.dictionary import LoadedDictionary
 from topuplens.workspace import output_folder
 
 
-class RunningAggregate(StreamJob):
+class RunningAggregate(TableJob):
     """A streaming aggregation of the orders whose changed rows are upserted after each batch.
 
     The rows are totals, not increments, so writing a replayed batch again does no harm.
     """
 
+    output_mode = "update"
     key: tuple[str, ...]
     schema: str
+    # Orders are summed where they are read, and the state grows with the calendar, not the traffic.
+    # Each partition of it costs a file per batch, so it has few even on a large cluster.
+    state_partitions = 4
 
-    def __init__(self, spark: SparkSession, source: LogSource, output: str, **options):
-        super().__init__(spark, source, output, **options)
-        self.table = VersionedTable(spark, f"{output}/table", self.schema, key=self.key)
+    def __init__(self, spark: SparkSession, source: LogSource, output: str):
+        super().__init__(spark, source, output)
+        self.table = self.open_table("table", self.schema, key=self.key)
 
     def aggregate(self, orders: DataFrame) -> DataFrame:
         return sums_by(orders, *self.key)
 
-    def writer(self) -> DataStreamWriter:
-        totals = self.aggregate(orders_of(self.log())).selectExpr(*self.table.columns)
-        return totals.writeStream.outputMode("update").foreachBatch(self._upsert)
+    def stream_settings(self) -> dict[str, str]:
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        return super().stream_settings() | partitions
+
+    def transform(self, log: DataFrame) -> DataFrame:
+        return self.aggregate(orders_of(log)).selectExpr(*self.table.columns)
+
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        self.table.append(rows)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
-        self.table.append(changed)
-
 
 class DayKpis(RunningAggregate):
     key = GRAINS["day"]
@@ -60,8 +65,8 @@ class ProvinceKpis(RunningAggregate):
     key = ("day", "province")
     schema = "day string, province string, succ bigint"
 
-    def __init__(self, spark: SparkSession, source: LogSource, output: str, dictionary: str, **options):
-        super().__init__(spark, source, output, **options)
+    def __init__(self, spark: SparkSession, source: LogSource, output: str, dictionary: str):
+        super().__init__(spark, source, output)
         self.dictionary = LoadedDictionary(spark, dictionary)
 
     def aggregate(self, orders: DataFrame) -> DataFrame:

@@ -6,27 +6,22 @@ from dataclasses import dataclass
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from topuplens import filesystem
 from topuplens.operators import counters, offsets
 from topuplens.operators.backlog import blocking_records
-from topuplens.operators.digest import digest_of
-from topuplens.operators.orders import REJECT_SCHEMA
+from topuplens.operators.digest import digest_input, digest_of
+from topuplens.operators.orders import BAD_RECORD_ERROR, REJECT_SCHEMA, classify, fail_if_bad
 from topuplens.sinks.versioned import VersionedTable
-from topuplens.sources.streams import LogSource
-from topuplens.sources.tables import MONITOR_GROUP, POSITION, read_log, read_table, table_path
-from topuplens.streaming.base import DEFAULT_BATCH_SECONDS, StreamJob, retained_log
+from topuplens.sources.streams import LogSource, retained_log
+from topuplens.sources.tables import MONITOR_GROUP, read_log, read_table, table_path
+from topuplens.streaming.base import Batch, TableJob
 from topuplens.streaming.dictionary import LoadedDictionary
 from topuplens.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 
 
-class BadRecordError(Exception):
-    """A monitor in fail-fast mode met a record that cannot be counted."""
-
-
 @dataclass(frozen=True)
 class MonitorSettings:
     source: LogSource
@@ -35,7 +30,6 @@ class MonitorSettings:
     # The folder for counters, offsets, quarantine and checkpoint.
     output: str
     group_id: str = MONITOR_GROUP
-    batch_seconds: float = DEFAULT_BATCH_SECONDS
     # Stop at a bad record instead of putting it in quarantine.
     fail_fast: bool = False
     # Use an edited dictionary from the next batch on, not only after a restart.
@@ -44,10 +38,11 @@ class MonitorSettings:
     @classmethod
     def for_tables(cls, data_dir: str, output: str, **options) -> "MonitorSettings":
         """Settings that read the log and the dictionary from the tables of a data folder."""
-        return cls(retained_log(data_dir), table_path(data_dir, "province_lines"), output, **options)
+        dictionary = table_path(data_dir, "province_lines")
+        return cls(retained_log(data_dir), dictionary, output, **options)
 
 
-class Monitor(StreamJob):
+class Monitor(TableJob):
     """Adds each batch's sums to the counters of all four grains, then stores its end offsets.
 
     The four grains of a batch are one commit. Every commit carries the batch's label, so a batch
@@ -56,89 +51,75 @@ class Monitor(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, settings: MonitorSettings):
-        super().__init__(spark, settings.source, settings.output, settings.batch_seconds)
+        super().__init__(spark, settings.source, settings.output)
         self.settings = settings
         self.dictionary = LoadedDictionary(spark, settings.dictionary, settings.refresh_dictionary)
-        self.counters = VersionedTable(
-            spark, f"{self.output}/counters", counters.WRITE_SCHEMA, fold=counters.apply_writes
-        )
-        self.offsets = VersionedTable(
-            spark, f"{self.output}/offsets", offsets.LEDGER_SCHEMA, fold=offsets.fold_ledger
+        self.counters = self.open_table(
+            "counters", counters.WRITE_SCHEMA, fold=counters.apply_writes
         )
-        self.quarantine = VersionedTable(spark, f"{self.output}/quarantine", REJECT_SCHEMA)
-        self.blocked_by: BadRecordError | None = None
+        self.offsets = self.open_table("offsets", offsets.LEDGER_SCHEMA, fold=offsets.fold_ledger)
+        self.quarantine = self.open_table("quarantine", REJECT_SCHEMA)
 
     def take_over(self, stored_offsets: DataFrame) -> None:
         """Begin with a copy of another deployment's offset table, unless there is one already."""
         if not self.offsets.version:
-            self.offsets.replace(
-                stored_offsets.selectExpr(
-                    *offsets.OFFSET_KEY, "until_offset", "bigint(NULL) AS first_offset", "0L AS records"
-                )
-            )
-
-    def writer(self) -> DataStreamWriter:
-        return self.log(self._starting_positions()).writeStream.foreachBatch(self._process)
-
-    def result(self) -> DataFrame:
-        """The counters that are alive now."""
-        alive = self.counters.read().where(counters.is_live_at(self.now()))
-        return alive.select(*counters.COUNTER, "counter_value")
+            self.offsets.replace(offsets.as_ledger(stored_offsets))
 
-    def now(self) -> Column:
-        """The clock by which minute keys are written and expire."""
-        return F.current_timestamp()
-
-    def store_counters(self, increments: DataFrame, label: str) -> None:
-        self.counters.append(counters.as_writes(increments, self.now()), label)
-
-    def store_offsets(self, ranges: DataFrame, label: str) -> None:
-        self.offsets.append(ranges, label)
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        label = self.batch_label(batch_id)
-        with digest_of(batch) as digest:
-            if digest.reject_count:
-                self._refuse(digest.rejects, label)
-            if digest.order_count:
-                self.store_counters(counters.increments_of(digest.kpis, self.dictionary.current()), label)
-            if digest.record_count:
-                self.store_offsets(digest.ranges.withColumn("group_id", F.lit(self.settings.group_id)), label)
-
-    def _refuse(self, rejects: DataFrame, label: str) -> None:
-        if self.settings.fail_fast:
-            first = rejects.select(*POSITION, "reason").orderBy(*POSITION).first()
-            self.blocked_by = BadRecordError(
-                f"{first.reason} in topic {first.topic}, partition {first.partition_id},"
-                f" offset {first.record_offset}"
-            )
-            raise self.blocked_by
-        self.quarantine.append(rejects, label)
-
-    def _starting_positions(self) -> DataFrame | None:
+    def starting_positions(self) -> DataFrame | None:
         """The group's offsets at the time when the checkpoint was begun; None on a first start.
 
         They are kept with the checkpoint, so that a replayed batch holds the same records.
         """
         schema = "topic string, partition_id bigint, until_offset bigint"
         positions = VersionedTable(self.spark, f"{self.checkpoint}/starting_positions", schema)
-        if self.offsets.version and not filesystem.exists(self.spark, f"{self.checkpoint}/metadata"):
+        is_begun = filesystem.exists(self.spark, f"{self.checkpoint}/metadata")
+        if self.offsets.version and not is_begun:
             positions.replace(offsets.positions_of(self.offsets.read(), self.settings.group_id))
             self._report_unread_partitions(positions.read())
         return positions.read() if positions.version else None
 
+    def transform(self, log: DataFrame) -> DataFrame:
+        records = classify(log)
+        return digest_input(fail_if_bad(records) if self.settings.fail_fast else records)
+
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        with digest_of(rows) as digest:
+            if digest.reject_count:
+                self.quarantine.append(digest.rejects, batch.label)
+            if digest.order_count:
+                increments = counters.increments_of(digest.kpis, self.dictionary.current())
+                self.store_counters(increments, batch)
+            if digest.record_count:
+                ranges = digest.ranges.withColumn("group_id", F.lit(self.settings.group_id))
+                self.store_offsets(ranges, batch)
+
+    def store_counters(self, increments: DataFrame, batch: Batch) -> None:
+        self.counters.append(counters.as_writes(increments, self.now()), batch.label)
+
+    def store_offsets(self, ranges: DataFrame, batch: Batch) -> None:
+        self.offsets.append(ranges, batch.label)
+
+    def result(self) -> DataFrame:
+        """The counters that are alive now."""
+        alive = self.counters.read().where(counters.is_live_at(self.now()))
+        return alive.select(*counters.COUNTER, "counter_value")
+
+    def now(self) -> Column:
+        """The clock by which minute keys are written and expire."""
+        return F.current_timestamp()
+
     def _report_unread_partitions(self, positions: DataFrame) -> None:
         unread = offsets.unassigned_partitions(self.source.snapshot(self.spark), positions)
         report = VersionedTable(self.spark, f"{self.output}/unread_partitions", unread.schema)
         report.replace(unread)
         if count := report.read().count():
-            logger.warning("%d partitions have no offset and stay unread: see %s", count, report.path)
+            logger.warning("partitions without an offset stay unread: %d, see %s", count, report.path)
 
 
 def recharge_monitor_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Run the monitor over the log from its earliest record, and give the counters that it stored."""
+    """Run the monitor over the log from its earliest record, and give the counters it stored."""
     settings = MonitorSettings.for_tables(data_dir, output_folder(spark, "monitor", output))
     return Monitor(spark, settings).catch_up()
 
@@ -146,12 +127,13 @@ def recharge_monitor_stream(
 def recharge_monitor_resume(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Start the monitor from its group's stored offsets, and give the counters that this run adds.
+    """Start the monitor from its group's stored offsets, and give the counters that it adds.
 
     The offsets advance in a copy of the offset table, `output`/offsets. Partitions that the stored
     offsets leave unread are listed in `output`/unread_partitions.
     """
-    monitor = Monitor(spark, MonitorSettings.for_tables(data_dir, output_folder(spark, "monitor", output)))
+    settings = MonitorSettings.for_tables(data_dir, output_folder(spark, "monitor", output))
+    monitor = Monitor(spark, settings)
     monitor.take_over(read_table(spark, data_dir, "stored_offsets"))
     return monitor.catch_up()
 
@@ -161,11 +143,10 @@ def recharge_monitor_strict(
 ) -> DataFrame:
     """Run the monitor until a bad record stops it, and report where each partition is blocked."""
     output = output_folder(spark, "monitor", output)
-    monitor = Monitor(spark, MonitorSettings.for_tables(data_dir, output, fail_fast=True))
     try:
-        monitor.catch_up()
-    except StreamingQueryException:
-        if monitor.blocked_by is None:
+        Monitor(spark, MonitorSettings.for_tables(data_dir, output, fail_fast=True)).catch_up()
+    except StreamingQueryException as failure:
+        if not (blocked := BAD_RECORD_ERROR.search(str(failure))):
             raise
-        logger.warning("the monitor is blocked by %s", monitor.blocked_by)
+        logger.warning("the monitor is blocked by a %s", blocked[0])
     return blocking_records(read_log(spark, data_dir))

@@ -6,33 +6,36 @@ import math
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from topuplens.sources.streams import FileLog
+from topuplens.sources.streams import FileLog, retained_log
 from topuplens.sources.tables import table_path
-from topuplens.streaming.base import retained_log
+from topuplens.streaming.base import Batch
 from topuplens.streaming.monitor import Monitor, MonitorSettings
 from topuplens.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 
+# Keeps the files of a copied log small enough that a batch of them occupies many tasks.
+MOST_RECORDS_PER_SEGMENT = 100_000
+
 
 class DrillStop(Exception):
     """The stop that a recovery drill causes."""
 
 
 class StoppingMonitor(Monitor):
-    """A monitor that commits some batches, then stops between a batch's counters and its offsets."""
+    """A monitor that commits some batches, then stops between a batch's counters and offsets."""
 
     def __init__(self, spark: SparkSession, settings: MonitorSettings, whole_batches: int):
         super().__init__(spark, settings)
         self._batches_left = whole_batches
         self._has_stopped = False
 
-    def store_offsets(self, ranges: DataFrame, label: str) -> None:
+    def store_offsets(self, ranges: DataFrame, batch: Batch) -> None:
         if not self._batches_left:
             self._has_stopped = True
-            raise DrillStop(f"stopped before storing the offsets of batch {label}")
+            raise DrillStop(f"stopped before storing the offsets of batch {batch.number}")
         self._batches_left -= 1
-        super().store_offsets(ranges, label)
+        super().store_offsets(ranges, batch)
 
     def run_until_stop(self) -> None:
         try:
@@ -52,17 +55,20 @@ def in_batches(spark: SparkSession, source: FileLog, batches: int) -> tuple[File
     files = len(log.inputFiles())
     if files < batches:
         path = output_folder(spark, "log_segments")
-        log.write.option("maxRecordsPerFile", math.ceil(log.count() / batches)).parquet(path)
+        segment = min(math.ceil(log.count() / batches), MOST_RECORDS_PER_SEGMENT)
+        log.write.option("maxRecordsPerFile", segment).parquet(path)
         files = len(FileLog(path).snapshot(spark).inputFiles())
     files_per_batch = math.ceil(files / batches)
     return FileLog(path, files_per_batch), math.ceil(files / files_per_batch)
 
 
-def recharge_monitor_crash_recovery(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Stop the monitor between a counter write and its offset commit, restart it, give its counters.
+def recharge_monitor_crash_recovery(
+    spark: SparkSession, data_dir: str, batches: int = 3
+) -> DataFrame:
+    """Stop the monitor between a counter write and its offset commit, and start it again.
 
-    They equal those of an uninterrupted run: the restart replays that batch and counts it once. The
-    drill always works in a new folder, away from the counters in use.
+    The counters it then gives equal those of an uninterrupted run: the restart replays that batch
+    and counts it once. The drill always works in a new folder, away from the counters in use.
     """
     source, batches = in_batches(spark, retained_log(data_dir), batches)
     dictionary = table_path(data_dir, "province_lines")

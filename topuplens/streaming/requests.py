@@ -1,60 +1,57 @@
 """Jobs that follow single requests: their latest outcome, and whether they were answered."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from topuplens.functions.times import MINUTE
 from topuplens.operators import requests
 from topuplens.operators.orders import orders_of
-from topuplens.sinks.versioned import VersionedTable
-from topuplens.sources.streams import LogSource
+from topuplens.sources.streams import LogSource, retained_log
 from topuplens.sources.tables import POSITION
-from topuplens.streaming.base import StreamJob, retained_log
+from topuplens.streaming.base import Batch, TableJob
 from topuplens.workspace import output_folder
 
 MATCH_REACH_SECONDS = 10 * MINUTE
 
 
-class OrderStatuses(StreamJob):
+class OrderStatuses(TableJob):
     """One row per request. A batch writes only its own requests; the table folds them on reading."""
 
-    def __init__(self, spark: SparkSession, source: LogSource, output: str, **options):
-        super().__init__(spark, source, output, **options)
-        self.table = VersionedTable(
-            spark,
-            f"{output}/statuses",
+    def __init__(self, spark: SparkSession, source: LogSource, output: str):
+        super().__init__(spark, source, output)
+        self.table = self.open_table(
+            "statuses",
             requests.STATUS_SCHEMA,
             fold=requests.fold_statuses,
             cluster_by=["request_id"],
         )
 
-    def writer(self) -> DataStreamWriter:
-        return orders_of(self.log()).writeStream.foreachBatch(self._upsert)
+    def transform(self, log: DataFrame) -> DataFrame:
+        return orders_of(log)
 
     def result(self) -> DataFrame:
         return self.table.read().drop(*POSITION)
 
-    def _upsert(self, orders: DataFrame, batch_id: int) -> None:
-        self.table.append(requests.statuses_of(orders), self.batch_label(batch_id))
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        self.table.append(requests.statuses_of(rows), batch.label)
 
 
-class RequestMatches(StreamJob):
+class RequestMatches(TableJob):
     """Keeps every request's status, and revises it when a notification turns up in a later batch.
 
     An outer join of two streams needs a watermark, and would lose the answers that a lagging
     partition delivers behind it. Here a batch looks up the stored events near its own instead.
     """
 
-    def __init__(self, spark: SparkSession, source: LogSource, output: str, **options):
-        super().__init__(spark, source, output, **options)
-        self.events = VersionedTable(
-            spark, f"{output}/events", requests.EVENT_SCHEMA, cluster_by=["tick", *POSITION]
+    def __init__(self, spark: SparkSession, source: LogSource, output: str):
+        super().__init__(spark, source, output)
+        self.events = self.open_table(
+            "events", requests.EVENT_SCHEMA, cluster_by=["tick", *POSITION]
         )
-        self.matches = VersionedTable(spark, f"{output}/matches", requests.MATCH_SCHEMA, key=POSITION)
-        self.unanswered = VersionedTable(spark, f"{output}/unanswered", requests.MATCH_SCHEMA)
+        self.matches = self.open_table("matches", requests.MATCH_SCHEMA, key=POSITION)
+        self.unanswered = self.open_table("unanswered", requests.MATCH_SCHEMA)
 
-    def writer(self) -> DataStreamWriter:
-        return requests.events_of(self.log()).writeStream.foreachBatch(self._store)
+    def transform(self, log: DataFrame) -> DataFrame:
+        return requests.events_of(log)
 
     def result(self) -> DataFrame:
         return self.matches.read()
@@ -63,10 +60,9 @@ class RequestMatches(StreamJob):
         """Replace the table of unanswered requests with those that are unanswered now."""
         self.unanswered.replace(self.result().where("status = 'unanswered'"))
 
-    def _store(self, events: DataFrame, batch_id: int) -> None:
-        label = self.batch_label(batch_id)
-        self.events.append(events, label)
-        arrived = self.events.added_by(label)
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        self.events.append(rows, batch.label)
+        arrived = self.events.added_by(batch.label)
         first, last = arrived.selectExpr("min(tick)", "max(tick)").first()
         if first is None:
             return
@@ -76,7 +72,7 @@ class RequestMatches(StreamJob):
         if self.events.version > 1:
             nearby = nearby.join(arrived.select("request_id").distinct(), "request_id", "left_semi")
         matched = requests.match_requests(nearby, MATCH_REACH_SECONDS)
-        self.matches.append(matched.where(f"tick BETWEEN {first - reach} AND {last + reach}"), label)
+        self.matches.append(matched.where(f"tick BETWEEN {first - reach} AND {last + reach}"), batch.label)
 
 
 def stream_order_status_upsert(

@@ -8,8 +8,14 @@ from importlib.resources import files
 
 
 def duckdb_sql(package: str, name: str) -> str:
-    """The statement `name` of a subpackage, with the definitions that all statements share."""
-    root = files("topuplens")
-    shared = (root / "operators" / "sql" / "orders_and_dictionary.sql").read_text(encoding="utf-8")
-    statement = (root / package / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{statement})"
+    """The statement `name` of a subpackage, ready to run."""
+    return with_shared_definitions(_read(package, name))
+
+
+def with_shared_definitions(statement: str) -> str:
+    """Put the definitions of `recharges`, `dictionary` and the like before a statement."""
+    return f"{_read('operators', 'orders_and_dictionary')}SELECT * FROM (\n{statement})"
+
+
+def _read(package: str, name: str) -> str:
+    return (files("topuplens") / package / "sql" / f"{name}.sql").read_text(encoding="utf-8")
