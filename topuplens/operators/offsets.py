@@ -38,6 +38,11 @@ def fold_ledger(entries: DataFrame) -> DataFrame:
     )
 
 
+def as_ledger(stored: DataFrame) -> DataFrame:
+    """Rows of an offset table as ledger entries, which know of no record read so far."""
+    return stored.selectExpr(*OFFSET_KEY, "bigint(NULL) AS first_offset", "until_offset", "0L AS records")
+
+
 def positions_of(stored: DataFrame, group_id: str) -> DataFrame:
     """Where one group goes on reading each partition that it has an offset for."""
     return stored.where(F.col("group_id") == group_id).select(*PARTITION, "until_offset")

@@ -9,7 +9,7 @@ from topuplens.operators.orders import dated, orders_of
 from topuplens.sources.streams import LogSource, retained_log
 from topuplens.sources.tables import POSITION
 from topuplens.streaming.base import Batch, TableJob
-from topuplens.streaming.kpis import RunningAggregate
+from topuplens.streaming.running_kpis import RunningAggregate
 from topuplens.workspace import output_folder
 
 ALERT_WINDOW = "60 minutes"
