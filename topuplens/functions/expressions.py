@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,6 +11,15 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def with_fields_of(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a costly struct as columns, and compute it only once per row.
+
+    Catalyst copies an ordinary column's expression into every filter that it pushes down. It pushes
+    nothing through a generator's output, and this generator gives just one row for each.
+    """
+    return rows.select("*", F.inline(F.array(struct)))
+
+
 def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
     """Join condition between two aliased DataFrames under which a null key equals a null key."""
     return F.expr(" AND ".join(f"{left}.{key} <=> {right}.{key}" for key in keys))

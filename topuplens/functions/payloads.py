@@ -1,10 +1,10 @@
 """Expressions that read a log line. Arguments are column names or SQL expressions."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topuplens.functions.expressions import with_fields_of
+
 # The characters of a decimal number. A cast alone would also take NaN, 5d, 0x10 and tabs.
 DECIMAL_CHARACTERS = r"^[-+0-9.,eE ]+\z"
 
@@ -23,15 +23,13 @@ def finite(number: str) -> Column:
     return F.expr(f"if(abs({number}) < double('Infinity'), {number}, NULL)")
 
 
-def may_mention(payload: str, words: Sequence[str]) -> Column:
-    """False only for JSON text in which no string can equal one of the words, in any case.
+def may_spell(payload: str, letter: str) -> Column:
+    """False only for JSON text in which no string holds the letter, in either case.
 
-    JSON spells a letter either as itself or as a \\u escape, so a search for both misses nothing.
-    It costs a fraction of a parse, and most lines of the log belong to other services.
+    JSON spells a letter as itself or as a \\u escape, so a search for both misses nothing.
     """
-    searches = [f"contains({payload}, '{word}')" for word in words]
-    searches += [f"contains(lower({payload}), '{word.lower()}')" for word in words]
-    return F.expr(" OR ".join([*searches, rf"contains({payload}, r'\u')"]))
+    spellings = (letter.lower(), letter.upper(), r"\u")
+    return F.expr(" OR ".join(f"contains({payload}, r'{spelling}')" for spelling in spellings))
 
 
 def with_json_object(rows: DataFrame, name: str, text: str, object_type: str) -> DataFrame:
@@ -39,13 +37,10 @@ def with_json_object(rows: DataFrame, name: str, text: str, object_type: str) ->
 
     `from_json` stops at the first closing brace and would accept whatever follows. Reading the
     text as the first element of a two-element list makes the parser go on to its end.
-
-    The parse sits in a generator because Catalyst copies an ordinary expression into every filter
-    that it pushes down, which would parse each line once per condition.
     """
     listed = f"""concat('{{"_listed":[', {text}, ',null]}}')"""
     schema = f"_listed array<{object_type}>, _unreadable string"
-    parsed = rows.selectExpr("*", f"inline(array(from_json({listed}, '{schema}', {STRICT_JSON})))")
+    parsed = with_fields_of(rows, F.expr(f"from_json({listed}, '{schema}', {STRICT_JSON})"))
     is_alone = "_unreadable IS NULL AND size(_listed) = 2 AND get(_listed, 1) IS NULL"
     return parsed.selectExpr(
         "* EXCEPT (_listed, _unreadable)", f"if({is_alone}, get(_listed, 0), NULL) AS {name}"

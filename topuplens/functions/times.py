@@ -10,32 +10,28 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-# yyyyMMddHHmmssSSS with every field in its range, and no year 0000.
-COMPACT_TIME_PATTERN = (
-    r"^(?!0000)[0-9]{4}(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])"
-    r"(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9][0-9]{3}\z"
-)
-
 
 def compact_digits(text: str) -> Column:
-    """Text of exactly 17 digits, yyyyMMddHHmmssSSS, as a number for `compact_time`; otherwise null."""
-    return F.expr(f"if({text} RLIKE r'{COMPACT_TIME_PATTERN}', bigint({text}), NULL)")
+    """17 characters as a number for `compact_time`, with a 1 in front; other text gives null.
+
+    The 1 keeps leading zeros, and makes the cast fail on a sign or a leading space.
+    """
+    return F.expr(f"if(octet_length({text}) = 17, try_cast('1' || {text} AS bigint), NULL)")
 
 
 def compact_time(digits: str) -> Column:
-    """The instant that a column of `compact_digits` names; null for a day such as 30 February.
+    """The instant that `compact_digits` names as yyyyMMddHHmmssSSS; null if there is no such.
 
-    This takes a fraction of the time of Spark's pattern parser.
+    Arithmetic is faster than Spark's pattern parser. Year 0 and second 60 are no real times.
     """
-    year, month, day, hour, minute, millis = (
+    to_minute = ", ".join(
         f"int({digits} div {10**after} % {10**width})"
-        for after, width in ((13, 4), (11, 2), (9, 2), (7, 2), (5, 2), (0, 5))
+        for after, width in ((13, 4), (11, 2), (9, 2), (7, 2), (5, 2))
     )
-    first_of_month = f"make_date({year}, {month}, 1)"
+    millis = f"{digits} % 100000"
     return F.expr(f"""
-        CASE WHEN {day} <= 28 OR {day} <= day(last_day({first_of_month})) THEN timestamp_millis(
-            (((unix_date({first_of_month}) + {day} - 1) * 24L + {hour}) * 60 + {minute}) * 60000
-            + {millis})
+        CASE WHEN {digits} >= {10001 * 10**13} AND {millis} < 60000
+        THEN timestamp_millis(unix_millis(try_make_timestamp({to_minute}, 0, 'Z')) + {millis})
         END""")
 
 

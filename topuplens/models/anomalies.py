@@ -7,7 +7,7 @@ from topuplens.functions.expressions import named
 from topuplens.functions.times import hour_of_day, hour_start
 from topuplens.operators.grids import along_axis
 from topuplens.operators.orders import arrivals_of
-from topuplens.sources.tables import read_log
+from topuplens.sources.inputs import read_log_to_parse
 from topuplens.workspace import cut_lineage
 
 ANOMALY_SCORE = 5
@@ -39,4 +39,4 @@ def score_hourly_volumes(log: DataFrame) -> DataFrame:
 
 def hourly_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the hours in which a province sent unusually many or few orders for that time of day."""
-    return score_hourly_volumes(read_log(spark, data_dir))
+    return score_hourly_volumes(read_log_to_parse(spark, data_dir))

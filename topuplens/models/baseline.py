@@ -4,85 +4,62 @@ One wrong clock outweighs millions of ordinary times in a mean. So values far fr
 removed, the mean is taken again, and so on until nothing more goes.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Iterable
 
-from topuplens.functions.expressions import named, same_keys
-from topuplens.operators.joins import join_strategy
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from topuplens.functions.expressions import named
+from topuplens.models import clipping
+from topuplens.models.clipping import Clipping
 from topuplens.operators.orders import successes
 from topuplens.sources.inputs import read_orders
 from topuplens.workspace import cut_lineage
 
-# Widens the limit just enough that floating-point error cannot remove a value lying exactly on it.
-LIMIT_SLACK = 1e-12
+cloudpickle.register_pickle_by_value(clipping)
+
+MOST_TIMES_PER_TASK = 200_000
+INTERVAL_SCHEMA = pa.schema({"p_code": pa.string(), "low": pa.int64(), "high": pa.int64()})
 
 
-def clip_outliers(successful: DataFrame, deviations: float = 3, most_passes: int = 20) -> DataFrame:
+def clip_outliers(successful: DataFrame, most_per_task: int = MOST_TIMES_PER_TASK) -> DataFrame:
     """Per code, the mean and deviation of the times left; `rounds` counts passes that removed any.
 
-    The times are counted per value once. What is left of a code is always an interval, so a pass is
-    one aggregation of those counts, for the codes that are still open, and no task gets a whole code.
+    The times are counted per value once. A code with up to `most_per_task` different values does
+    all its passes in one task. Few codes can have more; each of their passes is an aggregation
+    across the cluster, of which three sums per code come back.
     """
+    spark = successful.sparkSession
     counts = cut_lineage(successful.groupBy("p_code", "times").agg(*named(orders="count(*)")))
-    first_pass = _measure(counts, deviations, "p_code").selectExpr("*", "kept AS succ", "0 AS rounds")
-    codes, any_open = _store(first_pass)
-    strategy = join_strategy(codes)
-    for _ in range(most_passes):
-        if not any_open:
-            break
-        limits = codes.where("is_open").hint(strategy).alias("limits")
-        remaining = (
-            counts.alias("counts")
-            .join(limits, same_keys("counts", "limits", ["p_code"]))
-            .where("times BETWEEN low AND high")
-            .selectExpr("counts.*", "succ", "rounds + 1 AS rounds")
-        )
-        measured = _measure(remaining, deviations, "p_code", "succ", "rounds")
-        codes, any_open = _store(measured.unionByName(codes.where("NOT is_open")))
-    return codes.select("p_code", "succ", "kept", "rounds", "mean_ms", "stddev_ms")
-
-
-def _measure(counts: DataFrame, deviations: float, *keys: str) -> DataFrame:
-    """Mean and deviation per group, the interval to keep, and whether any value lies outside it.
-
-    The sums are exact integers and are moved to the whole part of the mean before they become
-    doubles, so times of decades that differ by milliseconds keep their deviation.
-    """
-    exact = "cast(times AS decimal(38, 0))"
+    sizes = counts.groupBy("p_code").count()
+    large = [Clipping(row.p_code) for row in sizes.where(f"count > {most_per_task}").collect()]
+    of_small_codes = _join_intervals(counts, large, "left_anti")
+    while still_open := {code.p_code: code for code in large if code.is_open}:
+        kept = _join_intervals(counts, still_open.values(), "left_semi")
+        for p_code, *sums in _exact_sums(kept).collect():
+            still_open[p_code].take(*map(int, sums))
+    of_large_codes = spark.createDataFrame(clipping.as_table(large))
     return (
-        counts.groupBy(*keys)
-        .agg(
-            *named(
-                kept="sum(orders)",
-                summed=f"sum({exact} * orders)",
-                squared=f"sum({exact} * times * orders)",
-                lowest="min(times)",
-                highest="max(times)",
-            )
-        )
-        .selectExpr("*", "summed div kept AS whole", "double(summed % kept) / kept AS fraction")
-        .selectExpr(
-            "*",
-            """sqrt(greatest(0, double(squared - whole * (2 * summed - cast(whole AS decimal(38, 0)) * kept))
-                / kept - fraction * fraction)) AS stddev_ms""",
-        )
-        .selectExpr("*", f"stddev_ms * {deviations * (1 + LIMIT_SLACK)}D AS reach")
-        .selectExpr(
-            "*",
-            "greatest(lowest, whole + ceil(fraction - reach)) AS low",
-            "least(highest, whole + floor(fraction + reach)) AS high",
-        )
-        .selectExpr(
-            *keys,
-            *("kept", "whole + fraction AS mean_ms", "stddev_ms", "low", "high"),
-            "low > lowest OR high < highest AS is_open",
-        )
+        of_small_codes.groupBy("p_code")
+        .applyInArrow(clipping.clip_code, of_large_codes.schema)
+        .unionByName(of_large_codes)
     )
 
 
-def _store(codes: DataFrame) -> tuple[DataFrame, bool]:
-    progress = Observation()
-    stored = cut_lineage(codes.observe(progress, *named(any_open="bool_or(is_open)")))
-    return stored, bool(progress.get.get("any_open"))
+def _join_intervals(counts: DataFrame, codes: Iterable[Clipping], how: str) -> DataFrame:
+    intervals = counts.sparkSession.createDataFrame(clipping.as_table(codes, INTERVAL_SCHEMA))
+    is_inside = F.expr("p_code <=> code AND times >= low AND times <= high")
+    return counts.join(intervals.withColumnRenamed("p_code", "code"), is_inside, how)
+
+
+def _exact_sums(counts: DataFrame) -> DataFrame:
+    """Decimals, so that times of decades that differ by milliseconds keep their deviation."""
+    weighted = "cast(times AS decimal(38, 0)) * orders"
+    return counts.groupBy("p_code").agg(
+        *named(count="sum(orders)", summed=f"sum({weighted})", squared=f"sum({weighted} * times)")
+    )
 
 
 def processing_time_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,77 @@
+"""The arithmetic of sigma clipping for one group, in exact integers.
+
+Executors get this module with the task, so it imports nothing else from the library.
+"""
+
+import math
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable
+from dataclasses import dataclass
+from itertools import accumulate
+
+import pyarrow as pa
+
+DEVIATIONS = 3
+MOST_PASSES = 20
+
+BASELINE_SCHEMA = pa.schema(
+    {
+        "p_code": pa.string(),
+        "succ": pa.int64(),
+        "kept": pa.int64(),
+        "rounds": pa.int32(),
+        "mean_ms": pa.float64(),
+        "stddev_ms": pa.float64(),
+    }
+)
+
+
+@dataclass
+class Clipping:
+    """What is left of one code's times, which is always an interval from `low` to `high`.
+
+    While it `is_open`, the caller measures the times in that interval and hands the sums to `take`.
+    """
+
+    p_code: str | None
+    succ: int = 0
+    kept: int = 0
+    rounds: int = 0
+    mean_ms: float = 0.0
+    stddev_ms: float = 0.0
+    low: int = -(2**63)
+    high: int = 2**63 - 1
+    is_open: bool = True
+
+    def take(self, count: int, summed: int, squared: int) -> None:
+        """Take the number, sum and sum of squares of the times left, and narrow the interval."""
+        if count < self.kept:
+            self.rounds += 1
+        self.is_open = count != self.kept and self.rounds < MOST_PASSES
+        self.succ, self.kept = max(self.succ, count), count
+        # The variance times the count squared, and so a whole number.
+        spread = count * squared - summed**2
+        self.mean_ms, self.stddev_ms = summed / count, math.sqrt(spread) / count
+        reach = math.isqrt(DEVIATIONS**2 * spread)
+        self.low = max(self.low, -((reach - summed) // count))
+        self.high = min(self.high, (summed + reach) // count)
+
+
+def as_table(codes: Iterable[Clipping], schema: pa.Schema = BASELINE_SCHEMA) -> pa.Table:
+    """One row per code, with the fields that the schema names."""
+    return pa.Table.from_pylist([vars(code) for code in codes], schema)
+
+
+def clip_code(counts: pa.Table) -> pa.Table:
+    """All passes for one code, from its `orders` per value of `times`."""
+    counts = counts.sort_by("times")
+    times, orders = counts["times"].to_pylist(), counts["orders"].to_pylist()
+    running_sums = [
+        [0, *accumulate(n * time**power for time, n in zip(times, orders, strict=True))]
+        for power in (0, 1, 2)
+    ]
+    clipping = Clipping(counts["p_code"][0].as_py())
+    while clipping.is_open:
+        start, end = bisect_left(times, clipping.low), bisect_right(times, clipping.high)
+        clipping.take(*(sums[end] - sums[start] for sums in running_sums))
+    return as_table([clipping])

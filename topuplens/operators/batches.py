@@ -8,11 +8,16 @@ from topuplens.functions.times import millis_between
 from topuplens.operators.counters import increments_of
 from topuplens.operators.grids import along_axis
 from topuplens.operators.joins import records_in_ranges
-from topuplens.operators.kpis import GRAIN_COLUMNS, all_grains
+from topuplens.operators.kpis import GRAIN_COLUMNS, ORDER_AMOUNTS, all_grains
+from topuplens.operators.offsets import OFFSET_KEY
+from topuplens.operators.orders import orders_of
+from topuplens.operators.running import rows_breaking_with_previous, running_total
 from topuplens.sources.tables import PARTITION, POSITION
-from topuplens.workspace import staged
+from topuplens.workspace import cut_lineage
 
 SPAN = (*PARTITION, "from_offset", "until_offset")
+# The beginnings and ends of a partition's spans are sorted in blocks of 2**20 offsets.
+STEP_BLOCK_BITS = 20
 
 
 def increments_per_batch(
@@ -50,69 +55,85 @@ def load_profile(log: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
-def reads_per_record(records: DataFrame, ranges: DataFrame) -> DataFrame:
-    """For each group and each record that it read, the number of its batches that held the record."""
-    spans = ranges.distinct().groupBy("group_id", *SPAN).agg(*named(reads="count(*)"))
-    return (
-        records_in_ranges(records, spans)
-        .groupBy("group_id", *records.columns)
-        .agg(*named(reads="sum(reads)"))
+def flatten(spans: DataFrame) -> DataFrame:
+    """Overlapping spans of a group as disjoint ones, each with the sum of the `weight`s over it.
+
+    A span adds its weight where it begins and takes it away where it ends. Where one batch takes
+    over from another the two cancel, so the result grows with the mishaps, not with the batches.
+    """
+    steps = (
+        spans.where("from_offset < until_offset")
+        .selectExpr(*OFFSET_KEY, "stack(2, from_offset, weight, until_offset, -weight) AS (at, step)")
+        .groupBy(*OFFSET_KEY, "at")
+        .agg(*named(step="sum(step)"))
+        .where("step <> 0")
+    )
+    block = F.shiftright("at", STEP_BLOCK_BITS)
+    levels = running_total(steps, OFFSET_KEY, block=block, order=["at"], amount="step")
+    return rows_breaking_with_previous(
+        levels, OFFSET_KEY, block=block, order="at", breaks="previous.running_total <> 0"
+    ).selectExpr(
+        *OFFSET_KEY,
+        "previous.at AS from_offset",
+        "at AS until_offset",
+        "previous.running_total AS weight",
     )
 
 
 def corrections(
-    orders: DataFrame, ranges: DataFrame, dictionary: DataFrame, group_id: str
+    log: DataFrame, ranges: DataFrame, dictionary: DataFrame, group_id: str
 ) -> DataFrame:
     """The increments after which a group's counters hold each order that it has passed just once.
 
-    An order weighs 1 for lying between the group's first and furthest offset, less 1 for each read.
-    Orders beyond the furthest are left to the group's next batches.
+    A record weighs 1 for lying between the group's first and furthest offset, less 1 for each read,
+    and only those with a weight are parsed. Later records are left to the group's next batches.
     """
     own = ranges.where((F.col("group_id") == group_id) & F.expr("from_offset < until_offset"))
-    read = own.distinct().groupBy(*SPAN).agg(*named(weight="-count(*)"))
-    passed = own.groupBy(*PARTITION).agg(
-        *named(from_offset="min(from_offset)", until_offset="max(until_offset)", weight="1L")
+    passed = own.groupBy(*OFFSET_KEY).agg(
+        *named(from_offset="min(from_offset)", until_offset="max(until_offset)", weight="1")
     )
-    amounts = ("t_order", "s_order", "money", "times")
-    miscounted = (
-        records_in_ranges(orders, read.unionByName(passed))
-        .groupBy(*POSITION, *GRAIN_COLUMNS, *amounts)
-        .agg(*named(weight="sum(weight)"))
-        .where("weight <> 0")
-        .selectExpr(*GRAIN_COLUMNS, *(f"{name} * weight AS {name}" for name in amounts))
+    read = own.distinct().selectExpr("group_id", *SPAN, "-1 AS weight")
+    miscounted = records_in_ranges(log, cut_lineage(flatten(passed.unionByName(read))))
+    weighted = orders_of(miscounted, "weight").selectExpr(
+        *GRAIN_COLUMNS, *(f"{name} * weight AS {name}" for name in ORDER_AMOUNTS)
     )
     # Money that cancels out leaves a trace of floating-point error, which is no correction.
-    return increments_of(all_grains(miscounted), dictionary).where("abs(amount) > 1e-9")
+    return increments_of(all_grains(weighted), dictionary).where("abs(amount) > 1e-9")
 
 
-def miscounts(orders: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Per group and day, the true orders and money beside what the group's batches added up."""
-    orders = staged(orders.select(*POSITION, "day", "money"))
-    counted = (
-        reads_per_record(orders, ranges)
+def miscounts(orders: DataFrame, retained: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Per group and day, the true orders and money beside what the group's batches added up.
+
+    The truth is what a nameless group counts that reads the `retained` range of each partition
+    once. So one pass over the orders serves both sides, and they are summed where they are read.
+    """
+    whole_log = retained.selectExpr(
+        *PARTITION, "first_offset AS from_offset", "until_offset", "1L AS weight"
+    )
+    reads = flatten(ranges.distinct().withColumn("weight", F.lit(1)))
+    spans = cut_lineage(reads.unionByName(whole_log, allowMissingColumns=True))
+    counted = cut_lineage(
+        records_in_ranges(orders, spans)
         .groupBy("group_id", "day")
         .agg(
             *named(
-                counted_total="sum(reads)",
+                counted_total="sum(weight)",
                 read_orders="count(*)",
-                reread_orders="count_if(reads > 1)",
-                counted_money="sum(money * reads)",
+                reread_orders="count_if(weight > 1)",
+                counted_money="sum(money * weight)",
             )
         )
     )
-    truth = orders.groupBy("day").agg(*named(true_total="count(*)", true_money="sum(money)"))
+    truth = counted.where("group_id IS NULL").selectExpr(
+        "day", "counted_total AS true_total", "counted_money AS true_money"
+    )
     return (
         along_axis(truth, ranges.select("group_id"))
         .join(counted, ["group_id", "day"], "left")
         .fillna(0)
         .selectExpr(
-            "group_id",
-            "day",
-            "true_total",
-            "counted_total",
+            *("group_id", "day", "true_total", "counted_total"),
             "true_total - read_orders AS unread_orders",
-            "reread_orders",
-            "true_money",
-            "counted_money",
+            *("reread_orders", "true_money", "counted_money"),
         )
     )

@@ -6,7 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from topuplens.operators.kpis import GRAIN_COLUMNS, GRAINS, KPI_COLUMNS, MEASURES, aggregate_grains
+from topuplens.operators.kpis import (
+    GRAIN_COLUMNS,
+    GRAINS,
+    KPI_COLUMNS,
+    MEASURES,
+    ORDER_AMOUNTS,
+    aggregate_grains,
+)
 from topuplens.operators.offsets import RANGE_MEASURES
 from topuplens.operators.orders import IS_BAD, IS_ORDER, REJECT_COLUMNS
 from topuplens.sources.tables import PARTITION, POSITION
@@ -27,7 +34,7 @@ class LogDigest:
 
 def digest_input(classified: DataFrame) -> DataFrame:
     """Each record's position, with its measures if it is an order, and whole if it is bad."""
-    of_orders = (*GRAIN_COLUMNS, "t_order", "s_order", "money", "times")
+    of_orders = (*GRAIN_COLUMNS, *ORDER_AMOUNTS)
     return classified.selectExpr(
         *POSITION,
         *(f"if({IS_ORDER}, {name}, NULL) AS {name}" for name in of_orders),

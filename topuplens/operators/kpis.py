@@ -14,6 +14,7 @@ GRAINS = {
 }
 GRAIN_COLUMNS = ("day", "hour", "minutes", "p_code")
 
+ORDER_AMOUNTS = ("t_order", "s_order", "money", "times")
 MEASURES = {
     "total": "sum(t_order)",
     "succ": "sum(s_order)",

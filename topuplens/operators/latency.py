@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topuplens.functions.expressions import magnitude_block, named
+from topuplens.functions.expressions import named
 from topuplens.operators.running import running_total
 from topuplens.sources.tables import POSITION
 
 PERCENTS = (50, 95, 99)
+# A block holds up to 2**18 different times, about four minutes; a year is 120,000 blocks.
+BLOCK_BITS = 18
 
 
 def exact_percentiles(successes: DataFrame, *keys: str) -> DataFrame:
@@ -21,8 +23,7 @@ def exact_percentiles(successes: DataFrame, *keys: str) -> DataFrame:
         f"p{percent}_ms": f"min(times) FILTER (WHERE running_total * 100 >= group_total * {percent})"
         for percent in PERCENTS
     }
-    # Counted in units of about a minute, the usual times of a group make up a single block.
-    block = magnitude_block("shiftright(times, 16)")
+    block = F.shiftright("times", BLOCK_BITS)
     return (
         running_total(counts, keys, block=block, order=["times"], amount="orders")
         .groupBy(*keys)

@@ -62,13 +62,10 @@ def unread_records(log: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def unassigned_partitions(log: DataFrame, positions: DataFrame) -> DataFrame:
-    """The partitions that starting from these positions leaves unread, with their ranges."""
-    return (
-        ranges_of(log)
-        .join(positions.select("topic").distinct(), "topic", "left_semi")
-        .join(positions, list(PARTITION), "left_anti")
-    )
+def unassigned_partitions(partitions: DataFrame, positions: DataFrame) -> DataFrame:
+    """Those of the partitions that a consumer starting from these positions leaves unread."""
+    of_assigned_topics = partitions.join(positions.select("topic").distinct(), "topic", "left_semi")
+    return of_assigned_topics.join(positions, list(PARTITION), "left_anti")
 
 
 def reader_settings(stored: DataFrame) -> DataFrame:

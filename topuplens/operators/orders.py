@@ -8,7 +8,8 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topuplens.functions.payloads import decimal_number, finite, may_mention, with_json_object
+from topuplens.functions.expressions import with_fields_of
+from topuplens.functions.payloads import decimal_number, finite, may_spell, with_json_object
 from topuplens.functions.times import compact_digits, compact_time, millis_between
 from topuplens.sources.tables import POSITION
 
@@ -16,6 +17,8 @@ from topuplens.sources.tables import POSITION
 NOTIFY_SERVICE = "reChargeNotifyReq"
 REQUEST_SERVICE = "sendRechargeReq"
 SUCCESS_CODE = "0000"
+# A letter of NOTIFY_SERVICE that few other lines have. Looking for it spares most of them a parse.
+NOTIFY_LETTER = "y"
 # All six fields are read as text, since the services quote numbers or not as they please.
 LINE_TYPE = """struct<serviceName: string, bussinessRst: string, chargefee: string,
     requestId: string, receiveNotifyTime: string, provinceCode: string>"""
@@ -67,25 +70,22 @@ BAD_RECORD_ERROR = re.compile(r"bad record in topic .*?, partition -?\d+, offset
 
 def parse_fields(log: DataFrame) -> DataFrame:
     """Add the typed fields of each record's payload, for any service; null where unreadable."""
+    numbers = {
+        "_fee": decimal_number("line.chargefee"),
+        "_requested": compact_digits("substr(line.requestId, 1, 17)"),
+        "_notified": compact_digits("line.receiveNotifyTime"),
+    }
+    typed = F.struct(
+        finite("_fee").alias("fee"),
+        compact_time("_requested").alias("request_ts"),
+        compact_time("_notified").alias("notify_ts"),
+    )
+    lines = with_json_object(log, "line", "payload", LINE_TYPE)
     return (
-        with_json_object(log, "line", "payload", LINE_TYPE)
-        .withColumns(
-            {
-                "fee": decimal_number("line.chargefee"),
-                "request_ts": compact_digits("substr(line.requestId, 1, 17)"),
-                "notify_ts": compact_digits("line.receiveNotifyTime"),
-            }
-        )
-        .withColumns(
-            {
-                "fee": finite("fee"),
-                "request_ts": compact_time("request_ts"),
-                "notify_ts": compact_time("notify_ts"),
-            }
-        )
+        with_fields_of(lines.withColumns(numbers), typed)
         .withColumn("elapsed_ms", millis_between("request_ts", "notify_ts"))
         .selectExpr(
-            "* EXCEPT (line)",
+            f"* EXCEPT (line, {', '.join(numbers)})",
             "line IS NOT NULL AS is_object",
             "line.serviceName AS service_name",
             "line.bussinessRst AS result_code",
@@ -101,8 +101,7 @@ def classify(log: DataFrame) -> DataFrame:
     rules = " ".join(f"WHEN {rule} THEN '{outcome}'" for outcome, rule in OUTCOME_RULES.items())
     return parse_fields(log).selectExpr(
         "*",
-        # As with the parse, the generator keeps a filter on the outcome from converting all again.
-        f"explode(array(CASE {rules} ELSE '{ORDER}' END)) AS outcome",
+        f"CASE {rules} ELSE '{ORDER}' END AS outcome",
         *(f"{expression} AS {name}" for name, expression in ORDER_MEASURES.items()),
     )
 
@@ -116,7 +115,7 @@ def fail_if_bad(classified: DataFrame) -> DataFrame:
 
 def orders_of(log: DataFrame, *extra_columns: str) -> DataFrame:
     """The log's orders, one per usable notification; a resent line is an order again."""
-    candidates = log.where(may_mention("payload", [NOTIFY_SERVICE]))
+    candidates = log.where(may_spell("payload", NOTIFY_LETTER))
     return classify(candidates).where(IS_ORDER).selectExpr(*ORDER_COLUMNS, *extra_columns)
 
 
@@ -125,7 +124,7 @@ def arrivals_of(log: DataFrame, *order_columns: str) -> DataFrame:
 
     This serves jobs that need both the orders and the clock of the whole log from one pass.
     """
-    candidate = F.when(may_mention("payload", [NOTIFY_SERVICE]), F.col("payload"))
+    candidate = F.when(may_spell("payload", NOTIFY_LETTER), F.col("payload"))
     return classify(log.withColumn("payload", candidate)).selectExpr(
         "appended_at", *(f"if({IS_ORDER}, {name}, NULL) AS {name}" for name in order_columns)
     )

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topuplens.functions.expressions import named
-from topuplens.functions.payloads import may_mention
 from topuplens.functions.times import millis_between
-from topuplens.operators.orders import IS_ORDER, NOTIFY_SERVICE, REQUEST_SERVICE, classify
+from topuplens.operators.orders import IS_ORDER, REQUEST_SERVICE, classify
 from topuplens.sources.tables import POSITION
 
 # What is kept of a request's latest order. The first four columns decide which one that is.
@@ -19,7 +18,8 @@ STATUS_SCHEMA = """request_id string, day string, result_code string, p_code str
 EVENT_SCHEMA = """topic string, partition_id bigint, record_offset bigint, request_id string,
     tick bigint, is_request boolean, is_success boolean"""
 MATCH_SCHEMA = """topic string, partition_id bigint, record_offset bigint, request_id string,
-    notifications bigint, status string, wait_ms bigint"""
+    tick bigint, notifications bigint, status string, wait_ms bigint"""
+IS_UNANSWERED = "status = 'unanswered'"
 
 # Ticks are sorted in blocks of this many times the matching distance.
 BLOCK_REACHES = 6
@@ -53,7 +53,7 @@ def events_of(log: DataFrame) -> DataFrame:
     """The request lines and the orders of the log, from one parse, as rows of EVENT_SCHEMA."""
     is_request = f"lower(service_name) = '{REQUEST_SERVICE.lower()}'"
     return (
-        classify(log.where(may_mention("payload", [NOTIFY_SERVICE, REQUEST_SERVICE])))
+        classify(log)
         .where(f"request_id IS NOT NULL AND ({is_request} OR {IS_ORDER})")
         .selectExpr(
             *POSITION,

@@ -13,13 +13,16 @@ from topuplens.operators.running import running_total
 from topuplens.sources.tables import POSITION
 
 BLOCK_SECONDS = 5 * MINUTE
+# A block of up to this many orders is never worth a further shuffle.
+SMALL_BLOCK_ORDERS = 50_000
 
 OUTCOME_SCHEMA = """p_code string, block bigint, appended_at timestamp, topic string,
     partition_id bigint, record_offset bigint, failed boolean"""
-RUN_SCHEMA = """p_code string, block bigint, run bigint, failures bigint, started_at timestamp,
-    last_failure_at timestamp, recovered_at timestamp"""
+RUN_SCHEMA = """p_code string, block bigint, piece int, run bigint, failures bigint,
+    started_at timestamp, last_failure_at timestamp, recovered_at timestamp"""
 
-# Only a block's first run can continue an earlier one, and only an open run can be continued.
+BLOCK = ("p_code", "block")
+# Only a piece's first run can continue an earlier one, and only an open run can be continued.
 IS_EDGE_RUN = "(run = 0 OR recovered_at IS NULL)"
 
 
@@ -30,16 +33,30 @@ def outcomes_of(orders: DataFrame) -> DataFrame:
     )
 
 
-def runs_in_blocks(outcomes: DataFrame, shortest: int) -> DataFrame:
-    """The runs that may be or join a streak. A run is failures, then the success that ends them."""
+def in_pieces(outcomes: DataFrame, small_block: int = SMALL_BLOCK_ORDERS) -> DataFrame:
+    """Add `piece`, which cuts a block into stretches of consecutive orders.
+
+    A block is normally one piece. If a storm has given one more than a core's share of all orders,
+    range partitioning cuts it evenly, even where all its orders came in the same millisecond.
+    """
+    cores = outcomes.sparkSession.sparkContext.defaultParallelism
+    is_crowded = f"max(count) > greatest(sum(count) / {cores}, {small_block})"
+    if not outcomes.groupBy(*BLOCK).count().selectExpr(is_crowded).first()[0]:
+        return outcomes.withColumn("piece", F.lit(0))
+    in_order = outcomes.repartitionByRange(4 * cores, "p_code", "appended_at", *POSITION)
+    return in_order.withColumn("piece", F.spark_partition_id())
+
+
+def runs_in_pieces(outcomes: DataFrame, shortest: int) -> DataFrame:
+    """The runs that may be or join a streak. A run is failures and the success that ends them."""
     earlier = (
-        Window.partitionBy("p_code", "block")
+        Window.partitionBy(*BLOCK, "piece")
         .orderBy("appended_at", *POSITION)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
         outcomes.withColumn("run", F.expr("count_if(NOT failed)").over(earlier))
-        .groupBy("p_code", "block", "run")
+        .groupBy(*BLOCK, "piece", "run")
         .agg(
             *named(
                 failures="count_if(failed)",
@@ -53,29 +70,32 @@ def runs_in_blocks(outcomes: DataFrame, shortest: int) -> DataFrame:
 
 
 def streaks_from_runs(runs: DataFrame, shortest: int) -> DataFrame:
-    """Chain the runs across blocks, and number each code's streaks of `shortest` failures or more."""
+    """Chain the runs across pieces; number each code's streaks of `shortest` failures or more."""
+    chain_measures = {
+        "start": "min(start)",
+        "failures": "sum(failures)",
+        "started_at": "min(started_at)",
+        "last_failure_at": "max(last_failure_at)",
+        "recovered_at": "max(recovered_at)",
+    }
+    runs = runs.withColumn("start", F.struct("block", "piece", "run"))
     earlier = (
-        Window.partitionBy("p_code").orderBy("block", "run").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("p_code")
+        .orderBy("block", "piece", "run")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    chained = (
+    streaks = (
         runs.where(IS_EDGE_RUN)
         .withColumn("chain", F.count("recovered_at").over(earlier))
         .groupBy("p_code", "chain")
-        .agg(
-            *named(
-                block="min(block)",
-                # A chain goes on with first runs only, so this is the run at which it began.
-                run="max(run)",
-                failures="sum(failures)",
-                started_at="min(started_at)",
-                last_failure_at="max(last_failure_at)",
-                recovered_at="max(recovered_at)",
-            )
-        )
+        .agg(*named(**chain_measures))
         .drop("chain")
+        .unionByName(runs.where(f"NOT {IS_EDGE_RUN}").select("p_code", *chain_measures))
+        .where(f"failures >= {shortest}")
     )
-    streaks = chained.unionByName(runs.where(f"NOT {IS_EDGE_RUN}")).where(f"failures >= {shortest}")
-    return running_total(streaks, ["p_code"], block=F.col("block"), order=["run"], amount="1").selectExpr(
+    piece = F.struct("start.block", "start.piece")
+    numbered = running_total(streaks, ["p_code"], block=piece, order=["start.run"], amount="1")
+    return numbered.selectExpr(
         "p_code",
         "running_total AS streak_no",
         *("failures", "started_at", "last_failure_at", "recovered_at"),

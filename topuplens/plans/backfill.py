@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from topuplens.operators.digest import digest_input, digest_of
 from topuplens.operators.kpis import MEASURE_SCHEMA, roll_up, sums_by
 from topuplens.operators.orders import REJECT_SCHEMA, classify, orders_of
-from topuplens.sources.inputs import load_label
+from topuplens.sources.inputs import load_label, read_log_to_parse
 from topuplens.sinks.versioned import VersionedTable
-from topuplens.sources.tables import POSITION, read_log
+from topuplens.sources.tables import POSITION, read_log, spread_for_parsing
 from topuplens.workspace import output_folder
 
 FIRST_PUBLICATION = datetime(2024, 3, 1, tzinfo=UTC)
@@ -33,7 +33,7 @@ def kpi_backfill_all_grains(
     folders = ("grain", "day_folder")
     kpis = VersionedTable(spark, f"{output}/kpis", KPI_TABLE_SCHEMA, key=["day"], partition_by=folders)
     quarantine = VersionedTable(spark, f"{output}/quarantine", REJECT_SCHEMA, key=POSITION)
-    with digest_of(digest_input(classify(read_log(spark, data_dir)))) as digest:
+    with digest_of(digest_input(classify(read_log_to_parse(spark, data_dir)))) as digest:
         quarantine.append(digest.rejects.hint("rebalance"))
         # The files are many and small; a stated number of tasks keeps Spark from using just one.
         tasks = spark.sparkContext.defaultParallelism
@@ -51,7 +51,7 @@ class DailyKpiTable(VersionedTable):
     def add_load(self, records: DataFrame) -> DataFrame:
         """Add the records' orders, unless this load was added before; the table as it then stood."""
         label = load_label(records)
-        self.append(sums_by(orders_of(records), "day"), label)
+        self.append(sums_by(orders_of(spread_for_parsing(records)), "day"), label)
         return self.read(as_of=label)
 
 

@@ -54,7 +54,11 @@ def offset_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_miscount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far replays and skipped offsets have distorted each day's orders and money."""
-    return batches.miscounts(read_orders(spark, data_dir), read_table(spark, data_dir, "batch_ranges"))
+    return batches.miscounts(
+        read_orders(spark, data_dir),
+        offsets.ranges_of(read_log(spark, data_dir)),
+        read_table(spark, data_dir, "batch_ranges"),
+    )
 
 
 def counter_corrections(
@@ -62,7 +66,7 @@ def counter_corrections(
 ) -> DataFrame:
     """Work out the increments that undo what replays and skipped offsets did to the counters."""
     return batches.corrections(
-        read_orders(spark, data_dir),
+        read_log(spark, data_dir),
         read_table(spark, data_dir, "batch_ranges"),
         read_dictionary(spark, data_dir),
         group_id,

@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topuplens.operators.orders import orders_of
 from topuplens.operators.provinces import dictionary_of
-from topuplens.sources.tables import POSITION, read_log, read_table
+from topuplens.sources.tables import POSITION, read_log, read_table, spread_for_parsing
+
+
+def read_log_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_for_parsing(read_log(spark, data_dir))
 
 
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders_of(read_log(spark, data_dir))
+    return orders_of(read_log_to_parse(spark, data_dir))
 
 
 def read_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
-"""The log as a stream, from files or from a Kafka broker. Both give the columns of recharge_log."""
+"""The log as a stream, from files or a Kafka broker. Both give the columns of recharge_log."""
 
 import json
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+import time
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import Protocol
 
@@ -11,11 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topuplens import filesystem
+from topuplens.functions.times import MINUTE
 from topuplens.operators.offsets import reader_settings, unread_records
-from topuplens.sources.tables import SCHEMAS, table_path
+from topuplens.sources.tables import PARTITION, SCHEMAS, spread_for_parsing, table_path
 
-# The default intake limit from a broker.
+# The default intake limits. They make a backlog many batches, so a stop loses the work of only one.
 RECORDS_PER_PARTITION_SECOND = 5000
+FILE_BYTES_PER_CORE_AND_BATCH = 256 * 1024 * 1024
+
+# A broker's partition is in use if it got a record within this time.
+PARTITION_IN_USE_SECONDS = 10 * MINUTE
 
 
 class LogSource(Protocol):
@@ -24,8 +30,8 @@ class LogSource(Protocol):
     ) -> DataFrame:
         """The records from the earliest on, or from `positions` in the topics that it names."""
 
-    def snapshot(self, spark: SparkSession) -> DataFrame:
-        """The records that are retained now, as a table."""
+    def partitions(self, spark: SparkSession) -> DataFrame:
+        """The topic and partition_id of the partitions in use."""
 
 
 @dataclass(frozen=True)
@@ -35,30 +41,40 @@ class FileLog:
     path: str
     files_per_batch: int | None = None
     bytes_per_batch: int | None = None
+    # Whether a single small file is spread over the cores, which only pays before a parse.
+    spread: bool = True
 
     def stream(
         self, spark: SparkSession, positions: DataFrame | None = None, batch_seconds: float = 1
     ) -> DataFrame:
-        limits = {"maxFilesPerTrigger": self.files_per_batch, "maxBytesPerTrigger": self.bytes_per_batch}
-        path = self.path
-        if filesystem.is_file(spark, path):
+        reader = spark.readStream.schema(SCHEMAS["recharge_log"]).option(*self._limit(spark))
+        if filesystem.is_file(spark, self.path):
             # The file source takes folders and patterns; this pattern matches just the one file.
-            folder, slash, name = path.rpartition("/")
-            path = f"{folder}{slash}{{{name}}}"
-        log = (
-            spark.readStream.schema(SCHEMAS["recharge_log"])
-            .options(**{name: limit for name, limit in limits.items() if limit})
-            .parquet(path)
-        )
+            folder, slash, name = self.path.rpartition("/")
+            log = reader.parquet(f"{folder}{slash}{{{name}}}")
+            if self.spread:
+                log = spread_for_parsing(log, scan=self.snapshot(spark))
+        else:
+            log = reader.parquet(self.path)
         return log if positions is None else unread_records(log, positions)
 
+    def partitions(self, spark: SparkSession) -> DataFrame:
+        return self.snapshot(spark).select(*PARTITION).distinct()
+
     def snapshot(self, spark: SparkSession) -> DataFrame:
+        """The records that are there now, as a table."""
         return spark.read.schema(SCHEMAS["recharge_log"]).parquet(self.path)
 
+    def _limit(self, spark: SparkSession) -> tuple[str, int]:
+        if self.files_per_batch:
+            return "maxFilesPerTrigger", self.files_per_batch
+        cores = spark.sparkContext.defaultParallelism
+        return "maxBytesPerTrigger", self.bytes_per_batch or cores * FILE_BYTES_PER_CORE_AND_BATCH
+
 
-def retained_log(data_dir: str) -> FileLog:
+def retained_log(data_dir: str, spread: bool = True) -> FileLog:
     """The recharge_log table of a data folder as a source."""
-    return FileLog(table_path(data_dir, "recharge_log"))
+    return FileLog(table_path(data_dir, "recharge_log"), spread=spread)
 
 
 @dataclass(frozen=True)
@@ -73,26 +89,36 @@ class BrokerLog:
     topics: Sequence[str]
     partitions_per_topic: int
     records_per_partition_second: int = RECORDS_PER_PARTITION_SECOND
+    # Further options of the connector, such as kafka.security.protocol or failOnDataLoss.
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(
         self, spark: SparkSession, positions: DataFrame | None = None, batch_seconds: float = 1
     ) -> DataFrame:
+        # With minPartitions, the offset range of a busy partition is divided among several tasks.
+        tasks = {"minPartitions": spark.sparkContext.defaultParallelism}
         readers = [
-            spark.readStream.format("kafka").options(**options).load()
+            spark.readStream.format("kafka").options(**(tasks | options)).load()
             for options in self.reader_options(positions, batch_seconds)
         ]
         return as_log_records(reduce(DataFrame.unionByName, readers))
 
-    def snapshot(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        return as_log_records(reader.option("subscribe", ",".join(self.topics)).load())
+    def partitions(self, spark: SparkSession) -> DataFrame:
+        recent = self._options(
+            subscribe=",".join(self.topics),
+            startingTimestamp=str(int(time.time() - PARTITION_IN_USE_SECONDS) * 1000),
+            startingOffsetsByTimestampStrategy="latest",
+        )
+        records = as_log_records(spark.read.format("kafka").options(**recent).load())
+        return records.select(*PARTITION).distinct()
 
-    def reader_options(self, positions: DataFrame | None, batch_seconds: float) -> list[dict[str, str]]:
-        """Options of up to two readers: one resumes topics with positions, one starts the others."""
+    def reader_options(
+        self, positions: DataFrame | None, batch_seconds: float
+    ) -> list[dict[str, str]]:
+        """Options of up to two readers: one resumes topics with positions, one starts the rest."""
 
-        def options(partitions: int, **reading: str) -> dict[str, str]:
-            limit = math.ceil(self.records_per_partition_second * partitions * batch_seconds)
-            return {"kafka.bootstrap.servers": self.servers, "maxOffsetsPerTrigger": str(limit)} | reading
+        def limit(partitions: int) -> str:
+            return str(math.ceil(self.records_per_partition_second * partitions * batch_seconds))
 
         readers, new_topics = [], list(self.topics)
         if positions is not None:
@@ -101,17 +127,25 @@ class BrokerLog:
                 resumed = json.loads(stored.assignment_json)
                 new_topics = [topic for topic in new_topics if topic not in resumed]
                 readers.append(
-                    options(
-                        stored.partition_count,
+                    self._options(
                         assign=stored.assignment_json,
                         startingOffsets=stored.offsets_json,
+                        maxOffsetsPerTrigger=limit(stored.partition_count),
                     )
                 )
         if new_topics:
-            partitions = self.partitions_per_topic * len(new_topics)
-            readers.append(options(partitions, subscribe=",".join(new_topics), startingOffsets="earliest"))
+            readers.append(
+                self._options(
+                    subscribe=",".join(new_topics),
+                    startingOffsets="earliest",
+                    maxOffsetsPerTrigger=limit(self.partitions_per_topic * len(new_topics)),
+                )
+            )
         return readers
 
+    def _options(self, **reading: str) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **self.options, **reading}
+
 
 def as_log_records(messages: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source under the names and types of recharge_log."""

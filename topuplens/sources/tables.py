@@ -39,3 +39,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "recharge_log")
+
+
+def spread_for_parsing(log: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal the records out to all cores if the log is so small that its scan leaves half idle.
+
+    A parse costs several times as much as a shuffle. A log of ordinary size is left as it is.
+    For a stream, `scan` is the same files read as a table.
+    """
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    splits = (log if scan is None else scan).select().rdd.getNumPartitions()
+    return log.repartition(cores, "record_offset") if 2 * splits <= cores else log

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topuplens.functions.expressions import named
+from topuplens.functions.expressions import named, same_keys
 from topuplens.operators import streaks
 from topuplens.operators.orders import dated, orders_of
 from topuplens.sources.streams import LogSource, retained_log
@@ -54,7 +54,7 @@ class FailureStreaks(TableJob):
         self.outcomes = self.open_table(
             "outcomes", streaks.OUTCOME_SCHEMA, cluster_by=["block", *POSITION]
         )
-        self.runs = self.open_table("runs", streaks.RUN_SCHEMA, key=["p_code", "block"])
+        self.runs = self.open_table("runs", streaks.RUN_SCHEMA, key=streaks.BLOCK)
 
     def transform(self, log: DataFrame) -> DataFrame:
         return streaks.outcomes_of(orders_of(log))
@@ -64,10 +64,16 @@ class FailureStreaks(TableJob):
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         self.outcomes.append(rows, batch.label)
-        first, last = self.outcomes.added_by(batch.label).selectExpr("min(block)", "max(block)").first()
-        if first is not None:
-            blocks = self.outcomes.read().where(f"block BETWEEN {first} AND {last}")
-            self.runs.append(streaks.runs_in_blocks(blocks, SHORTEST_STREAK), batch.label)
+        arrived = self.outcomes.added_by(batch.label)
+        first, last = arrived.selectExpr("min(block)", "max(block)").first()
+        if first is None:
+            return
+        reached = self.outcomes.read().where(f"block BETWEEN {first} AND {last}").alias("stored")
+        if self.outcomes.version > 1:
+            blocks = arrived.select(*streaks.BLOCK).distinct().alias("new")
+            reached = reached.join(blocks, same_keys("stored", "new", streaks.BLOCK), "left_semi")
+        runs = streaks.runs_in_pieces(streaks.in_pieces(reached), SHORTEST_STREAK)
+        self.runs.append(runs, batch.label)
 
 
 def stream_sliding_failure_alerts(

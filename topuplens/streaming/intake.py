@@ -59,7 +59,7 @@ class RawArchive(StreamJob):
 def stream_offset_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Record how far the monitor's group has read each partition, and how many records that was."""
     output = output_folder(spark, "offset_ledger", output)
-    return OffsetLedger(spark, retained_log(data_dir), output).catch_up()
+    return OffsetLedger(spark, retained_log(data_dir, spread=False), output).catch_up()
 
 
 def stream_raw_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -67,7 +67,8 @@ def stream_raw_archive(spark: SparkSession, data_dir: str, output: str | None =
 
     The result is an inventory of the archive as read back, per arrival date and partition.
     """
-    archive = RawArchive(spark, retained_log(data_dir), output_folder(spark, "archive", output))
+    output = output_folder(spark, "archive", output)
+    archive = RawArchive(spark, retained_log(data_dir, spread=False), output)
     return (
         archive.catch_up()
         .groupBy("arrival_date", *PARTITION)

@@ -13,8 +13,9 @@ from topuplens.operators.backlog import blocking_records
 from topuplens.operators.digest import digest_input, digest_of
 from topuplens.operators.orders import BAD_RECORD_ERROR, REJECT_SCHEMA, classify, fail_if_bad
 from topuplens.sinks.versioned import VersionedTable
+from topuplens.sources.inputs import read_log_to_parse
 from topuplens.sources.streams import LogSource, retained_log
-from topuplens.sources.tables import MONITOR_GROUP, read_log, read_table, table_path
+from topuplens.sources.tables import MONITOR_GROUP, read_table, table_path
 from topuplens.streaming.base import Batch, TableJob
 from topuplens.streaming.dictionary import LoadedDictionary
 from topuplens.workspace import output_folder
@@ -109,7 +110,7 @@ class Monitor(TableJob):
         return F.current_timestamp()
 
     def _report_unread_partitions(self, positions: DataFrame) -> None:
-        unread = offsets.unassigned_partitions(self.source.snapshot(self.spark), positions)
+        unread = offsets.unassigned_partitions(self.source.partitions(self.spark), positions)
         report = VersionedTable(self.spark, f"{self.output}/unread_partitions", unread.schema)
         report.replace(unread)
         if count := report.read().count():
@@ -149,4 +150,4 @@ def recharge_monitor_strict(
         if not (blocked := BAD_RECORD_ERROR.search(str(failure))):
             raise
         logger.warning("the monitor is blocked by a %s", blocked[0])
-    return blocking_records(read_log(spark, data_dir))
+    return blocking_records(read_log_to_parse(spark, data_dir))

@@ -14,9 +14,6 @@ from topuplens.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 
-# Keeps the files of a copied log small enough that a batch of them occupies many tasks.
-MOST_RECORDS_PER_SEGMENT = 100_000
-
 
 class DrillStop(Exception):
     """The stop that a recovery drill causes."""
@@ -49,13 +46,14 @@ class StoppingMonitor(Monitor):
 def in_batches(spark: SparkSession, source: FileLog, batches: int) -> tuple[FileLog, int]:
     """The same records as a source that takes about `batches` batches, and their actual number.
 
-    A batch takes whole files, so a log of too few files is first copied into smaller ones.
+    A batch takes whole files, so a log of too few files is first copied into smaller ones: one
+    for each core and batch.
     """
     log, path = source.snapshot(spark), source.path
     files = len(log.inputFiles())
     if files < batches:
         path = output_folder(spark, "log_segments")
-        segment = min(math.ceil(log.count() / batches), MOST_RECORDS_PER_SEGMENT)
+        segment = math.ceil(log.count() / batches / spark.sparkContext.defaultParallelism)
         log.write.option("maxRecordsPerFile", segment).parquet(path)
         files = len(FileLog(path).snapshot(spark).inputFiles())
     files_per_batch = math.ceil(files / batches)

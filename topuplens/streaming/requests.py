@@ -44,21 +44,23 @@ class RequestMatches(TableJob):
 
     def __init__(self, spark: SparkSession, source: LogSource, output: str):
         super().__init__(spark, source, output)
-        self.events = self.open_table(
-            "events", requests.EVENT_SCHEMA, cluster_by=["tick", *POSITION]
+        # The position alone is unique. With the tick in the key, a filter on it reaches the files.
+        by_time = ("tick", *POSITION)
+        self.events = self.open_table("events", requests.EVENT_SCHEMA, cluster_by=by_time)
+        self.matches = self.open_table("matches", requests.MATCH_SCHEMA, key=by_time)
+        self.open_requests = self.open_table(
+            "unanswered", requests.MATCH_SCHEMA, key=by_time, cluster_by=by_time
         )
-        self.matches = self.open_table("matches", requests.MATCH_SCHEMA, key=POSITION)
-        self.unanswered = self.open_table("unanswered", requests.MATCH_SCHEMA)
 
     def transform(self, log: DataFrame) -> DataFrame:
         return requests.events_of(log)
 
     def result(self) -> DataFrame:
-        return self.matches.read()
+        return self.matches.read().drop("tick")
 
-    def publish_unanswered(self) -> None:
-        """Replace the table of unanswered requests with those that are unanswered now."""
-        self.unanswered.replace(self.result().where("status = 'unanswered'"))
+    def unanswered(self) -> DataFrame:
+        """The requests that have no notification so far, read from their own small table."""
+        return self.open_requests.read().where(requests.IS_UNANSWERED).drop("tick")
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         self.events.append(rows, batch.label)
@@ -66,13 +68,28 @@ class RequestMatches(TableJob):
         first, last = arrived.selectExpr("min(tick)", "max(tick)").first()
         if first is None:
             return
+
+        def within(reaches: int) -> str:
+            margin = reaches * MATCH_REACH_SECONDS * 10**6
+            return f"tick BETWEEN {first - margin} AND {last + margin}"
+
         # The batch affects requests within reach of it, whose answers lie within twice the reach.
-        reach = MATCH_REACH_SECONDS * 10**6
-        nearby = self.events.read().where(f"tick BETWEEN {first - 2 * reach} AND {last + 2 * reach}")
+        nearby = self.events.read().where(within(2))
         if self.events.version > 1:
             nearby = nearby.join(arrived.select("request_id").distinct(), "request_id", "left_semi")
-        matched = requests.match_requests(nearby, MATCH_REACH_SECONDS)
-        self.matches.append(matched.where(f"tick BETWEEN {first - reach} AND {last + reach}"), batch.label)
+        matched = requests.match_requests(nearby, MATCH_REACH_SECONDS).where(within(1))
+        self.matches.append(matched, batch.label)
+        self._store_unanswered(batch, affected=within(1))
+
+    def _store_unanswered(self, batch: Batch, affected: str) -> None:
+        """Add the batch's unanswered requests, and overwrite the listed ones that it answered."""
+        matched = self.matches.added_by(batch.label)
+        changes = matched.where(requests.IS_UNANSWERED)
+        if self.open_requests.version:
+            listed = self.open_requests.read().where(affected)
+            answered = matched.where(f"NOT {requests.IS_UNANSWERED}")
+            changes = changes.unionByName(answered.join(listed, list(POSITION), "left_semi"))
+        self.open_requests.append(changes, batch.label)
 
 
 def stream_order_status_upsert(
@@ -86,8 +103,6 @@ def stream_order_status_upsert(
 def stream_request_notify_match(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Match each request with its notifications within ten minutes, and store those without any."""
-    job = RequestMatches(spark, retained_log(data_dir), output_folder(spark, "request_matches", output))
-    matches = job.catch_up()
-    job.publish_unanswered()
-    return matches
+    """Match each request with its notifications within ten minutes; store those without any."""
+    output = output_folder(spark, "request_matches", output)
+    return RequestMatches(spark, retained_log(data_dir), output).catch_up()
