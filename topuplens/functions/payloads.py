@@ -23,6 +23,16 @@ def finite(number: str) -> Column:
     return F.expr(f"if(abs({number}) < double('Infinity'), {number}, NULL)")
 
 
+def equals_ignoring_case(text: str, word: str) -> str:
+    """SQL for whether the text is this word of ASCII letters, in any case.
+
+    Nearly all lines pass or fail the cheap tests. `lower` would copy every text, and make each
+    executor spend seconds on building Unicode tables.
+    """
+    in_any_case = f"octet_length({text}) = {len(word)} AND {text} RLIKE '(?i){word}'"
+    return f"({text} = '{word}' OR {in_any_case})"
+
+
 def may_spell(payload: str, letter: str) -> Column:
     """False only for JSON text in which no string holds the letter, in either case.
 

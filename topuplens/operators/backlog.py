@@ -5,7 +5,7 @@ hold much of the log, so nothing here sorts a partition's records in one task. R
 reduced to blocks of offsets, in the tasks that read them.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from topuplens.functions.expressions import named
@@ -20,6 +20,7 @@ from topuplens.workspace import cut_lineage
 
 # A block has 2**16 offsets: small enough to sort, and 10**11 records make only 1.5 million.
 BLOCK_BITS = 16
+BLOCK_OF_OFFSET = f"shiftright(record_offset, {BLOCK_BITS})"
 
 
 def offset_words(records: DataFrame, *also_by: str) -> DataFrame:
@@ -33,43 +34,47 @@ def _set_bits(bits: str) -> str:
     return f"filter(sequence(0, 63), i -> bit_get({bits}, i) = 1)"
 
 
-def pending_from(log: DataFrame, starts: DataFrame) -> DataFrame:
-    """For each partition and `start_offset`: the records `pending` from there on, and the `oldest`.
+def block_summaries(log: DataFrame, *also_by: Column) -> DataFrame:
+    """The offset range, number of `records` and earliest arrival of each block of offsets."""
+    return cut_lineage(
+        log.groupBy(*PARTITION, *named(block=BLOCK_OF_OFFSET), *also_by).agg(
+            *named(**RANGE_MEASURES, appended_at="min(appended_at)")
+        )
+    )
+
+
+def with_pending(starts: DataFrame, log: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add to each partition and `start_offset` the records `pending` from there on, and the `oldest`.
 
-    A start is sorted in among the records of its own block, then among the summaries of the blocks
+    A start is sorted in among the records of its own block, then among the summaries of the `blocks`
     after it. Each step is one running sum, however many starts a partition has.
     """
     block_keys = [*PARTITION, "block"]
-    block = f"shiftright(record_offset, {BLOCK_BITS}) AS block"
-    records = log.selectExpr(*POSITION, block, "1L AS records", "appended_at")
-    blocks = records.groupBy(*block_keys).agg(
-        *named(records="count(*)", appended_at="min(appended_at)")
-    )
-    starts = (
-        starts.selectExpr(*PARTITION, "start_offset AS record_offset")
-        .distinct()
-        .selectExpr("*", block, "0L AS pending", "cast(NULL AS timestamp) AS oldest")
+    markers = cut_lineage(
+        starts.selectExpr(*PARTITION, "start_offset AS record_offset", "struct(*) AS start").selectExpr(
+            "*", f"{BLOCK_OF_OFFSET} AS block", "0L AS pending", "cast(NULL AS timestamp) AS oldest"
+        )
     )
-    start_blocks = broadcast_if_small(starts.select(*block_keys).distinct())
-    # A start has null `records`. It counts a record at its own offset, but not its block's summary.
-    starts = _add_preceding(
-        starts,
-        records.join(start_blocks, block_keys, "left_semi"),
+    records = log.selectExpr(*POSITION, f"{BLOCK_OF_OFFSET} AS block", "1L AS records", "appended_at")
+    # A marker has null `records`. It counts a record at its own offset, but not its block's summary.
+    markers = _add_preceding(
+        markers,
+        records.join(broadcast_if_small(markers.select(*block_keys)), block_keys, "left_semi"),
         Window.partitionBy(*block_keys).orderBy(F.desc("record_offset"), F.asc_nulls_last("records")),
     )
-    starts = _add_preceding(
-        starts,
+    markers = _add_preceding(
+        markers,
         blocks,
         Window.partitionBy(*PARTITION).orderBy(F.desc("block"), F.asc_nulls_first("records")),
     )
-    return starts.selectExpr(*PARTITION, "record_offset AS start_offset", "pending", "oldest")
+    return markers.select("start.*", "pending", "oldest")
 
 
-def _add_preceding(starts: DataFrame, counted: DataFrame, order: WindowSpec) -> DataFrame:
-    """Add to each start what the `counted` rows that sort before it hold."""
+def _add_preceding(markers: DataFrame, counted: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add to each marker what the `counted` rows that sort before it hold."""
     preceding = order.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        starts.unionByName(counted, allowMissingColumns=True)
+        markers.unionByName(counted, allowMissingColumns=True)
         .withColumns(
             {
                 "pending": F.col("pending") + F.expr("sum(ifnull(records, 0))").over(preceding),
@@ -77,14 +82,15 @@ def _add_preceding(starts: DataFrame, counted: DataFrame, order: WindowSpec) ->
             }
         )
         .where("records IS NULL")
-        .selectExpr(*starts.columns)
+        .selectExpr(*markers.columns)
     )
 
 
 def group_lag(log: DataFrame, stored: DataFrame) -> DataFrame:
     """What each group has yet to read in every partition of the topics that it consumes."""
-    partitions = cut_lineage(
-        ranges_of(log).selectExpr(*PARTITION, "first_offset", "until_offset AS end_offset")
+    blocks = block_summaries(log)
+    partitions = blocks.groupBy(*PARTITION).agg(
+        *named(first_offset="min(first_offset)", end_offset="max(until_offset)")
     )
     readers = (
         stored.select("group_id", "topic")
@@ -93,7 +99,7 @@ def group_lag(log: DataFrame, stored: DataFrame) -> DataFrame:
         .join(stored, list(OFFSET_KEY), "left")
         .selectExpr("*", "coalesce(until_offset, first_offset) AS start_offset")
     )
-    return readers.join(pending_from(log, readers), [*PARTITION, "start_offset"]).selectExpr(
+    return with_pending(readers, log, blocks).selectExpr(
         "group_id",
         *PARTITION,
         "until_offset",
@@ -113,25 +119,17 @@ def rewind_points(log: DataFrame) -> DataFrame:
 
     Arrival times can step back, so it is the lowest offset of that date or of any later one.
     """
-    daily = cut_lineage(
-        log.groupBy(*PARTITION, utc_date("appended_at").alias("replay_date")).agg(
-            *named(**RANGE_MEASURES)
-        )
-    )
-    ends = daily.groupBy(*PARTITION).agg(*named(end_offset="max(until_offset)"))
+    blocks = block_summaries(log, utc_date("appended_at").alias("replay_date"))
+    # A partition's end stands in for the dates from which it has no more records.
+    ends = blocks.groupBy(*PARTITION).agg(*named(first_offset="max(until_offset)"))
     from_date_on = Window.partitionBy(*PARTITION).orderBy(F.desc("replay_date"))
-    starts = cut_lineage(
-        along_axis(ends, daily.select("replay_date"))
-        .join(daily, [*PARTITION, "replay_date"], "left")
-        .select(
-            "replay_date",
-            *PARTITION,
-            F.coalesce(F.min("first_offset").over(from_date_on), "end_offset").alias("start_offset"),
-        )
-    )
-    return starts.join(pending_from(log, starts), [*PARTITION, "start_offset"]).selectExpr(
-        *starts.columns, "pending AS records_to_replay"
+    starts = (
+        along_axis(ends, blocks.select("replay_date"))
+        .unionByName(blocks, allowMissingColumns=True)
+        .groupBy("replay_date", *PARTITION)
+        .agg(F.min(F.min("first_offset")).over(from_date_on).alias("start_offset"))
     )
+    return with_pending(starts, log, blocks).selectExpr(*starts.columns, "pending AS records_to_replay")
 
 
 def capped_ranges(log: DataFrame, records_per_batch: int) -> DataFrame:

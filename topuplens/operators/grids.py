@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+AXIS_VALUES_PER_LIST = 10_000
+
 
 def fill_slots(sums: DataFrame, keys: Sequence[str], slot: str, slots: int) -> DataFrame:
     """Give each group a row for every `slot` from 0 to `slots` - 1, with zeros in the new rows.
@@ -32,10 +34,17 @@ def fill_slots(sums: DataFrame, keys: Sequence[str], slot: str, slots: int) -> D
 def along_axis(rows: DataFrame, axis: DataFrame) -> DataFrame:
     """Repeat each row for every distinct value of the one-column `axis` of a report.
 
-    The axis travels as one list, so it must not grow with the traffic: the dates or hours that the
-    log retains, or the consumer groups.
+    The axis is a report's dates, hours or consumer groups. It is counted and packed into lists of
+    bounded length, normally one, so the work is that of the report's own rows.
     """
     (name,) = axis.columns
-    return rows.withColumn(name, axis.agg(F.collect_set(name)).scalar()).withColumn(
-        name, F.explode(name)
+    values = axis.distinct()
+    lists = values.count() // AXIS_VALUES_PER_LIST + 1
+    packed = values.groupBy(F.pmod(F.hash(name), lists).alias("_list")).agg(
+        F.collect_list(name).alias("_values")
+    )
+    return (
+        rows.selectExpr("*", f"explode(sequence(0, {lists - 1})) AS _list")
+        .join(packed, "_list")
+        .select(*rows.columns, F.explode("_values").alias(name))
     )

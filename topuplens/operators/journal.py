@@ -79,16 +79,22 @@ def replay_onto(dump: DataFrame, journal: DataFrame) -> DataFrame:
 
 
 def torn_attempts(journal: DataFrame) -> DataFrame:
-    """The attempts that missed a grain, and whether a later attempt of the batch reached all."""
-    missed = ", ".join(f"if(bool_or({rule}), NULL, '{name}')" for name, rule in GRAIN_OF_ROW.items())
-    order_amount = f"if({IS_DAY_KEY} AND counter_field = 'total', amount, 0)"
+    """The attempts that missed a grain, and whether a later attempt of the batch reached all.
+
+    Only the order count minds repeated rows, so all other rows of an attempt become one before the
+    shuffle.
+    """
+    counted_key = f"if({IS_DAY_KEY} AND counter_field = 'total', counter_key, NULL)"
+    reached = {grain: f"bool_or({rule})" for grain, rule in GRAIN_OF_ROW.items()}
+    missed = ", ".join(f"if(bool_or({grain}), NULL, '{grain}')" for grain in GRAIN_OF_ROW)
     attempts = cut_lineage(
-        journal.distinct()
+        journal.groupBy(*ATTEMPT, *named(counted_key=counted_key))
+        .agg(*named(amount="max(amount)", **reached))
         .groupBy(*ATTEMPT)
         .agg(
             *named(
                 missing_grains=f"concat_ws(',', {missed})",
-                order_count=f"try_cast(sum({order_amount}) AS bigint)",
+                order_count="try_cast(sum(if(counted_key IS NULL, 0, amount)) AS bigint)",
             )
         )
     )

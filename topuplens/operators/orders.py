@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topuplens.functions.expressions import with_fields_of
-from topuplens.functions.payloads import decimal_number, finite, may_spell, with_json_object
+from topuplens.functions.payloads import (
+    decimal_number,
+    equals_ignoring_case,
+    finite,
+    may_spell,
+    with_json_object,
+)
 from topuplens.functions.times import compact_digits, compact_time, millis_between
 from topuplens.sources.tables import POSITION
 
@@ -25,6 +31,8 @@ LINE_TYPE = """struct<serviceName: string, bussinessRst: string, chargefee: stri
 
 ORDER = "order"
 OTHER_SERVICE = "other_service"
+IS_NOTIFICATION = equals_ignoring_case("service_name", NOTIFY_SERVICE)
+IS_REQUEST = equals_ignoring_case("service_name", REQUEST_SERVICE)
 IS_SUCCESS = f"result_code = '{SUCCESS_CODE}'"
 IS_ORDER = f"outcome = '{ORDER}'"
 IS_BAD = f"outcome NOT IN ('{ORDER}', '{OTHER_SERVICE}')"
@@ -33,7 +41,7 @@ IS_BAD = f"outcome NOT IN ('{ORDER}', '{OTHER_SERVICE}')"
 OUTCOME_RULES = {
     "bad_json": "NOT is_object",
     "no_service": "service_name IS NULL",
-    OTHER_SERVICE: f"lower(service_name) <> '{NOTIFY_SERVICE.lower()}'",
+    OTHER_SERVICE: f"NOT {IS_NOTIFICATION}",
     "bad_fee": "has_fee AND fee IS NULL",
     "no_fee": f"{IS_SUCCESS} AND NOT has_fee",
     "no_result": "result_code IS NULL",
@@ -54,11 +62,10 @@ ORDER_MEASURES = {
     "times": f"if({IS_SUCCESS}, elapsed_ms, 0L)",
 }
 
-ORDER_COLUMNS = (
-    *POSITION,
-    *("appended_at", "request_id", "result_code", "p_code", "fee"),
-    *("day", "hour", "minutes", "request_ts", "t_order", "s_order", "money", "times"),
-)
+ORDER_SCHEMA = """topic string, partition_id bigint, record_offset bigint, appended_at timestamp,
+    request_id string, result_code string, p_code string, fee double, day string, hour string,
+    minutes string, request_ts timestamp, t_order int, s_order int, money double, times bigint"""
+ORDER_COLUMNS = tuple(field.split()[0] for field in ORDER_SCHEMA.split(","))
 
 REJECT_SCHEMA = """topic string, partition_id bigint, record_offset bigint, appended_at timestamp,
     payload string, reason string"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from topuplens.functions.expressions import named
 from topuplens.functions.times import millis_between
-from topuplens.operators.orders import IS_ORDER, REQUEST_SERVICE, classify
+from topuplens.operators.orders import IS_ORDER, IS_REQUEST, classify
 from topuplens.sources.tables import POSITION
 
 # What is kept of a request's latest order. The first four columns decide which one that is.
@@ -23,6 +23,8 @@ IS_UNANSWERED = "status = 'unanswered'"
 
 # Ticks are sorted in blocks of this many times the matching distance.
 BLOCK_REACHES = 6
+# The copies of a request line within one tick are spread over up to this many tasks.
+MOST_SALTS = 256
 
 
 def statuses_of(orders: DataFrame) -> DataFrame:
@@ -51,16 +53,15 @@ def fold_statuses(statuses: DataFrame) -> DataFrame:
 
 def events_of(log: DataFrame) -> DataFrame:
     """The request lines and the orders of the log, from one parse, as rows of EVENT_SCHEMA."""
-    is_request = f"lower(service_name) = '{REQUEST_SERVICE.lower()}'"
     return (
         classify(log)
-        .where(f"request_id IS NOT NULL AND ({is_request} OR {IS_ORDER})")
+        .where(f"request_id IS NOT NULL AND ({IS_REQUEST} OR {IS_ORDER})")
         .selectExpr(
             *POSITION,
             "request_id",
             "unix_micros(appended_at) AS tick",
-            f"{is_request} AS is_request",
-            f"NOT {is_request} AND s_order = 1 AS is_success",
+            f"{IS_REQUEST} AS is_request",
+            f"NOT {IS_REQUEST} AND s_order = 1 AS is_success",
         )
     )
 
@@ -69,39 +70,23 @@ def match_requests(events: DataFrame, reach_seconds: int) -> DataFrame:
     """For each request line, the orders of its id that arrived within `reach_seconds` of it.
 
     A line that is resent in a storm would make a join pair every copy with every notification.
-    Instead the notifications are counted per tick, and a request's matches are the difference of
-    two running counts. An id's ticks are sorted in blocks of time, with those near an edge lent to
-    the neighbouring block, so even the busiest id is spread over many tasks.
+    Instead the answer is worked out once per id and tick, and then handed to the lines. These are
+    salted, and an answer is repeated only for the salts that its lines span: normally one.
     """
-    reach = reach_seconds * 10**6
-    width = reach * BLOCK_REACHES
+    salts = min(events.sparkSession.sparkContext.defaultParallelism, MOST_SALTS)
+    events = events.withColumn("salt", F.when(F.col("is_request"), F.pmod(F.hash(*POSITION), salts)))
     ticks = events.groupBy("request_id", "tick").agg(
         *named(
-            asked="bool_or(is_request)",
+            salts="sequence(min(salt), max(salt))",
             answers="count_if(NOT is_request)",
             successes="count_if(is_success)",
         )
     )
-    lent = f"if(answers > 0, {reach}, 0)"
-    blocks = f"sequence((tick - {lent}) div {width}, (tick + {lent}) div {width})"
-    block = Window.partitionBy("request_id", "block")
-    to_end = block.orderBy("tick").rangeBetween(Window.unboundedPreceding, reach)
-    before_start = block.orderBy("tick").rangeBetween(Window.unboundedPreceding, -reach - 1)
-    from_start = block.orderBy(F.desc("tick")).rangeBetween(Window.unboundedPreceding, reach)
-    within_reach = {
-        name: F.sum(name).over(to_end) - F.zeroifnull(F.sum(name).over(before_start))
-        for name in ("answers", "successes")
-    }
-    first_answer = F.expr("min(if(answers > 0, tick, NULL))").over(from_start)
-    answered_ticks = (
-        ticks.selectExpr("*", f"explode({blocks}) AS block")
-        .withColumns(within_reach | {"first_answer": first_answer})
-        .where(f"asked AND block = tick div {width}")
-    )
+    answered = _answers_within(ticks, reach_seconds * 10**6).withColumn("salt", F.explode("salts"))
     wait = millis_between("timestamp_micros(tick)", "timestamp_micros(first_answer)")
     return (
         events.where("is_request")
-        .join(answered_ticks, ["request_id", "tick"])
+        .join(answered, ["request_id", "tick", "salt"])
         .withColumn("wait_ms", wait)
         .selectExpr(
             *POSITION,
@@ -114,3 +99,28 @@ def match_requests(events: DataFrame, reach_seconds: int) -> DataFrame:
             "if(answers > 0, wait_ms, NULL) AS wait_ms",
         )
     )
+
+
+def _answers_within(ticks: DataFrame, reach: int) -> DataFrame:
+    """Widen each tick's `answers` and `successes` to all within reach, and add the `first_answer`.
+
+    Each count is the difference of two running counts. An id's ticks are sorted in blocks of time,
+    with those near an edge lent to the neighbouring block, so no task gets all of a busy id.
+    """
+    width = reach * BLOCK_REACHES
+    lent = f"if(answers > 0, {reach}, 0)"
+    blocks = f"sequence((tick - {lent}) div {width}, (tick + {lent}) div {width})"
+    block = Window.partitionBy("request_id", "block")
+    to_end = block.orderBy("tick").rangeBetween(Window.unboundedPreceding, reach)
+    before_start = block.orderBy("tick").rangeBetween(Window.unboundedPreceding, -reach - 1)
+    from_start = block.orderBy(F.desc("tick")).rangeBetween(Window.unboundedPreceding, reach)
+    within_reach = {
+        name: F.sum(name).over(to_end) - F.zeroifnull(F.sum(name).over(before_start))
+        for name in ("answers", "successes")
+    }
+    first_answer = F.expr("min(if(answers > 0, tick, NULL))").over(from_start)
+    return (
+        ticks.selectExpr("*", f"explode({blocks}) AS block")
+        .withColumns(within_reach | {"first_answer": first_answer})
+        .where(f"block = tick div {width}")
+    )

@@ -7,20 +7,35 @@ from pyspark.sql import functions as F
 
 from topuplens.operators.digest import digest_input, digest_of
 from topuplens.operators.kpis import MEASURE_SCHEMA, roll_up, sums_by
-from topuplens.operators.orders import REJECT_SCHEMA, classify, orders_of
-from topuplens.sources.inputs import load_label, read_log_to_parse
+from topuplens.operators.orders import classify, orders_of
+from topuplens.plans.ingest import QuarantineTable
 from topuplens.sinks.versioned import VersionedTable
-from topuplens.sources.tables import POSITION, read_log, spread_for_parsing
-from topuplens.workspace import output_folder
+from topuplens.sources.inputs import load_label, read_log_to_parse
+from topuplens.sources.tables import read_log, spread_for_parsing
+from topuplens.workspace import output_folder, side_by_side
 
 FIRST_PUBLICATION = datetime(2024, 3, 1, tzinfo=UTC)
 
 KPI_TABLE_SCHEMA = f"""grain string, day string, hour string, minutes string, p_code string,
     {MEASURE_SCHEMA}, day_folder string"""
+KPI_FOLDERS = ("grain", "day_folder")
 # A failed order's day can be any eight characters, which not every file system takes as a name.
 DAY_FOLDER = r"if(day RLIKE r'^[0-9]+\z', day, concat('x', hex(day))) AS day_folder"
 
 
+class KpiTable(VersionedTable):
+    """The KPIs of all grains, in folders by grain and day. A filter on either skips the others."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, KPI_TABLE_SCHEMA, slice_by=["day"], partition_by=KPI_FOLDERS)
+
+    def replace_days(self, kpis: DataFrame) -> None:
+        """Replace the days that these KPIs have rows for, and keep all other days."""
+        # The files are many and small; a stated number of tasks keeps Spark from using just one.
+        tasks = kpis.sparkSession.sparkContext.defaultParallelism
+        self.append(kpis.selectExpr("*", DAY_FOLDER).repartition(tasks, *KPI_FOLDERS))
+
+
 def kpi_backfill_all_grains(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -30,14 +45,12 @@ def kpi_backfill_all_grains(
     replaces the days that its log has orders for, and keeps all other days.
     """
     output = output_folder(spark, "backfill", output)
-    folders = ("grain", "day_folder")
-    kpis = VersionedTable(spark, f"{output}/kpis", KPI_TABLE_SCHEMA, key=["day"], partition_by=folders)
-    quarantine = VersionedTable(spark, f"{output}/quarantine", REJECT_SCHEMA, key=POSITION)
+    kpis = KpiTable(spark, f"{output}/kpis")
     with digest_of(digest_input(classify(read_log_to_parse(spark, data_dir)))) as digest:
-        quarantine.append(digest.rejects.hint("rebalance"))
-        # The files are many and small; a stated number of tasks keeps Spark from using just one.
-        tasks = spark.sparkContext.defaultParallelism
-        kpis.append(digest.kpis.selectExpr("*", DAY_FOLDER).repartition(tasks, *folders))
+        side_by_side(
+            lambda: kpis.replace_days(digest.kpis),
+            lambda: QuarantineTable(spark, f"{output}/quarantine").add(digest.rejects),
+        )
     return kpis.read().drop("day_folder")
 
 

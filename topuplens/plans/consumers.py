@@ -89,6 +89,6 @@ def batch_counter_increments(
         group_id,
     )
     path = output_folder(spark, "batch_increments", output)
-    table = VersionedTable(spark, path, increments.schema, key=["batch_time"])
+    table = VersionedTable(spark, path, increments.schema, slice_by=["batch_time"])
     table.append(increments)
     return table.read()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topuplens import filesystem
+from topuplens.functions.expressions import same_keys
 
 # Every 16 commits are merged into one folder, every 16 of those again, and so on. A reader opens
 # few folders however long a stream has run, and a row is rewritten once per level.
@@ -34,11 +35,12 @@ class _Part:
 
 
 class VersionedTable:
-    """A table that grows by commits. How commits combine is said by `key` or by `fold`.
+    """A table that grows by commits. At most one of three arguments says how they combine.
 
-    With `key`, the rows of a commit replace all earlier rows with the same values in those columns.
-    With `fold`, the rows of several commits are combined by that function, such as a sum per day;
-    it must not care whether some of them were combined before. With neither, rows just accumulate.
+    With `key`, a row replaces the earlier row with the same values in those columns. With
+    `slice_by`, a commit replaces every slice that it has rows for, such as a whole day. With `fold`,
+    the rows of several commits are combined by that function, such as a sum per day; it must not
+    care whether some of them were combined before. Otherwise rows just accumulate.
 
     Merged commits are laid out by `cluster_by`, so that a filter on those columns skips most files.
 
@@ -52,6 +54,7 @@ class VersionedTable:
         schema: str | StructType,
         *,
         key: Sequence[str] = (),
+        slice_by: Sequence[str] = (),
         fold: Callable[[DataFrame], DataFrame] | None = None,
         partition_by: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
@@ -61,6 +64,7 @@ class VersionedTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.columns = self._schema.names
         self._key = key
+        self._slice_by = slice_by
         self._fold = fold
         self._partition_by = partition_by
         self._cluster_by = cluster_by
@@ -140,6 +144,10 @@ class VersionedTable:
         if len(parts) > 1 and self._key:
             newest = F.max("commit").over(Window.partitionBy(*self._key))
             rows = rows.withColumn("newest", newest).where("commit = newest")
+        elif len(parts) > 1 and self._slice_by:
+            newest = rows.groupBy(*self._slice_by).agg(F.max("commit").alias("commit"))
+            is_newest = same_keys("rows", "newest", newest.columns)
+            rows = rows.alias("rows").join(newest.alias("newest"), is_newest, "left_semi")
         elif len(parts) > 1 and self._fold:
             rows = self._fold(rows.drop("commit"))
         return rows.selectExpr(*self.columns)

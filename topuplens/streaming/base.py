@@ -1,5 +1,6 @@
 """What the streaming jobs have in common: starting, catching up, stopping and replays."""
 
+import threading
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
@@ -27,6 +28,9 @@ STREAM_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# Streams start one at a time, so that none starts with the settings of another.
+_STARTING = threading.Lock()
+
 
 class Batch(NamedTuple):
     """What identifies a batch and its replays. Each new checkpoint is a new stream, from 0 again."""
@@ -82,7 +86,7 @@ class StreamJob(ABC):
         log = self.source.stream(self.spark, self.starting_positions(), batch_seconds)
         writer = self.writer(log).option("checkpointLocation", self.checkpoint).trigger(**trigger)
         # A stream takes its own copy of the session's settings when it starts.
-        with _settings_in_force(self.spark, self.stream_settings()):
+        with _STARTING, _settings_in_force(self.spark, self.stream_settings()):
             return writer.start()
 
 

@@ -11,6 +11,7 @@ from topuplens.workspace import cached, output_folder
 
 # Orders that agree in these are copies. A failure and a later success of one request are not.
 IDENTITY = ("request_id", "result_code", "p_code", "money", "times")
+DERIVED_FROM_IDENTITY = {name: ORDER_MEASURES[name] for name in ("day", "t_order", "s_order")}
 RESENT_SCHEMA = """request_id string, result_code string, p_code string, money double, times bigint,
     day string, copies bigint"""
 
@@ -36,14 +37,13 @@ class DeduplicatedDayKpis(TableJob):
     def transform(self, log: DataFrame) -> DataFrame:
         # In a stream, the current time is that of the batch, and a replay gets the same one. An
         # order that a batch touches is therefore new if it has been seen at no other time.
-        touched = (
+        return (
             orders_of(log)
             .selectExpr(*IDENTITY, "current_timestamp() AS seen_at")
             .groupBy(*IDENTITY)
             .agg(*named(copies="count(*)", is_new="min(seen_at) = max(seen_at)"))
-            .select("*", *named(**{name: ORDER_MEASURES[name] for name in ("day", "t_order", "s_order")}))
+            .select("*", *named(**DERIVED_FROM_IDENTITY))
         )
-        return touched
 
     def result(self) -> DataFrame:
         dropped = self.resent.read().groupBy("day").agg(*named(dropped="sum(copies - 1)"))

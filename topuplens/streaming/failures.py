@@ -54,7 +54,7 @@ class FailureStreaks(TableJob):
         self.outcomes = self.open_table(
             "outcomes", streaks.OUTCOME_SCHEMA, cluster_by=["block", *POSITION]
         )
-        self.runs = self.open_table("runs", streaks.RUN_SCHEMA, key=streaks.BLOCK)
+        self.runs = self.open_table("runs", streaks.RUN_SCHEMA, slice_by=streaks.BLOCK)
 
     def transform(self, log: DataFrame) -> DataFrame:
         return streaks.outcomes_of(orders_of(log))

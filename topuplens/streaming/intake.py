@@ -8,7 +8,7 @@ from topuplens.functions.expressions import named
 from topuplens.functions.times import utc_date
 from topuplens.operators.offsets import LEDGER_SCHEMA, fold_ledger, ranges_of
 from topuplens.sources.streams import LogSource, retained_log
-from topuplens.sources.tables import MONITOR_GROUP, PARTITION, SCHEMAS
+from topuplens.sources.tables import MONITOR_GROUP, PARTITION, SCHEMAS, table_path
 from topuplens.streaming.base import Batch, StreamJob, TableJob
 from topuplens.workspace import cached, output_folder
 
@@ -40,7 +40,8 @@ class RawArchive(StreamJob):
     """Copies the records to folders by arrival date.
 
     Spark's file sink lists the files of each finished batch, and readers go by that list, so a
-    restart neither loses nor repeats a record.
+    restart neither loses nor repeats a record. The archive is the table recharge_log in `output`,
+    so that folder can serve as the data folder of a backfill.
     """
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
@@ -48,12 +49,12 @@ class RawArchive(StreamJob):
             log.withColumn("arrival_date", utc_date("appended_at"))
             .writeStream.format("parquet")
             .partitionBy("arrival_date")
-            .option("path", f"{self.output}/records")
+            .option("path", table_path(self.output, "recharge_log"))
         )
 
     def result(self) -> DataFrame:
         schema = f"{SCHEMAS['recharge_log']}, arrival_date date"
-        return self.spark.read.schema(schema).parquet(f"{self.output}/records")
+        return self.spark.read.schema(schema).parquet(table_path(self.output, "recharge_log"))
 
 
 def stream_offset_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from topuplens import filesystem
 from topuplens.operators import counters, offsets
 from topuplens.operators.backlog import blocking_records
-from topuplens.operators.digest import digest_input, digest_of
+from topuplens.operators.digest import LogDigest, digest_input, digest_of
 from topuplens.operators.orders import BAD_RECORD_ERROR, REJECT_SCHEMA, classify, fail_if_bad
 from topuplens.sinks.versioned import VersionedTable
 from topuplens.sources.inputs import read_log_to_parse
@@ -18,7 +18,7 @@ from topuplens.sources.streams import LogSource, retained_log
 from topuplens.sources.tables import MONITOR_GROUP, read_table, table_path
 from topuplens.streaming.base import Batch, TableJob
 from topuplens.streaming.dictionary import LoadedDictionary
-from topuplens.workspace import output_folder
+from topuplens.workspace import output_folder, side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -85,11 +85,9 @@ class Monitor(TableJob):
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         with digest_of(rows) as digest:
-            if digest.reject_count:
-                self.quarantine.append(digest.rejects, batch.label)
-            if digest.order_count:
-                increments = counters.increments_of(digest.kpis, self.dictionary.current())
-                self.store_counters(increments, batch)
+            side_by_side(
+                lambda: self._count_orders(digest, batch), lambda: self._set_aside(digest, batch)
+            )
             if digest.record_count:
                 ranges = digest.ranges.withColumn("group_id", F.lit(self.settings.group_id))
                 self.store_offsets(ranges, batch)
@@ -109,6 +107,14 @@ class Monitor(TableJob):
         """The clock by which minute keys are written and expire."""
         return F.current_timestamp()
 
+    def _count_orders(self, digest: LogDigest, batch: Batch) -> None:
+        if digest.order_count:
+            self.store_counters(counters.increments_of(digest.kpis, self.dictionary.current()), batch)
+
+    def _set_aside(self, digest: LogDigest, batch: Batch) -> None:
+        if digest.reject_count:
+            self.quarantine.append(digest.rejects, batch.label)
+
     def _report_unread_partitions(self, positions: DataFrame) -> None:
         unread = offsets.unassigned_partitions(self.source.partitions(self.spark), positions)
         report = VersionedTable(self.spark, f"{self.output}/unread_partitions", unread.schema)

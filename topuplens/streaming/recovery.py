@@ -14,6 +14,8 @@ from topuplens.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 
+FILES_PER_CORE_AND_BATCH = 2
+
 
 class DrillStop(Exception):
     """The stop that a recovery drill causes."""
@@ -46,17 +48,17 @@ class StoppingMonitor(Monitor):
 def in_batches(spark: SparkSession, source: FileLog, batches: int) -> tuple[FileLog, int]:
     """The same records as a source that takes about `batches` batches, and their actual number.
 
-    A batch takes whole files, so a log of too few files is first copied into smaller ones: one
-    for each core and batch.
+    A batch takes whole files, so a log of too few files is first copied into smaller ones. A large
+    log takes more batches, so that none is larger than usual.
     """
+    cores = spark.sparkContext.defaultParallelism
     log, path = source.snapshot(spark), source.path
     files = len(log.inputFiles())
     if files < batches:
         path = output_folder(spark, "log_segments")
-        segment = math.ceil(log.count() / batches / spark.sparkContext.defaultParallelism)
-        log.write.option("maxRecordsPerFile", segment).parquet(path)
+        log.write.option("maxRecordsPerFile", math.ceil(log.count() / batches / cores)).parquet(path)
         files = len(FileLog(path).snapshot(spark).inputFiles())
-    files_per_batch = math.ceil(files / batches)
+    files_per_batch = min(math.ceil(files / batches), FILES_PER_CORE_AND_BATCH * cores)
     return FileLog(path, files_per_batch), math.ceil(files / files_per_batch)
 
 

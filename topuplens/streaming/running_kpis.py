@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topuplens.functions.expressions import named
 from topuplens.operators.kpis import GRAINS, MEASURE_SCHEMA, sums_by
 from topuplens.operators.orders import orders_of
 from topuplens.operators.provinces import with_province
@@ -11,6 +12,11 @@ from topuplens.streaming.base import Batch, TableJob
 from topuplens.streaming.dictionary import LoadedDictionary
 from topuplens.workspace import output_folder
 
+# Orders are summed where they are read, and the state grows with the calendar, not the traffic.
+# Each partition of it costs a file per batch, so there are far fewer of them than cores.
+CORES_PER_STATE_PARTITION = 32
+FEWEST_STATE_PARTITIONS = 4
+
 
 class RunningAggregate(TableJob):
     """A streaming aggregation of the orders whose changed rows are upserted after each batch.
@@ -21,9 +27,6 @@ class RunningAggregate(TableJob):
     output_mode = "update"
     key: tuple[str, ...]
     schema: str
-    # Orders are summed where they are read, and the state grows with the calendar, not the traffic.
-    # Each partition of it costs a file per batch, so it has few even on a large cluster.
-    state_partitions = 4
 
     def __init__(self, spark: SparkSession, source: LogSource, output: str):
         super().__init__(spark, source, output)
@@ -33,8 +36,9 @@ class RunningAggregate(TableJob):
         return sums_by(orders, *self.key)
 
     def stream_settings(self) -> dict[str, str]:
-        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
-        return super().stream_settings() | partitions
+        cores = self.spark.sparkContext.defaultParallelism
+        partitions = max(FEWEST_STATE_PARTITIONS, cores // CORES_PER_STATE_PARTITION)
+        return super().stream_settings() | {"spark.sql.shuffle.partitions": str(partitions)}
 
     def transform(self, log: DataFrame) -> DataFrame:
         return self.aggregate(orders_of(log)).selectExpr(*self.table.columns)
@@ -61,16 +65,29 @@ class MinuteKpis(RunningAggregate):
     schema = "day string, hour string, minutes string, succ bigint, total_money double"
 
 
-class ProvinceKpis(RunningAggregate):
-    key = ("day", "province")
-    schema = "day string, province string, succ bigint"
+class ProvinceKpis(TableJob):
+    """Sums a batch per code and only then names the codes, so the dictionary never meets the orders."""
 
     def __init__(self, spark: SparkSession, source: LogSource, output: str, dictionary: str):
         super().__init__(spark, source, output)
         self.dictionary = LoadedDictionary(spark, dictionary)
+        schema = "day string, province string, succ bigint"
+        self.table = self.open_table("table", schema, fold=_add_by_province)
 
-    def aggregate(self, orders: DataFrame) -> DataFrame:
-        return super().aggregate(with_province(orders, self.dictionary.current()))
+    def transform(self, log: DataFrame) -> DataFrame:
+        return orders_of(log).select(*GRAINS["province"], "s_order")
+
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        by_code = rows.groupBy(*GRAINS["province"]).agg(*named(succ="sum(s_order)"))
+        by_name = _add_by_province(with_province(by_code, self.dictionary.current()))
+        self.table.append(by_name, batch.label)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+
+def _add_by_province(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("day", "province").agg(*named(succ="sum(succ)"))
 
 
 def stream_kpi_day(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

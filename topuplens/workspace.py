@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -50,3 +52,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(first: Callable[[], None], second: Callable[[], None]) -> None:
+    """Run two independent writes at once. Both have ended on return, even if one of them failed."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        other = pool.submit(inheritable_thread_target(second))
+        first()
+        other.result()
