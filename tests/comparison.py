@@ -1,15 +1,28 @@
-"""Comparing a job's result with the DuckDB statement of it."""
+"""Comparing a result with expected rows, or with the DuckDB statement of it."""
+
+from collections import Counter
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pathlib import Path
 from pyspark.sql import DataFrame
 
 from topuplens.sources.tables import SCHEMAS, table_path
 
 
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples. Unlike `collect`, this gives times with their zone."""
+    table = (result.selectExpr(*columns) if columns else result).toArrow()
+    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+
+
+def assert_rows(result: DataFrame, expected: list[tuple]) -> None:
+    """Exactly these rows, in any order."""
+    assert Counter(rows_of(result)) == Counter(expected)
+
+
 def run_duckdb(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
