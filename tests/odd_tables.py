@@ -150,6 +150,7 @@ def _counter_store() -> list[tuple]:
         ("A-202403011", "total", 1, None),
         ("C-202403011200", "succ", 2, START),
         ("C-202403011200", "money", 60.5, None),
+        ("C-202402230000", "succ", 4, START),
         ("C-202403011201", "succ", 1, START + timedelta(days=99)),
     ]
 

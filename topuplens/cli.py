@@ -1,21 +1,33 @@
-"""The command line: list the jobs, run one, or deploy the monitor."""
+"""The command line: list the jobs, run one, deploy the monitor, or find old table versions."""
 
 import argparse
 import inspect
 import logging
 import signal
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from topuplens import filesystem
 from topuplens.catalog import all_jobs
 from topuplens.config import Deployment
 from topuplens.session import build_session
+from topuplens.sinks.versioned import VersionedTable
 from topuplens.streaming.base import stop_after_current_batch
 
 
+def instant(text: str) -> datetime:
+    """An ISO date or time; UTC unless it names a zone."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+OPTION_TYPES = {int: int, float: float, str: str, str | None: str, datetime: instant}
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     options = _parser().parse_args(arguments)
@@ -40,36 +52,62 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="name the jobs and their purposes").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run one job over the tables of a folder")
-    run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
-    run.add_argument("--data", required=True, help="the folder of the input tables")
-    run.add_argument("--output", help="where a job that maintains tables keeps them")
-    run.add_argument("--result", help="a new folder for the result; without it, rows are shown")
-    run.set_defaults(command=_run)
+    jobs = run.add_subparsers(required=True, metavar="job")
+    for name, job in all_jobs().items():
+        _add_job_options(jobs.add_parser(name, description=job.__doc__), job)
 
     monitor = commands.add_parser("monitor", help="run the monitor as a file configures it")
     monitor.add_argument("config", help="a TOML file like monitor.example.toml")
     monitor.add_argument("--catch-up", action="store_true", help="stop at the log's present end")
     monitor.set_defaults(command=_monitor)
+
+    superseded = commands.add_parser("superseded", help="name the folders that tables no longer need")
+    superseded.add_argument("tables", nargs="+", help="folders that hold commit=... folders")
+    superseded.set_defaults(command=_superseded)
     return parser
 
 
+def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
+    parser.add_argument("--data", required=True, help="the folder of the input tables")
+    parser.add_argument("--result", help="a new folder for the result; without it, rows are shown")
+    for parameter in _settable(job):
+        parser.add_argument(
+            f"--{parameter.name.replace('_', '-')}",
+            type=OPTION_TYPES[parameter.annotation],
+            default=parameter.default,
+            help=None if parameter.default is None else "default: %(default)s",
+        )
+    parser.set_defaults(command=_run, job=job)
+
+
+def _settable(job: Callable) -> list[inspect.Parameter]:
+    """The job's parameters after spark and data_dir that can be given as text."""
+    parameters = list(inspect.signature(job).parameters.values())[2:]
+    return [parameter for parameter in parameters if parameter.annotation in OPTION_TYPES]
+
+
 def _list(options: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
         print(f"{name:34}{job.__doc__.splitlines()[0]}")
 
 
 def _run(options: argparse.Namespace) -> None:
-    job = all_jobs()[options.job]
-    if options.output and "output" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.job} maintains no tables; use --result to keep its result")
-    locations = {"output": options.output} if options.output else {}
-    result = job(build_session(options.job), options.data, **locations)
+    job = options.job
+    arguments = {parameter.name: getattr(options, parameter.name) for parameter in _settable(job)}
+    result = job(build_session(job.__name__), options.data, **arguments)
     if options.result:
         result.write.parquet(options.result)
     else:
         result.show(truncate=40)
 
 
+def _superseded(options: argparse.Namespace) -> None:
+    spark = build_session("superseded")
+    for path in options.tables:
+        for folder in VersionedTable(spark, path, StructType()).superseded():
+            print(folder)
+
+
 def _monitor(options: argparse.Namespace) -> None:
     deployment = Deployment.from_file(options.config)
     spark = build_session("recharge-monitor")

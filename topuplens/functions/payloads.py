@@ -42,16 +42,18 @@ def may_spell(payload: str, letter: str) -> Column:
     return F.expr(" OR ".join(f"contains({payload}, r'{spelling}')" for spelling in spellings))
 
 
-def with_json_object(rows: DataFrame, name: str, text: str, object_type: str) -> DataFrame:
-    """Add the column `name`: `text` read as a struct or map, null unless it is one JSON object.
+def with_json_object(rows: DataFrame, name: str, text: str, schema: str | None = None) -> DataFrame:
+    """Add the column `name`: `text` read as one JSON object, or null if it is anything else.
 
-    `from_json` stops at the first closing brace and would accept whatever follows. Reading the
-    text as the first element of a two-element list makes the parser go on to its end.
+    The object becomes a struct with the fields of `schema`, or without one a map of all its fields.
+
+    `from_json` stops at the closing brace and would accept whatever follows. So the text is read as
+    the first element of a list, and the second has to be the marker that was put behind it.
     """
-    listed = f"""concat('{{"_listed":[', {text}, ',null]}}')"""
-    schema = f"_listed array<{object_type}>, _unreadable string"
-    parsed = with_fields_of(rows, F.expr(f"from_json({listed}, '{schema}', {STRICT_JSON})"))
-    is_alone = "_unreadable IS NULL AND size(_listed) = 2 AND get(_listed, 1) IS NULL"
-    return parsed.selectExpr(
+    element = f"struct<{schema}, _marker string>" if schema else "map<string, string>"
+    listed = f"""concat('{{"_listed":[', {text}, ',{{"_marker":""}}]}}')"""
+    parsed = f"from_json({listed}, '_listed array<{element}>, _unreadable string', {STRICT_JSON})"
+    is_alone = "_unreadable IS NULL AND size(_listed) = 2 AND get(_listed, 1)['_marker'] IS NOT NULL"
+    return with_fields_of(rows, F.expr(parsed)).selectExpr(
         "* EXCEPT (_listed, _unreadable)", f"if({is_alone}, get(_listed, 0), NULL) AS {name}"
     )

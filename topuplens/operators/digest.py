@@ -19,6 +19,10 @@ from topuplens.operators.orders import IS_BAD, IS_ORDER, REJECT_COLUMNS
 from topuplens.sources.tables import PARTITION, POSITION
 from topuplens.workspace import cached
 
+IS_KPI = "day IS NOT NULL"
+IS_RANGE = "topic IS NOT NULL"
+IS_REJECT = "reject IS NOT NULL"
+
 
 @dataclass(frozen=True)
 class LogDigest:
@@ -42,28 +46,33 @@ def digest_input(classified: DataFrame) -> DataFrame:
     )
 
 
-@contextmanager
-def digest_of(records: DataFrame) -> Iterator[LogDigest]:
-    """Read and parse the records of `digest_input` once for all three results.
+def digest_groups(records: DataFrame) -> DataFrame:
+    """KPIs, ranges and bad records as grouping sets of one aggregation of `digest_input`.
 
-    They are grouping sets of one aggregation, in which each bad record is a group of its own. Only
-    that small result is cached, never the records, and it is released on leaving the block.
+    Each bad record is a group of its own.
     """
     sets = GRAINS | {"partition": PARTITION, "reject": ("reject",)}
-    is_kpi, is_range, is_reject = "day IS NOT NULL", "topic IS NOT NULL", "reject IS NOT NULL"
     # Spark applies this filter before aggregating: a record enters only the sets that concern it.
-    groups = aggregate_grains(records, sets, MEASURES | RANGE_MEASURES).where(
-        f"{is_kpi} OR {is_range} OR {is_reject}"
+    return aggregate_grains(records, sets, MEASURES | RANGE_MEASURES).where(
+        f"{IS_KPI} OR {IS_RANGE} OR {IS_REJECT}"
     )
-    with cached(groups):
+
+
+@contextmanager
+def digest_of(records: DataFrame) -> Iterator[LogDigest]:
+    """Read and parse the records of `digest_input` once for all three results.
+
+    Only the groups are cached, never the records, and they are released on leaving the block.
+    """
+    with cached(digest_groups(records)) as groups:
         counts = groups.selectExpr(
-            f"sum(records) FILTER (WHERE {is_range})",
-            f"sum(total) FILTER (WHERE {is_range})",
-            f"sum(records) FILTER (WHERE {is_reject})",
+            f"sum(records) FILTER (WHERE {IS_RANGE})",
+            f"sum(total) FILTER (WHERE {IS_RANGE})",
+            f"sum(records) FILTER (WHERE {IS_REJECT})",
         ).first()
         yield LogDigest(
-            groups.where(is_kpi).selectExpr(*KPI_COLUMNS),
-            groups.where(is_range).selectExpr(*PARTITION, *RANGE_MEASURES),
-            groups.where(is_reject).select("reject.*"),
+            groups.where(IS_KPI).selectExpr(*KPI_COLUMNS),
+            groups.where(IS_RANGE).selectExpr(*PARTITION, *RANGE_MEASURES),
+            groups.where(IS_REJECT).select("reject.*"),
             *(count or 0 for count in counts),
         )

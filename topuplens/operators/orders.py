@@ -26,8 +26,8 @@ SUCCESS_CODE = "0000"
 # A letter of NOTIFY_SERVICE that few other lines have. Looking for it spares most of them a parse.
 NOTIFY_LETTER = "y"
 # All six fields are read as text, since the services quote numbers or not as they please.
-LINE_TYPE = """struct<serviceName: string, bussinessRst: string, chargefee: string,
-    requestId: string, receiveNotifyTime: string, provinceCode: string>"""
+LINE_SCHEMA = """serviceName string, bussinessRst string, chargefee string, requestId string,
+    receiveNotifyTime string, provinceCode string"""
 
 ORDER = "order"
 OTHER_SERVICE = "other_service"
@@ -87,7 +87,7 @@ def parse_fields(log: DataFrame) -> DataFrame:
         compact_time("_requested").alias("request_ts"),
         compact_time("_notified").alias("notify_ts"),
     )
-    lines = with_json_object(log, "line", "payload", LINE_TYPE)
+    lines = with_json_object(log, "line", "payload", LINE_SCHEMA)
     return (
         with_fields_of(lines.withColumns(numbers), typed)
         .withColumn("elapsed_ms", millis_between("request_ts", "notify_ts"))

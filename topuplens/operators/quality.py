@@ -47,7 +47,7 @@ def field_profile(log: DataFrame) -> DataFrame:
     # The parsed map keeps repeated names, and a plain lookup would find the first.
     from_end = "nullif(array_position(reverse(map_keys(line)), 'serviceName'), 0)"
     shapes = cut_lineage(
-        with_json_object(log, "line", "payload", "map<string, string>")
+        with_json_object(log, "line", "payload")
         .where("line IS NOT NULL")
         .groupBy(
             *named(

@@ -48,6 +48,7 @@ def kpi_backfill_all_grains(
     kpis = KpiTable(spark, f"{output}/kpis")
     with digest_of(digest_input(classify(read_log_to_parse(spark, data_dir)))) as digest:
         side_by_side(
+            spark,
             lambda: kpis.replace_days(digest.kpis),
             lambda: QuarantineTable(spark, f"{output}/quarantine").add(digest.rejects),
         )

@@ -11,13 +11,14 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for each column costs milliseconds in every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch of the monitor uses nearly the default of 100 generated classes, and would evict its own.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # No job adds jars to its session, so all streams may share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
 def build_session(name: str = "topuplens", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. The master comes from spark-submit unless `settings` name one."""
-    return (
-        SparkSession.builder.appName(name)
-        .config(map=DEFAULT_SETTINGS | (settings or {}))
-        .getOrCreate()
-    )
+    """The session in use, or else a new one. Its master comes from spark-submit or `settings`."""
+    builder = SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS | (settings or {}))
+    return SparkSession.getActiveSession() or builder.getOrCreate()

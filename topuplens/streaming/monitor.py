@@ -86,7 +86,7 @@ class Monitor(TableJob):
     def store(self, rows: DataFrame, batch: Batch) -> None:
         with digest_of(rows) as digest:
             side_by_side(
-                lambda: self._count_orders(digest, batch), lambda: self._set_aside(digest, batch)
+                self.spark, lambda: self._count_orders(digest, batch), lambda: self._set_aside(digest, batch)
             )
             if digest.record_count:
                 ranges = digest.ranges.withColumn("group_id", F.lit(self.settings.group_id))

@@ -54,9 +54,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_by_side(first: Callable[[], None], second: Callable[[], None]) -> None:
+def side_by_side(spark: SparkSession, first: Callable[[], None], second: Callable[[], None]) -> None:
     """Run two independent writes at once. Both have ended on return, even if one of them failed."""
     with ThreadPoolExecutor(max_workers=1) as pool:
-        other = pool.submit(inheritable_thread_target(second))
+        other = pool.submit(inheritable_thread_target(spark)(second))
         first()
         other.result()
