@@ -16,7 +16,7 @@ from tests.comparison import assert_rows, assert_same_rows, rows_of
 from topuplens.models.baseline import clip_outliers, processing_time_baseline
 from topuplens.models.clusters import cluster_by_load, province_load_clusters
 from topuplens.models.forecast import FORECAST_START, forecast_hours, hourly_volume_forecast
-from topuplens.models.incidents import explain_shifts, incident_root_cause
+from topuplens.models.incidents import DIMENSIONS, explain_shifts, incident_root_cause
 from topuplens.models.risk import TRAINING_END, order_failure_risk, score_later_orders
 from topuplens.operators.orders import dated, successes
 from topuplens.sources.inputs import read_orders
@@ -130,27 +130,29 @@ def test_every_later_order_gets_a_risk_that_its_outcome_does_not_change(spark, o
 
 def test_planted_incidents_are_found_with_their_causes(spark):
     def result_of(hour: int, code: str | None, fee: float) -> str:
-        if hour in (30, 31) and code == "200":
-            return random.choice(("2001", "2002", "2003"))
-        if hour == 80 and fee == 500:
+        if (hour in (30, 31) and code is None) or (hour == 80 and fee == 500):
             return random.choice(("2001", "2002", "2003"))
+        if hour in (100, 101, 102) and code == "tiny":
+            return "7777"
         if hour == 140 and random.random() < 0.3:
             return "9999"
         return random.choices(("0000", FAILED, "2001", "2002", "2003"), (96, 1, 1, 1, 1))[0]
 
     random = Random(8)
+    codes = ["100", "200", "300", None] * 15 + ["tiny"]
     orders = [
         (NOON + hour * HOUR, code, fee, result_of(hour, code, fee))
-        for hour, code, fee, _ in product(range(168), ("100", "200", "300", None), (10, 50, 500), range(15))
+        for hour, code, fee in product(range(168), codes, (10, 50, 500))
     ]
     schema = "request_ts timestamp, p_code string, fee double, result_code string"
     causes = explain_shifts(frame(spark, orders, schema))
     assert_rows(
-        causes.select("started_at", "ended_at", "shift", "dimensions", "p_code", "result_code", "fee_class"),
+        causes.select("started_at", "ended_at", "scope", "shift", "dimensions", *DIMENSIONS),
         [
-            (NOON + 30 * HOUR, NOON + 32 * HOUR, "drop", "p_code", "200", None, None),
-            (NOON + 80 * HOUR, NOON + 81 * HOUR, "drop", "fee_class", None, None, 256),
-            (NOON + 140 * HOUR, NOON + 141 * HOUR, "drop", "result_code", None, "9999", None),
+            (NOON + 30 * HOUR, NOON + 32 * HOUR, "p_code", "drop", "p_code", None, None, None),
+            (NOON + 80 * HOUR, NOON + 81 * HOUR, "fee_class", "drop", "fee_class", None, None, 256),
+            (NOON + 100 * HOUR, NOON + 103 * HOUR, "p_code", "drop", "p_code,result_code", "tiny", "7777", None),
+            (NOON + 140 * HOUR, NOON + 141 * HOUR, "all", "drop", "result_code", None, "9999", None),
         ],
     )
 

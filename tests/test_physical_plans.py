@@ -56,11 +56,13 @@ def test_offset_jobs_read_no_payloads(session, sample_dir, plan_of):
         "ingest_quality_daily",
         "intraday_running_totals",
         "kpi_calendar_rollup",
+        "kpi_channel",
         "lateness_profile",
         "minute_moving_totals",
         "parsed_log_fields",
         "province_top_ten",
         "province_week_over_week",
+        "request_reconciliation",
         "slowest_orders",
     ],
 )

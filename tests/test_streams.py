@@ -1,5 +1,6 @@
 """No streaming job's result depends on the order of the records, their batching, stops or replays."""
 
+import os
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -82,6 +83,15 @@ def test_the_ledger_commits_a_batch_without_orders_but_not_one_without_records(s
     assert_rows(ledger.catch_up(), [("log", 0, "audit", 5, 10, 2)])
 
 
+def test_a_file_with_an_old_date_is_still_read(spark, tmp_path, output):
+    data_dir = write_tables(tmp_path, recharge_log=[record(0, None)])
+    ledger = OffsetLedger(spark, retained_log(data_dir), output)
+    ledger.catch_up()
+    deliver(data_dir, [record(1, None)])
+    os.utime(max(tmp_path.glob("recharge_log.parquet/*")), (0, 0))
+    assert_rows(ledger.catch_up().select("records"), [(2,)])
+
+
 def test_late_orders_go_to_the_side_table(spark, tmp_path, output):
     log = [
         record(0, notification(NOON.replace(year=2037))),

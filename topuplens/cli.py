@@ -5,7 +5,8 @@ import inspect
 import logging
 import signal
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -34,18 +35,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(options)
 
 
-def follow_log(spark: SparkSession, deployment: Deployment, stop: threading.Event) -> None:
-    """Run the monitor until `stop` is set or the stop file exists, then finish the batch."""
-
-    def should_stop() -> bool:
-        return stop.is_set() or bool(deployment.stop_file and filesystem.exists(spark, deployment.stop_file))
-
-    query = deployment.monitor(spark).start(deployment.batch_seconds)
-    while not query.awaitTermination(1):
-        if should_stop():
-            stop_after_current_batch(query)
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="topuplens", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -109,12 +98,25 @@ def _superseded(options: argparse.Namespace) -> None:
 
 
 def _monitor(options: argparse.Namespace) -> None:
+    """Run the monitor. On a signal, or once the stop file exists, finish the batch and stop."""
     deployment = Deployment.from_file(options.config)
     spark = build_session("recharge-monitor")
-    if options.catch_up:
-        deployment.monitor(spark).catch_up(deployment.batch_seconds)
-        return
+    with _stop_signals() as stop:
+        query = deployment.monitor(spark).start(deployment.batch_seconds, follow=not options.catch_up)
+        while not query.awaitTermination(1):
+            if stop.is_set() or (deployment.stop_file and filesystem.exists(spark, deployment.stop_file)):
+                stop_after_current_batch(query)
+
+
+@contextmanager
+def _stop_signals() -> Iterator[threading.Event]:
+    """Within the block, SIGINT and SIGTERM only set the event."""
     stop = threading.Event()
-    for number in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(number, lambda *_: stop.set())
-    follow_log(spark, deployment, stop)
+    handlers = {
+        number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        yield stop
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)

@@ -1,6 +1,6 @@
 """Small aids for writing column lists and join conditions."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,12 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def first_that_applies(rules: Mapping[str, str]) -> str:
+    """SQL for the name of the first rule whose condition holds."""
+    branches = " ".join(f"WHEN {rule} THEN '{name}'" for name, rule in rules.items())
+    return f"CASE {branches} END"
+
+
 def with_fields_of(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, and compute it only once per row.
 

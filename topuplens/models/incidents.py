@@ -1,7 +1,7 @@
 """When the success rate shifted, and which orders account for it.
 
-An hour has shifted if its failure rate is far from the usual one for that time of day, both
-statistically and in size. Adjoining hours that shifted the same way are one incident.
+Incidents are looked for in each province, then in each class of fees, then in all remaining orders.
+So a small province's outage does not drown in the total, and a general one is reported only once.
 
 An incident's failures are then divided by province code, result code and fee class in every
 combination, and compared with what the calm hours would have led one to expect. In each division the
@@ -15,132 +15,100 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topuplens.functions.expressions import named, same_keys
-from topuplens.functions.times import HOUR, hour_of_day, hour_start
+from topuplens.functions.times import HOUR, hour_start
+from topuplens.models.shifts import shifts_of_members, shifts_of_whole
 from topuplens.operators.breakdowns import FEE_CLASS
 from topuplens.operators.kpis import aggregate_grains
 from topuplens.operators.orders import IS_SUCCESS, dated
-from topuplens.operators.spans import ActivitySpans
 from topuplens.sources.inputs import read_orders
 from topuplens.workspace import cut_lineage
 
 DIMENSIONS = ("p_code", "result_code", "fee_class")
-
-# A likelihood-ratio statistic that chance exceeds in about one hour of 100,000.
-LEAST_EVIDENCE = 20
-# With enough orders any difference is significant; a shift must also be this large.
-LEAST_RATE_SHIFT = 0.05
+ALL_ORDERS = "all"
+SCOPES = ("p_code", "fee_class", ALL_ORDERS)
 SHARE_TO_EXPLAIN = 0.8
 
 
 def explain_shifts(orders: DataFrame) -> DataFrame:
-    """One row per incident and cause. `dimensions` says which columns describe the cause."""
+    """One row per incident and cause. `dimensions` says which columns describe the cause.
+
+    The total and the two rates are those of the incident's `scope`: one province code, one fee class
+    or all orders.
+    """
     cells = cut_lineage(
-        orders.withColumn("hour_start", hour_start("request_ts"))
-        .selectExpr("*", f"{FEE_CLASS} AS fee_class")
-        .groupBy("hour_start", *DIMENSIONS)
-        .agg(*named(orders="count(*)", failures=f"count_if(NOT {IS_SUCCESS})"))
+        orders.groupBy(
+            hour_start("request_ts").alias("hour_start"), "p_code", "result_code", *named(fee_class=FEE_CLASS)
+        ).agg(*named(orders="count(*)", failures=f"count_if(NOT {IS_SUCCESS})", incident="NULL"))
     )
-    incidents = cut_lineage(_incidents(cells))
-    return (
-        _smallest_explanations(_segments(cells, incidents))
-        .join(incidents, ["started_at", "sign"])
-        .selectExpr(
-            *("started_at", "ended_at", "if(sign > 0, 'drop', 'rise') AS shift", "total"),
-            *("success_rate", "usual_success_rate", "cause_no", "grain AS dimensions", *DIMENSIONS),
-            *("failures", "expected AS expected_failures", "explained_share"),
-        )
+    for scope in SCOPES:
+        cells = cut_lineage(_mark_incidents(cells, scope))
+    return _smallest_explanations(_segments(cells)).selectExpr(
+        "incident.started_at",
+        "incident.ended_at",
+        "incident.scope",
+        "if(incident.sign > 0, 'drop', 'rise') AS shift",
+        *("incident.total", "incident.success_rate", "incident.usual_success_rate"),
+        *("cause_no", "grain AS dimensions", *DIMENSIONS),
+        *("failures", "double(expected) AS expected_failures", "explained_share"),
     )
 
 
-def _incidents(cells: DataFrame) -> DataFrame:
-    """The runs of shifted hours; `sign` is 1 for more failures than usual and -1 for fewer."""
+def _mark_incidents(cells: DataFrame, scope: str) -> DataFrame:
+    """Set `incident` in the cells that have none yet and lie in a shift of this scope."""
+    shifts = shifts_of_whole if scope == ALL_ORDERS else shifts_of_members
+    # As a list, a null code joins like any other.
+    member = F.expr(f"array(string({'NULL' if scope == ALL_ORDERS else scope}))")
     hours = (
-        cells.groupBy("hour_start")
-        .agg(*named(orders="sum(orders)", failures="sum(failures)", sign="0"))
-        .withColumn("hour_no", hour_of_day("hour_start"))
+        cells.where("incident IS NULL")
+        .groupBy(member.alias("member"), "hour_start")
+        .agg(*named(orders="sum(orders)", failures="sum(failures)"))
     )
-    # Outages raise the usual rate until ordinary hours look too good, so they are set aside first.
-    hours = _judge(_judge(hours).withColumn("sign", F.expr("greatest(sign, 0)")))
-    runs = ActivitySpans("sign", HOUR, ("orders", "failures", "expected"))
-    return runs.of(hours.where("sign <> 0"), "hour_start").selectExpr(
-        "first_at AS started_at",
-        f"timestamp_seconds(unix_seconds(last_at) + {HOUR}) AS ended_at",
-        "sign",
-        "orders AS total",
-        "1 - failures / orders AS success_rate",
-        "1 - expected / orders AS usual_success_rate",
+    seconds = f"sequence(unix_seconds(started_at), unix_seconds(ended_at) - 1, {HOUR})"
+    found = shifts(hours).selectExpr(
+        f"struct('{scope}' AS scope, *) AS found",
+        "member",
+        f"explode(transform({seconds}, s -> timestamp_seconds(s))) AS hour_start",
     )
-
-
-def _judge(hours: DataFrame) -> DataFrame:
-    """Set `expected` failures and `sign` by the other calm hours of the same time of day."""
-
-    def in_other_calm_hours(count: str):
-        calm = F.expr(f"if(sign = 0, {count}, 0)")
-        return F.sum(calm).over(Window.partitionBy("hour_no")) - calm
-
-    def log_likelihood(failures: str, orders: str) -> str:
-        parts = (f"({failures})", f"(({orders}) - ({failures}))")
-        return " + ".join(f"if({part} > 0, {part} * ln({part} / ({orders})), 0)" for part in parts)
-
-    # Compares two rates with one common rate, so a short history is weak evidence as well.
-    evidence = f"""2 * ({log_likelihood("failures", "orders")}
-        + {log_likelihood("other_failures", "other_orders")}
-        - ({log_likelihood("failures + other_failures", "orders + other_orders")}))"""
-    has_shifted = f"""abs(failures - expected) >= {LEAST_RATE_SHIFT}D * orders
-        AND {evidence} >= {LEAST_EVIDENCE}"""
-    counts = ("hour_start", "hour_no", "orders", "failures")
     return (
-        hours.select(
-            *counts,
-            in_other_calm_hours("orders").alias("other_orders"),
-            in_other_calm_hours("failures").alias("other_failures"),
-        )
-        .selectExpr("*", "orders * try_divide(other_failures, other_orders) AS expected")
-        .selectExpr(*counts, "expected", f"if({has_shifted}, int(signum(failures - expected)), 0) AS sign")
+        cells.withColumn("member", member)
+        .join(found, ["member", "hour_start"], "left")
+        .withColumn("incident", F.coalesce("incident", "found"))
+        .drop("member", "found")
     )
 
 
-def _segments(cells: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Observed and expected failures of each incident, in every combination of the dimensions."""
-    hours = f"sequence(unix_seconds(started_at), unix_seconds(ended_at) - 1, {HOUR})"
-    cells = cells.join(
-        incidents.selectExpr(
-            "started_at", "sign", f"explode(transform({hours}, s -> timestamp_seconds(s))) AS hour_start"
-        ),
-        "hour_start",
-        "left",
-    )
+def _segments(cells: DataFrame) -> DataFrame:
+    """Observed and expected failures of each incident, in every division that names its scope."""
     # Orders of one province and fee class are expected to fail as they do in calm hours.
     kind = ("p_code", "fee_class")
     usual = (
-        cells.where("started_at IS NULL")
+        cells.where("incident IS NULL")
         .groupBy(*DIMENSIONS)
         .agg(*named(orders="sum(orders)", failures="sum(failures)"))
         .withColumn("rate", F.col("failures") / F.sum("orders").over(Window.partitionBy(*kind)))
         .where("failures > 0")
     )
-    affected = cells.where("started_at IS NOT NULL")
+    affected = cells.where("incident IS NOT NULL")
     expected = (
-        affected.groupBy("started_at", "sign", *kind)
+        affected.groupBy("incident", *kind)
         .agg(*named(placed="sum(orders)"))
         .alias("placed")
         .join(usual.alias("usual"), same_keys("placed", "usual", kind))
-        .selectExpr("started_at", "sign", *(f"usual.{name}" for name in DIMENSIONS), "placed * rate AS expected")
+        .selectExpr("incident", *(f"usual.{name}" for name in DIMENSIONS), "placed * rate AS expected")
     )
     divisions = {
-        ",".join(chosen): ("started_at", "sign", *chosen)
+        ",".join(chosen): ("incident", *chosen)
         for count in range(1, len(DIMENSIONS) + 1)
         for chosen in combinations(DIMENSIONS, count)
     }
-    return aggregate_grains(
-        affected.where("failures > 0").unionByName(expected, allowMissingColumns=True),
-        divisions,
-        {
-            "failures": "sum(ifnull(failures, 0))",
-            # Summed as decimals, so that the order of summing never decides a tie.
-            "expected": "sum(cast(ifnull(expected, 0) AS decimal(18, 6)))",
-        },
+    measures = {
+        "failures": "sum(ifnull(failures, 0))",
+        # Summed as decimals, so that the order of summing never decides a tie.
+        "expected": "sum(cast(ifnull(expected, 0) AS decimal(18, 6)))",
+    }
+    both = affected.where("failures > 0").unionByName(expected, allowMissingColumns=True)
+    return aggregate_grains(both, divisions, measures).where(
+        f"incident.scope = '{ALL_ORDERS}' OR contains(grain, incident.scope)"
     )
 
 
@@ -150,13 +118,15 @@ def _smallest_explanations(segments: DataFrame) -> DataFrame:
     Among divisions of as few segments, the best is the one that holds most of the excess and least
     of the failures that were expected anyway.
     """
-    division = Window.partitionBy("started_at", "grain")
+    division = Window.partitionBy("incident", "grain")
     ranking = division.orderBy(F.desc("excess"), *DIMENSIONS)
-    best_first = Window.partitionBy("started_at").orderBy(
+    best_first = Window.partitionBy("incident").orderBy(
         "causes", F.desc("sharpness"), F.length("grain"), "grain"
     )
+    # An outage crowds out the usual failures, so its causes can exceed the excess of the whole.
+    to_explain = "double(greatest(all_excess, chosen_excess))"
     return (
-        segments.selectExpr("*", "sign * (failures - expected) AS excess")
+        segments.selectExpr("*", "incident.sign * (failures - expected) AS excess")
         .withColumns(
             {
                 "cause_no": F.row_number().over(ranking),
@@ -169,17 +139,18 @@ def _smallest_explanations(segments: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "causes": F.count("*").over(division),
-                "sharpness": F.try_divide(F.sum("excess").over(division), "all_excess")
-                - F.zeroifnull(F.try_divide(F.sum("expected").over(division), "all_expected")),
+                "chosen_excess": F.sum("excess").over(division),
+                "chosen_expected": F.sum("expected").over(division),
             }
         )
-        .withColumn("choice", F.rank().over(best_first))
-        .where("choice = 1")
         .selectExpr(
-            *("started_at", "sign", "cause_no", "grain", *DIMENSIONS, "failures"),
-            "double(expected) AS expected",
-            "if(all_excess > 0, double(excess) / all_excess, NULL) AS explained_share",
+            "*",
+            f"try_divide(excess, {to_explain}) AS explained_share",
+            f"""try_divide(chosen_excess, {to_explain})
+                - ifnull(try_divide(chosen_expected, all_expected), 0) AS sharpness""",
         )
+        .withColumn("choice", F.rank().over(best_first))
+        .where("choice = 1")
     )
 
 

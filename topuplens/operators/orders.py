@@ -4,11 +4,12 @@ Every step is a map without a shuffle, works on streams as well as tables, and p
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topuplens.functions.expressions import with_fields_of
+from topuplens.functions.expressions import first_that_applies, with_fields_of
 from topuplens.functions.payloads import (
     decimal_number,
     equals_ignoring_case,
@@ -37,7 +38,7 @@ IS_SUCCESS = f"result_code = '{SUCCESS_CODE}'"
 IS_ORDER = f"outcome = '{ORDER}'"
 IS_BAD = f"outcome NOT IN ('{ORDER}', '{OTHER_SERVICE}')"
 
-# A record's outcome is the first of these that applies. If none does, it is an order.
+# A record's outcome is the first of these that applies.
 OUTCOME_RULES = {
     "bad_json": "NOT is_object",
     "no_service": "service_name IS NULL",
@@ -48,6 +49,7 @@ OUTCOME_RULES = {
     "bad_request_id": "request_id IS NULL OR length(request_id) < 12",
     "bad_request_time": f"{IS_SUCCESS} AND request_ts IS NULL",
     "bad_notify_time": f"{IS_SUCCESS} AND notify_ts IS NULL",
+    ORDER: "true",
 }
 
 # The periods are cut from the request id as text: they are when the order was placed, not when its
@@ -75,8 +77,11 @@ REJECT_COLUMNS = (*POSITION, "appended_at", "payload", "outcome AS reason")
 BAD_RECORD_ERROR = re.compile(r"bad record in topic .*?, partition -?\d+, offset -?\d+: \w+")
 
 
-def parse_fields(log: DataFrame) -> DataFrame:
-    """Add the typed fields of each record's payload, for any service; null where unreadable."""
+def parse_fields(log: DataFrame, more_fields: Sequence[str] = ()) -> DataFrame:
+    """Add the typed fields of each record's payload, for any service; null where unreadable.
+
+    `more_fields` are read in the same parse, and added as text under their own names.
+    """
     numbers = {
         "_fee": decimal_number("line.chargefee"),
         "_requested": compact_digits("substr(line.requestId, 1, 17)"),
@@ -87,7 +92,8 @@ def parse_fields(log: DataFrame) -> DataFrame:
         compact_time("_requested").alias("request_ts"),
         compact_time("_notified").alias("notify_ts"),
     )
-    lines = with_json_object(log, "line", "payload", LINE_SCHEMA)
+    schema = ", ".join([LINE_SCHEMA, *(f"`{name}` string" for name in more_fields)])
+    lines = with_json_object(log, "line", "payload", schema)
     return (
         with_fields_of(lines.withColumns(numbers), typed)
         .withColumn("elapsed_ms", millis_between("request_ts", "notify_ts"))
@@ -99,16 +105,16 @@ def parse_fields(log: DataFrame) -> DataFrame:
             "line.requestId AS request_id",
             "line.provinceCode AS p_code",
             "line.chargefee IS NOT NULL AS has_fee",
+            *(f"line.`{name}`" for name in more_fields),
         )
     )
 
 
-def classify(log: DataFrame) -> DataFrame:
+def classify(log: DataFrame, more_fields: Sequence[str] = ()) -> DataFrame:
     """Add each record's fields, its `outcome`, and the measures that apply if that is 'order'."""
-    rules = " ".join(f"WHEN {rule} THEN '{outcome}'" for outcome, rule in OUTCOME_RULES.items())
-    return parse_fields(log).selectExpr(
+    return parse_fields(log, more_fields).selectExpr(
         "*",
-        f"CASE {rules} ELSE '{ORDER}' END AS outcome",
+        f"{first_that_applies(OUTCOME_RULES)} AS outcome",
         *(f"{expression} AS {name}" for name, expression in ORDER_MEASURES.items()),
     )
 
@@ -120,10 +126,11 @@ def fail_if_bad(classified: DataFrame) -> DataFrame:
     return classified.where(f"if({IS_BAD}, {error}, true)")
 
 
-def orders_of(log: DataFrame, *extra_columns: str) -> DataFrame:
+def orders_of(log: DataFrame, *extra_columns: str, more_fields: Sequence[str] = ()) -> DataFrame:
     """The log's orders, one per usable notification; a resent line is an order again."""
     candidates = log.where(may_spell("payload", NOTIFY_LETTER))
-    return classify(candidates).where(IS_ORDER).selectExpr(*ORDER_COLUMNS, *extra_columns)
+    orders = classify(candidates, more_fields).where(IS_ORDER)
+    return orders.selectExpr(*ORDER_COLUMNS, *extra_columns, *more_fields)
 
 
 def arrivals_of(log: DataFrame, *order_columns: str) -> DataFrame:

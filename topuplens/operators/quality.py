@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topuplens.functions.expressions import named, same_keys
+from topuplens.functions.expressions import first_that_applies, named, same_keys
 from topuplens.functions.payloads import with_json_object
 from topuplens.functions.times import DAY, HOUR, MINUTE, millis_between, utc_date
-from topuplens.operators.orders import classify, orders_of
+from topuplens.operators.orders import IS_ORDER, IS_REQUEST, classify, orders_of
 from topuplens.workspace import cut_lineage
 
 SEEN = {"records": "count(*)", "first_seen": "min(appended_at)", "last_seen": "max(appended_at)"}
@@ -26,6 +26,16 @@ DELAY_BANDS = {
     "later": "true",
 }
 
+# A request's status is the first whose condition it meets.
+REQUEST_STATUSES = {
+    "unrequested": "NOT asked",
+    "unanswered": "NOT answered",
+    "failed": "credits = 0",
+    "credited_repeatedly": "credits > 1",
+    "amount_differs": "asked_fee IS DISTINCT FROM credited",
+    "settled": "true",
+}
+
 
 def outcomes_by_arrival_date(log: DataFrame) -> DataFrame:
     """The number and share of each outcome among the records of each arrival date."""
@@ -101,12 +111,41 @@ def repeated_requests(log: DataFrame) -> DataFrame:
 
 def delay_bands(orders: DataFrame) -> DataFrame:
     """Each arrival date's orders and money by how long after their request they arrived."""
-    bands = " ".join(f"WHEN {rule} THEN '{band}'" for band, rule in DELAY_BANDS.items())
     of_date = F.sum("total").over(Window.partitionBy("arrival_date"))
     return (
         orders.withColumn("delay_ms", millis_between("request_ts", "appended_at"))
-        .groupBy(utc_date("appended_at").alias("arrival_date"), *named(band=f"CASE {bands} END"))
+        .groupBy(utc_date("appended_at").alias("arrival_date"), *named(band=first_that_applies(DELAY_BANDS)))
         .agg(*named(total="count(*)", total_money="sum(money)", max_delay_ms="max(delay_ms)"))
         .withColumn("share", F.col("total") / of_date)
         .select("arrival_date", "band", "total", "total_money", "share", "max_delay_ms")
     )
+
+
+def reconcile_requests(log: DataFrame) -> DataFrame:
+    """Per day, the requests by how their lines and their orders agree, however far apart those are."""
+    is_credit = f"{IS_ORDER} AND s_order = 1"
+    return (
+        classify(log)
+        .where(f"request_id IS NOT NULL AND ({IS_REQUEST} OR {IS_ORDER})")
+        .selectExpr(
+            "request_id", "day", "fee", f"{IS_REQUEST} AS is_request", f"{is_credit} AS is_credit"
+        )
+        .groupBy("request_id", "day")
+        .agg(
+            *named(
+                asked="bool_or(is_request)",
+                answered="bool_or(NOT is_request)",
+                credits="count_if(is_credit)",
+                asked_fee="max(fee) FILTER (WHERE is_request)",
+                credited="sum(fee) FILTER (WHERE is_credit)",
+            )
+        )
+        .groupBy("day", *named(status=first_that_applies(REQUEST_STATUSES)))
+        .agg(
+            *named(
+                requests="count(*)",
+                asked_money="sum(ifnull(asked_fee, 0))",
+                credited_money="sum(ifnull(credited, 0))",
+            )
+        )
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topuplens.operators import backlog, batches, offsets
+from topuplens.operators import backlog, batches, offsets, traffic
 from topuplens.sources.inputs import read_dictionary, read_orders
 from topuplens.sinks.versioned import VersionedTable
 from topuplens.sources.streams import RECORDS_PER_PARTITION_SECOND
@@ -78,6 +78,18 @@ def batch_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.load_profile(read_log(spark, data_dir), read_table(spark, data_dir, "batch_ranges"))
 
 
+def intake_headroom(
+    spark: SparkSession, data_dir: str, records_per_second: int = RECORDS_PER_PARTITION_SECOND
+) -> DataFrame:
+    """Show how near each partition's busiest second of a day comes to the intake limit."""
+    return traffic.peak_seconds(read_log(spark, data_dir), records_per_second)
+
+
+def partition_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the overloaded partitions, and whether one message key is to blame."""
+    return traffic.key_balance(read_log(spark, data_dir))
+
+
 def batch_counter_increments(
     spark: SparkSession, data_dir: str, output: str | None = None, group_id: str = MONITOR_GROUP
 ) -> DataFrame:

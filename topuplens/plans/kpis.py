@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from topuplens.operators.kpis import GRAINS, roll_up, sums_by
+from topuplens.operators.orders import orders_of
 from topuplens.operators.provinces import with_province
-from topuplens.sources.inputs import read_dictionary, read_orders
+from topuplens.sources.inputs import read_dictionary, read_log_to_parse, read_orders
 
 
 def kpi_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +27,10 @@ def kpi_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the four measures per day and province name; an unknown code stands for itself."""
     by_code = sums_by(read_orders(spark, data_dir), *GRAINS["province"])
     return roll_up(with_province(by_code, read_dictionary(spark, data_dir)), "day", "province")
+
+
+def kpi_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum the four measures per day, sales channel and app version, to notice a bad release."""
+    orders = orders_of(read_log_to_parse(spark, data_dir), more_fields=["channel", "appVersion"])
+    sums = sums_by(orders.withColumnRenamed("appVersion", "app_version"), "day", "channel", "app_version")
+    return sums.selectExpr("*", "succ / total AS success_rate")

@@ -48,6 +48,8 @@ class FileLog:
         self, spark: SparkSession, positions: DataFrame | None = None, batch_seconds: float = 1
     ) -> DataFrame:
         reader = spark.readStream.schema(SCHEMAS["recharge_log"]).option(*self._limit(spark))
+        # By default Spark would pass over a file that is a week older than the newest one.
+        reader = reader.option("maxFileAge", "36500d")
         if filesystem.is_file(spark, self.path):
             # The file source takes folders and patterns; this pattern matches just the one file.
             folder, slash, name = self.path.rpartition("/")

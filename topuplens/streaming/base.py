@@ -73,22 +73,21 @@ class StreamJob(ABC):
         unset = [name for name in STREAM_DEFAULTS if self.spark.conf.get(name, None) is None]
         return {name: STREAM_DEFAULTS[name] for name in unset}
 
-    def start(self, batch_seconds: float = DEFAULT_BATCH_SECONDS) -> StreamingQuery:
-        """Follow the log, with a batch every `batch_seconds`, until the query is stopped."""
-        return self._start(batch_seconds, processingTime=f"{int(batch_seconds * 1000)} milliseconds")
-
-    def catch_up(self, batch_seconds: float = DEFAULT_BATCH_SECONDS) -> DataFrame:
-        """Process what the log holds now, in batches of the usual size, and give the result."""
-        self._start(batch_seconds, availableNow=True).awaitTermination()
-        return self.result()
-
-    def _start(self, batch_seconds: float, **trigger: str | bool) -> StreamingQuery:
+    def start(self, batch_seconds: float = DEFAULT_BATCH_SECONDS, follow: bool = True) -> StreamingQuery:
+        """Follow the log with a batch every `batch_seconds`, or else end where the log ends now."""
+        interval = f"{int(batch_seconds * 1000)} milliseconds"
+        trigger = {"processingTime": interval} if follow else {"availableNow": True}
         log = self.source.stream(self.spark, self.starting_positions(), batch_seconds)
         writer = self.writer(log).option("checkpointLocation", self.checkpoint).trigger(**trigger)
         # A stream takes its own copy of the session's settings when it starts.
         with _STARTING, _settings_in_force(self.spark, self.stream_settings()):
             return writer.start()
 
+    def catch_up(self) -> DataFrame:
+        """Process what the log holds now, in batches of the usual size, and give the result."""
+        self.start(follow=False).awaitTermination()
+        return self.result()
+
 
 class TableJob(StreamJob):
     """A streaming job that commits each batch to versioned tables."""
