@@ -7,7 +7,7 @@ from collections import Counter
 from datetime import UTC, datetime, timedelta
 from random import Random
 
-from tests.builders import FAILED, NOON, Record, notification, record, request_line
+from tests.builders import FAILED, NOON, Record, notification, request_line
 
 START = datetime(2024, 2, 24, tzinfo=UTC)
 
@@ -96,8 +96,8 @@ def _log(random: Random) -> list[Record]:
 
     next_offsets, log = Counter(FIRST_OFFSETS), []
     for at, line in sorted(lines, key=lambda timed: timed[0] + timedelta(hours=random.uniform(0, 9))):
-        topic, partition = where = random.choice(list(FIRST_OFFSETS))
-        log.append(record(next_offsets[where], line, at, partition, topic))
+        where, key = random.choice(list(FIRST_OFFSETS)), CODES[len(log) % len(CODES)]
+        log.append(Record(*where, next_offsets[where], at, key, line))
         next_offsets[where] += random.choice((*[1] * 30, 2, 3, 130))
     return log
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import NOON, frame, log_of, record
 from tests.comparison import assert_rows, assert_same_rows, rows_of
-from topuplens.operators import grids, series, streaks
+from topuplens.operators import grids, joins, series, streaks
 from topuplens.operators.backlog import capped_ranges
 from topuplens.operators.batches import flatten
-from topuplens.operators.joins import join_strategy, records_in_ranges
+from topuplens.operators.joins import join_hint, measured_bytes, narrowed_if_cheap, records_in_ranges
 from topuplens.operators.orders import dated
 from topuplens.operators.running import rows_breaking_with_previous, running_total
 from topuplens.operators.spans import ActivitySpans
@@ -57,27 +57,30 @@ def test_rows_breaking_with_previous(spark, steps):
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 2**25])
-def test_records_in_ranges_of_any_length(spark, broadcast_limit):
+def test_records_in_ranges_of_any_length(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     offsets = [-1, 0, 63, 64, 2**14, 2**22 - 1, 2**40, 2**63 - 2]
     positions = list(product(["log"], [0, 1], offsets))
     spans = [("log", 0, start, end) for start, end in product(offsets, [*offsets, 2**63 - 1])]
     joined = records_in_ranges(
         frame(spark, positions, "topic string, partition_id bigint, record_offset bigint"),
         frame(spark, spans, SPAN_SCHEMA),
-        broadcast_limit,
     )
     expected = [("log", 0, at, start, end) for at in offsets for *_, start, end in spans if start <= at < end]
     assert_rows(joined, expected)
 
 
-def test_only_a_side_that_was_measured_small_is_broadcast(spark):
+@pytest.mark.parametrize(("limit", "hint", "rows_kept"), [(2000, "broadcast", 1), (1000, "merge", 2)])
+def test_only_a_side_that_was_measured_small_is_broadcast(spark, monkeypatch, limit, hint, rows_kept):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
     texts = frame(spark, [("x" * 1000,), (None,)], "text string")
-    assert (join_strategy(texts, limit=2000), join_strategy(texts, limit=1000)) == ("broadcast", "merge")
+    assert join_hint(measured_bytes(texts)) == hint
+    assert narrowed_if_cheap(frame(spark, [("y",), (None,)], "text string"), texts).count() == rows_kept
 
 
 def test_flattened_spans_weigh_each_offset_as_the_overlapping_ones_do(spark):
-    random, edge = Random(4), 2**20
-    spans = [("log", 0, edge + random.randrange(-40, 40), edge + random.randrange(-40, 40)) for _ in range(20)]
+    random, around_block_edge = Random(4), range(2**20 - 40, 2**20 + 40)
+    spans = [("log", 0, *random.choices(around_block_edge, k=2)) for _ in range(20)]
     flat = flatten(frame(spark, spans, SPAN_SCHEMA).selectExpr("*", "'g' AS group_id", "1 AS weight"))
     weights = flat.selectExpr("explode(sequence(from_offset, until_offset - 1))", "weight")
     assert_rows(weights, list(Counter(at for *_, start, end in spans for at in range(start, end)).items()))
@@ -95,7 +98,7 @@ def test_capped_ranges_count_records_not_offsets(spark, size):
 
 
 def test_a_long_axis_is_packed_into_several_lists(spark, monkeypatch):
-    monkeypatch.setattr(grids, "AXIS_VALUES_PER_LIST", 3)
+    monkeypatch.setattr(grids, "AXIS_BYTES_PER_LIST", 48)
     axis = frame(spark, [(hour // 2,) for hour in range(40)], "hour int")
     grid = grids.along_axis(frame(spark, [("a",), (None,)], "name string"), axis)
     assert_rows(grid, list(product(["a", None], range(20))))

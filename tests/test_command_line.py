@@ -56,7 +56,8 @@ def test_run_writes_the_result_and_passes_options(spark, data_dir, output):
 
 
 def test_a_time_without_a_zone_is_utc(spark, data_dir, output):
-    main(["run", "hourly_volume_forecast", "--data", data_dir, "--result", output, "--start", "2024-03-02T12:00"])
+    options = ["--data", data_dir, "--result", output, "--start", "2024-03-02T12:00"]
+    main(["run", "hourly_volume_forecast", *options])
     assert_rows(spark.read.parquet(output).selectExpr("min(hour_start)"), [(NOON.replace(day=2),)])
 
 

@@ -1,5 +1,8 @@
 """Each job returns what its SQL statement says, on realistic, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_same_rows, run_duckdb
@@ -23,14 +26,21 @@ SHARED_STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in WITHOUT_SQL])
-def test_job_equals_its_statement(spark, request, name, tables):
-    data_dir, job = request.getfixturevalue(tables), JOBS[name]
+def test_job_equals_its_statement(spark, sample_dir, odd_dir, empty_dir, subtests, name):
+    job, data_dirs = JOBS[name], (sample_dir, odd_dir, empty_dir)
     statement = duckdb_sql(job.__module__.split(".")[1], SHARED_STATEMENTS.get(name, name))
-    expected = run_duckdb(statement, data_dir)
-    assert (expected.num_rows == 0) == (tables == "empty_dir")
-    assert_same_rows(job(spark, data_dir), expected)
+
+    def run(data_dir: str) -> pa.Table:
+        return job(spark.newSession(), data_dir).toArrow()
+
+    with ThreadPoolExecutor() as pool:
+        results = [pool.submit(run, data_dir) for data_dir in data_dirs]
+        for data_dir, result in zip(data_dirs, results, strict=True):
+            with subtests.test(data_dir):
+                expected = run_duckdb(statement, data_dir)
+                assert (expected.num_rows == 0) == (data_dir == empty_dir)
+                assert_same_rows(result.result(), expected)
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

@@ -94,8 +94,8 @@ def test_the_forecast_beats_last_week_and_the_mean(spark, request, tables):
     rows = rows_of(hourly_volume_forecast(spark, data_dir))
     week = [FORECAST_START + number * HOUR for number in range(168)]
     assert sorted(row[:3] for row in rows) == sorted((*key, counts[key]) for key in product(trained, week))
-    guesses = np.array([(guess, counts[code, at - 168 * HOUR], recent[code] / 336) for code, at, _, guess in rows])
-    ours, last_week, mean = ((guesses.T - [row[2] for row in rows]) ** 2).sum(axis=1)
+    guesses = [(guess, counts[code, at - 168 * HOUR], recent[code] / 336) for code, at, _, guess in rows]
+    ours, last_week, mean = ((np.transpose(guesses) - [row[2] for row in rows]) ** 2).sum(axis=1)
     assert ours < min(last_week, mean)
 
 
@@ -111,8 +111,8 @@ def test_later_orders_change_no_forecast(spark, odd_dir):
 def test_risk_ranks_held_out_failures_and_is_calibrated(spark, request, tables, least_area):
     data_dir = request.getfixturevalue(tables)
     scored = pd.DataFrame(order_failure_risk(spark, data_dir).toArrow().to_pydict())
-    ranks_of_failures = scored.risk.rank()[scored.is_failure]
-    area_under_roc = (ranks_of_failures.mean() - (len(ranks_of_failures) + 1) / 2) / (~scored.is_failure).sum()
+    ranks = scored.risk.rank()[scored.is_failure]
+    area_under_roc = (ranks.mean() - (len(ranks) + 1) / 2) / (~scored.is_failure).sum()
     assert area_under_roc >= least_area
 
     training = read_orders(spark, data_dir).where(F.col("request_ts") < F.lit(TRAINING_END))
@@ -121,7 +121,8 @@ def test_risk_ranks_held_out_failures_and_is_calibrated(spark, request, tables,
 
 def test_every_later_order_gets_a_risk_that_its_outcome_does_not_change(spark, odd_dir):
     orders, is_later = dated(read_orders(spark, odd_dir)), F.col("request_ts") >= F.lit(TRAINING_END)
-    orders = orders.withColumn("p_code", F.when(is_later & F.expr("fee = 10"), "unseen").otherwise(orders.p_code))
+    some_unseen_codes = F.when(is_later & F.expr("fee = 10"), "unseen").otherwise(orders.p_code)
+    orders = orders.withColumn("p_code", some_unseen_codes)
     all_failed = orders.withColumn("s_order", F.when(is_later, 0).otherwise(orders.s_order))
     risks = score_later_orders(orders, TRAINING_END).drop("is_failure").toArrow()
     assert_same_rows(risks, score_later_orders(all_failed, TRAINING_END).drop("is_failure"))
@@ -146,13 +147,14 @@ def test_planted_incidents_are_found_with_their_causes(spark):
     ]
     schema = "request_ts timestamp, p_code string, fee double, result_code string"
     causes = explain_shifts(frame(spark, orders, schema))
+    assert_rows(causes.select("shift").distinct(), [("drop",)])
     assert_rows(
-        causes.select("started_at", "ended_at", "scope", "shift", "dimensions", *DIMENSIONS),
+        causes.select("started_at", "ended_at", "scope", "dimensions", *DIMENSIONS),
         [
-            (NOON + 30 * HOUR, NOON + 32 * HOUR, "p_code", "drop", "p_code", None, None, None),
-            (NOON + 80 * HOUR, NOON + 81 * HOUR, "fee_class", "drop", "fee_class", None, None, 256),
-            (NOON + 100 * HOUR, NOON + 103 * HOUR, "p_code", "drop", "p_code,result_code", "tiny", "7777", None),
-            (NOON + 140 * HOUR, NOON + 141 * HOUR, "all", "drop", "result_code", None, "9999", None),
+            (NOON + 30 * HOUR, NOON + 32 * HOUR, "p_code", "p_code", None, None, None),
+            (NOON + 80 * HOUR, NOON + 81 * HOUR, "fee_class", "fee_class", None, None, 256),
+            (NOON + 100 * HOUR, NOON + 103 * HOUR, "p_code", "p_code,result_code", "tiny", "7777", None),
+            (NOON + 140 * HOUR, NOON + 141 * HOUR, "all", "result_code", None, "9999", None),
         ],
     )
 

@@ -147,7 +147,9 @@ def test_resuming_advances_only_the_groups_own_offsets(spark, tmp_path, output):
     assert_rows(recharge_monitor_resume(spark, data_dir), [])
 
 
-@pytest.mark.parametrize(("refresh", "expected"), [(False, [("North", 2)]), (True, [("North", 1), ("Nord", 1)])])
+@pytest.mark.parametrize(
+    ("refresh", "expected"), [(False, [("North", 2)]), (True, [("North", 1), ("Nord", 1)])]
+)
 def test_an_edited_dictionary_is_used_only_on_request(spark, data_dir, settings, refresh, expected):
     monitor = Monitor(spark, replace(settings, refresh_dictionary=refresh))
     query = monitor.start(batch_seconds=0.1)

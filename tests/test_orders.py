@@ -61,10 +61,15 @@ LINES_BY_OUTCOME = {
         GOOD.replace('"100"', r'"\x"'),
         GOOD.replace("}", ",}"),
     ],
-    "no_service": ["{}", GOOD.replace("serviceName", "ServiceName"), GOOD.replace("}", ',"serviceName":null}')],
+    "no_service": [
+        "{}",
+        GOOD.replace("serviceName", "ServiceName"),
+        GOOD.replace("}", ',"serviceName":null}'),
+    ],
     "bad_fee": [
-        *(notification(fee=fee) for fee in ("", "n/a", "NaN", "Infinity", "1e999", "5d", "0x10", "5 0", True)),
-        notification(result=FAILED, fee="n/a"),
+        notification(result=result, fee=fee)
+        for result in ("0000", FAILED)
+        for fee in ("", "n/a", "NaN", "Infinity", "1e999", "5d", "0x10", "5 0", True)
     ],
     "no_fee": [notification(fee=None, requestId=None)],
     "no_result": [notification(result=None, requestId=None)],
@@ -75,7 +80,13 @@ LINES_BY_OUTCOME = {
     ],
     "bad_notify_time": [
         notification(receiveNotifyTime=text)
-        for text in (None, "202403011200000001", "2024030112000000 ", "+0240301120000000", "20240301120000.00")
+        for text in (
+            None,
+            "202403011200000001",
+            "2024030112000000 ",
+            "+0240301120000000",
+            "20240301120000.00",
+        )
     ],
 }
 CASES = [(line, outcome) for outcome, lines in LINES_BY_OUTCOME.items() for line in lines]
@@ -103,7 +114,10 @@ def test_a_failure_counts_as_an_order_and_nothing_else(spark):
     orders = orders_of(log_of(spark, records(lines)))
     assert_rows(
         orders.select("day", "hour", "minutes", "request_ts", "fee", "t_order", "s_order", "money", "times"),
-        [("20240229", "08", "05", early, 1000, 1, 1, 1000, -250), ("20240301", "12", "00", NOON, 30, 1, 0, 0, 0)],
+        [
+            ("20240229", "08", "05", early, 1000, 1, 1, 1000, -250),
+            ("20240301", "12", "00", NOON, 30, 1, 0, 0, 0),
+        ],
     )
 
 
@@ -128,11 +142,13 @@ def time_by_hand(text: str | None) -> datetime | None:
 
 
 def fee_by_hand(text: str | None) -> float | None:
-    number = re.fullmatch(r" *[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)? *", (text or "").replace(",", ""), re.ASCII)
+    number = re.fullmatch(r" *[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)? *", (text or "").replace(",", ""))
     return float(number[0]) if number and math.isfinite(float(number[0])) else None
 
 
-NEARLY_TIMES = st.from_regex(r"(0000|1582|1900|2024|9999)[01][0-3][0-3][0189][0-2][0-4]([0-6]0){2}00[01]", fullmatch=True)
+NEARLY_TIMES = st.from_regex(
+    r"(0000|1582|1900|2024|9999)[01][0-3][0-3][0189][0-2][0-4]([0-6]0){2}00[01]", fullmatch=True
+)
 NEARLY_NUMBERS = st.text("0123456789.,-+eE ", max_size=5) | st.integers()
 LINES = st.fixed_dictionaries(
     {},
@@ -150,6 +166,10 @@ def test_fields_equal_those_read_by_hand(spark, lines, escape):
     log = log_of(spark, records(json.dumps(line, ensure_ascii=escape) for line in lines))
     texts = [{name: str(value) for name, value in line.items() if value is not None} for line in lines]
     assert rows_of(parse_fields(log), "p_code", "fee", "notify_ts") == [
-        (text.get("provinceCode"), fee_by_hand(text.get("chargefee")), time_by_hand(text.get("receiveNotifyTime")))
+        (
+            text.get("provinceCode"),
+            fee_by_hand(text.get("chargefee")),
+            time_by_hand(text.get("receiveNotifyTime")),
+        )
         for text in texts
     ]

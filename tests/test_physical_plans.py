@@ -39,7 +39,8 @@ def plan_of(capsys):
 def test_a_kpi_reads_one_column_and_shuffles_only_sums(session, sample_dir, plan_of):
     plan = plan_of(kpi_day(session, sample_dir))
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<payload:string>"]
-    assert re.findall(r"\(\d+\) (Exchange|HashAggregate)", plan) == ["HashAggregate", "Exchange", "HashAggregate"]
+    steps = re.findall(r"\(\d+\) (Exchange|HashAggregate)", plan)
+    assert steps == ["HashAggregate", "Exchange", "HashAggregate"]
 
 
 def test_offset_jobs_read_no_payloads(session, sample_dir, plan_of):

@@ -12,7 +12,11 @@ from topuplens.operators.kpis import sums_by
 from topuplens.operators.offsets import OFFSET_KEY, apply_commits
 from topuplens.plans.backfill import KpiTable, kpi_backfill_all_grains
 from topuplens.plans.consumers import batch_counter_increments, offset_commit_upsert
-from topuplens.plans.counter_store import counter_delta_compaction, counter_store_merge, counter_store_recovery
+from topuplens.plans.counter_store import (
+    counter_delta_compaction,
+    counter_store_merge,
+    counter_store_recovery,
+)
 from topuplens.plans.dashboards import daily_overview
 from topuplens.plans.ingest import OrderTable, QuarantineTable, clean_orders
 from topuplens.plans.kpis import kpi_day
@@ -55,7 +59,8 @@ def test_a_backfill_replaces_the_days_it_covers_and_keeps_the_others(spark, tmp_
         kpi_backfill_all_grains(spark, write_tables(tmp_path / str(number), recharge_log=log), output)
 
     provinces = KpiTable(spark, f"{output}/kpis").read().where("grain = 'province'")
-    assert_rows(provinces.select("day", "p_code", "total_money"), [("20240301", "100", 50), ("20240302", "200", 7)])
+    money = provinces.select("day", "p_code", "total_money")
+    assert_rows(money, [("20240301", "100", 50), ("20240302", "200", 7)])
     assert len(list(Path(output).glob("kpis/*/grain=minute/day_folder=20240301"))) == 1
     quarantine = QuarantineTable(spark, f"{output}/quarantine").read()
     assert_rows(quarantine.select("record_offset", "reason"), [(2, "no_service")])
@@ -88,10 +93,12 @@ def test_a_batch_written_again_replaces_its_increments(spark, tmp_path, output):
 
 
 def test_compaction_records_the_attempts_that_it_folded(spark, tmp_path, output):
-    journal = [(1, 0, NOON, "A-1", "total", 1), (1, 0, NEXT_DAY, "A-1", "total", 2), (2, 0, NOON, "A-1", "total", 4)]
+    attempts = [(1, 0, NOON, 1), (1, 0, NEXT_DAY, 2), (2, 0, NOON, 4)]
+    journal = [(*attempt, "A-1", "total", amount) for *attempt, amount in attempts]
     compacted = counter_delta_compaction(spark, write_tables(tmp_path, counter_deltas=journal), output)
     assert_rows(compacted, [("A-1", "total", 6, 2, NEXT_DAY)])
-    folded = VersionedTable(spark, f"{output}/folded_batches", "run_id long, batch_id long, written_at timestamp")
+    schema = "run_id bigint, batch_id bigint, written_at timestamp"
+    folded = VersionedTable(spark, f"{output}/folded_batches", schema)
     assert_rows(folded.read(), [(1, 0, NEXT_DAY), (2, 0, NOON)])
 
 

@@ -23,7 +23,9 @@ from topuplens.streaming.requests import RequestMatches
 from topuplens.verification import duckdb_sql
 
 TABLE_JOBS = {
-    name: job for name, job in all_jobs().items() if name.startswith("stream_") and job is not stream_raw_archive
+    name: job
+    for name, job in all_jobs().items()
+    if name.startswith("stream_") and job is not stream_raw_archive
 }
 
 
@@ -128,6 +130,7 @@ def test_a_late_answer_takes_its_request_off_the_unanswered_table(spark, tmp_pat
     job = RequestMatches(spark, retained_log(data_dir), output)
     job.catch_up()
     assert_rows(job.unanswered().select("record_offset"), [(0,), (1,)])
-    deliver(data_dir, [record(2, notification(serial=1), after(10)), record(3, notification(serial=2), after(11))])
+    answers = [record(2, notification(serial=1), after(10)), record(3, notification(serial=2), after(11))]
+    deliver(data_dir, answers)
     assert_rows(job.catch_up().select("status", "wait_ms"), [("succeeded", 600_000), ("unanswered", None)])
     assert_rows(job.unanswered().select("record_offset"), [(1,)])

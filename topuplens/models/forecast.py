@@ -81,7 +81,8 @@ def _common_rhythm(history: DataFrame) -> list[float]:
 
 def _usual_day_shares(recent: DataFrame) -> tuple[float, float]:
     """The share of the recent orders that falls on a usual weekday, and on a usual weekend day."""
-    days = recent.groupBy(*named(day_no=DAY_NO, is_weekend=IS_WEEKEND)).agg(*named(orders="sum(orders)")).collect()
+    by_day = recent.groupBy(*named(day_no=DAY_NO, is_weekend=IS_WEEKEND))
+    days = by_day.agg(*named(orders="sum(orders)")).collect()
     if not days:
         return 0.0, 0.0
     every_day = [day.orders for day in days]

@@ -12,7 +12,7 @@ from topuplens.functions.expressions import named
 from topuplens.functions.times import utc_date
 from topuplens.operators.grids import along_axis
 from topuplens.operators.joins import broadcast_if_small
-from topuplens.operators.offsets import OFFSET_KEY, RANGE_MEASURES, ranges_of
+from topuplens.operators.offsets import OFFSET_KEY, RANGE_MEASURES
 from topuplens.operators.orders import IS_BAD, IS_ORDER, classify
 from topuplens.operators.running import rows_breaking_with_previous, running_total
 from topuplens.sources.tables import PARTITION, POSITION
@@ -211,7 +211,7 @@ def blocking_records(log: DataFrame) -> DataFrame:
         WHEN lowest < blocking_offset THEN bit_count(bits & ~shiftleft(-1L, int(blocking_offset & 63)))
         ELSE 0 END"""
     return (
-        words.join(first_bad, list(PARTITION), "left")
+        words.join(broadcast_if_small(first_bad), list(PARTITION), "left")
         .selectExpr("*", f"{before} AS before")
         .groupBy(*PARTITION, "blocking_offset", "reason")
         .agg(

@@ -7,7 +7,7 @@ from topuplens.functions.expressions import named
 from topuplens.functions.times import millis_between
 from topuplens.operators.counters import increments_of
 from topuplens.operators.grids import along_axis
-from topuplens.operators.joins import records_in_ranges
+from topuplens.operators.joins import broadcast_if_small, records_in_ranges
 from topuplens.operators.kpis import GRAIN_COLUMNS, ORDER_AMOUNTS, all_grains
 from topuplens.operators.offsets import OFFSET_KEY
 from topuplens.operators.orders import orders_of
@@ -26,7 +26,7 @@ def increments_per_batch(
     """The counter increments of each of a group's batches, committed or not."""
     batches = ranges.where(F.col("group_id") == group_id).select("batch_time", *SPAN).distinct()
     kpis = all_grains(records_in_ranges(orders, batches), within=["batch_time"])
-    return increments_of(kpis, dictionary, within=["batch_time"])
+    return increments_of(kpis, broadcast_if_small(dictionary), within=["batch_time"])
 
 
 def load_profile(log: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -97,8 +97,9 @@ def corrections(
     weighted = orders_of(miscounted, "weight").selectExpr(
         *GRAIN_COLUMNS, *(f"{name} * weight AS {name}" for name in ORDER_AMOUNTS)
     )
+    increments = increments_of(all_grains(weighted), broadcast_if_small(dictionary))
     # Money that cancels out leaves a trace of floating-point error, which is no correction.
-    return increments_of(all_grains(weighted), dictionary).where("abs(amount) > 1e-9")
+    return increments.where("abs(amount) > 1e-9")
 
 
 def miscounts(orders: DataFrame, retained: DataFrame, ranges: DataFrame) -> DataFrame:

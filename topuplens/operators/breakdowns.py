@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topuplens.functions.expressions import magnitude_block, named
-from topuplens.operators.kpis import MEASURES, ROLLED_UP_MEASURES, aggregate_grains, roll_up, sums_by
+from topuplens.operators.kpis import MEASURES, ROLLED_UP_MEASURES, aggregate_grains, sums_by
 from topuplens.operators.orders import IS_SUCCESS
 from topuplens.operators.provinces import with_province
 from topuplens.operators.running import running_total
@@ -34,15 +34,25 @@ def calendar_rollup(orders: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def leading_provinces(orders: DataFrame, dictionary: DataFrame, places: int) -> DataFrame:
-    """Each day's provinces with the most successes. Orders without a province count in the share."""
-    day = Window.partitionBy("day")
-    ranking = day.orderBy(F.isnull("province"), F.desc("succ"), "province")
+    """Each day's provinces with the most successes. Orders without a province count in the share.
+
+    The day's own sum is ranked along as place 0. So the ranking needs no other rows, and Spark cuts
+    it short in each task before the days are brought together.
+    """
+    sums = aggregate_grains(
+        with_province(sums_by(orders, "day", "p_code"), dictionary),
+        {"day": ("day",), "province": ("day", "province")},
+        ROLLED_UP_MEASURES,
+    )
+    ranking = Window.partitionBy("day").orderBy(F.desc("succ"), F.asc_nulls_first("province"))
     return (
-        roll_up(with_province(sums_by(orders, "day", "p_code"), dictionary), "day", "province")
-        .select("*", F.row_number().over(ranking).alias("place"), F.sum("succ").over(day).alias("of_day"))
-        .where(f"place <= {places} AND province IS NOT NULL")
+        sums.where("grain = 'day' OR province IS NOT NULL")
+        .withColumn("rank", F.row_number().over(ranking))
+        .where(f"rank <= {places + 1}")
+        .withColumn("of_day", F.first("succ").over(ranking))
+        .where("rank > 1")
         .selectExpr(
-            *("day", "place", "province", "total", "succ"),
+            *("day", "rank - 1 AS place", "province", "total", "succ"),
             "succ / total AS success_rate",
             "try_divide(succ, of_day) AS share",
         )

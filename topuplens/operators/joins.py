@@ -1,9 +1,13 @@
-"""Joins that need more care than the planner's estimates give them."""
+"""Joins that need more care than the planner's estimates give them.
+
+A side is broadcast only if it has been measured small. Otherwise both sides are shuffled, and
+adaptive execution splits the partitions of hot keys.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topuplens.functions.expressions import named
+from topuplens.functions.expressions import same_keys
 from topuplens.sources.tables import PARTITION
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
@@ -19,23 +23,32 @@ def _row_bytes(rows: DataFrame) -> str:
     return " + ".join([f"{16 * len(rows.columns)}L", *texts])
 
 
-def _strategy(size: int | None, limit: int) -> str:
-    return "broadcast" if (size or 0) <= limit else "merge"
+def measured_bytes(rows: DataFrame) -> int:
+    return rows.selectExpr(f"sum({_row_bytes(rows)})").first()[0] or 0
 
 
-def join_strategy(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> str:
-    """Measure a join side and name its hint: broadcast within `limit` bytes, else shuffle and merge."""
-    return _strategy(rows.selectExpr(f"sum({_row_bytes(rows)})").first()[0], limit)
+def join_hint(size: int) -> str:
+    """How to join a side of this many bytes."""
+    return "broadcast" if size <= BROADCAST_LIMIT_BYTES else "merge"
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """The join side with the hint that its measured size calls for."""
-    return rows.hint(join_strategy(rows, limit))
+    return rows.hint(join_hint(measured_bytes(rows)))
+
+
+def narrowed_if_cheap(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with one of `wanted` in its columns, or all rows if that takes a shuffle.
+
+    This is for callers to whom further rows only mean further work, not another result.
+    """
+    if measured_bytes(wanted) > BROADCAST_LIMIT_BYTES:
+        return rows
+    is_wanted = same_keys("rows", "wanted", wanted.columns)
+    return rows.alias("rows").join(F.broadcast(wanted).alias("wanted"), is_wanted, "left_semi")
 
 
-def records_in_ranges(
-    records: DataFrame, ranges: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES
-) -> DataFrame:
+def records_in_ranges(records: DataFrame, ranges: DataFrame) -> DataFrame:
     """Pair each record with the ranges of its partition that hold it: from <= offset < until.
 
     Joining on the partition alone would compare each record with all the partition's ranges, in one
@@ -57,15 +70,14 @@ def records_in_ranges(
             "shiftright(until_offset - 1, _shift) AS _last",
         )
     )
-    index = indexed.agg(
-        *named(shifts="collect_set(_shift)", size=f"sum((_last - _first + 1) * ({_row_bytes(ranges)}))")
+    shifts, size = indexed.selectExpr(
+        "collect_set(_shift)", f"sum((_last - _first + 1) * ({_row_bytes(ranges)}))"
     ).first()
     cells = indexed.selectExpr(*ranges.columns, "_shift", "explode(sequence(_first, _last)) AS _cell")
-    probes = records.withColumn(
-        "_shift", F.explode(F.lit(sorted(index.shifts or CELL_SHIFTS[:1])))
-    ).selectExpr("*", "shiftright(record_offset, _shift) AS _cell")
+    probes = records.withColumn("_shift", F.explode(F.lit(sorted(shifts or CELL_SHIFTS[:1]))))
     return (
-        probes.join(cells.hint(_strategy(index.size, broadcast_limit)), [*PARTITION, "_shift", "_cell"])
+        probes.selectExpr("*", "shiftright(record_offset, _shift) AS _cell")
+        .join(cells.hint(join_hint(size or 0)), [*PARTITION, "_shift", "_cell"])
         .where("from_offset <= record_offset AND record_offset < until_offset")
         .drop("_shift", "_cell")
     )

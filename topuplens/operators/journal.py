@@ -15,6 +15,7 @@ from topuplens.operators.counters import (
     expiry_after,
     is_live_at,
 )
+from topuplens.operators.joins import broadcast_if_small
 from topuplens.workspace import cut_lineage
 
 # Batch ids start from 0 again in each run.
@@ -38,8 +39,8 @@ def latest_attempts(journal: DataFrame) -> DataFrame:
 def compact(journal: DataFrame, attempts: DataFrame) -> DataFrame:
     """One row per counter from the given attempts, of which there is one per batch."""
     return (
-        journal.join(attempts, list(ATTEMPT), "left_semi")
-        .distinct()
+        journal.distinct()
+        .join(broadcast_if_small(attempts), list(ATTEMPT), "left_semi")
         .groupBy(*COUNTER)
         .agg(
             *named(counter_value="sum(amount)", batches="count(*)", last_written_at="max(written_at)")
@@ -58,7 +59,7 @@ def replay_onto(dump: DataFrame, journal: DataFrame) -> DataFrame:
     )
     writes = (
         journal.distinct()
-        .join(deadlines, list(COUNTER), "left")
+        .join(broadcast_if_small(deadlines), list(COUNTER), "left")
         .groupBy(
             *COUNTER,
             F.expr("if(written_at <= deadline, deadline, NULL) AS kept_expiry"),

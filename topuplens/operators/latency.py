@@ -8,8 +8,8 @@ from topuplens.operators.running import running_total
 from topuplens.sources.tables import POSITION
 
 PERCENTS = (50, 95, 99)
-# A block holds up to 2**18 different times, about four minutes; a year is 120,000 blocks.
-BLOCK_BITS = 18
+# A block holds up to 2**16 different times, about a minute; a whole year is half a million blocks.
+BLOCK_BITS = 16
 
 
 def exact_percentiles(successes: DataFrame, *keys: str) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topuplens.functions.expressions import named
-from topuplens.functions.times import DAY, time_block
-from topuplens.operators.joins import broadcast_if_small
+from topuplens.functions.times import HOUR, time_block
+from topuplens.operators.joins import join_hint, measured_bytes
 from topuplens.operators.running import rows_breaking_with_previous
 from topuplens.sources.tables import PARTITION
 
@@ -54,9 +54,10 @@ def unread_records(log: DataFrame, positions: DataFrame) -> DataFrame:
     In a topic with positions it reads just the partitions listed; any other topic it reads whole.
     """
     assigned_topics = positions.selectExpr("topic", "true AS is_assigned").distinct()
+    hint = join_hint(measured_bytes(positions))
     return (
-        log.join(broadcast_if_small(positions), list(PARTITION), "left")
-        .join(broadcast_if_small(assigned_topics), "topic", "left")
+        log.join(positions.hint(hint), list(PARTITION), "left")
+        .join(assigned_topics.hint(hint), "topic", "left")
         .where("is_assigned IS NULL OR record_offset >= until_offset")
         .select(*log.columns)
     )
@@ -124,7 +125,7 @@ def range_breaks(ranges: DataFrame) -> DataFrame:
     return rows_breaking_with_previous(
         ranges.distinct(),
         OFFSET_KEY,
-        block=time_block("batch_time", DAY),
+        block=time_block("batch_time", HOUR),
         order="batch_time",
         breaks="from_offset <> previous.until_offset",
     ).selectExpr(

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topuplens.operators import counters, journal
+from topuplens.operators.joins import broadcast_if_small
 from topuplens.operators.kpis import all_grains
-from topuplens.sources.inputs import load_label, read_dictionary, read_orders
 from topuplens.sinks.versioned import VersionedTable
+from topuplens.sources.inputs import load_label, read_dictionary, read_orders
 from topuplens.sources.tables import SCHEMAS, read_log, read_table
 from topuplens.workspace import cut_lineage, output_folder
 
@@ -22,7 +23,7 @@ def counter_store_merge(spark: SparkSession, data_dir: str, output: str | None =
     table = VersionedTable(spark, output_folder(spark, "counter_store", output), schema)
     store = table.read() if table.version else read_table(spark, data_dir, "counter_store")
     kpis = all_grains(read_orders(spark, data_dir))
-    increments = counters.increments_of(kpis, read_dictionary(spark, data_dir))
+    increments = counters.increments_of(kpis, broadcast_if_small(read_dictionary(spark, data_dir)))
     written_at = log.agg(F.max("appended_at")).scalar()
     table.replace(counters.merge_increments(store, increments, written_at), load_label(log))
     return table.read()

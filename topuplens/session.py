@@ -8,6 +8,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has statistics that let a scan skip by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split a hot join key even where the next step could have used the join's partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for each column costs milliseconds in every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topuplens.functions.expressions import named, same_keys
+from topuplens.functions.expressions import named
 from topuplens.operators import streaks
+from topuplens.operators.joins import narrowed_if_cheap
 from topuplens.operators.orders import dated, orders_of
 from topuplens.sources.streams import LogSource, retained_log
 from topuplens.sources.tables import POSITION
@@ -68,10 +69,9 @@ class FailureStreaks(TableJob):
         first, last = arrived.selectExpr("min(block)", "max(block)").first()
         if first is None:
             return
-        reached = self.outcomes.read().where(f"block BETWEEN {first} AND {last}").alias("stored")
+        reached = self.outcomes.read().where(f"block BETWEEN {first} AND {last}")
         if self.outcomes.version > 1:
-            blocks = arrived.select(*streaks.BLOCK).distinct().alias("new")
-            reached = reached.join(blocks, same_keys("stored", "new", streaks.BLOCK), "left_semi")
+            reached = narrowed_if_cheap(reached, arrived.select(*streaks.BLOCK).distinct())
         runs = streaks.runs_in_pieces(streaks.in_pieces(reached), SHORTEST_STREAK)
         self.runs.append(runs, batch.label)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topuplens.functions.times import MINUTE
 from topuplens.operators import requests
+from topuplens.operators.joins import narrowed_if_cheap
 from topuplens.operators.orders import orders_of
 from topuplens.sources.streams import LogSource, retained_log
 from topuplens.sources.tables import POSITION
@@ -76,7 +77,7 @@ class RequestMatches(TableJob):
         # The batch affects requests within reach of it, whose answers lie within twice the reach.
         nearby = self.events.read().where(within(2))
         if self.events.version > 1:
-            nearby = nearby.join(arrived.select("request_id").distinct(), "request_id", "left_semi")
+            nearby = narrowed_if_cheap(nearby, arrived.select("request_id").distinct())
         matched = requests.match_requests(nearby, MATCH_REACH_SECONDS).where(within(1))
         self.matches.append(matched, batch.label)
         self._store_unanswered(batch, affected=within(1))
