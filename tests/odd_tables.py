@@ -45,6 +45,8 @@ ODD_ORDERS = (
     notification(serviceName="RECHARGENOTIFYREQ", provinceCode=200),
     notification(datetime(2037, 1, 1, tzinfo=UTC), millis=-400_000_000_000),
     notification(datetime(1969, 12, 31, 23, 59, 59, 999_000, tzinfo=UTC), millis=1_700_000_000_000),
+    notification(datetime(1, 1, 1, tzinfo=UTC), receiveNotifyTime="99991231235959999"),
+    notification(datetime(9999, 12, 31, 23, 59, 59, tzinfo=UTC), millis=0),
     notification(datetime(2024, 2, 29, 23, 59, 59, tzinfo=UTC), retMsg="x" * 30_000),
 )
 

@@ -99,6 +99,14 @@ def test_the_forecast_beats_last_week_and_the_mean(spark, request, tables):
     assert ours < min(last_week, mean)
 
 
+def test_a_storm_in_the_history_hardly_moves_the_forecast(spark):
+    steady = [("100", FORECAST_START - hours * HOUR) for hours in range(1, 337)] * 10
+    storm = [("100", FORECAST_START - 60 * HOUR)] * 2000
+    orders = frame(spark, steady + storm, "p_code string, request_ts timestamp")
+    guesses = [guess for (guess,) in rows_of(forecast_hours(orders, FORECAST_START), "forecast")]
+    assert guesses == pytest.approx([10] * 168, rel=0.1)
+
+
 def test_later_orders_change_no_forecast(spark, odd_dir):
     orders = dated(read_orders(spark, odd_dir))
     earlier = orders.where(F.col("request_ts") < F.lit(FORECAST_START))

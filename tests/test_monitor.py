@@ -10,12 +10,22 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import FAILED, NOON, deliver, notification, record, records, request_line, write_tables
+from tests.builders import (
+    FAILED,
+    NOON,
+    deliver,
+    frame,
+    notification,
+    record,
+    records,
+    request_line,
+    write_tables,
+)
 from tests.comparison import assert_rows, rows_of
 from topuplens.operators.offsets import OFFSET_KEY
 from topuplens.sinks.versioned import VersionedTable
 from topuplens.sources.streams import FileLog
-from topuplens.sources.tables import table_path
+from topuplens.sources.tables import SCHEMAS, table_path
 from topuplens.streaming.base import stop_after_current_batch
 from topuplens.streaming.monitor import Monitor, MonitorSettings, recharge_monitor_resume
 from topuplens.streaming.recovery import StoppingMonitor
@@ -147,6 +157,14 @@ def test_resuming_advances_only_the_groups_own_offsets(spark, tmp_path, output):
     assert_rows(recharge_monitor_resume(spark, data_dir), [])
 
 
+def test_partitions_without_a_stored_offset_can_be_adopted(spark, data_dir, settings):
+    deliver(data_dir, [*records([notification()] * 2), record(0, notification(), partition=1)])
+    monitor = Monitor(spark, replace(settings, adopt_partitions=True))
+    monitor.take_over(frame(spark, [("log", 0, "kpi-monitor", 1)], SCHEMAS["stored_offsets"]))
+    assert values(monitor.catch_up())[TOTAL] == 2
+    assert_rows(offsets(monitor), [("log", 0, "kpi-monitor", 2), ("log", 1, "kpi-monitor", 1)])
+
+
 @pytest.mark.parametrize(
     ("refresh", "expected"), [(False, [("North", 2)]), (True, [("North", 1), ("Nord", 1)])]
 )

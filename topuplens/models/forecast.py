@@ -9,7 +9,8 @@ the code's own rhythm drawn toward that of all codes, the more the fewer orders
 import statistics
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from topuplens.functions.expressions import named
 from topuplens.functions.times import HOUR, time_block
@@ -23,6 +24,9 @@ HORIZON_HOURS = 7 * 24
 RECENT_HOURS = 14 * 24
 # The rhythm of all codes weighs as much as this many of a code's own orders.
 COMMON_RHYTHM_WEIGHT = 100
+# An hour is a storm if it has over twice the orders of the code's hour at this rank.
+BUSY_HOUR_RANK = 0.98
+STORM_FACTOR = 2
 
 # Hours and days count from 1970-01-01, a Thursday.
 DAY_NO = "floor(hour_index / 24)"
@@ -38,7 +42,8 @@ def forecast_hours(orders: DataFrame, start: datetime, hours: int = HORIZON_HOUR
         .groupBy("p_code", time_block("request_ts", HOUR).alias("hour_index"))
         .agg(*named(orders="count(*)"))
     )
-    history = counts.where(f"hour_index < {first}").selectExpr("*", "pmod(hour_index, 24) AS hour_no")
+    history = _without_storms(counts.where(f"hour_index < {first}"))
+    history = history.selectExpr("*", "pmod(hour_index, 24) AS hour_no")
     codes = (
         history.groupBy("p_code", "hour_no")
         .agg(*named(orders="sum(orders)", recent=f"sum(if({is_recent}, orders, 0))"))
@@ -73,6 +78,12 @@ def forecast_hours(orders: DataFrame, start: datetime, hours: int = HORIZON_HOUR
     )
 
 
+def _without_storms(counts: DataFrame) -> DataFrame:
+    """A storm of resent lines will not return every day, so its hour teaches no more than a busy one."""
+    busy_hour = F.percentile("orders", BUSY_HOUR_RANK).over(Window.partitionBy("p_code"))
+    return counts.withColumn("orders", F.least("orders", F.ceil(STORM_FACTOR * busy_hour)))
+
+
 def _common_rhythm(history: DataFrame) -> list[float]:
     """The shares of all orders in the 24 hours of the day."""
     orders = dict(history.groupBy("hour_no").sum("orders").collect())

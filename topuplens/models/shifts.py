@@ -7,6 +7,7 @@ that shifted the same way pool their evidence, so a long outage shows even where
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from topuplens.functions.expressions import named, with_fields_of
 from topuplens.functions.times import HOUR, hour_of_day
 from topuplens.operators.spans import ActivitySpans
 
@@ -90,11 +91,10 @@ def _judge(hours: DataFrame) -> DataFrame:
         f"if({seen} > 0, ({seen}) * ln(({seen}) / ({expected})), 0)"
         for seen, expected in (("failures", "expected"), ("orders - failures", "orders - expected"))
     )
-    has_shifted = f"""abs(failures - expected) >= {LEAST_RATE_SHIFT}D * orders
-        AND evidence >= {LEAST_EVIDENCE_OF_HOUR}"""
-    return hours.selectExpr(
-        *HOUR_COLUMNS,
-        "usual",
-        f"2 * ({' + '.join(surprises)}) * basis / (basis + orders) AS evidence",
-        f"if({has_shifted}, int(signum(failures - expected)), 0) AS sign",
+    measures = named(
+        excess="failures - expected", evidence=f"2 * ({' + '.join(surprises)}) * basis / (basis + orders)"
+    )
+    has_shifted = f"abs(excess) >= {LEAST_RATE_SHIFT}D * orders AND evidence >= {LEAST_EVIDENCE_OF_HOUR}"
+    return with_fields_of(hours, F.struct(*measures)).selectExpr(
+        *HOUR_COLUMNS, "usual", "evidence", f"if({has_shifted}, int(signum(excess)), 0) AS sign"
     )

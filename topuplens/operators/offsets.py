@@ -10,6 +10,8 @@ from topuplens.operators.running import rows_breaking_with_previous
 from topuplens.sources.tables import PARTITION
 
 OFFSET_KEY = (*PARTITION, "group_id")
+# Below every real offset; Spark's Kafka source takes it to mean the earliest retained one.
+EARLIEST_OFFSET = -2
 
 # until_offset is where reading goes on. Offsets have holes, so the records are counted as well.
 RANGE_MEASURES = {
@@ -69,6 +71,11 @@ def unassigned_partitions(partitions: DataFrame, positions: DataFrame) -> DataFr
     return of_assigned_topics.join(positions, list(PARTITION), "left_anti")
 
 
+def from_earliest(partitions: DataFrame) -> DataFrame:
+    """Positions from which these partitions are read whole."""
+    return partitions.selectExpr(*PARTITION, f"{EARLIEST_OFFSET}L AS until_offset")
+
+
 def reader_settings(stored: DataFrame) -> DataFrame:
     """Each group's offsets as the JSON that Spark's Kafka source takes.
 

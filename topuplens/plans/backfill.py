@@ -19,8 +19,8 @@ FIRST_PUBLICATION = datetime(2024, 3, 1, tzinfo=UTC)
 KPI_TABLE_SCHEMA = f"""grain string, day string, hour string, minutes string, p_code string,
     {MEASURE_SCHEMA}, day_folder string"""
 KPI_FOLDERS = ("grain", "day_folder")
-# A failed order's day can be any eight characters, which not every file system takes as a name.
-DAY_FOLDER = r"if(day RLIKE r'^[0-9]+\z', day, concat('x', hex(day))) AS day_folder"
+# A failed order's day can be any eight characters. Those that look like no date share one folder.
+DAY_FOLDER = "if(day RLIKE '20[0-9][0-9][01][0-9][0-3][0-9]', day, 'other') AS day_folder"
 
 
 class KpiTable(VersionedTable):

@@ -48,9 +48,12 @@ class ClosedHours(TableJob):
         return self.hours.read()
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            self.late_orders.append(rows.where("is_late"), batch.label)
-            self.hours.append(rows.groupBy("hour_start").agg(*named(**FIGURES)), batch.label)
+        # Each late order is a group of its own, so only those and the sums need to be cached.
+        late_order = f"if(is_late, struct({', '.join(self.late_orders.columns)}), NULL)"
+        groups = rows.groupBy("hour_start", *named(late_order=late_order)).agg(*named(**FIGURES))
+        with cached(groups):
+            self.late_orders.append(groups.where("late_orders > 0").select("late_order.*"), batch.label)
+            self.hours.append(_add_figures(groups), batch.label)
 
 
 def _add_figures(figures: DataFrame) -> DataFrame:

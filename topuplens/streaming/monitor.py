@@ -35,6 +35,8 @@ class MonitorSettings:
     fail_fast: bool = False
     # Use an edited dictionary from the next batch on, not only after a restart.
     refresh_dictionary: bool = False
+    # When starting from stored offsets, read the partitions that lack one instead of reporting them.
+    adopt_partitions: bool = False
 
     @classmethod
     def for_tables(cls, data_dir: str, output: str, **options) -> "MonitorSettings":
@@ -75,8 +77,12 @@ class Monitor(TableJob):
         positions = VersionedTable(self.spark, f"{self.checkpoint}/starting_positions", schema)
         is_begun = filesystem.exists(self.spark, f"{self.checkpoint}/metadata")
         if self.offsets.version and not is_begun:
-            positions.replace(offsets.positions_of(self.offsets.read(), self.settings.group_id))
-            self._report_unread_partitions(positions.read())
+            stored = offsets.positions_of(self.offsets.read(), self.settings.group_id)
+            lacking = offsets.unassigned_partitions(self.source.partitions(self.spark), stored)
+            if self.settings.adopt_partitions:
+                positions.replace(stored.unionByName(offsets.from_earliest(lacking)))
+            else:
+                side_by_side(self.spark, lambda: positions.replace(stored), lambda: self._report(lacking))
         return positions.read() if positions.version else None
 
     def transform(self, log: DataFrame) -> DataFrame:
@@ -115,8 +121,7 @@ class Monitor(TableJob):
         if digest.reject_count:
             self.quarantine.append(digest.rejects, batch.label)
 
-    def _report_unread_partitions(self, positions: DataFrame) -> None:
-        unread = offsets.unassigned_partitions(self.source.partitions(self.spark), positions)
+    def _report(self, unread: DataFrame) -> None:
         report = VersionedTable(self.spark, f"{self.output}/unread_partitions", unread.schema)
         report.replace(unread)
         if count := report.read().count():
