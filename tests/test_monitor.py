@@ -26,7 +26,6 @@ from topuplens.operators.offsets import OFFSET_KEY
 from topuplens.sinks.versioned import VersionedTable
 from topuplens.sources.streams import FileLog
 from topuplens.sources.tables import SCHEMAS, table_path
-from topuplens.streaming.base import stop_after_current_batch
 from topuplens.streaming.monitor import Monitor, MonitorSettings, recharge_monitor_resume
 from topuplens.streaming.recovery import StoppingMonitor
 
@@ -181,18 +180,22 @@ def test_an_edited_dictionary_is_used_only_on_request(spark, data_dir, settings,
     assert_rows(monitor.result().where("counter_key LIKE 'B-%'").drop("counter_key"), expected)
 
 
-def test_shutdown_finishes_the_batch_in_progress(spark, data_dir, settings):
+def test_shutdown_finishes_the_batch_in_progress_and_begins_no_other(spark, data_dir, settings):
     is_storing = threading.Event()
 
-    class WatchedMonitor(Monitor):
+    class SlowMonitor(Monitor):
         def store_counters(self, increments, batch):
-            is_storing.set()
+            threading.Timer(0.7, is_storing.set).start()
+            spark.range(1).selectExpr("reflect('java.lang.Thread', 'sleep', 1500L)").collect()
             super().store_counters(increments, batch)
 
-    deliver(data_dir, records([notification()]))
-    monitor = WatchedMonitor(spark, settings)
+    for offset in (0, 1):
+        deliver(data_dir, [record(offset, notification())])
+    monitor = SlowMonitor(spark, settings)
     query = monitor.start(batch_seconds=0.1)
     assert is_storing.wait(60)
-    stop_after_current_batch(query)
-    assert not query.isActive
+    query.stop()
+    assert query.exception() is None
+    assert values(monitor.result())[TOTAL] == 1
     assert_rows(offsets(monitor), [("log", 0, "kpi-monitor", 1)])
+    assert values(Monitor(spark, settings).catch_up())[TOTAL] == 2

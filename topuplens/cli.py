@@ -16,7 +16,6 @@ from topuplens.catalog import all_jobs
 from topuplens.config import Deployment
 from topuplens.session import build_session
 from topuplens.sinks.versioned import VersionedTable
-from topuplens.streaming.base import stop_after_current_batch
 
 
 def instant(text: str) -> datetime:
@@ -104,7 +103,7 @@ def _monitor(options: argparse.Namespace) -> None:
         query = deployment.monitor(spark).start(deployment.batch_seconds, follow=not options.catch_up)
         while not query.awaitTermination(1):
             if stop.is_set() or (deployment.stop_file and filesystem.exists(spark, deployment.stop_file)):
-                stop_after_current_batch(query)
+                query.stop()
 
 
 @contextmanager

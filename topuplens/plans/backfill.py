@@ -12,7 +12,8 @@ from topuplens.plans.ingest import QuarantineTable
 from topuplens.sinks.versioned import VersionedTable
 from topuplens.sources.inputs import load_label, read_log_to_parse
 from topuplens.sources.tables import read_log, spread_for_parsing
-from topuplens.workspace import output_folder, side_by_side
+from topuplens.threads import side_by_side
+from topuplens.workspace import output_folder
 
 FIRST_PUBLICATION = datetime(2024, 3, 1, tzinfo=UTC)
 

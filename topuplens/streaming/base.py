@@ -1,7 +1,6 @@
-"""What the streaming jobs have in common: starting, catching up, stopping and replays."""
+"""What the streaming jobs have in common: starting, catching up and replays."""
 
 import threading
-import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -114,19 +113,6 @@ class TableJob(StreamJob):
         return stream.writeStream.outputMode(self.output_mode).foreachBatch(store_batch)
 
 
-def stop_after_current_batch(query: StreamingQuery) -> None:
-    """Let the batch in progress finish and commit, which `query.stop()` alone would interrupt."""
-
-    def last_report() -> str | None:
-        progress = query.lastProgress
-        return progress and progress["timestamp"]
-
-    reported = last_report()
-    while query.isActive and query.status["isTriggerActive"] and last_report() == reported:
-        time.sleep(0.05)
-    query.stop()
-
-
 @contextmanager
 def _settings_in_force(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}

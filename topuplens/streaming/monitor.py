@@ -18,7 +18,8 @@ from topuplens.sources.streams import LogSource, retained_log
 from topuplens.sources.tables import MONITOR_GROUP, read_table, table_path
 from topuplens.streaming.base import Batch, TableJob
 from topuplens.streaming.dictionary import LoadedDictionary
-from topuplens.workspace import output_folder, side_by_side
+from topuplens.threads import run_to_end, side_by_side
+from topuplens.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -51,6 +52,8 @@ class Monitor(TableJob):
     The four grains of a batch are one commit. Every commit carries the batch's label, so a batch
     that is replayed after a stop completes what is missing and adds nothing twice. There is no
     watermark: an order counts for its own day and minute, however late it comes.
+
+    Stopping the query waits for the batch in progress, so counters and offsets then agree.
     """
 
     def __init__(self, spark: SparkSession, settings: MonitorSettings):
@@ -90,13 +93,7 @@ class Monitor(TableJob):
         return digest_input(fail_if_bad(records) if self.settings.fail_fast else records)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        with digest_of(rows) as digest:
-            side_by_side(
-                self.spark, lambda: self._count_orders(digest, batch), lambda: self._set_aside(digest, batch)
-            )
-            if digest.record_count:
-                ranges = digest.ranges.withColumn("group_id", F.lit(self.settings.group_id))
-                self.store_offsets(ranges, batch)
+        run_to_end(self.spark, lambda: self._store(rows, batch))
 
     def store_counters(self, increments: DataFrame, batch: Batch) -> None:
         self.counters.append(counters.as_writes(increments, self.now()), batch.label)
@@ -113,6 +110,17 @@ class Monitor(TableJob):
         """The clock by which minute keys are written and expire."""
         return F.current_timestamp()
 
+    def _store(self, rows: DataFrame, batch: Batch) -> None:
+        with digest_of(rows) as digest:
+            side_by_side(
+                self.spark,
+                lambda: self._count_orders(digest, batch),
+                lambda: self._set_aside(digest, batch),
+            )
+            if digest.record_count:
+                ranges = digest.ranges.withColumn("group_id", F.lit(self.settings.group_id))
+                self.store_offsets(ranges, batch)
+
     def _count_orders(self, digest: LogDigest, batch: Batch) -> None:
         if digest.order_count:
             self.store_counters(counters.increments_of(digest.kpis, self.dictionary.current()), batch)
