@@ -29,7 +29,7 @@ MINUTE_KEY = f"concat('{MINUTE_PREFIX}', day, hour, minutes)"
 COUNTER_LAYOUT = {
     "day": (
         f"concat('{DAY_PREFIX}', day)",
-        "map('total', total, 'succ', succ, 'money', total_money, 'ttime', total_time)",
+        "map('total', total, 'succ', succ, 'money', total_money, 'ttime', counter_time)",
     ),
     "hour": (f"concat('{DAY_PREFIX}', day)", "map('t-' || hour, total, 's-' || hour, succ)"),
     "province": (f"concat('{PROVINCE_PREFIX}', day)", "map(province, succ)"),

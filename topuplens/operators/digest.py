@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from topuplens.operators.kpis import (
     GRAIN_COLUMNS,
+    GRAIN_MEASURES,
     GRAINS,
     KPI_COLUMNS,
-    MEASURES,
     ORDER_AMOUNTS,
     aggregate_grains,
 )
@@ -53,7 +53,7 @@ def digest_groups(records: DataFrame) -> DataFrame:
     """
     sets = GRAINS | {"partition": PARTITION, "reject": ("reject",)}
     # Spark applies this filter before aggregating: a record enters only the sets that concern it.
-    return aggregate_grains(records, sets, MEASURES | RANGE_MEASURES).where(
+    return aggregate_grains(records, sets, GRAIN_MEASURES | RANGE_MEASURES).where(
         f"{IS_KPI} OR {IS_RANGE} OR {IS_REJECT}"
     )
 

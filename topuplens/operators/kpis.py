@@ -19,12 +19,17 @@ MEASURES = {
     "total": "sum(t_order)",
     "succ": "sum(s_order)",
     "total_money": "sum(money)",
-    "total_time": "sum(times)",
+    # A wrong clock adds decades. Some millions of those exceed a bigint, which gives null, not an error.
+    "total_time": "try_sum(times)",
 }
 MEASURE_SCHEMA = "total bigint, succ bigint, total_money double, total_time bigint"
-ROLLED_UP_MEASURES = {name: f"sum({name})" for name in MEASURES}
+ROLLED_UP_MEASURES = {name: f"sum({name})" for name in MEASURES} | {
+    "total_time": "if(count(total_time) = count(*), try_sum(total_time), NULL)"
+}
+# Counters are doubles, so the time that they get never overflows.
+GRAIN_MEASURES = MEASURES | {"counter_time": "sum(double(times))"}
 
-KPI_COLUMNS = ("grain", *GRAIN_COLUMNS, *MEASURES)
+KPI_COLUMNS = ("grain", *GRAIN_COLUMNS, *GRAIN_MEASURES)
 
 
 def sums_by(orders: DataFrame, *keys: str | Column) -> DataFrame:
@@ -58,4 +63,4 @@ def aggregate_grains(
 def all_grains(orders: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The four measures at the four grains, separately for each value of the columns `within`."""
     grains = {grain: (*within, *keys) for grain, keys in GRAINS.items()}
-    return aggregate_grains(orders, grains, MEASURES).selectExpr(*within, *KPI_COLUMNS)
+    return aggregate_grains(orders, grains, GRAIN_MEASURES).selectExpr(*within, *KPI_COLUMNS)

@@ -132,7 +132,7 @@ def _pack_hours(sums: DataFrame, *keys: str) -> DataFrame:
         .selectExpr(
             *keys,
             *(
-                f"transform(sequence(0, 23), h -> ifnull(hours[h].{measure}, 0)) AS {vector}"
+                f"transform(sequence(0, 23), h -> if(hours[h] IS NULL, 0, hours[h].{measure})) AS {vector}"
                 for measure, vector in VECTOR_OF_MEASURE.items()
             ),
         )

@@ -7,9 +7,10 @@ from topuplens.operators.orders import dated
 from topuplens.sources.inputs import read_dictionary, read_orders
 
 OVERVIEW_OF_LOGS = """
-    SELECT day, total, succ, total_money, total_time,
+    SELECT day, total, succ, total_money,
+           try_cast(total_time AS bigint) AS total_time,
            succ / total AS success_rate,
-           try_divide(total_time, succ) AS mean_time_ms,
+           try_divide(double(total_time), succ) AS mean_time_ms,
            peak.clock AS peak_minute,
            peak.orders AS peak_orders
     FROM (
@@ -17,7 +18,8 @@ OVERVIEW_OF_LOGS = """
                sum(times) AS total_time, min(struct(-orders, clock, orders)) AS peak
         FROM (
             SELECT day, hour || minutes AS clock, sum(t_order) AS orders,
-                   sum(s_order) AS successes, sum(money) AS money, sum(times) AS times
+                   sum(s_order) AS successes, sum(money) AS money,
+                   sum(cast(times AS decimal(19, 0))) AS times
             FROM logs
             GROUP BY day, hour, minutes)
         GROUP BY day)
