@@ -7,14 +7,16 @@ adaptive execution splits the partitions of hot keys.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topuplens.functions.expressions import same_keys
+from topuplens.functions.expressions import first_that_applies, same_keys
 from topuplens.sources.tables import PARTITION
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 # A range is indexed in cells of 2**shift offsets, by the least shift that needs few enough cells.
 CELL_SHIFTS = (6, 14, 22, 30, 38, 46, 54, 62)
-MAX_CELLS_PER_RANGE = 256
+# Few cells keep a broadcast index small. Many spread a long range's records evenly in a shuffle.
+CELLS_PER_BROADCAST_RANGE = 16
+CELLS_PER_SHUFFLED_RANGE = 4096
 
 
 def _row_bytes(rows: DataFrame) -> str:
@@ -56,28 +58,30 @@ def records_in_ranges(records: DataFrame, ranges: DataFrame) -> DataFrame:
     wide cells, so it has few index rows whatever its length; a record looks up one cell for each
     width in use, which is normally one.
     """
-    fits = " ".join(
-        f"WHEN shiftright(until_offset - 1, {shift}) - shiftright(from_offset, {shift})"
-        f" < {MAX_CELLS_PER_RANGE} THEN {shift}"
-        for shift in CELL_SHIFTS
-    )
-    indexed = (
-        ranges.where("from_offset < until_offset")
-        .selectExpr("*", f"CASE {fits} END AS _shift")
-        .selectExpr(
-            "*",
-            "shiftright(from_offset, _shift) AS _first",
-            "shiftright(until_offset - 1, _shift) AS _last",
-        )
-    )
-    shifts, size = indexed.selectExpr(
-        "collect_set(_shift)", f"sum((_last - _first + 1) * ({_row_bytes(ranges)}))"
-    ).first()
-    cells = indexed.selectExpr(*ranges.columns, "_shift", "explode(sequence(_first, _last)) AS _cell")
-    probes = records.withColumn("_shift", F.explode(F.lit(sorted(shifts or CELL_SHIFTS[:1]))))
+    cells, shifts, size = _index(ranges, CELLS_PER_BROADCAST_RANGE)
+    if size > BROADCAST_LIMIT_BYTES:
+        cells, shifts, size = _index(ranges, CELLS_PER_SHUFFLED_RANGE)
     return (
-        probes.selectExpr("*", "shiftright(record_offset, _shift) AS _cell")
-        .join(cells.hint(join_hint(size or 0)), [*PARTITION, "_shift", "_cell"])
+        records.withColumn("_shift", F.explode(F.lit(shifts)))
+        .selectExpr("*", "shiftright(record_offset, _shift) AS _cell")
+        .join(cells.hint(join_hint(size)), [*PARTITION, "_shift", "_cell"])
         .where("from_offset <= record_offset AND record_offset < until_offset")
         .drop("_shift", "_cell")
     )
+
+
+def _index(ranges: DataFrame, most_cells: int) -> tuple[DataFrame, list[int], int]:
+    """One row per range and cell that it touches; the shifts in use; and the bytes of those rows."""
+    first, last = "shiftright(from_offset, _shift)", "shiftright(until_offset - 1, _shift)"
+    fits = {
+        str(shift): f"shiftright(until_offset - 1, {shift}) - shiftright(from_offset, {shift}) < {most_cells}"
+        for shift in CELL_SHIFTS
+    }
+    indexed = ranges.where("from_offset < until_offset").selectExpr(
+        "*", f"int({first_that_applies(fits)}) AS _shift"
+    )
+    shifts, size = indexed.selectExpr(
+        "collect_set(_shift)", f"sum(({last} - {first} + 1) * ({_row_bytes(ranges)}))"
+    ).first()
+    cells = indexed.selectExpr("*", f"explode(sequence({first}, {last})) AS _cell")
+    return cells, sorted(shifts or CELL_SHIFTS[:1]), size or 0
