@@ -1,11 +1,10 @@
 """Each job returns what its SQL statement says, on realistic, odd and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_same_rows, run_duckdb
+from tests.concurrency import started_cases
 from topuplens.catalog import all_jobs
 from topuplens.verification import duckdb_sql
 
@@ -26,23 +25,29 @@ SHARED_STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in WITHOUT_SQL])
-def test_job_equals_its_statement(spark, sample_dir, odd_dir, empty_dir, subtests, name):
-    job, data_dirs = JOBS[name], (sample_dir, odd_dir, empty_dir)
-    statement = duckdb_sql(job.__module__.split(".")[1], SHARED_STATEMENTS.get(name, name))
+@pytest.fixture(scope="module")
+def data_dirs(sample_dir, odd_dir, empty_dir) -> dict[str, str]:
+    return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
 
-    def run(data_dir: str) -> pa.Table:
-        return job(spark.newSession(), data_dir).toArrow()
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    def run(name: str, tables: str) -> pa.Table:
+        return JOBS[name](spark.newSession(), data_dirs[tables]).toArrow()
 
-    with ThreadPoolExecutor() as pool:
-        results = [pool.submit(run, data_dir) for data_dir in data_dirs]
-        for data_dir, result in zip(data_dirs, results, strict=True):
-            with subtests.test(data_dir):
-                expected = run_duckdb(statement, data_dir)
-                assert (expected.num_rows == 0) == (data_dir == empty_dir)
-                assert_same_rows(result.result(), expected)
+    yield from started_cases(request, run)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in WITHOUT_SQL])
+def test_job_equals_its_statement(results, data_dirs, name, tables):
+    statement = duckdb_sql(JOBS[name].__module__.split(".")[1], SHARED_STATEMENTS.get(name, name))
+    expected = run_duckdb(statement, data_dirs[tables])
+    assert (expected.num_rows == 0) == (tables == "empty")
+    assert_same_rows(results[name, tables].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_estimate_of_empty_tables_is_empty(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_estimate_has_no_rows(results, name, tables):
+    assert results[name, tables].result().num_rows == 0

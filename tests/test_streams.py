@@ -1,68 +1,64 @@
 """No streaming job's result depends on the order of the records, their batching, stops or replays."""
 
 import os
-from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.builders import FAILED, NOON, deliver, notification, record, records, request_line, write_tables
 from tests.comparison import assert_rows, assert_same_rows, run_duckdb
+from tests.concurrency import started_cases
 from tests.odd_tables import odd_tables
 from topuplens.catalog import all_jobs
 from topuplens.plans.backfill import kpi_backfill_all_grains
 from topuplens.sinks import versioned
 from topuplens.sources.streams import retained_log
 from topuplens.sources.tables import read_log
-from topuplens.streaming.base import Batch, TableJob
 from topuplens.streaming.closed_hours import ClosedHours
 from topuplens.streaming.failures import stream_failure_streaks, stream_sliding_failure_alerts
 from topuplens.streaming.intake import OffsetLedger, stream_raw_archive
 from topuplens.streaming.requests import RequestMatches
 from topuplens.verification import duckdb_sql
 
-TABLE_JOBS = {
-    name: job
-    for name, job in all_jobs().items()
-    if name.startswith("stream_") and job is not stream_raw_archive
-}
+STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 
 
-def after(minutes: float):
+def after(minutes: float) -> datetime:
     return NOON + timedelta(minutes=minutes)
 
 
-def run_into_power_cut(run: Callable[[], object]) -> None:
-    """Let a job store its next batch, but stop it before Spark notes that batch as done."""
-    start_writer = TableJob.writer
+def cause_replay(output: Path, batch: int) -> None:
+    """Leave the checkpoint as a power cut would: the batch is stored, but not noted as done."""
+    for note in (str(batch), f".{batch}.crc"):
+        (output / "checkpoint" / "commits" / note).unlink()
 
-    def failing_writer(job: TableJob, log):
-        store = job.store
 
-        def store_and_fail(rows, batch: Batch) -> None:
-            store(rows, batch)
-            raise OSError("power cut")
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, tmp_path_factory):
+    root, tables = tmp_path_factory.mktemp("streams"), odd_tables(seed=2)
+    log = tables.pop("recharge_log")
 
-        job.store = store_and_fail
-        return start_writer(job, log)
+    def run(name: str) -> tuple[str, pa.Table]:
+        data_dir, output = write_tables(root / name, recharge_log=log[:300], **tables), root / name / "output"
+        catch_up = partial(STREAMS[name], spark.newSession(), data_dir, str(output))
+        catch_up()
+        deliver(data_dir, log[300:600])
+        catch_up()
+        cause_replay(output, batch=1)
+        deliver(data_dir, log[600:])
+        return data_dir, catch_up().toArrow()
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(TableJob, "writer", failing_writer)
-        run()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(versioned, "MERGE_FACTOR", 2)
+        yield from started_cases(request, run)
 
 
-@pytest.mark.parametrize("name", TABLE_JOBS)
-def test_shuffled_batches_with_restarts_and_a_replay(spark, tmp_path, output, monkeypatch, name):
-    monkeypatch.setattr(versioned, "MERGE_FACTOR", 2)
-    tables = odd_tables(seed=2)
-    log = tables.pop("recharge_log")
-    data_dir = write_tables(tmp_path, recharge_log=log[:300], **tables)
-    TABLE_JOBS[name](spark, data_dir, output)
-    deliver(data_dir, log[300:600])
-    run_into_power_cut(lambda: TABLE_JOBS[name](spark, data_dir, output))
-    deliver(data_dir, log[600:])
-    result = TABLE_JOBS[name](spark, data_dir, output)
+@pytest.mark.parametrize("name", STREAMS)
+def test_shuffled_batches_with_restarts_and_a_replay(interrupted_runs, name):
+    data_dir, result = interrupted_runs[name,].result()
     assert_same_rows(result, run_duckdb(duckdb_sql("streaming", name), data_dir))
 
 
