@@ -1,5 +1,6 @@
 """The monitor with a broker, a key-value store and an offset database, without running any of them."""
 
+import json
 from functools import partial
 
 import pytest
@@ -7,11 +8,14 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import NOON, PROVINCE_LINES, deliver, frame, notification, records, write_tables
 from tests.comparison import assert_rows
+from tests.fake_broker import FakeBroker
 from tests.fake_services import FakeConnection, FakeStore
 from topuplens.sinks.key_value import KeyValueStore
 from topuplens.sinks.offset_database import OffsetDatabase
 from topuplens.sources.streams import BrokerLog, as_log_records
-from topuplens.streaming.live import recharge_monitor_live_services
+from topuplens.sources.tables import table_path
+from topuplens.streaming.live import LiveMonitor, recharge_monitor_live_services
+from topuplens.streaming.monitor import MonitorSettings
 
 
 class LostConnection(FakeConnection):
@@ -44,6 +48,32 @@ def test_a_stop_between_store_and_database_counts_nothing_twice(spark, tmp_path,
     assert offsets == {("log", 0, "kpi-monitor"): 4, ("log", 0, "billing"): 0}
 
 
+def test_the_monitor_resumes_one_topic_and_starts_another_at_the_limited_rate(spark, tmp_path, output):
+    spark.dataSource.register(FakeBroker)
+    topics = tmp_path / "topics.json"
+    topics.write_text(json.dumps({"old": [[notification()] * 4, [notification()]], "new": [["{}"]]}))
+    broker = BrokerLog(str(topics), ["old", "new"], 1, records_per_partition_second=1, connector="FakeBroker")
+    dictionary = table_path(write_tables(tmp_path, province_lines=PROVINCE_LINES), "province_lines")
+    offsets = {("old", 0, "kpi-monitor"): 1}
+    monitor = LiveMonitor(
+        spark,
+        MonitorSettings(broker, dictionary, output, adopt_partitions=True),
+        database=OffsetDatabase(partial(FakeConnection, offsets), "offsets"),
+    )
+    query = monitor.start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert offsets == {
+        ("old", 0, "kpi-monitor"): 4,
+        ("old", 1, "kpi-monitor"): 1,
+        ("new", 0, "kpi-monitor"): 1,
+    }
+    assert_rows(monitor.result().where("counter_key LIKE 'B-%'"), [("B-20240301", "North", 4)])
+    assert monitor.counters.version == 2
+
+
 def test_a_first_start_subscribes_from_the_earliest_record():
     broker = BrokerLog("broker:9092", ["a", "b"], partitions_per_topic=3, options={"failOnDataLoss": "false"})
     assert broker.reader_options(None, batch_seconds=2) == [

@@ -50,15 +50,13 @@ class FileLog:
         reader = spark.readStream.schema(SCHEMAS["recharge_log"]).option(*self._limit(spark))
         # By default Spark would pass over a file that is a week older than the newest one.
         reader = reader.option("maxFileAge", "36500d")
-        if filesystem.is_file(spark, self.path):
-            # The file source takes folders and patterns; this pattern matches just the one file.
-            folder, slash, name = self.path.rpartition("/")
-            log = reader.parquet(f"{folder}{slash}{{{name}}}")
-            if self.spread:
-                log = spread_for_parsing(log, scan=self.snapshot(spark))
-        else:
-            log = reader.parquet(self.path)
-        return log if positions is None else unread_records(log, positions)
+        is_file = filesystem.is_file(spark, self.path)
+        # The file source takes folders and patterns; the pattern {name} matches just the one file.
+        folder, slash, name = self.path.rpartition("/")
+        log = reader.parquet(f"{folder}{slash}{{{name}}}" if is_file else self.path)
+        if positions is not None:
+            log = unread_records(log, positions)
+        return spread_for_parsing(log, scan=self.snapshot(spark)) if is_file and self.spread else log
 
     def partitions(self, spark: SparkSession) -> DataFrame:
         return self.snapshot(spark).select(*PARTITION).distinct()
@@ -93,6 +91,8 @@ class BrokerLog:
     records_per_partition_second: int = RECORDS_PER_PARTITION_SECOND
     # Further options of the connector, such as kafka.security.protocol or failOnDataLoss.
     options: Mapping[str, str] = field(default_factory=dict)
+    # The name under which Spark knows the connector.
+    connector: str = "kafka"
 
     def stream(
         self, spark: SparkSession, positions: DataFrame | None = None, batch_seconds: float = 1
@@ -100,7 +100,7 @@ class BrokerLog:
         # With minPartitions, the offset range of a busy partition is divided among several tasks.
         tasks = {"minPartitions": spark.sparkContext.defaultParallelism}
         readers = [
-            spark.readStream.format("kafka").options(**(tasks | options)).load()
+            spark.readStream.format(self.connector).options(**(tasks | options)).load()
             for options in self.reader_options(positions, batch_seconds)
         ]
         return as_log_records(reduce(DataFrame.unionByName, readers))
@@ -111,7 +111,7 @@ class BrokerLog:
             startingTimestamp=str(int(time.time() - PARTITION_IN_USE_SECONDS) * 1000),
             startingOffsetsByTimestampStrategy="latest",
         )
-        records = as_log_records(spark.read.format("kafka").options(**recent).load())
+        records = as_log_records(spark.read.format(self.connector).options(**recent).load())
         return records.select(*PARTITION).distinct()
 
     def reader_options(
