@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import NOON, PROVINCE_LINES, notification, records, write_tables
+from tests.builders import NOON, PROVINCE_LINES, deliver, notification, records, write_tables
 from tests.comparison import assert_rows, assert_same_rows
 from topuplens.catalog import all_jobs
 from topuplens.operators.kpis import sums_by
@@ -18,8 +18,9 @@ from topuplens.plans.counter_store import (
     counter_store_recovery,
 )
 from topuplens.plans.dashboards import daily_overview
-from topuplens.plans.ingest import OrderTable, QuarantineTable, clean_orders
+from topuplens.plans.ingest import clean_orders
 from topuplens.plans.kpis import kpi_day
+from topuplens.sinks.records import QuarantineTable
 from topuplens.sinks.versioned import VersionedTable
 from topuplens.sources.tables import SCHEMAS, read_table
 
@@ -46,12 +47,19 @@ def test_a_rerun_changes_nothing(spark, odd_dir, output, name):
 
 def test_stored_orders_and_the_sql_view_give_the_kpis_of_the_log(spark, odd_dir, output):
     expected = kpi_day(spark, odd_dir).toArrow()
-    clean_orders(spark, odd_dir, output)
-    assert_same_rows(sums_by(OrderTable(spark, output).read(), "day"), expected)
+    clean_orders(spark, odd_dir, f"{output}/recharge_orders")
+    assert_same_rows(kpi_day(spark, output), expected)
     daily_overview(spark, odd_dir)
     assert_same_rows(sums_by(spark.table("logs"), "day"), expected)
 
 
+def test_a_log_is_preferred_to_the_orders_stored_beside_it(spark, tmp_path):
+    data_dir = write_tables(tmp_path, recharge_log=records([notification()]))
+    clean_orders(spark, data_dir, f"{data_dir}/recharge_orders")
+    deliver(data_dir, records([notification()], first_offset=1))
+    assert_rows(kpi_day(spark, data_dir).select("total"), [(2,)])
+
+
 def test_a_backfill_replaces_the_days_it_covers_and_keeps_the_others(spark, tmp_path, output):
     first = records([notification(), notification(NEXT_DAY), "{}"])
     second = records([notification(NEXT_DAY, code="200", fee=7)], first_offset=10)

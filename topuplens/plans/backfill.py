@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topuplens.operators.digest import digest_input, digest_of
 from topuplens.operators.kpis import MEASURE_SCHEMA, roll_up, sums_by
 from topuplens.operators.orders import classify, orders_of
-from topuplens.plans.ingest import QuarantineTable
+from topuplens.sinks.records import QuarantineTable
 from topuplens.sinks.versioned import VersionedTable
 from topuplens.sources.inputs import load_label, read_log_to_parse
 from topuplens.sources.tables import read_log, spread_for_parsing

@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topuplens import filesystem
 from topuplens.operators.orders import orders_of
 from topuplens.operators.provinces import dictionary_of
-from topuplens.sources.tables import POSITION, read_log, read_table, spread_for_parsing
+from topuplens.sinks.records import OrderTable
+from topuplens.sources.tables import POSITION, read_log, read_table, spread_for_parsing, table_path
+
+STORED_ORDERS = "recharge_orders"
 
 
 def read_log_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +16,13 @@ def read_log_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders of the folder's log or, in a folder without a log, those stored in it.
+
+    A log always comes first, as stored orders may be behind it.
+    """
+    stored, log = f"{data_dir}/{STORED_ORDERS}", table_path(data_dir, "recharge_log")
+    if filesystem.exists(spark, stored) and not filesystem.exists(spark, log):
+        return OrderTable(spark, stored).read()
     return orders_of(read_log_to_parse(spark, data_dir))
 
 
