@@ -18,6 +18,7 @@ from topuplens.sinks import versioned
 from topuplens.sources.streams import retained_log
 from topuplens.sources.tables import read_log
 from topuplens.streaming.closed_hours import ClosedHours
+from topuplens.streaming.deduplication import stream_kpi_deduplicated
 from topuplens.streaming.failures import stream_failure_streaks, stream_sliding_failure_alerts
 from topuplens.streaming.intake import OffsetLedger, stream_raw_archive
 from topuplens.streaming.requests import RequestMatches
@@ -90,6 +91,15 @@ def test_a_file_with_an_old_date_is_still_read(spark, tmp_path, output):
     assert_rows(ledger.catch_up().select("records"), [(2,)])
 
 
+def test_a_stream_sizes_its_state_by_the_cores_and_leaves_the_session_as_it_was(spark, empty_dir, output):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    before = session.conf.getAll
+    stream_kpi_deduplicated(session, empty_dir, output)
+    assert len(list(Path(output).glob("checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert session.conf.getAll == before
+
+
 def test_late_orders_go_to_the_side_table(spark, tmp_path, output):
     log = [
         record(0, notification(NOON.replace(year=2037))),

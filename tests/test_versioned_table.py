@@ -50,6 +50,22 @@ def test_a_label_is_taken_once_even_after_reopening(spark, output):
     assert_rows(table.read(), [("b", 3)])
 
 
+def test_two_writers_at_once_are_noticed(spark, output):
+    for number, writer in enumerate([VersionedTable(spark, output, SCHEMA) for _ in range(2)]):
+        writer.append(frame(spark, [("a", 1)], SCHEMA), f"load.{number}")
+    with pytest.raises(RuntimeError, match="two writers"):
+        VersionedTable(spark, output, SCHEMA)
+
+
+def test_merged_slices_keep_their_folders(spark, output, monkeypatch):
+    monkeypatch.setattr("topuplens.sinks.versioned.MERGE_FACTOR", 2)
+    table = VersionedTable(spark, output, SCHEMA, slice_by=["name"], partition_by=["name"])
+    for rows in ([("a", 1), ("b", 2)], [("a", 3)], [], [("c", 4)], [("b", 5)]):
+        table.append(frame(spark, rows, SCHEMA))
+    assert_rows(table.read(), [("a", 3), ("b", 5), ("c", 4)])
+    assert len(table.read().inputFiles()) == 4
+
+
 def test_a_label_must_fit_a_folder_name(spark, output):
     with pytest.raises(ValueError, match="label"):
         VersionedTable(spark, output, SCHEMA).append(frame(spark, [], SCHEMA), "../other")

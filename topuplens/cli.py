@@ -29,6 +29,7 @@ OPTION_TYPES = {int: int, float: float, str: str, str | None: str, datetime: ins
 
 def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("topuplens").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
     options.command(options)
 

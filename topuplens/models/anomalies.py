@@ -1,4 +1,4 @@
-"""Unusual hourly volumes, judged by medians, which the outliers themselves do not move."""
+"""Unusual hourly volumes, measured against medians, which the outliers themselves do not move."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

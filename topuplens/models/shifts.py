@@ -33,7 +33,7 @@ def shifts_of_members(hours: DataFrame) -> DataFrame:
 
 def _runs(hours: DataFrame) -> DataFrame:
     """One row per run; `sign` is 1 for more failures than usual and -1 for fewer."""
-    shifted = _judge(hours).where("sign <> 0").selectExpr("*", "struct(member, sign) AS series")
+    shifted = _score(hours).where("sign <> 0").selectExpr("*", "struct(member, sign) AS series")
     runs = ActivitySpans("series", HOUR, ("orders", "failures", "usual", "evidence"))
     return (
         runs.join_up(shifted.selectExpr("*", "hour_start AS first_at", "hour_start AS last_at"))
@@ -55,8 +55,8 @@ def _sum_of_others(amount: str, group: WindowSpec) -> Column:
 
 def _with_calm_history(hours: DataFrame, alike: WindowSpec) -> DataFrame:
     """Outages raise the usual rate until ordinary hours look too good, so they are set aside first."""
-    judged = _judge(_with_history(hours.selectExpr("*", "0 AS sign"), alike))
-    return _with_history(judged, alike)
+    scored = _score(_with_history(hours.selectExpr("*", "0 AS sign"), alike))
+    return _with_history(scored, alike)
 
 
 def _with_history(hours: DataFrame, alike: WindowSpec) -> DataFrame:
@@ -85,7 +85,7 @@ def _with_peers(hours: DataFrame) -> DataFrame:
     )
 
 
-def _judge(hours: DataFrame) -> DataFrame:
+def _score(hours: DataFrame) -> DataFrame:
     """Set `evidence` and `sign`. An expectation that rests on few orders is weak evidence."""
     surprises = (
         f"if({seen} > 0, ({seen}) * ln(({seen}) / ({expected})), 0)"

@@ -117,6 +117,8 @@ class VersionedTable:
 
     def _remember(self, part: _Part) -> None:
         known = self._widest_ending_at.get(part.last)
+        if known and known.first == part.first and known.label != part.label:
+            raise RuntimeError(f"{self.path} had two writers at once: {known.folder} and {part.folder}")
         if known is None or part.first < known.first:
             self._widest_ending_at[part.last] = part
         if part.label:
@@ -161,6 +163,8 @@ class VersionedTable:
             rows = self._combine(recent)
             if self._cluster_by:
                 rows = rows.repartitionByRange(*self._cluster_by).sortWithinPartitions(*self._cluster_by)
+            else:
+                rows = rows.hint("rebalance", *self._partition_by)
             self._write(rows, recent[-1].first, self.version, label="")
 
     def _write(self, rows: DataFrame, first: int, last: int, label: str) -> None:

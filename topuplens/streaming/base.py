@@ -69,8 +69,10 @@ class StreamJob(ABC):
 
     def stream_settings(self) -> dict[str, str]:
         """Spark settings for this job's stream alone."""
-        unset = [name for name in STREAM_DEFAULTS if self.spark.conf.get(name, None) is None]
-        return {name: STREAM_DEFAULTS[name] for name in unset}
+        # State keeps the number of partitions that it began with, so Spark's fixed 200 would be for good.
+        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        defaults = STREAM_DEFAULTS | partitions
+        return {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
 
     def start(self, batch_seconds: float = DEFAULT_BATCH_SECONDS, follow: bool = True) -> StreamingQuery:
         """Follow the log with a batch every `batch_seconds`, or else end where the log ends now."""

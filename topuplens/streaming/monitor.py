@@ -120,6 +120,8 @@ class Monitor(TableJob):
             if digest.record_count:
                 ranges = digest.ranges.withColumn("group_id", F.lit(self.settings.group_id))
                 self.store_offsets(ranges, batch)
+            counts = (digest.record_count, digest.order_count, digest.reject_count)
+            logger.info("batch %d: %d records, %d orders, %d in quarantine", batch.number, *counts)
 
     def _count_orders(self, digest: LogDigest, batch: Batch) -> None:
         if digest.order_count:
