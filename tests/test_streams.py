@@ -8,7 +8,17 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from tests.builders import FAILED, NOON, deliver, notification, record, records, request_line, write_tables
+from tests.builders import (
+    FAILED,
+    NOON,
+    deliver,
+    frame,
+    notification,
+    record,
+    records,
+    request_line,
+    write_tables,
+)
 from tests.comparison import assert_rows, assert_same_rows, run_duckdb
 from tests.concurrency import started_cases
 from tests.odd_tables import odd_tables
@@ -21,6 +31,7 @@ from topuplens.streaming.closed_hours import ClosedHours
 from topuplens.streaming.deduplication import stream_kpi_deduplicated
 from topuplens.streaming.failures import stream_failure_streaks, stream_sliding_failure_alerts
 from topuplens.streaming.intake import OffsetLedger, stream_raw_archive
+from topuplens.streaming.lookback import Stretches
 from topuplens.streaming.requests import RequestMatches
 from topuplens.verification import duckdb_sql
 
@@ -100,6 +111,12 @@ def test_a_stream_sizes_its_state_by_the_cores_and_leaves_the_session_as_it_was(
     assert session.conf.getAll == before
 
 
+def test_a_lagging_partition_does_not_widen_the_look_back(spark):
+    batch = frame(spark, [(-7,), (1000,), (1004,)], "tick bigint")
+    nearby = spark.range(-20, 2000).toDF("tick").where(Stretches.covering(batch, "tick", True).within(1))
+    assert_rows(nearby, [(tick,) for tick in (-8, -7, -6, *range(999, 1006))])
+
+
 def test_late_orders_go_to_the_side_table(spark, tmp_path, output):
     log = [
         record(0, notification(NOON.replace(year=2037))),

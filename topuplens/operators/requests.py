@@ -14,6 +14,7 @@ STATUS_SCHEMA = """request_id string, day string, result_code string, p_code str
     money double, times bigint, updated_at timestamp, first_seen timestamp, notifications bigint,
     topic string, partition_id bigint, record_offset bigint"""
 
+TICKS_PER_SECOND = 10**6
 # A request line or an order. The tick is its arrival in microseconds.
 EVENT_SCHEMA = """topic string, partition_id bigint, record_offset bigint, request_id string,
     tick bigint, is_request boolean, is_success boolean"""
@@ -66,8 +67,8 @@ def events_of(log: DataFrame) -> DataFrame:
     )
 
 
-def match_requests(events: DataFrame, reach_seconds: int) -> DataFrame:
-    """For each request line, the orders of its id that arrived within `reach_seconds` of it.
+def match_requests(events: DataFrame, reach: int) -> DataFrame:
+    """For each request line, the orders of its id that arrived within `reach` ticks of it.
 
     A line that is resent in a storm would make a join pair every copy with every notification.
     Instead the answer is worked out once per id and tick, and then handed to the lines. These are
@@ -82,7 +83,7 @@ def match_requests(events: DataFrame, reach_seconds: int) -> DataFrame:
             successes="count_if(is_success)",
         )
     )
-    answered = _answers_within(ticks, reach_seconds * 10**6).withColumn("salt", F.explode("salts"))
+    answered = _answers_within(ticks, reach).withColumn("salt", F.explode("salts"))
     wait = millis_between("timestamp_micros(tick)", "timestamp_micros(first_answer)")
     return (
         events.where("is_request")

@@ -10,6 +10,7 @@ from topuplens.operators.orders import dated, orders_of
 from topuplens.sources.streams import LogSource, retained_log
 from topuplens.sources.tables import POSITION
 from topuplens.streaming.base import Batch, TableJob
+from topuplens.streaming.lookback import Stretches
 from topuplens.streaming.running_kpis import RunningAggregate
 from topuplens.workspace import output_folder
 
@@ -65,12 +66,12 @@ class FailureStreaks(TableJob):
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         self.outcomes.append(rows, batch.label)
-        arrived = self.outcomes.added_by(batch.label)
-        first, last = arrived.selectExpr("min(block)", "max(block)").first()
-        if first is None:
+        arrived, has_history = self.outcomes.added_by(batch.label), self.outcomes.version > 1
+        blocks = Stretches.covering(arrived, "block", has_history)
+        if not blocks.bounds:
             return
-        reached = self.outcomes.read().where(f"block BETWEEN {first} AND {last}")
-        if self.outcomes.version > 1:
+        reached = self.outcomes.read().where(blocks.within())
+        if has_history:
             reached = narrowed_if_cheap(reached, arrived.select(*streaks.BLOCK).distinct())
         runs = streaks.runs_in_pieces(streaks.in_pieces(reached), SHORTEST_STREAK)
         self.runs.append(runs, batch.label)

@@ -9,6 +9,7 @@ from topuplens.operators.orders import orders_of
 from topuplens.sources.streams import LogSource, retained_log
 from topuplens.sources.tables import POSITION
 from topuplens.streaming.base import Batch, TableJob
+from topuplens.streaming.lookback import Stretches
 from topuplens.workspace import output_folder
 
 MATCH_REACH_SECONDS = 10 * MINUTE
@@ -65,22 +66,17 @@ class RequestMatches(TableJob):
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         self.events.append(rows, batch.label)
-        arrived = self.events.added_by(batch.label)
-        first, last = arrived.selectExpr("min(tick)", "max(tick)").first()
-        if first is None:
+        arrived, has_history = self.events.added_by(batch.label), self.events.version > 1
+        ticks = Stretches.covering(arrived, "tick", has_history)
+        if not ticks.bounds:
             return
-
-        def within(reaches: int) -> str:
-            margin = reaches * MATCH_REACH_SECONDS * 10**6
-            return f"tick BETWEEN {first - margin} AND {last + margin}"
-
         # The batch affects requests within reach of it, whose answers lie within twice the reach.
-        nearby = self.events.read().where(within(2))
-        if self.events.version > 1:
+        reach = MATCH_REACH_SECONDS * requests.TICKS_PER_SECOND
+        affected, nearby = ticks.within(reach), self.events.read().where(ticks.within(2 * reach))
+        if has_history:
             nearby = narrowed_if_cheap(nearby, arrived.select("request_id").distinct())
-        matched = requests.match_requests(nearby, MATCH_REACH_SECONDS).where(within(1))
-        self.matches.append(matched, batch.label)
-        self._store_unanswered(batch, affected=within(1))
+        self.matches.append(requests.match_requests(nearby, reach).where(affected), batch.label)
+        self._store_unanswered(batch, affected)
 
     def _store_unanswered(self, batch: Batch, affected: str) -> None:
         """Add the batch's unanswered requests, and overwrite the listed ones that it answered."""
