@@ -167,6 +167,24 @@ def test_planted_incidents_are_found_with_their_causes(spark):
     )
 
 
+def test_a_steady_fault_is_no_incident_but_its_pause_is(spark):
+    def result_of(hour: int, code: str, number: int) -> str:
+        is_faulty = code == "" and number < 40 and hour != 50
+        return "0000 " if is_faulty else FAILED if number >= 95 else "0000"
+
+    orders = [
+        (NOON + hour * HOUR, code, None, result_of(hour, code, number))
+        for hour, code, number in product(range(96), ("", "100", "200"), range(100))
+    ]
+    wrong_clock = (NOON.replace(year=2037), "999", -5, FAILED)
+    schema = "request_ts timestamp, p_code string, fee double, result_code string"
+    causes = explain_shifts(frame(spark, [*orders, wrong_clock], schema))
+    assert_rows(
+        causes.select("started_at", "scope", "shift", "p_code", "result_code", "failures"),
+        [(NOON + 50 * HOUR, "p_code", "rise", "", "0000 ", 0)],
+    )
+
+
 def test_the_causes_of_each_incident_explain_most_of_it(spark, large_sample_dir):
     incidents = incident_root_cause(spark, large_sample_dir).groupBy("started_at").sum("explained_share")
     shares = [share for _, share in rows_of(incidents)]
