@@ -33,13 +33,13 @@ def explain_shifts(orders: DataFrame) -> DataFrame:
     """One row per incident and cause. `dimensions` says which columns describe the cause.
 
     The total and the two rates are those of the incident's `scope`: one province code, one fee class
-    or all orders.
+    or all orders. In them, the orders of a narrower incident at the same time count as usual ones.
     """
     cells = cut_lineage(
         orders.groupBy(
             hour_start("request_ts").alias("hour_start"), "p_code", "result_code", *named(fee_class=FEE_CLASS)
-        ).agg(*named(orders="count(*)", failures=f"count_if(NOT {IS_SUCCESS})", incident="NULL"))
-    )
+        ).agg(*named(orders="count(*)", failures=f"count_if(NOT {IS_SUCCESS})"))
+    ).selectExpr("*", "NULL AS incident", "double(failures) AS unexplained")
     for scope in SCOPES:
         cells = cut_lineage(_mark_incidents(cells, scope))
     return _smallest_explanations(_segments(cells)).selectExpr(
@@ -54,14 +54,16 @@ def explain_shifts(orders: DataFrame) -> DataFrame:
 
 
 def _mark_incidents(cells: DataFrame, scope: str) -> DataFrame:
-    """Set `incident` in the cells that have none yet and lie in a shift of this scope."""
+    """Set `incident` in the cells that have none yet and lie in a shift of this scope.
+
+    To the next scope such cells show their usual failures. Leaving them out would change the mix of
+    orders, which would look like another shift.
+    """
     shifts = shifts_of_whole if scope == ALL_ORDERS else shifts_of_members
     # As a list, a null code joins like any other.
     member = F.expr(f"array(string({'NULL' if scope == ALL_ORDERS else scope}))")
-    hours = (
-        cells.where("incident IS NULL")
-        .groupBy(member.alias("member"), "hour_start")
-        .agg(*named(orders="sum(orders)", failures="sum(failures)"))
+    hours = cells.groupBy(member.alias("member"), "hour_start").agg(
+        *named(orders="sum(orders)", failures="sum(unexplained)")
     )
     seconds = f"sequence(unix_seconds(started_at), unix_seconds(ended_at) - 1, {HOUR})"
     found = shifts(hours).selectExpr(
@@ -73,6 +75,7 @@ def _mark_incidents(cells: DataFrame, scope: str) -> DataFrame:
         cells.withColumn("member", member)
         .join(found, ["member", "hour_start"], "left")
         .withColumn("incident", F.coalesce("incident", "found"))
+        .withColumn("unexplained", F.expr("ifnull(orders * (1 - incident.usual_success_rate), failures)"))
         .drop("member", "found")
     )
 
