@@ -20,6 +20,17 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    system, path = _locate(spark, location)
+    return system.getFileStatus(path).getLen()
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with the scheme and folder that Hadoop assumes, for clients that would assume others."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """The names of the folders directly below `parent` that contain the named file."""
     literal_parent = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", parent)
