@@ -48,6 +48,8 @@ LINES_BY_OUTCOME = {
         "null",
         "17",
         '"text"',
+        GOOD + ',{"_marker":""}]} junk',
+        '{}],"_listed":[' + GOOD,
         f"[{GOOD}]",
         GOOD[:-1],
         f"{GOOD} x",

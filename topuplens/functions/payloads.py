@@ -1,5 +1,7 @@
 """Expressions that read a log line. Arguments are column names or SQL expressions."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ DECIMAL_CHARACTERS = r"^[-+0-9.,eE ]+\z"
 
 STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', '_unreadable')"""
+# A field name that no payload can know, and so none can imitate.
+SECRET_FIELD = f"_{secrets.token_hex(8)}"
 
 
 def decimal_number(text: str) -> Column:
@@ -48,12 +52,14 @@ def with_json_object(rows: DataFrame, name: str, text: str, schema: str | None =
     The object becomes a struct with the fields of `schema`, or without one a map of all its fields.
 
     `from_json` stops at the closing brace and would accept whatever follows. So the text is read as
-    the first element of a list, and the second has to be the marker that was put behind it.
+    the first element of a list, and the second has to be the marker that was put behind it. List and
+    marker have a secret name, or a payload could close the list and bring its own.
     """
-    element = f"struct<{schema}, _marker string>" if schema else "map<string, string>"
-    listed = f"""concat('{{"_listed":[', {text}, ',{{"_marker":""}}]}}')"""
-    parsed = f"from_json({listed}, '_listed array<{element}>, _unreadable string', {STRICT_JSON})"
-    is_alone = "_unreadable IS NULL AND size(_listed) = 2 AND get(_listed, 1)['_marker'] IS NOT NULL"
+    secret = SECRET_FIELD
+    element = f"struct<{schema}, {secret} string>" if schema else "map<string, string>"
+    listed = f"""concat('{{"{secret}":[', {text}, ',{{"{secret}":""}}]}}')"""
+    parsed = f"from_json({listed}, '{secret} array<{element}>, _unreadable string', {STRICT_JSON})"
+    is_alone = f"_unreadable IS NULL AND size({secret}) = 2 AND get({secret}, 1)['{secret}'] IS NOT NULL"
     return with_fields_of(rows, F.expr(parsed)).selectExpr(
-        "* EXCEPT (_listed, _unreadable)", f"if({is_alone}, get(_listed, 0), NULL) AS {name}"
+        f"* EXCEPT ({secret}, _unreadable)", f"if({is_alone}, get({secret}, 0), NULL) AS {name}"
     )

@@ -35,6 +35,20 @@ def compact_time(digits: str) -> Column:
         END""")
 
 
+def lenient_time(text: str) -> Column:
+    """The instant of text that begins with 17 digits, yyyyMMddHHmmssSSS; otherwise null.
+
+    Fields out of range carry over, the month first: 30 February 2024 is 1 March.
+    """
+    year, month, day, hour, minute, millis = (
+        f"try_cast(substr({text}, {start}, {width}) AS int)"
+        for start, width in ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 5))
+    )
+    days = f"unix_date(add_months(DATE '1970-01-01', ({year} - 1970) * 12 + {month} - 1)) + {day} - 1L"
+    seconds = f"({days}) * {DAY} + {hour} * {HOUR} + {minute} * {MINUTE}"
+    return F.expr(f"if({text} RLIKE '^[0-9]{{17}}', timestamp_millis(({seconds}) * 1000 + {millis}), NULL)")
+
+
 def millis_between(start: str, end: str) -> Column:
     """Signed milliseconds from `start` to `end`, both cut to whole milliseconds first."""
     return F.expr(f"unix_millis({end}) - unix_millis({start})")

@@ -17,7 +17,7 @@ from topuplens.functions.payloads import (
     may_spell,
     with_json_object,
 )
-from topuplens.functions.times import compact_digits, compact_time, millis_between
+from topuplens.functions.times import compact_digits, compact_time, lenient_time, millis_between
 from topuplens.sources.tables import POSITION
 
 # The vocabulary of the log, spelled as the recharge services write it.
@@ -77,7 +77,7 @@ REJECT_COLUMNS = (*POSITION, "appended_at", "payload", "outcome AS reason")
 BAD_RECORD_ERROR = re.compile(r"bad record in topic .*?, partition -?\d+, offset -?\d+: \w+")
 
 
-def parse_fields(log: DataFrame, more_fields: Sequence[str] = ()) -> DataFrame:
+def parse_fields(log: DataFrame, more_fields: Sequence[str] = (), lenient_times: bool = False) -> DataFrame:
     """Add the typed fields of each record's payload, for any service; null where unreadable.
 
     `more_fields` are read in the same parse, and added as text under their own names.
@@ -87,11 +87,11 @@ def parse_fields(log: DataFrame, more_fields: Sequence[str] = ()) -> DataFrame:
         "_requested": compact_digits("substr(line.requestId, 1, 17)"),
         "_notified": compact_digits("line.receiveNotifyTime"),
     }
-    typed = F.struct(
-        finite("_fee").alias("fee"),
-        compact_time("_requested").alias("request_ts"),
-        compact_time("_notified").alias("notify_ts"),
-    )
+    if lenient_times:
+        requested, notified = lenient_time("line.requestId"), lenient_time("line.receiveNotifyTime")
+    else:
+        requested, notified = compact_time("_requested"), compact_time("_notified")
+    typed = F.struct(finite("_fee").alias("fee"), requested.alias("request_ts"), notified.alias("notify_ts"))
     schema = ", ".join([LINE_SCHEMA, *(f"`{name}` string" for name in more_fields)])
     lines = with_json_object(log, "line", "payload", schema)
     return (
@@ -110,9 +110,9 @@ def parse_fields(log: DataFrame, more_fields: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def classify(log: DataFrame, more_fields: Sequence[str] = ()) -> DataFrame:
+def classify(log: DataFrame, more_fields: Sequence[str] = (), lenient_times: bool = False) -> DataFrame:
     """Add each record's fields, its `outcome`, and the measures that apply if that is 'order'."""
-    return parse_fields(log, more_fields).selectExpr(
+    return parse_fields(log, more_fields, lenient_times).selectExpr(
         "*",
         f"{first_that_applies(OUTCOME_RULES)} AS outcome",
         *(f"{expression} AS {name}" for name, expression in ORDER_MEASURES.items()),
