@@ -39,17 +39,17 @@ def baselines_by_hand(times: list[tuple[str | None, int]]) -> dict:
     return baselines
 
 
-@pytest.mark.parametrize("most_per_task", [1000, 2])
-def test_clipping_equals_brute_force_in_one_task_and_across_tasks(spark, most_per_task):
+def test_clipping_equals_brute_force(spark):
     values = {
         "single": [-5],
         "exactly three deviations": [0] * 9 + [10],
+        "exactly three deviations of decades": [7] * 9 + [-(10**12) - 1],
         "just beyond": [0] * 10 + [10],
         None: [10**14 + millis for millis in range(40)] + [-(10**14), 0],
         "never settles": [0] * 30 + [3**power for power in range(28)],
     }
     times = [(code, millis) for code, group in values.items() for millis in group]
-    baselines = clip_outliers(frame(spark, times, "p_code string, times bigint"), most_per_task)
+    baselines = clip_outliers(frame(spark, times, "p_code string, times bigint"))
     assert {code: rest for code, *rest in rows_of(baselines)} == baselines_by_hand(times)
 
 

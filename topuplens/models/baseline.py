@@ -4,61 +4,87 @@ One wrong clock outweighs millions of ordinary times in a mean. So values far fr
 removed, the mean is taken again, and so on until nothing more goes.
 """
 
-from collections.abc import Iterable
+from functools import reduce
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from topuplens.functions.expressions import named
-from topuplens.models import clipping
-from topuplens.models.clipping import Clipping
+from topuplens.functions.expressions import named, same_keys
+from topuplens.operators.joins import join_hint, measured_bytes
 from topuplens.operators.orders import successes
 from topuplens.sources.inputs import read_orders
-from topuplens.workspace import cut_lineage
+from topuplens.workspace import cut_lineage, staged
 
-cloudpickle.register_pickle_by_value(clipping)
+DEVIATIONS = 3
+MOST_ROUNDS = 20
 
-MOST_TIMES_PER_TASK = 200_000
-INTERVAL_SCHEMA = pa.schema({"p_code": pa.string(), "low": pa.int64(), "high": pa.int64()})
+# Decimals, so that times of decades that differ by milliseconds keep their deviation.
+EXACT = "decimal(38, 0)"
+SUMS = {
+    "kept": "sum(orders)",
+    "summed": f"sum(cast(times AS {EXACT}) * orders)",
+    "squared": f"sum(cast(times AS {EXACT}) * orders * times)",
+    "lowest": "min(times)",
+    "highest": "max(times)",
+}
 
 
-def clip_outliers(successful: DataFrame, most_per_task: int = MOST_TIMES_PER_TASK) -> DataFrame:
+def clip_outliers(successful: DataFrame) -> DataFrame:
     """Per code, the mean and deviation of the times left; `rounds` counts passes that removed any.
 
-    The times are counted per value once. A code with up to `most_per_task` different values does
-    all its passes in one task. Few codes can have more; each of their passes is an aggregation
-    across the cluster, of which three sums per code come back.
+    The times are counted per value once. What is left of a code is always an interval, so a round
+    joins the counts to the intervals of the codes that still shrink, and sums them up again.
     """
-    spark = successful.sparkSession
-    counts = cut_lineage(successful.groupBy("p_code", "times").agg(*named(orders="count(*)")))
-    sizes = counts.groupBy("p_code").count()
-    large = [Clipping(row.p_code) for row in sizes.where(f"count > {most_per_task}").collect()]
-    of_small_codes = _join_intervals(counts, large, "left_anti")
-    while still_open := {code.p_code: code for code in large if code.is_open}:
-        kept = _join_intervals(counts, still_open.values(), "left_semi")
-        for p_code, *sums in _exact_sums(kept).collect():
-            still_open[p_code].take(*map(int, sums))
-    of_large_codes = spark.createDataFrame(clipping.as_table(large))
-    return (
-        of_small_codes.groupBy("p_code")
-        .applyInArrow(clipping.clip_code, of_large_codes.schema)
-        .unionByName(of_large_codes)
-    )
+    counts = staged(successful.groupBy("p_code", "times").agg(*named(orders="count(*)"))).alias("counts")
+    sums = counts.groupBy("p_code").agg(*named(succ="sum(orders)", rounds="0", **SUMS))
+    settled = []
+    while True:
+        codes = cut_lineage(_with_interval(sums))
+        settled.append(codes.where("NOT shrinks"))
+        intervals = codes.where("shrinks").selectExpr("p_code", "succ", "rounds + 1 AS rounds", "low", "high")
+        if not (size := measured_bytes(intervals)):
+            columns = ("p_code", "succ", "kept", "rounds", "mean_ms", "stddev_ms")
+            return reduce(DataFrame.union, settled).select(*columns)
+        sums = (
+            counts.join(intervals.hint(join_hint(size)).alias("codes"), same_keys("counts", "codes", ["p_code"]))
+            .where("times BETWEEN low AND high")
+            .groupBy("codes.p_code", "succ", "rounds")
+            .agg(*named(**SUMS))
+        )
 
 
-def _join_intervals(counts: DataFrame, codes: Iterable[Clipping], how: str) -> DataFrame:
-    intervals = counts.sparkSession.createDataFrame(clipping.as_table(codes, INTERVAL_SCHEMA))
-    is_inside = F.expr("p_code <=> code AND times >= low AND times <= high")
-    return counts.join(intervals.withColumnRenamed("p_code", "code"), is_inside, how)
+def _with_interval(sums: DataFrame) -> DataFrame:
+    """Add the mean, the deviation, and the whole milliseconds from `low` to `high` that are near enough.
 
+    The sums are moved to a whole `centre` near the mean, where they are small. The bounds are found
+    in doubles, and a value right at one is then decided in whole numbers.
+    """
 
-def _exact_sums(counts: DataFrame) -> DataFrame:
-    """Decimals, so that times of decades that differ by milliseconds keep their deviation."""
-    weighted = "cast(times AS decimal(38, 0)) * orders"
-    return counts.groupBy("p_code").agg(
-        *named(count="sum(orders)", summed=f"sum({weighted})", squared=f"sum({weighted} * times)")
+    def is_near(distance: str) -> str:
+        gap = f"(cast({distance} AS {EXACT}) * kept - summed)"
+        reach = f"try_multiply({DEVIATIONS**2}, try_multiply(squared, kept) - summed * summed)"
+        in_doubles = f"abs({distance} - shift) <= {DEVIATIONS} * stddev_ms"
+        return f"coalesce(try_multiply({gap}, {gap}) <= {reach}, {in_doubles})"
+
+    return (
+        sums.selectExpr("*", "summed DIV kept AS centre")
+        .selectExpr(
+            "* EXCEPT (summed, squared)",
+            f"summed - cast(centre AS {EXACT}) * kept AS summed",
+            f"squared - centre * (2 * summed - cast(centre AS {EXACT}) * kept) AS squared",
+        )
+        .selectExpr("*", "double(summed) / kept AS shift")
+        .selectExpr("*", "sqrt(greatest(double(squared) / kept - shift * shift, 0)) AS stddev_ms")
+        .selectExpr(
+            "*",
+            f"bigint(rint(shift - {DEVIATIONS} * stddev_ms)) AS below",
+            f"bigint(rint(shift + {DEVIATIONS} * stddev_ms)) AS above",
+        )
+        .selectExpr(
+            *("p_code", "succ", "kept", "rounds", "centre + shift AS mean_ms", "stddev_ms", "lowest", "highest"),
+            f"greatest(lowest, centre + below + if({is_near('below')}, 0, 1)) AS low",
+            f"least(highest, centre + above - if({is_near('above')}, 0, 1)) AS high",
+        )
+        .selectExpr("*", f"(low > lowest OR high < highest) AND rounds < {MOST_ROUNDS} AS shrinks")
     )
 
 

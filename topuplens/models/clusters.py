@@ -18,6 +18,7 @@ from topuplens.workspace import cut_lineage
 
 FEWEST_ORDERS_FOR_PROFILE = 20
 SETTLED_MOVEMENT = 1e-12
+MOST_ROUNDS = 1000
 
 Centres = list[list[float]]
 
@@ -29,11 +30,13 @@ def cluster_by_load(orders: DataFrame, clusters: int) -> DataFrame:
     centres = _add_seeds(profiles, [], clusters)
     if not centres:
         return codes.selectExpr("p_code", "total", "int(NULL) AS cluster_no", "double(NULL) AS distance")
-    while True:
+    for _ in range(MOST_ROUNDS):
         means = _cluster_means(profiles, centres)
         if len(means) == len(centres) and max(map(math.dist, means, centres)) < SETTLED_MOVEMENT:
             break
         centres = _add_seeds(profiles, means, len(centres))
+    else:
+        raise RuntimeError(f"the clusters have not settled in {MOST_ROUNDS} rounds")
     return _with_nearest(codes, centres).select("p_code", "total", "cluster_no", "distance")
 
 
