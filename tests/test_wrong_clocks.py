@@ -7,7 +7,7 @@ import pytest
 from tests.builders import notification, records, write_tables
 from tests.comparison import assert_rows, rows_of
 from topuplens.plans.dashboards import daily_overview, kpi_calendar_rollup
-from topuplens.plans.kpis import kpi_day
+from topuplens.plans.kpis import kpi_day, kpi_province
 from topuplens.streaming.monitor import recharge_monitor_stream
 from topuplens.streaming.running_kpis import stream_kpi_day
 
@@ -38,3 +38,13 @@ def test_the_counter_holds_the_whole_sum(spark, data_dir):
     assert dict(rows_of(times, "counter_key", "counter_value")) == pytest.approx(
         {"A-00010101": float(WRONG_CLOCKS * WRONG_MILLIS), "A-20240301": 1000}
     )
+
+
+@pytest.mark.parametrize("job", [kpi_day, kpi_province, daily_overview])
+def test_a_total_that_fits_is_given_even_if_its_parts_do_not(spark, tmp_path, job):
+    placed = datetime(5000, 1, 1, tzinfo=UTC)
+    ahead = notification(placed, millis=WRONG_MILLIS // 2)
+    behind = notification(placed, code="101", millis=-WRONG_MILLIS // 2)
+    log = records([*[ahead] * 2 * WRONG_CLOCKS, *[behind] * 2 * WRONG_CLOCKS, notification(placed)])
+    data_dir = write_tables(tmp_path, recharge_log=log, province_lines=[(1, "100\tNorth"), (2, "101\tNorth")])
+    assert_rows(job(spark, data_dir).select("total_time"), [(1000,)])

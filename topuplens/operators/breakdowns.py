@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topuplens.functions.expressions import magnitude_block, named
-from topuplens.operators.kpis import MEASURES, ROLLED_UP_MEASURES, aggregate_grains, sums_by
+from topuplens.operators.kpis import MEASURES, ROLLED_UP_MEASURES, aggregate_grains, partial_sums_by, sums_by
 from topuplens.operators.orders import IS_SUCCESS
 from topuplens.operators.provinces import with_province
 from topuplens.operators.running import running_total
@@ -22,7 +22,7 @@ FEE_CLASS = "if(fee < 1, 0D, pow(2, floor(log2(fee) + 1e-12)))"
 def calendar_rollup(orders: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The measures per day, per month and for all time, each by province and across provinces."""
     period = ("period_kind", "period")
-    sums = with_province(sums_by(orders, "day", "p_code"), dictionary).selectExpr("*", PERIODS_OF_DAY)
+    sums = with_province(partial_sums_by(orders, "day", "p_code"), dictionary).selectExpr("*", PERIODS_OF_DAY)
     grains = {"province": (*period, "province"), "country": period}
     return aggregate_grains(sums, grains, ROLLED_UP_MEASURES).selectExpr(
         *period,

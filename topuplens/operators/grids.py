@@ -5,9 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topuplens.operators.joins import join_hint, measured_bytes
-
-AXIS_BYTES_PER_LIST = 256 * 1024
+from topuplens.operators.joins import broadcast_if_small
 
 
 def fill_slots(sums: DataFrame, keys: Sequence[str], slot: str, slots: int) -> DataFrame:
@@ -36,19 +34,7 @@ def fill_slots(sums: DataFrame, keys: Sequence[str], slot: str, slots: int) -> D
 def along_axis(rows: DataFrame, axis: DataFrame) -> DataFrame:
     """Repeat each row for every distinct value of the one-column `axis` of a report.
 
-    The axis is a report's dates, hours or consumer groups. It is measured and packed into lists of
-    bounded size, normally one, which all cores unpack for their share of the rows.
+    The axis is a report's dates, hours or consumer groups, so the grid is no larger than the report.
     """
-    (name,) = axis.columns
-    values = axis.distinct()
-    size = measured_bytes(values)
-    lists = size // AXIS_BYTES_PER_LIST + 1
-    packed = values.groupBy(F.pmod(F.hash(name), lists).alias("_list")).agg(
-        F.collect_list(name).alias("_values")
-    )
-    return (
-        rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-        .selectExpr("*", f"explode(sequence(0, {lists - 1})) AS _list")
-        .join(packed.hint(join_hint(size)), "_list")
-        .select(*rows.columns, F.explode("_values").alias(name))
-    )
+    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return spread.crossJoin(broadcast_if_small(axis.distinct()))

@@ -15,16 +15,21 @@ GRAINS = {
 GRAIN_COLUMNS = ("day", "hour", "minutes", "p_code")
 
 ORDER_AMOUNTS = ("t_order", "s_order", "money", "times")
-MEASURES = {
+# A wrong clock adds decades, and some millions of those exceed a bigint. So times are summed as
+# decimals and cast once, at the end: only a total that itself does not fit is null.
+PARTIAL_SUMS = {
     "total": "sum(t_order)",
     "succ": "sum(s_order)",
     "total_money": "sum(money)",
-    # A wrong clock adds decades. Some millions of those exceed a bigint, which gives null, not an error.
-    "total_time": "try_sum(times)",
+    "total_time": "sum(cast(times AS decimal(28, 0)))",
 }
+PARTIAL_SUM_SCHEMA = "total bigint, succ bigint, total_money double, total_time decimal(38, 0)"
+ADDED_SUMS = {name: f"sum({name})" for name in PARTIAL_SUMS}
+MEASURES = PARTIAL_SUMS | {"total_time": f"try_cast({PARTIAL_SUMS['total_time']} AS bigint)"}
 MEASURE_SCHEMA = "total bigint, succ bigint, total_money double, total_time bigint"
-ROLLED_UP_MEASURES = {name: f"sum({name})" for name in MEASURES} | {
-    "total_time": "if(count(total_time) = count(*), try_sum(total_time), NULL)"
+ROLLED_UP_MEASURES = ADDED_SUMS | {
+    "total_time": """if(count(total_time) = count(*),
+        try_cast(sum(cast(total_time AS decimal(38, 0))) AS bigint), NULL)"""
 }
 # Counters are doubles, so the time that they get never overflows.
 GRAIN_MEASURES = MEASURES | {"counter_time": "sum(double(times))"}
@@ -37,8 +42,17 @@ def sums_by(orders: DataFrame, *keys: str | Column) -> DataFrame:
     return orders.groupBy(*keys).agg(*named(**MEASURES))
 
 
+def partial_sums_by(orders: DataFrame, *keys: str | Column) -> DataFrame:
+    """Like `sums_by`, for sums that are to be added up further."""
+    return orders.groupBy(*keys).agg(*named(**PARTIAL_SUMS))
+
+
+def add_partial_sums(sums: DataFrame, *keys: str) -> DataFrame:
+    return sums.groupBy(*keys).agg(*named(**ADDED_SUMS))
+
+
 def roll_up(sums: DataFrame, *keys: str | Column) -> DataFrame:
-    """Add the measures of finer groups up to coarser ones."""
+    """Add the partial sums or measures of finer groups up to the measures of coarser ones."""
     return sums.groupBy(*keys).agg(*named(**ROLLED_UP_MEASURES))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topuplens.functions.expressions import first_that_applies, named, same_keys
+from topuplens.functions.expressions import first_that_applies, magnitude_block, named, same_keys
 from topuplens.functions.payloads import with_json_object
 from topuplens.functions.times import DAY, HOUR, MINUTE, millis_between, utc_date
 from topuplens.operators.orders import IS_ORDER, IS_REQUEST, classify, orders_of
@@ -88,21 +88,34 @@ def field_profile(log: DataFrame) -> DataFrame:
 def repeated_requests(log: DataFrame) -> DataFrame:
     """The requests with several orders, and the money of their successes after the first.
 
-    Payloads are told apart by their SHA-256, which is an eighth of their size in the shuffle.
+    Payloads are told apart by their SHA-256, which is an eighth of their size in the shuffle. Money
+    is first summed by order of magnitude, and the first success is taken only from its own sum, so
+    that a huge first fee cannot swallow small later ones.
     """
     arrival = "struct(appended_at, topic, partition_id, record_offset, money)"
+    later_money = "part.money - if(part.first = min(first), part.first.money, 0)"
     return (
         orders_of(log, "unhex(sha2(payload, 256)) AS payload_digest")
-        .groupBy("request_id")
+        .groupBy("request_id", magnitude_block("money"))
         .agg(
             *named(
-                notifications="count(*)",
+                **SEEN,
                 distinct_payloads="count(DISTINCT payload_digest)",
                 succ="sum(s_order)",
-                is_conflict="sum(s_order) BETWEEN 1 AND count(*) - 1",
-                first_seen="min(appended_at)",
-                last_seen="max(appended_at)",
-                excess_money=f"sum(money) - ifnull(min(if(s_order = 1, {arrival}, NULL)).money, 0)",
+                money="sum(money)",
+                first=f"min(if(s_order = 1, {arrival}, NULL))",
+            )
+        )
+        .groupBy("request_id")
+        .agg(
+            *named(
+                notifications="sum(records)",
+                distinct_payloads="sum(distinct_payloads)",
+                succ="sum(succ)",
+                is_conflict="sum(succ) BETWEEN 1 AND sum(records) - 1",
+                first_seen="min(first_seen)",
+                last_seen="max(last_seen)",
+                excess_money=f"aggregate(collect_list((first, money)), 0D, (sum, part) -> sum + ({later_money}))",
             )
         )
         .where("notifications > 1")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from topuplens.functions.expressions import named
 from topuplens.functions.times import DAY, MINUTE, hour_of_day, hour_start, minute_of_day, utc_date
 from topuplens.operators.grids import fill_slots
-from topuplens.operators.kpis import roll_up, sums_by
+from topuplens.operators.kpis import partial_sums_by, roll_up, sums_by
 from topuplens.operators.provinces import with_province
 
 MINUTES_PER_DAY = DAY // MINUTE
@@ -106,7 +106,7 @@ def week_over_week(orders: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def hour_vectors(orders: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The four measures as arrays over the 24 hours, per province and weekday (1 is Monday)."""
-    sums = sums_by(
+    sums = partial_sums_by(
         orders,
         "p_code",
         (F.weekday(utc_date("request_ts")) + 1).alias("weekday"),

@@ -15,6 +15,7 @@ from topuplens.sources.tables import POSITION
 BLOCK_SECONDS = 5 * MINUTE
 # A block of up to this many orders is never worth a further shuffle.
 SMALL_BLOCK_ORDERS = 50_000
+MOST_ORDERS_PER_PIECE = 1_000_000
 
 OUTCOME_SCHEMA = """p_code string, block bigint, appended_at timestamp, topic string,
     partition_id bigint, record_offset bigint, failed boolean"""
@@ -36,14 +37,14 @@ def outcomes_of(orders: DataFrame) -> DataFrame:
 def in_pieces(outcomes: DataFrame, small_block: int = SMALL_BLOCK_ORDERS) -> DataFrame:
     """Add `piece`, which cuts a block into stretches of consecutive orders.
 
-    A block is normally one piece. If a storm has given one more than a core's share of all orders,
-    range partitioning cuts it evenly, even where all its orders came in the same millisecond.
+    A block is normally one piece. If a storm has made one larger than `small_block`, range
+    partitioning cuts it evenly, even where all its orders came in the same millisecond.
     """
-    cores = outcomes.sparkSession.sparkContext.defaultParallelism
-    is_crowded = f"max(count) > greatest(sum(count) / {cores}, {small_block})"
-    if not outcomes.groupBy(*BLOCK).count().selectExpr(is_crowded).first()[0]:
+    largest, total = outcomes.groupBy(*BLOCK).count().selectExpr("max(count)", "sum(count)").first()
+    if (largest or 0) <= small_block:
         return outcomes.withColumn("piece", F.lit(0))
-    in_order = outcomes.repartitionByRange(4 * cores, "p_code", "appended_at", *POSITION)
+    pieces = max(4 * outcomes.sparkSession.sparkContext.defaultParallelism, total // MOST_ORDERS_PER_PIECE)
+    in_order = outcomes.repartitionByRange(pieces, "p_code", "appended_at", *POSITION)
     return in_order.withColumn("piece", F.spark_partition_id())
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topuplens.operators.kpis import GRAINS, roll_up, sums_by
+from topuplens.operators.kpis import GRAINS, partial_sums_by, roll_up, sums_by
 from topuplens.operators.orders import orders_of
 from topuplens.operators.provinces import with_province
 from topuplens.sources.inputs import read_dictionary, read_log_to_parse, read_orders
@@ -25,7 +25,7 @@ def kpi_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the four measures per day and province name; an unknown code stands for itself."""
-    by_code = sums_by(read_orders(spark, data_dir), *GRAINS["province"])
+    by_code = partial_sums_by(read_orders(spark, data_dir), *GRAINS["province"])
     return roll_up(with_province(by_code, read_dictionary(spark, data_dir)), "day", "province")
 
 

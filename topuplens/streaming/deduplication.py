@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from topuplens.functions.expressions import named
-from topuplens.operators.kpis import MEASURE_SCHEMA, roll_up, sums_by
+from topuplens.operators.kpis import PARTIAL_SUM_SCHEMA, add_partial_sums, partial_sums_by, roll_up
 from topuplens.operators.orders import ORDER_MEASURES, orders_of
 from topuplens.sources.streams import LogSource, retained_log
 from topuplens.streaming.base import Batch, TableJob
@@ -29,8 +29,8 @@ class DeduplicatedDayKpis(TableJob):
         super().__init__(spark, source, output)
         self.days = self.open_table(
             "days",
-            f"day string, {MEASURE_SCHEMA}",
-            fold=lambda sums: roll_up(sums, "day"),
+            f"day string, {PARTIAL_SUM_SCHEMA}",
+            fold=lambda sums: add_partial_sums(sums, "day"),
         )
         self.resent = self.open_table("resent", RESENT_SCHEMA, key=IDENTITY)
 
@@ -47,13 +47,13 @@ class DeduplicatedDayKpis(TableJob):
 
     def result(self) -> DataFrame:
         dropped = self.resent.read().groupBy("day").agg(*named(dropped="sum(copies - 1)"))
-        return self.days.read().join(dropped, "day", "left").fillna(0, ["dropped"])
+        return roll_up(self.days.read(), "day").join(dropped, "day", "left").fillna(0, ["dropped"])
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             # The upsert also runs on a replay, as the state is only saved if the batch is read.
             self.resent.append(rows.where("copies > 1"))
-            self.days.append(sums_by(rows.where("is_new"), "day"), batch.label)
+            self.days.append(partial_sums_by(rows.where("is_new"), "day"), batch.label)
 
 
 def stream_kpi_deduplicated(
