@@ -1,14 +1,18 @@
 """Commits become visible at once, count once, and leave readers undisturbed."""
 
 import shutil
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.builders import frame
+from tests.builders import NOON, frame
 from tests.comparison import assert_rows
+from topuplens import filesystem
 from topuplens.functions.expressions import named
+from topuplens.operators.counters import WRITE_SCHEMA
+from topuplens.sinks.records import CounterTable
 from topuplens.sinks.versioned import MERGE_FACTOR, VersionedTable
 
 SCHEMA = "name string, amount bigint"
@@ -50,9 +54,14 @@ def test_a_label_is_taken_once_even_after_reopening(spark, output):
     assert_rows(table.read(), [("b", 3)])
 
 
-def test_two_writers_at_once_are_noticed(spark, output):
-    for number, writer in enumerate([VersionedTable(spark, output, SCHEMA) for _ in range(2)]):
-        writer.append(frame(spark, [("a", 1)], SCHEMA), f"load.{number}")
+@pytest.mark.parametrize("labels", [("load.0", "load.1"), ("", "")])
+@pytest.mark.parametrize("second_write", [VersionedTable.append, VersionedTable.replace])
+def test_two_writers_at_once_are_noticed(spark, output, labels, second_write):
+    rows = frame(spark, [("a", 1)], SCHEMA)
+    VersionedTable(spark, output, SCHEMA).append(rows)
+    first, second = (VersionedTable(spark, output, SCHEMA) for _ in range(2))
+    first.append(rows, labels[0])
+    second_write(second, rows, labels[1])
     with pytest.raises(RuntimeError, match="two writers"):
         VersionedTable(spark, output, SCHEMA)
 
@@ -102,3 +111,34 @@ def test_old_commits_are_merged_and_can_then_be_expired(spark, tmp_path, output)
     table = VersionedTable(spark, str(kept), SCHEMA, fold=add_up)
     assert_rows(table.read(), [("a", MERGE_FACTOR + 2)])
     assert table.has(f"batch.{MERGE_FACTOR + 1}")
+
+
+def test_a_long_history_is_neither_listed_on_opening_nor_rewritten_by_a_commit(spark, output, monkeypatch):
+    monkeypatch.setattr("topuplens.sinks.commit_folders.VOLUME_SIZE", 2)
+    monkeypatch.setattr("topuplens.sinks.versioned.MERGE_FACTOR", 2)
+    monkeypatch.setattr("topuplens.sinks.versioned.MOST_BYTES_MERGED_BY_A_COMMIT", 0)
+    writer, row = VersionedTable(spark, output, SCHEMA, fold=add_up), frame(spark, [("a", 1)], SCHEMA)
+    for batch in range(9):
+        writer.append(row, f"batch.{batch}")
+
+    listed, list_folders = [], filesystem.folders_holding
+    monkeypatch.setattr(filesystem, "folders_holding", lambda *where: listed.append(where) or list_folders(*where))
+    table = VersionedTable(spark, output, SCHEMA, fold=add_up)
+    assert (table.version, table.last_label, table.has("batch.9"), len(listed)) == (9, "batch.8", False, 2)
+    assert table.has("batch.0", ever=True) and table.superseded() == []
+
+    table.compact()
+    writer.append(row)
+    compacted = VersionedTable(spark, output, SCHEMA, fold=add_up)
+    assert_rows(compacted.read(), [("a", 10)])
+    assert len(compacted.read().inputFiles()) == 2 and len(compacted.superseded()) == 9
+
+
+def test_expired_minute_keys_leave_the_table(spark, output):
+    table = CounterTable(spark, output)
+    for key, hours in (("C-1", 0), ("A-1", 0), ("C-2", 1), ("C-3", 25)):
+        written_at = NOON + timedelta(hours=hours)
+        expires_at = written_at + timedelta(days=1) if key.startswith("C") else None
+        table.append(frame(spark, [(key, "succ", 1, written_at, expires_at)], WRITE_SCHEMA))
+    table.compact()
+    assert_rows(table.read().select("counter_key"), [("A-1",), ("C-2",), ("C-3",)])

@@ -1,6 +1,7 @@
 """Looking at paths through Hadoop, so that local, HDFS and object store locations all work."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -21,8 +22,22 @@ def is_file(spark: SparkSession, location: str) -> bool:
 
 
 def size(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
     system, path = _locate(spark, location)
-    return system.getFileStatus(path).getLen()
+    return system.getContentSummary(path).getLength()
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    system, path = _locate(spark, location)
+    with closing(system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def highest_number_in(spark: SparkSession, folder: str) -> int | None:
+    """The highest number among the names in a folder; None if there is none, or no such folder."""
+    system, path = _locate(spark, folder)
+    names = [found.getPath().getName() for found in system.listStatus(path)] if system.exists(path) else []
+    return max(map(int, filter(str.isdecimal, names)), default=None)
 
 
 def qualified(spark: SparkSession, location: str) -> str:

@@ -5,6 +5,8 @@ hold much of the log, so nothing here sorts a partition's records in one task. R
 reduced to blocks of offsets, in the tasks that read them.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -15,18 +17,33 @@ from topuplens.operators.joins import broadcast_if_small
 from topuplens.operators.offsets import OFFSET_KEY, RANGE_MEASURES
 from topuplens.operators.orders import IS_BAD, IS_ORDER, classify
 from topuplens.operators.running import rows_breaking_with_previous, running_total
-from topuplens.sources.tables import PARTITION, POSITION
+from topuplens.sources.tables import PARTITION
 from topuplens.workspace import cut_lineage
 
 # A block has 2**16 offsets: small enough to sort, and 10**11 records make only 1.5 million.
 BLOCK_BITS = 16
-BLOCK_OF_OFFSET = f"shiftright(record_offset, {BLOCK_BITS})"
+WORD_OF_OFFSET = "shiftright(record_offset, 6)"
+BITS_OF_OFFSETS = "bit_or(shiftleft(1L, int(record_offset & 63)))"
+
+
+class Axis(NamedTuple):
+    """The groups within which `record_offset` puts records in order, and the width of their blocks."""
+
+    keys: tuple[str, ...]
+    block_bits: int
+
+    @property
+    def block(self) -> str:
+        return f"shiftright(record_offset, {self.block_bits})"
+
+
+OFFSETS = Axis(PARTITION, BLOCK_BITS)
 
 
 def offset_words(records: DataFrame, *also_by: str) -> DataFrame:
     """The offsets as bitmaps: bit i of `bits` says that offset 64 * `word` + i is there."""
-    return records.groupBy(*PARTITION, *named(word="shiftright(record_offset, 6)"), *also_by).agg(
-        *named(bits="bit_or(shiftleft(1L, int(record_offset & 63)))", lowest="min(record_offset)")
+    return records.groupBy(*PARTITION, *named(word=WORD_OF_OFFSET), *also_by).agg(
+        *named(bits=BITS_OF_OFFSETS, lowest="min(record_offset)")
     )
 
 
@@ -34,28 +51,28 @@ def _set_bits(bits: str) -> str:
     return f"filter(sequence(0, 63), i -> bit_get({bits}, i) = 1)"
 
 
-def block_summaries(log: DataFrame, *also_by: Column) -> DataFrame:
+def block_summaries(log: DataFrame, *also_by: Column, axis: Axis = OFFSETS) -> DataFrame:
     """The offset range, number of `records` and earliest arrival of each block of offsets."""
     return cut_lineage(
-        log.groupBy(*PARTITION, *named(block=BLOCK_OF_OFFSET), *also_by).agg(
+        log.groupBy(*axis.keys, *named(block=axis.block), *also_by).agg(
             *named(**RANGE_MEASURES, appended_at="min(appended_at)")
         )
     )
 
 
-def with_pending(starts: DataFrame, log: DataFrame, blocks: DataFrame) -> DataFrame:
+def with_pending(starts: DataFrame, log: DataFrame, blocks: DataFrame, axis: Axis = OFFSETS) -> DataFrame:
     """Add to each partition and `start_offset` the records `pending` from there on, and the `oldest`.
 
     A start is sorted in among the records of its own block, then among the summaries of the `blocks`
     after it. Each step is one running sum, however many starts a partition has.
     """
-    block_keys = [*PARTITION, "block"]
+    block_keys = [*axis.keys, "block"]
     markers = cut_lineage(
-        starts.selectExpr(*PARTITION, "start_offset AS record_offset", "struct(*) AS start").selectExpr(
-            "*", f"{BLOCK_OF_OFFSET} AS block", "0L AS pending", "cast(NULL AS timestamp) AS oldest"
+        starts.selectExpr(*axis.keys, "start_offset AS record_offset", "struct(*) AS start").selectExpr(
+            "*", f"{axis.block} AS block", "0L AS pending", "cast(NULL AS timestamp) AS oldest"
         )
     )
-    records = log.selectExpr(*POSITION, f"{BLOCK_OF_OFFSET} AS block", "1L AS records", "appended_at")
+    records = log.selectExpr(*axis.keys, "record_offset", f"{axis.block} AS block", "1L AS records", "appended_at")
     # A marker has null `records`. It counts a record at its own offset, but not its block's summary.
     markers = _add_preceding(
         markers,
@@ -65,7 +82,7 @@ def with_pending(starts: DataFrame, log: DataFrame, blocks: DataFrame) -> DataFr
     markers = _add_preceding(
         markers,
         blocks,
-        Window.partitionBy(*PARTITION).orderBy(F.desc("block"), F.asc_nulls_first("records")),
+        Window.partitionBy(*axis.keys).orderBy(F.desc("block"), F.asc_nulls_first("records")),
     )
     return markers.select("start.*", "pending", "oldest")
 

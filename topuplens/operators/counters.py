@@ -106,6 +106,11 @@ def apply_writes(writes: DataFrame) -> DataFrame:
     )
 
 
+def drop_expired(counters: DataFrame) -> DataFrame:
+    """Drop the counters that had expired when another one was written. No later write can add to them."""
+    return counters.where(is_live_at(counters.agg(F.max("written_at")).scalar()))
+
+
 def merge_increments(store: DataFrame, increments: DataFrame, written_at: Column) -> DataFrame:
     """The store after one write of the increments, without the counters expired by then."""
     return (

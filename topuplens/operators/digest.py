@@ -72,7 +72,7 @@ def digest_of(records: DataFrame) -> Iterator[LogDigest]:
         ).first()
         yield LogDigest(
             groups.where(IS_KPI).selectExpr(*KPI_COLUMNS),
-            groups.where(IS_RANGE).selectExpr(*PARTITION, *RANGE_MEASURES),
+            groups.where(IS_RANGE).selectExpr(*PARTITION, *RANGE_MEASURES, "ifnull(total, 0) AS orders"),
             groups.where(IS_REJECT).select("reject.*"),
             *(count or 0 for count in counts),
         )

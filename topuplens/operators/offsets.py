@@ -1,17 +1,25 @@
 """Consumer offsets: what was read, where reading goes on, and where batches did not adjoin."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+from datetime import datetime
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from topuplens.functions.expressions import named
 from topuplens.functions.times import HOUR, time_block
-from topuplens.operators.joins import join_hint, measured_bytes
+from topuplens.operators.joins import join_hint
 from topuplens.operators.running import rows_breaking_with_previous
 from topuplens.sources.tables import PARTITION
 
 OFFSET_KEY = (*PARTITION, "group_id")
 # Below every real offset; Spark's Kafka source takes it to mean the earliest retained one.
 EARLIEST_OFFSET = -2
+POSITIONS_SCHEMA = "topic string, partition_id bigint, until_offset bigint"
+# A scan gets at most so many lower bounds; partitions with similar offsets share one.
+MOST_SCAN_BOUNDS = 16
 
 # until_offset is where reading goes on. Offsets have holes, so the records are counted as well.
 RANGE_MEASURES = {
@@ -31,18 +39,17 @@ def ranges_of(records: DataFrame) -> DataFrame:
 
 def fold_ledger(entries: DataFrame) -> DataFrame:
     """Combine the ledger entries of several batches, in whatever order those were read."""
+    counts = {name: f"sum({name})" for name in ("records", "orders") if name in entries.columns}
     return entries.groupBy(*OFFSET_KEY).agg(
-        *named(
-            first_offset="min(first_offset)",
-            until_offset="max(until_offset)",
-            records="sum(records)",
-        )
+        *named(first_offset="min(first_offset)", until_offset="max(until_offset)", **counts)
     )
 
 
 def as_ledger(stored: DataFrame) -> DataFrame:
     """Rows of an offset table as ledger entries, which know of no record read so far."""
-    return stored.selectExpr(*OFFSET_KEY, "bigint(NULL) AS first_offset", "until_offset", "0L AS records")
+    return stored.selectExpr(
+        *OFFSET_KEY, "bigint(NULL) AS first_offset", "until_offset", "0L AS records", "0L AS orders"
+    )
 
 
 def positions_of(stored: DataFrame, group_id: str) -> DataFrame:
@@ -50,17 +57,35 @@ def positions_of(stored: DataFrame, group_id: str) -> DataFrame:
     return stored.where(F.col("group_id") == group_id).select(*PARTITION, "until_offset")
 
 
+def positions_at(log: DataFrame, moment: datetime) -> DataFrame:
+    """Where to read from to miss nothing that arrived at or after a moment; no row if nothing did."""
+    since = log.where(F.col("appended_at") >= F.lit(moment))
+    return since.groupBy(*PARTITION).agg(*named(until_offset="min(record_offset)"))
+
+
+def may_lie_from(positions: Sequence[Row]) -> Column:
+    """True for all records from these positions on, and few others. A scan skips files by it."""
+    in_order = sorted(positions, key=lambda position: position.until_offset)
+    condition = F.lit(False)
+    for group in batched(in_order, math.ceil(len(in_order) / MOST_SCAN_BOUNDS) or 1):
+        topics, partitions = (F.col(name).isin(sorted({row[name] for row in group})) for name in PARTITION)
+        condition |= topics & partitions & (F.col("record_offset") >= group[0].until_offset)
+    return condition
+
+
 def unread_records(log: DataFrame, positions: DataFrame) -> DataFrame:
     """The records that a consumer starting from these positions reads; the log may be a stream.
 
     In a topic with positions it reads just the partitions listed; any other topic it reads whole.
+    The positions, one per partition as in a stream's checkpoint, become literal bounds of the scan.
     """
-    assigned_topics = positions.selectExpr("topic", "true AS is_assigned").distinct()
-    hint = join_hint(measured_bytes(positions))
+    starts = positions.collect()
+    is_whole_topic = ~F.col("topic").isin(sorted({start.topic for start in starts}))
+    hint = join_hint(sum(len(start.topic.encode()) + 16 * len(start) for start in starts))
     return (
-        log.join(positions.hint(hint), list(PARTITION), "left")
-        .join(assigned_topics.hint(hint), "topic", "left")
-        .where("is_assigned IS NULL OR record_offset >= until_offset")
+        log.where(is_whole_topic | may_lie_from(starts))
+        .join(positions.hint(hint), list(PARTITION), "left")
+        .where(is_whole_topic | F.expr("record_offset >= until_offset"))
         .select(*log.columns)
     )
 

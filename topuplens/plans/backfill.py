@@ -1,73 +1,102 @@
 """Jobs that rebuild or refresh published KPI tables from the retained log."""
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topuplens.functions.expressions import named
 from topuplens.operators.digest import digest_input, digest_of
-from topuplens.operators.kpis import MEASURE_SCHEMA, roll_up, sums_by
+from topuplens.operators.kpis import MEASURE_SCHEMA, PARTIAL_SUM_SCHEMA, add_partial_sums, partial_sums_by
 from topuplens.operators.orders import classify, orders_of
+from topuplens.sinks.by_day import DAY_FOLDER, Days, TableByDay
+from topuplens.sinks.loads import Loads
 from topuplens.sinks.records import QuarantineTable
 from topuplens.sinks.versioned import VersionedTable
-from topuplens.sources.inputs import load_label, read_log_to_parse
+from topuplens.sources.inputs import read_log_to_parse
 from topuplens.sources.tables import read_log, spread_for_parsing
 from topuplens.threads import side_by_side
 from topuplens.workspace import output_folder
 
+logger = logging.getLogger(__name__)
+
 FIRST_PUBLICATION = datetime(2024, 3, 1, tzinfo=UTC)
 
-KPI_TABLE_SCHEMA = f"""grain string, day string, hour string, minutes string, p_code string,
-    {MEASURE_SCHEMA}, day_folder string"""
-KPI_FOLDERS = ("grain", "day_folder")
-# A failed order's day can be any eight characters. Those that look like no date share one folder.
-DAY_FOLDER = "if(day RLIKE '20[0-9][0-9][01][0-9][0-3][0-9]', day, 'other') AS day_folder"
+KPI_TABLE_SCHEMA = f"grain string, day string, hour string, minutes string, p_code string, {MEASURE_SCHEMA}"
+SHRUNK_DAYS_SCHEMA = "day string, stored_total bigint, total bigint"
 
 
-class KpiTable(VersionedTable):
-    """The KPIs of all grains, in folders by grain and day. A filter on either skips the others."""
+class KpiTable(TableByDay):
+    """The KPIs of all grains, in folders by grain and day."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, KPI_TABLE_SCHEMA, slice_by=["day"], partition_by=KPI_FOLDERS)
+        super().__init__(spark, path, KPI_TABLE_SCHEMA, outer_folders=["grain"])
 
     def replace_days(self, kpis: DataFrame) -> None:
         """Replace the days that these KPIs have rows for, and keep all other days."""
         # The files are many and small; a stated number of tasks keeps Spark from using just one.
         tasks = kpis.sparkSession.sparkContext.defaultParallelism
-        self.append(kpis.selectExpr("*", DAY_FOLDER).repartition(tasks, *KPI_FOLDERS))
+        self.append(kpis.selectExpr("*", DAY_FOLDER).repartition(tasks, *self.folders))
+
+    def days_shrunk_by(self, kpis: DataFrame) -> DataFrame:
+        """The days for which these KPIs have fewer orders than the table."""
+        stored = self.read(where="grain = 'day'").selectExpr("day", "total AS stored_total")
+        return stored.join(kpis.where("grain = 'day'"), "day").where("total < stored_total")
 
 
 def kpi_backfill_all_grains(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_day: str | None = None,
+    last_day: str | None = None,
+    arrived_from: datetime | None = None,
+    arrived_before: datetime | None = None,
 ) -> DataFrame:
     """Recompute the four measures by day, hour, province code and minute in one pass over the log.
 
     They are stored in `output`/kpis by grain and day, the bad records in `output`/quarantine. A run
-    replaces the days that its log has orders for, and keeps all other days.
+    replaces the days from `first_day` to `last_day` that its log has orders for, and keeps all others.
+    Records outside the bounds on arrival are not even read.
+
+    A log that has lost its beginning still holds a few late orders of the days before, so give such a
+    run a `first_day`. The days that a run shrinks are listed in `output`/shrunk_days.
     """
     output = output_folder(spark, "backfill", output)
-    kpis = KpiTable(spark, f"{output}/kpis")
-    with digest_of(digest_input(classify(read_log_to_parse(spark, data_dir)))) as digest:
+    table = KpiTable(spark, f"{output}/kpis")
+    log = read_log_to_parse(spark, data_dir, arrived_from, arrived_before)
+    with digest_of(digest_input(classify(log))) as digest:
+        kpis = digest.kpis.where(Days(first_day, last_day).include())
+        if table.version:
+            report = VersionedTable(spark, f"{output}/shrunk_days", SHRUNK_DAYS_SCHEMA)
+            report.replace(table.days_shrunk_by(kpis))
+            if count := report.read().count():
+                logger.warning("%d days get fewer orders than version %d had, see %s", count, table.version, report.path)
         side_by_side(
             spark,
-            lambda: kpis.replace_days(digest.kpis),
+            lambda: table.replace_days(kpis),
             lambda: QuarantineTable(spark, f"{output}/quarantine").add(digest.rejects),
         )
-    return kpis.read().drop("day_folder")
+    return table.read_days()
 
 
 class DailyKpiTable(VersionedTable):
-    """Daily sums that grow by loads of log records. A load writes only the days that it touches."""
+    """Daily sums that grow by loads of log records; those of the first load are kept apart."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"day string, {MEASURE_SCHEMA}"
-        super().__init__(spark, path, schema, fold=lambda sums: roll_up(sums, "day"))
+        schema = f"day string, is_published boolean, {PARTIAL_SUM_SCHEMA}"
+        super().__init__(spark, path, schema, fold=lambda sums: add_partial_sums(sums, "day", "is_published"))
+        self._loads = Loads(spark, self)
+
+    def add_load(self, log: DataFrame) -> None:
+        """Add the orders that no earlier load had. Only the days that they touch are written."""
+
+        def commit(records: DataFrame, label: str) -> None:
+            sums = partial_sums_by(orders_of(spread_for_parsing(records)), "day")
+            self.append(sums.withColumn("is_published", F.lit(not self.version)), label)
 
-    def add_load(self, records: DataFrame) -> DataFrame:
-        """Add the records' orders, unless this load was added before; the table as it then stood."""
-        label = load_label(records)
-        self.append(sums_by(orders_of(spread_for_parsing(records)), "day"), label)
-        return self.read(as_of=label)
+        self._loads.add(log, commit)
 
 
 def late_day_restatement(
@@ -78,19 +107,28 @@ def late_day_restatement(
 ) -> DataFrame:
     """Publish the daily KPIs as known at `published_at`, merge in the rest, and show what changed.
 
-    Orders arrive days late, so a figure that has been reported may have to be restated.
+    Orders arrive days late, so a figure that has been reported may have to be restated. A later run
+    into the same `output` leaves the publication as it is, and merges in the records that are new.
     """
     log = read_log(spark, data_dir)
-    was_known = F.col("appended_at") < F.lit(published_at)
     table = DailyKpiTable(spark, output_folder(spark, "daily_kpis", output))
-    published = table.add_load(log.where(was_known)).selectExpr(
-        "day", "total AS published_total", "succ AS published_succ", "total_money AS published_money"
-    )
-    merged = table.add_load(log.where(~was_known))
-    return merged.join(published, "day", "left").selectExpr(
-        *published.columns,
-        *("total", "succ", "total_money"),
-        """CASE WHEN published_total IS NULL THEN 'new'
-                WHEN total > published_total THEN 'restated'
-                ELSE 'kept' END AS merge_action""",
+    if not table.version:
+        table.add_load(log.where(F.col("appended_at") < F.lit(published_at)))
+    table.add_load(log)
+    return (
+        table.read()
+        .groupBy("day")
+        .agg(
+            *named(
+                published_total="sum(total) FILTER (WHERE is_published)",
+                published_succ="sum(succ) FILTER (WHERE is_published)",
+                published_money="sum(total_money) FILTER (WHERE is_published)",
+                total="sum(total)",
+                succ="sum(succ)",
+                total_money="sum(total_money)",
+                merge_action="""CASE WHEN every(is_published) THEN 'kept'
+                                     WHEN any(is_published) THEN 'restated'
+                                     ELSE 'new' END""",
+            )
+        )
     )

@@ -1,13 +1,13 @@
 """Jobs that maintain, restore and check the store of running counters."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topuplens.operators import counters, journal
 from topuplens.operators.joins import broadcast_if_small
 from topuplens.operators.kpis import all_grains
+from topuplens.sinks.loads import Loads
 from topuplens.sinks.versioned import VersionedTable
-from topuplens.sources.inputs import load_label, read_dictionary, read_orders
+from topuplens.sources.inputs import orders_among, read_dictionary
 from topuplens.sources.tables import SCHEMAS, read_log, read_table
 from topuplens.workspace import cut_lineage, output_folder
 
@@ -15,17 +15,20 @@ from topuplens.workspace import cut_lineage, output_folder
 def counter_store_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the whole log to the stored counters as one write, at the time of its last record.
 
-    The first run starts from the dump, a later one from the newest version in `output`. A log that
-    was merged before changes nothing.
+    The first run starts from the dump. A later one starts from the newest version in `output`, and
+    adds only the records that no earlier run had.
     """
-    log = read_log(spark, data_dir)
     schema = f"{SCHEMAS['counter_store']}, merge_action string"
     table = VersionedTable(spark, output_folder(spark, "counter_store", output), schema)
-    store = table.read() if table.version else read_table(spark, data_dir, "counter_store")
-    kpis = all_grains(read_orders(spark, data_dir))
-    increments = counters.increments_of(kpis, broadcast_if_small(read_dictionary(spark, data_dir)))
-    written_at = log.agg(F.max("appended_at")).scalar()
-    table.replace(counters.merge_increments(store, increments, written_at), load_label(log))
+    loads = Loads(spark, table)
+
+    def merge(records: DataFrame, label: str) -> None:
+        store = table.read() if table.version else read_table(spark, data_dir, "counter_store")
+        dictionary = broadcast_if_small(read_dictionary(spark, data_dir))
+        increments = counters.increments_of(all_grains(orders_among(records)), dictionary)
+        table.replace(counters.merge_increments(store, increments, loads.last_arrival()), label)
+
+    loads.add(read_log(spark, data_dir), merge)
     return table.read()
 
 

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from topuplens.operators.breakdowns import PERIODS_OF_DAY
 from topuplens.operators.latency import exact_percentiles, slowest_requests
 from topuplens.operators.orders import successes
-from topuplens.operators.sketches import quantiles_from_summaries, time_summaries
+from topuplens.operators.sketches import SUMMARY_SCHEMA, merge_summaries, quantiles_from_summaries, time_summaries
+from topuplens.sinks.loads import Loads
 from topuplens.sinks.versioned import VersionedTable
-from topuplens.sources.inputs import read_orders
+from topuplens.sources.inputs import orders_among, read_orders, read_records
 from topuplens.workspace import output_folder
 
 
@@ -26,10 +27,13 @@ def approx_processing_time_quantiles(
 ) -> DataFrame:
     """Store a small summary of each day's processing times; answer days, months and all from those.
 
-    The summaries outlive the log: a run replaces the days that it covers and keeps the others.
+    The summaries outlive the log: a run merges into them the records that no earlier run had.
     """
-    summaries = time_summaries(successes(read_orders(spark, data_dir)))
     path = output_folder(spark, "time_summaries", output)
-    table = VersionedTable(spark, path, summaries.schema, key=["day"])
-    table.append(summaries)
+    table = VersionedTable(spark, path, SUMMARY_SCHEMA, fold=lambda summaries: merge_summaries(summaries, "day"))
+
+    def add(records: DataFrame, label: str) -> None:
+        table.append(time_summaries(successes(orders_among(records))), label)
+
+    Loads(spark, table).add(read_records(spark, data_dir), add)
     return quantiles_from_summaries(table.read().selectExpr("*", PERIODS_OF_DAY), "period")

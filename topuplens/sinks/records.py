@@ -1,18 +1,35 @@
-"""The two tables into which the log's records are sorted."""
+"""The tables that several jobs share: orders, bad records and running counters."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topuplens.operators import counters
 from topuplens.operators.orders import ORDER_SCHEMA, REJECT_SCHEMA
+from topuplens.sinks.by_day import ALL_DAYS, DAY_FOLDER, Days, TableByDay
 from topuplens.sinks.versioned import VersionedTable
 from topuplens.sources.tables import POSITION
 
 
-class OrderTable(VersionedTable):
+class OrderTable(TableByDay):
     """Stored orders. Every operator that takes orders also takes these, and then parses nothing."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, ORDER_SCHEMA)
 
+    def store(self, orders: DataFrame, days: Days = ALL_DAYS) -> None:
+        """Make these orders the whole table or, given days, replace only those of them that have orders."""
+        rows = orders.where(days.include()).selectExpr("*", DAY_FOLDER).hint("rebalance", *self.folders)
+        if days == ALL_DAYS:
+            self.replace(rows)
+        else:
+            self.append(rows)
+
+
+class CounterTable(VersionedTable):
+    """Running counters. Expired minute keys leave the table when its commits are merged."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, counters.WRITE_SCHEMA, fold=counters.apply_writes, prune=counters.drop_expired)
+
 
 class QuarantineTable(VersionedTable):
     """Bad records by position, so that adding one again makes no second copy."""

@@ -2,36 +2,28 @@
 
 Every write goes to a folder of its own and counts from the moment Spark puts `_SUCCESS` there.
 Nothing is overwritten or deleted, so a reader keeps the version it opened and a write that broke
-off is never seen. A table has one writer at a time.
+off is never seen. A table has one writer at a time; only `compact` may run beside it.
 """
 
-import re
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby, takewhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topuplens import filesystem
 from topuplens.functions.expressions import same_keys
+from topuplens.sinks.commit_folders import CommitFolders, Part
 
-# Every 16 commits are merged into one folder, every 16 of those again, and so on. A reader opens
-# few folders however long a stream has run, and a row is rewritten once per level.
+# Every 16 commits are merged into one folder, every 16 of those again, and so on, as long as that
+# is quick. Larger merges are left to `compact`, so that no batch waits for its history.
 MERGE_FACTOR = 16
+MOST_BYTES_MERGED_BY_A_COMMIT = 64 * 1024 * 1024
 
-FOLDER_PATTERN = re.compile(r"commit=(\d+)-(\d+)-([\w.-]*)-[0-9a-f]{8}", re.ASCII)
-
-
-@dataclass(frozen=True)
-class _Part:
-    """A finished folder that stands for the commits `first` to `last`."""
-
-    last: int
-    first: int
-    label: str
-    folder: str
+Step = Callable[[DataFrame], DataFrame]
 
 
 class VersionedTable:
@@ -42,7 +34,8 @@ class VersionedTable:
     the rows of several commits are combined by that function, such as a sum per day; it must not
     care whether some of them were combined before. Otherwise rows just accumulate.
 
-    Merged commits are laid out by `cluster_by`, so that a filter on those columns skips most files.
+    Merged commits lose the rows that `prune` drops, and are laid out by `cluster_by`, so that a filter
+    on those columns skips most files.
 
     An instance knows the commits that existed when it was made, and its own.
     """
@@ -55,7 +48,8 @@ class VersionedTable:
         *,
         key: Sequence[str] = (),
         slice_by: Sequence[str] = (),
-        fold: Callable[[DataFrame], DataFrame] | None = None,
+        fold: Step | None = None,
+        prune: Step | None = None,
         partition_by: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
     ):
@@ -66,83 +60,74 @@ class VersionedTable:
         self._key = key
         self._slice_by = slice_by
         self._fold = fold
+        self._prune = prune
         self._partition_by = partition_by
         self._cluster_by = cluster_by
-        self._widest_ending_at: dict[int, _Part] = {}
-        self._labelled: dict[str, _Part] = {}
-        self.version = 0
-        for part in self._finished_parts():
-            self._remember(part)
+        self._folders = CommitFolders(spark, path)
+
+    @property
+    def version(self) -> int:
+        return self._folders.version
 
-    def has(self, label: str) -> bool:
-        """Whether a commit was made under this label."""
-        return label in self._labelled
+    @property
+    def last_label(self) -> str:
+        """The label of the newest commit; empty if there is none."""
+        return self._folders.last_label()
 
-    def read(self, as_of: str | None = None) -> DataFrame:
-        """The newest version, or the one that the commit labelled `as_of` made."""
-        version = self.version if as_of is None else self._labelled[as_of].last
-        return self._combine(self._parts_of(version))
+    def has(self, label: str, ever: bool = False) -> bool:
+        """Whether one of the last few hundred commits has this label or, with `ever`, any commit."""
+        return self._folders.labelled(label, ever) is not None
+
+    def read(self, as_of: str | int | None = None, where: Column | str = "true") -> DataFrame:
+        """The newest version, or the one with the number or label `as_of`.
+
+        `where` is applied before the commits are combined, so it skips folders in all of them. It
+        must keep or drop whole keys and slices.
+        """
+        version = self._labelled(as_of).last if isinstance(as_of, str) else as_of
+        return self._combine(list(self._folders.live(self.version if version is None else version)), where)
 
     def added_by(self, label: str) -> DataFrame:
         """The rows of one commit."""
-        return self._combine([self._labelled[label]])
+        return self._combine([self._labelled(label)])
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        """Commit rows, already folded among themselves. A label that was used before is skipped."""
+        """Commit rows, already folded among themselves. A label that the table `has` is skipped."""
         if not self.has(label):
             self._merge_recent()
-            self._write(rows, self.version + 1, self.version + 1, label)
+            self._write(rows, self.version + 1, self.version + 1, label or unique_label())
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Commit rows as the table's whole content. A label that was used before is skipped."""
+        """Commit rows as the table's whole content. A label that the table `has` is skipped."""
         if not self.has(label):
-            self._write(rows, 1, self.version + 1, label)
+            self._write(rows, 1, self.version + 1, label or unique_label())
+
+    def compact(self) -> None:
+        """Merge all commits into one folder. This makes no new version, so a writer may go on meanwhile."""
+        self._merge(list(self._folders.live(self.version)))
 
     def superseded(self) -> list[str]:
         """Folders that the newest version does without, for the storage's retention to expire.
 
-        A label is remembered for as long as its folder exists, so the last commit is never listed.
+        A label is remembered only while its folder exists, so the last commit is never listed.
         """
-        needed = self._parts_of(self.version)
-        return [
-            f"{self.path}/{part.folder}"
-            for part in self._finished_parts()
-            if part not in needed and part.last < self.version
-        ]
+        needed = set(self._folders.live(self.version))
+        return [part.path for part in self._folders.all() if part not in needed and part.last < self.version]
 
-    def _finished_parts(self) -> list[_Part]:
-        folders = sorted(filesystem.folders_holding(self._spark, self.path, "_SUCCESS"))
-        names = filter(None, map(FOLDER_PATTERN.fullmatch, folders))
-        return [_Part(int(name[1]), int(name[2]), name[3], name[0]) for name in names]
-
-    def _remember(self, part: _Part) -> None:
-        known = self._widest_ending_at.get(part.last)
-        if known and known.first == part.first and known.label != part.label:
-            raise RuntimeError(f"{self.path} had two writers at once: {known.folder} and {part.folder}")
-        if known is None or part.first < known.first:
-            self._widest_ending_at[part.last] = part
-        if part.label:
-            self._labelled[part.label] = part
-        self.version = max(self.version, part.last)
-
-    def _parts_of(self, version: int) -> list[_Part]:
-        """The fewest folders that hold the commits 1 to `version`, newest first."""
-        parts = []
-        while version:
-            if version not in self._widest_ending_at:
-                raise FileNotFoundError(f"commit {version} of {self.path} is missing")
-            parts.append(self._widest_ending_at[version])
-            version = parts[-1].first - 1
-        return parts
-
-    def _combine(self, parts: list[_Part]) -> DataFrame:
+    def _labelled(self, label: str) -> Part:
+        if part := self._folders.labelled(label, ever=True):
+            return part
+        raise FileNotFoundError(f"{self.path} has no commit labelled {label!r}")
+
+    def _combine(self, parts: list[Part], where: Column | str = "true") -> DataFrame:
         if not parts:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        rows = (
-            self._spark.read.schema(StructType(list(self._schema)).add("commit", "string"))
-            .option("basePath", self.path)
-            .parquet(*(f"{self.path}/{part.folder}" for part in parts))
-        )
+        schema = StructType(list(self._schema)).add("commit", "string")
+        volumes = [
+            self._spark.read.schema(schema).option("basePath", volume).parquet(*(part.path for part in within))
+            for volume, within in groupby(parts, lambda part: part.volume)
+        ]
+        rows = reduce(DataFrame.unionByName, volumes).where(where)
         if len(parts) > 1 and self._key:
             newest = F.max("commit").over(Window.partitionBy(*self._key))
             rows = rows.withColumn("newest", newest).where("commit = newest")
@@ -155,25 +140,35 @@ class VersionedTable:
         return rows.selectExpr(*self.columns)
 
     def _merge_recent(self) -> None:
-        span = 1
-        while self.version and self.version % (span * MERGE_FACTOR) == 0:
-            span *= MERGE_FACTOR
-        recent = [part for part in self._parts_of(self.version) if part.first > self.version - span]
-        if len(recent) > 1:
-            rows = self._combine(recent)
+        if not self.version or self.version % MERGE_FACTOR:
+            return
+        self._folders.look_again()
+        span, quick = MERGE_FACTOR, []
+        while self.version % span == 0:
+            recent = list(takewhile(lambda part: part.first > self.version - span, self._folders.live(self.version)))
+            if sum(filesystem.size(self._spark, part.path) for part in recent) > MOST_BYTES_MERGED_BY_A_COMMIT:
+                break
+            span, quick = span * MERGE_FACTOR, recent
+        self._merge(quick)
+
+    def _merge(self, parts: list[Part]) -> None:
+        if len(parts) > 1:
+            rows = self._prune(self._combine(parts)) if self._prune else self._combine(parts)
             if self._cluster_by:
                 rows = rows.repartitionByRange(*self._cluster_by).sortWithinPartitions(*self._cluster_by)
             else:
                 rows = rows.hint("rebalance", *self._partition_by)
-            self._write(rows, recent[-1].first, self.version, label="")
+            self._write(rows, parts[-1].first, parts[0].last, label="")
 
     def _write(self, rows: DataFrame, first: int, last: int, label: str) -> None:
-        folder = f"commit={last:012d}-{first:012d}-{label}-{uuid.uuid4().hex[:8]}"
-        if not FOLDER_PATTERN.fullmatch(folder):
-            raise ValueError(f"a label may hold letters, digits, '_', '.' and '-', not {label!r}")
+        part = self._folders.new_part(first, last, label)
         (
             rows.selectExpr(*self.columns)
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/{folder}", partitionBy=list(self._partition_by) or None)
+            .parquet(part.path, partitionBy=list(self._partition_by) or None)
         )
-        self._remember(_Part(last, first, label, folder))
+        self._folders.add(part)
+
+
+def unique_label() -> str:
+    return f"write.{uuid.uuid4().hex[:16]}"

@@ -1,41 +1,50 @@
 """The inputs that most jobs start from."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topuplens import filesystem
 from topuplens.operators.orders import orders_of
 from topuplens.operators.provinces import dictionary_of
 from topuplens.sinks.records import OrderTable
-from topuplens.sources.tables import POSITION, read_log, read_table, spread_for_parsing, table_path
+from topuplens.sources.tables import read_log, read_table, spread_for_parsing, table_path
 
 STORED_ORDERS = "recharge_orders"
 
 
-def read_log_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_for_parsing(read_log(spark, data_dir))
+def read_log_to_parse(
+    spark: SparkSession, data_dir: str, arrived_from: datetime | None = None, arrived_before: datetime | None = None
+) -> DataFrame:
+    """The log, or the part that arrived within the bounds; the scan skips the files outside them."""
+    log = read_log(spark, data_dir)
+    if arrived_from:
+        log = log.where(F.col("appended_at") >= F.lit(arrived_from))
+    if arrived_before:
+        log = log.where(F.col("appended_at") < F.lit(arrived_before))
+    return spread_for_parsing(log)
 
 
-def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders of the folder's log or, in a folder without a log, those stored in it.
+def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's log or, in a folder without a log, the orders stored in it.
 
     A log always comes first, as stored orders may be behind it.
     """
     stored, log = f"{data_dir}/{STORED_ORDERS}", table_path(data_dir, "recharge_log")
     if filesystem.exists(spark, stored) and not filesystem.exists(spark, log):
-        return OrderTable(spark, stored).read()
-    return orders_of(read_log_to_parse(spark, data_dir))
+        return OrderTable(spark, stored).read_days()
+    return read_log(spark, data_dir)
 
 
-def read_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dictionary_of(read_table(spark, data_dir, "province_lines"))
+def orders_among(records: DataFrame) -> DataFrame:
+    """The orders among rows of `read_records`."""
+    return orders_of(spread_for_parsing(records)) if "payload" in records.columns else records
 
 
-def load_label(records: DataFrame) -> str:
-    """A name for a load that depends only on which records it holds, not on their order or files.
+def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders_among(read_records(spark, data_dir))
 
-    A table that adds loads up uses it to recognise one that it has already taken.
-    """
-    count, checksum = records.selectExpr(
-        "count(*)", f"hex(ifnull(bit_xor(xxhash64({', '.join(POSITION)})), 0))"
-    ).first()
-    return f"load.{count}.{checksum}"
+
+def read_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dictionary_of(read_table(spark, data_dir, "province_lines"))
