@@ -10,7 +10,10 @@ from tests.builders import NOON
 
 
 class FakeBroker(DataSource):
-    """The server list names a file that holds, for each topic, a list of payloads per partition."""
+    """The server list names a file that holds, for each topic, a list of payloads per partition.
+
+    All messages are years old, so a reader that starts from a recent time gets none.
+    """
 
     def schema(self) -> str:
         return "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
@@ -30,8 +33,10 @@ class _StreamReader(SimpleDataSourceStreamReader):
     def initialOffset(self) -> dict:
         if "assign" in self._options:
             return json.loads(self._options["startingOffsets"])
+        is_too_late = int(self._options.get("startingTimestamp", 0)) > 1000 * NOON.timestamp()
+        from_end = is_too_late or self._options.get("startingOffsets") == "latest"
         return {
-            topic: {str(partition): 0 for partition in range(len(self._topics[topic]))}
+            topic: {str(partition): len(held) if from_end else 0 for partition, held in enumerate(self._topics[topic])}
             for topic in self._options["subscribe"].split(",")
         }
 

@@ -17,6 +17,10 @@ class FakeStore:
         """Hashes and plain values by key, and the seconds that keys live under 'lives'."""
         return json.loads(self._path.read_text()) if self._path.exists() else {"lives": {}}
 
+    def wait_for_years(self) -> None:
+        content = self.content()
+        self._path.write_text(json.dumps({key: content[key] for key in content.keys() - content["lives"].keys()}))
+
     def pipeline(self) -> Self:
         return self
 
@@ -43,10 +47,14 @@ class FakeStore:
         fields[field] = fields.get(field, 0) + amount
 
     def expire(self, key: str, seconds: int) -> None:
+        if not self._changed:
+            self.watch()
+            self.multi()
         self._changed["lives"][key] = seconds
 
-    def set(self, key: str, value: int, ex: int) -> None:
+    def set(self, key: str, value: int) -> None:
         self._changed[key] = value
+        self._changed["lives"].pop(key, None)
 
     def execute(self) -> None:
         self._path.write_text(json.dumps(self._changed))

@@ -75,6 +75,16 @@ def test_the_monitor_runs_as_configured(spark, config):
     assert_rows(counters.where("counter_key LIKE 'B-%'"), [("B-20240301", "North", 2)])
 
 
+def test_a_monitor_is_repositioned_and_compacted(spark, config):
+    main(["monitor", str(config), "--catch-up"])
+    main(["reposition", str(config), "log:0:2"])
+    main(["monitor", str(config), "--catch-up"])
+    main(["compact", str(config)])
+    counters = Deployment.from_file(str(config)).monitor(spark).result()
+    assert_rows(counters.where("counter_key LIKE 'B-%'"), [("B-20240301", "North", 3)])
+    assert len(counters.inputFiles()) == 1
+
+
 def test_the_stop_file_ends_the_monitor(spark, data_dir, config):
     Path(data_dir, "STOP").touch()
     main(["monitor", str(config)])

@@ -12,6 +12,7 @@ from tests.fake_broker import FakeBroker
 from tests.fake_services import FakeConnection, FakeStore
 from topuplens.sinks.key_value import KeyValueStore
 from topuplens.sinks.offset_database import OffsetDatabase
+from topuplens.sinks.versioned import VersionedTable
 from topuplens.sources.streams import BrokerLog, as_log_records
 from topuplens.sources.tables import table_path
 from topuplens.streaming.live import LiveMonitor, recharge_monitor_live_services
@@ -44,10 +45,34 @@ def test_a_stop_between_store_and_database_counts_nothing_twice(spark, tmp_path,
     assert store["A-20240301"] == {"total": 3, "succ": 3, "money": 22, "ttime": 3000, "t-12": 3, "s-12": 3}
     assert store["B-20240301"] == {"North": 3}
     assert store["C-202403011200"] == {"succ": 3, "money": 22}
-    assert store["lives"] == {"C-202403011200": 86_400}
+    assert store["lives"] == {key: 86_400 for key in store if key == "C-202403011200" or key.startswith("sent:")}
     assert offsets == {("log", 0, "kpi-monitor"): 4, ("log", 0, "billing"): 0}
 
 
+def test_a_batch_replayed_after_years_is_not_sent_twice(spark, tmp_path, output, monkeypatch):
+    data_dir = write_tables(tmp_path, recharge_log=records([notification()]), province_lines=PROVINCE_LINES)
+    connect_store = partial(FakeStore, str(tmp_path / "store.json"))
+    run = partial(recharge_monitor_live_services, spark, data_dir, output, None, KeyValueStore(connect_store))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(LiveMonitor, "store_offsets", lambda *_: 1 / 0)
+        run()
+    connect_store().wait_for_years()
+    run()
+    assert connect_store().content()["B-20240301"] == {"North": 1}
+
+
+def test_partitions_are_reported_however_long_they_have_been_quiet(spark, tmp_path, output):
+    spark.dataSource.register(FakeBroker)
+    topics = tmp_path / "topics.json"
+    topics.write_text(json.dumps({"log": [[notification()], [notification()], []]}))
+    broker = BrokerLog(str(topics), ["log"], 1, connector="FakeBroker")
+    settings = MonitorSettings(broker, table_path(write_tables(tmp_path), "province_lines"), output)
+    database = OffsetDatabase(partial(FakeConnection, {("log", 0, "kpi-monitor"): 1}), "offsets")
+    LiveMonitor(spark, settings, database=database).starting_positions()
+    unread = VersionedTable(spark, f"{output}/unread_partitions", "topic string, partition_id bigint")
+    assert_rows(unread.read(), [("log", 1), ("log", 2)])
+
+
 def test_the_monitor_resumes_one_topic_and_starts_another_at_the_limited_rate(spark, tmp_path, output):
     spark.dataSource.register(FakeBroker)
     topics = tmp_path / "topics.json"

@@ -26,7 +26,7 @@ from topuplens.operators.offsets import OFFSET_KEY
 from topuplens.sinks.versioned import VersionedTable
 from topuplens.sources.streams import FileLog
 from topuplens.sources.tables import SCHEMAS, table_path
-from topuplens.streaming.monitor import Monitor, MonitorSettings, recharge_monitor_resume
+from topuplens.streaming.monitor import Monitor, MonitorSettings, recharge_monitor_resume, stream_dictionary_refresh
 from topuplens.streaming.recovery import StoppingMonitor
 
 TOTAL = ("A-20240301", "total")
@@ -180,6 +180,21 @@ def test_an_edited_dictionary_is_used_only_on_request(spark, data_dir, settings,
     assert_rows(monitor.result().where("counter_key LIKE 'B-%'").drop("counter_key"), expected)
 
 
+def test_the_refresh_job_takes_up_an_edit_between_two_batches_of_one_run(spark, data_dir, settings, monkeypatch):
+    store_offsets = Monitor.store_offsets
+
+    def store_and_edit(*arguments) -> None:
+        store_offsets(*arguments)
+        Path(settings.dictionary).write_text("100\tNord\n")
+
+    monkeypatch.setattr(Monitor, "store_offsets", store_and_edit)
+    monkeypatch.setattr("topuplens.sources.streams.FILE_BYTES_PER_CORE_AND_BATCH", 1)
+    for offset in (0, 1):
+        deliver(data_dir, [record(offset, notification())])
+    counters = stream_dictionary_refresh(spark, data_dir, dictionary=settings.dictionary)
+    assert_rows(counters, [("B-20240301", "North", 1), ("B-20240301", "Nord", 1)])
+
+
 def test_shutdown_finishes_the_batch_in_progress_and_begins_no_other(spark, data_dir, settings):
     is_storing = threading.Event()
 

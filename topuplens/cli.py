@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, deploy the monitor, or find old table versions."""
+"""The command line: list the jobs, run one, deploy and steer the monitor, or tidy up its tables."""
 
 import argparse
 import inspect
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from topuplens import filesystem
 from topuplens.catalog import all_jobs
 from topuplens.config import Deployment
+from topuplens.operators.offsets import POSITIONS_SCHEMA
 from topuplens.session import build_session
 from topuplens.sinks.versioned import VersionedTable
 
@@ -24,7 +25,12 @@ def instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-OPTION_TYPES = {int: int, float: float, str: str, str | None: str, datetime: instant}
+def position(text: str) -> tuple[str, int, int]:
+    topic, partition, offset = text.rsplit(":", 2)
+    return topic, int(partition), int(offset)
+
+
+OPTION_TYPES = {int: int, float: float, str: str, str | None: str, datetime: instant, datetime | None: instant}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -49,6 +55,15 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("--catch-up", action="store_true", help="stop at the log's present end")
     monitor.set_defaults(command=_monitor)
 
+    reposition = commands.add_parser("reposition", help="set where a stopped monitor goes on reading")
+    reposition.add_argument("config", help="the monitor's TOML file")
+    reposition.add_argument("positions", nargs="+", type=position, metavar="topic:partition:offset")
+    reposition.set_defaults(command=_reposition)
+
+    compact = commands.add_parser("compact", help="merge the commits of a monitor's tables, even while it runs")
+    compact.add_argument("config", help="the monitor's TOML file")
+    compact.set_defaults(command=_compact)
+
     superseded = commands.add_parser("superseded", help="name the folders that tables no longer need")
     superseded.add_argument("tables", nargs="+", help="folders that hold commit=... folders")
     superseded.set_defaults(command=_superseded)
@@ -89,6 +104,17 @@ def _run(options: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _reposition(options: argparse.Namespace) -> None:
+    spark = build_session("reposition")
+    positions = {position[:2]: position for position in options.positions}.values()
+    Deployment.from_file(options.config).monitor(spark).reposition(spark.createDataFrame(positions, POSITIONS_SCHEMA))
+
+
+def _compact(options: argparse.Namespace) -> None:
+    for table in Deployment.from_file(options.config).monitor(build_session("compact")).tables():
+        table.compact()
+
+
 def _superseded(options: argparse.Namespace) -> None:
     spark = build_session("superseded")
     for path in options.tables:

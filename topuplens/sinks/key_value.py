@@ -14,8 +14,8 @@ COMMAND_SCHEMA = """command string, counter_key string, counter_field string, am
     life_seconds int"""
 
 COMMANDS_PER_TRANSACTION = 500
-# How long the store remembers a batch, and so how long a stopped monitor may wait to replay it.
-RECEIPT_LIFE_SECONDS = 7 * DAY
+# How long a receipt outlives the commit of its batch, for the sake of a task that is still running.
+RECEIPT_AFTERLIFE_SECONDS = DAY
 
 
 def store_commands(increments: DataFrame) -> DataFrame:
@@ -34,6 +34,7 @@ class KeyValueStore:
 
     An increment is not safe to repeat, and Spark repeats both tasks and batches. So each is sent in
     one transaction with a receipt that holds the batch's number, and skipped if that is there.
+    Receipts do not expire until they are released, so a batch may be replayed after any pause.
     """
 
     connect: Callable[[], Any]
@@ -44,11 +45,24 @@ class KeyValueStore:
             lambda rows: self.send_rows(rows, stream_id, batch_number)
         )
 
+    def release(self, commands: DataFrame, stream_id: str) -> None:
+        """Let the receipts of commands expire, once their batch will never be sent again."""
+
+        def release_rows(rows: Iterable[Row]) -> None:
+            with self.connect() as client:
+                for chunk in batched(rows, COMMANDS_PER_TRANSACTION):
+                    with client.pipeline() as transaction:
+                        for row in chunk:
+                            transaction.expire(_receipt(stream_id, row), RECEIPT_AFTERLIFE_SECONDS)
+                        transaction.execute()
+
+        commands.coalesce(self.most_connections).foreachPartition(release_rows)
+
     def send_rows(self, rows: Iterable[Row], stream_id: str, batch_number: int) -> None:
         """Send one task's commands. If a twin of the task gets in between, this one fails."""
         with self.connect() as client:
             for chunk in batched(rows, COMMANDS_PER_TRANSACTION):
-                receipts = [f"sent:{stream_id}:{r.counter_key}:{r.counter_field}" for r in chunk]
+                receipts = [_receipt(stream_id, row) for row in chunk]
                 with client.pipeline() as transaction:
                     transaction.watch(*receipts)
                     sent = transaction.mget(receipts)
@@ -56,10 +70,14 @@ class KeyValueStore:
                     for row, receipt, last_sent in zip(chunk, receipts, sent, strict=True):
                         if last_sent is None or int(last_sent) < batch_number:
                             _queue(transaction, row)
-                            transaction.set(receipt, batch_number, ex=RECEIPT_LIFE_SECONDS)
+                            transaction.set(receipt, batch_number)
                     transaction.execute()
 
 
+def _receipt(stream_id: str, row: Row) -> str:
+    return f"sent:{stream_id}:{row.counter_key}:{row.counter_field}"
+
+
 def _queue(transaction: Any, row: Row) -> None:
     amount = int(row.amount) if row.command == "HINCRBY" else row.amount
     transaction.execute_command(row.command, row.counter_key, row.counter_field, amount)

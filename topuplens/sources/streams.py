@@ -2,7 +2,6 @@
 
 import json
 import math
-import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -12,17 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topuplens import filesystem
-from topuplens.functions.times import MINUTE
-from topuplens.operators.offsets import reader_settings, unread_records
+from topuplens.operators.joins import broadcast_if_small
+from topuplens.operators.offsets import EARLIEST_OFFSET, reader_settings, unread_records
 from topuplens.sources.tables import PARTITION, SCHEMAS, spread_for_parsing, table_path
+from topuplens.workspace import output_folder
 
 # The default intake limits. They make a backlog many batches, so a stop loses the work of only one.
 RECORDS_PER_PARTITION_SECOND = 5000
 FILE_BYTES_PER_CORE_AND_BATCH = 256 * 1024 * 1024
 
-# A broker's partition is in use if it got a record within this time.
-PARTITION_IN_USE_SECONDS = 10 * MINUTE
-
 
 class LogSource(Protocol):
     def stream(
@@ -31,7 +28,7 @@ class LogSource(Protocol):
         """The records from the earliest on, or from `positions` in the topics that it names."""
 
     def partitions(self, spark: SparkSession) -> DataFrame:
-        """The topic and partition_id of the partitions in use."""
+        """Every partition, however long it has been quiet, with the `first_offset` that reads it whole."""
 
 
 @dataclass(frozen=True)
@@ -59,7 +56,7 @@ class FileLog:
         return spread_for_parsing(log, scan=self.snapshot(spark)) if is_file and self.spread else log
 
     def partitions(self, spark: SparkSession) -> DataFrame:
-        return self.snapshot(spark).select(*PARTITION).distinct()
+        return self.snapshot(spark).groupBy(*PARTITION).agg(F.min("record_offset").alias("first_offset"))
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """The records that are there now, as a table."""
@@ -106,13 +103,21 @@ class BrokerLog:
         return as_log_records(reduce(DataFrame.unionByName, readers))
 
     def partitions(self, spark: SparkSession) -> DataFrame:
-        recent = self._options(
-            subscribe=",".join(self.topics),
-            startingTimestamp=str(int(time.time() - PARTITION_IN_USE_SECONDS) * 1000),
-            startingOffsetsByTimestampStrategy="latest",
+        """Asks the broker: a stream from the latest offsets reads nothing old, but reports them all."""
+        options = self._options(subscribe=",".join(self.topics), startingOffsets="latest")
+        probe = (
+            spark.readStream.format(self.connector)
+            .options(**options)
+            .load()
+            .writeStream.format("noop")
+            .option("checkpointLocation", output_folder(spark, "partition_probe"))
+            .trigger(availableNow=True)
+            .start()
         )
-        records = as_log_records(spark.read.format(self.connector).options(**recent).load())
-        return records.select(*PARTITION).distinct()
+        probe.awaitTermination()
+        ends = json.loads(probe.lastProgress.json)["sources"][0]["endOffset"]
+        rows = [(topic, int(partition), EARLIEST_OFFSET) for topic in ends for partition in ends[topic]]
+        return spark.createDataFrame(rows, "topic string, partition_id bigint, first_offset bigint")
 
     def reader_options(
         self, positions: DataFrame | None, batch_seconds: float
@@ -149,6 +154,28 @@ class BrokerLog:
         return {"kafka.bootstrap.servers": self.servers, **self.options, **reading}
 
 
+@dataclass(frozen=True)
+class BoundedLog:
+    """Some partitions of a source, each only below an offset, so that a job stops at a chosen place."""
+
+    source: LogSource
+    ends: DataFrame
+
+    @classmethod
+    def of(cls, source: LogSource, ends: DataFrame) -> "BoundedLog":
+        """`ends` has a row per partition; a null `until_offset` leaves that partition open."""
+        return cls(source, broadcast_if_small(ends.selectExpr(*PARTITION, "until_offset AS end_offset")))
+
+    def stream(
+        self, spark: SparkSession, positions: DataFrame | None = None, batch_seconds: float = 1
+    ) -> DataFrame:
+        log = self.source.stream(spark, positions, batch_seconds).join(self.ends, list(PARTITION))
+        return log.where("end_offset IS NULL OR record_offset < end_offset").drop("end_offset")
+
+    def partitions(self, spark: SparkSession) -> DataFrame:
+        return self.source.partitions(spark).join(self.ends, list(PARTITION), "left_semi")
+
+
 def as_log_records(messages: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source under the names and types of recharge_log."""
     return messages.selectExpr(

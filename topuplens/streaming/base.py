@@ -1,5 +1,6 @@
 """What the streaming jobs have in common: starting, catching up and replays."""
 
+import json
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
@@ -9,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from topuplens import filesystem
 from topuplens.sinks.versioned import VersionedTable
 from topuplens.sources.streams import LogSource
 
@@ -67,6 +69,13 @@ class StreamJob(ABC):
         """The offsets from which to read, or None for the earliest records."""
         return None
 
+    def batch_to_replay(self) -> Batch | None:
+        """The batch that a stopped job had begun, and that Spark has not noted as done."""
+        number = filesystem.highest_number_in(self.spark, f"{self.checkpoint}/offsets")
+        if number is None or filesystem.exists(self.spark, f"{self.checkpoint}/commits/{number}"):
+            return None
+        return Batch(json.loads(filesystem.read_text(self.spark, f"{self.checkpoint}/metadata"))["id"], number)
+
     def stream_settings(self) -> dict[str, str]:
         """Spark settings for this job's stream alone."""
         # State keeps the number of partitions that it began with, so Spark's fixed 200 would be for good.

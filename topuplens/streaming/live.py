@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from topuplens.functions.expressions import named
 from topuplens.operators.counters import COUNTER
+from topuplens.operators.offsets import positions_of
 from topuplens.sinks.key_value import COMMAND_SCHEMA, KeyValueStore, store_commands
 from topuplens.sinks.offset_database import OffsetDatabase
+from topuplens.sinks.versioned import VersionedTable
 from topuplens.sources.streams import BrokerLog
 from topuplens.sources.tables import read_table
 from topuplens.streaming.base import Batch
@@ -24,6 +26,9 @@ class LiveMonitor(Monitor):
 
     A batch's commands are committed to an outbox and sent from there, so a replay sends the very
     same ones, even if the dictionary has changed meanwhile. Either service may be left out.
+
+    Rows that were edited, added or deleted in the database while the monitor stood still decide its
+    next start. Only a database without any row of the group is taken to be new, and is filled.
     """
 
     def __init__(
@@ -37,21 +42,53 @@ class LiveMonitor(Monitor):
         self.key_value_store = key_value_store
         self.database = database
         self.outbox = self.open_table("outbox", COMMAND_SCHEMA, fold=_add_commands)
-        if database:
-            self.take_over(database.read(spark, settings.group_id))
+
+    def tables(self) -> list[VersionedTable]:
+        return [*super().tables(), self.outbox]
+
+    def reposition(self, positions: DataFrame, keep_others: bool = True) -> None:
+        """With a database, the edit is made there. Rows can only be dropped in the database itself."""
+        if not self.database:
+            super().reposition(positions, keep_others)
+        elif keep_others:
+            self._follow_database()
+            super().reposition(positions)
+            self._write_database()
+        else:
+            raise ValueError("delete the rows in the offset database instead")
+
+    def starting_positions(self) -> DataFrame | None:
+        if self.database:
+            self._follow_database()
+        return super().starting_positions()
 
     def store_counters(self, increments: DataFrame, batch: Batch) -> None:
         self.outbox.append(store_commands(increments), batch.label)
         commands = self.outbox.added_by(batch.label)
         super().store_counters(commands, batch)
-        if self.key_value_store:
+        if self.key_value_store and not self.has_offsets_of(batch):
             self.key_value_store.send(commands, batch.stream_id, batch.number)
 
     def store_offsets(self, ranges: DataFrame, batch: Batch) -> None:
         super().store_offsets(ranges, batch)
         if self.database:
-            own = self.offsets.read().where(F.col("group_id") == self.settings.group_id)
-            self.database.write(own)
+            self._write_database()
+        if self.key_value_store and self.outbox.has(batch.label):
+            self.key_value_store.release(self.outbox.added_by(batch.label), batch.stream_id)
+
+    def _write_database(self) -> None:
+        self.database.write(self.offsets.read().where(F.col("group_id") == self.settings.group_id))
+
+    def _follow_database(self) -> None:
+        """Adopt the database's offsets, unless they are the monitor's own or only lack its last batch."""
+        group_id, version = self.settings.group_id, self.offsets.version
+        stored = positions_of(self.database.read(self.spark, group_id), group_id)
+        batch = self.batch_to_replay()
+        own_versions = [version, version - 1] if batch and self.has_offsets_of(batch) else [version]
+        known = [set(), *(set(positions_of(self.offsets.read(own), group_id).collect()) for own in own_versions)]
+        if set(stored.collect()) not in known:
+            logger.warning("the offsets of %s are taken from the database", group_id)
+            super().reposition(stored, keep_others=False)
 
 
 def _add_commands(commands: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The recharge monitor: from the log stream to running counters and stored offsets."""
 
 import logging
+import re
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
@@ -11,11 +12,12 @@ from topuplens import filesystem
 from topuplens.operators import counters, offsets
 from topuplens.operators.backlog import blocking_records
 from topuplens.operators.digest import LogDigest, digest_input, digest_of
-from topuplens.operators.orders import BAD_RECORD_ERROR, REJECT_SCHEMA, classify, fail_if_bad
+from topuplens.operators.orders import BAD_RECORD_ERROR, classify, fail_if_bad
+from topuplens.sinks.records import CounterTable, QuarantineTable
 from topuplens.sinks.versioned import VersionedTable
 from topuplens.sources.inputs import read_log_to_parse
 from topuplens.sources.streams import LogSource, retained_log
-from topuplens.sources.tables import MONITOR_GROUP, read_table, table_path
+from topuplens.sources.tables import MONITOR_GROUP, PARTITION, read_table, table_path
 from topuplens.streaming.base import Batch, TableJob
 from topuplens.streaming.dictionary import LoadedDictionary
 from topuplens.threads import run_to_end, side_by_side
@@ -23,6 +25,9 @@ from topuplens.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 
+# A batch's commit to the offset table names the version of that table from which its checkpoint began.
+BATCH_COMMIT = re.compile(r"[0-9a-f-]{36}\.\d+(\.from-(?P<version>\d+))?")
+
 
 @dataclass(frozen=True)
 class MonitorSettings:
@@ -54,30 +59,46 @@ class Monitor(TableJob):
     watermark: an order counts for its own day and minute, however late it comes.
 
     Stopping the query waits for the batch in progress, so counters and offsets then agree.
+
+    The offset table decides every start. Once anything but a batch has written to it, the monitor
+    begins a new checkpoint from the table, and goes on adding to the same counters.
     """
 
     def __init__(self, spark: SparkSession, settings: MonitorSettings):
         super().__init__(spark, settings.source, settings.output)
         self.settings = settings
         self.dictionary = LoadedDictionary(spark, settings.dictionary, settings.refresh_dictionary)
-        self.counters = self.open_table(
-            "counters", counters.WRITE_SCHEMA, fold=counters.apply_writes
-        )
-        self.offsets = self.open_table("offsets", offsets.LEDGER_SCHEMA, fold=offsets.fold_ledger)
-        self.quarantine = self.open_table("quarantine", REJECT_SCHEMA)
+        self.counters = CounterTable(spark, f"{self.output}/counters")
+        self.offsets = self.open_table("offsets", f"{offsets.LEDGER_SCHEMA}, orders bigint", fold=offsets.fold_ledger)
+        self.quarantine = QuarantineTable(spark, f"{self.output}/quarantine")
+        self._choose_checkpoint()
+
+    def tables(self) -> list[VersionedTable]:
+        return [self.counters, self.offsets, self.quarantine]
 
     def take_over(self, stored_offsets: DataFrame) -> None:
         """Begin with a copy of another deployment's offset table, unless there is one already."""
         if not self.offsets.version:
-            self.offsets.replace(offsets.as_ledger(stored_offsets))
+            self._replace_offsets(offsets.as_ledger(stored_offsets))
+
+    def reposition(self, positions: DataFrame, keep_others: bool = True) -> None:
+        """Set a stopped monitor's offsets for these partitions, higher or lower, in one commit.
+
+        What is read again counts again. Without `keep_others`, the group loses its other rows.
+        """
+        edits = self._of_group(positions.selectExpr(*PARTITION, "until_offset AS edited"))
+        rows = self.offsets.read().join(edits, list(offsets.OFFSET_KEY), "full")
+        if not keep_others:
+            rows = rows.where(F.isnotnull("edited") | (F.col("group_id") != self.settings.group_id))
+        edited = rows.withColumn("until_offset", F.coalesce("edited", "until_offset"))
+        self._replace_offsets(edited.fillna(0, ["records", "orders"]))
 
     def starting_positions(self) -> DataFrame | None:
         """The group's offsets at the time when the checkpoint was begun; None on a first start.
 
         They are kept with the checkpoint, so that a replayed batch holds the same records.
         """
-        schema = "topic string, partition_id bigint, until_offset bigint"
-        positions = VersionedTable(self.spark, f"{self.checkpoint}/starting_positions", schema)
+        positions = self._kept_positions()
         is_begun = filesystem.exists(self.spark, f"{self.checkpoint}/metadata")
         if self.offsets.version and not is_begun:
             stored = offsets.positions_of(self.offsets.read(), self.settings.group_id)
@@ -99,7 +120,10 @@ class Monitor(TableJob):
         self.counters.append(counters.as_writes(increments, self.now()), batch.label)
 
     def store_offsets(self, ranges: DataFrame, batch: Batch) -> None:
-        self.offsets.append(ranges, batch.label)
+        self.offsets.append(ranges, self._offsets_label(batch))
+
+    def has_offsets_of(self, batch: Batch) -> bool:
+        return self.offsets.has(self._offsets_label(batch))
 
     def result(self) -> DataFrame:
         """The counters that are alive now."""
@@ -110,6 +134,38 @@ class Monitor(TableJob):
         """The clock by which minute keys are written and expire."""
         return F.current_timestamp()
 
+    def _choose_checkpoint(self) -> None:
+        by_batch = BATCH_COMMIT.fullmatch(self.offsets.last_label)
+        self._begun_from = int(by_batch["version"] or 0) if by_batch else self.offsets.version
+        self._suffix = f".from-{self._begun_from}" if self._begun_from else ""
+        self.checkpoint = f"{self.output}/checkpoint{self._suffix}"
+
+    def _kept_positions(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.checkpoint}/starting_positions", offsets.POSITIONS_SCHEMA)
+
+    def _offsets_label(self, batch: Batch) -> str:
+        return batch.label + self._suffix
+
+    def _replace_offsets(self, ledger: DataFrame) -> None:
+        batch = self.batch_to_replay()
+        if batch and self.counters.has(batch.label) and not self.has_offsets_of(batch):
+            raise RuntimeError(f"batch {batch.number} is counted but lacks its offsets; run it before changing them")
+        self.offsets.replace(ledger)
+        self._choose_checkpoint()
+
+    def _of_group(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("group_id", F.lit(self.settings.group_id))
+
+    def _with_idle_partitions(self, ranges: DataFrame) -> DataFrame:
+        """A checkpoint's first batch gives every assigned partition a row, so that a successor reads it."""
+        if self.offsets.version > self._begun_from:
+            return ranges
+        firsts = self.source.partitions(self.spark).selectExpr(*PARTITION, "first_offset AS record_offset")
+        if (positions := self._kept_positions()).version:
+            firsts = offsets.unread_records(firsts, positions.read())
+        idle = self._of_group(firsts.withColumnRenamed("record_offset", "until_offset"))
+        return offsets.fold_ledger(ranges.unionByName(offsets.as_ledger(idle)))
+
     def _store(self, rows: DataFrame, batch: Batch) -> None:
         with digest_of(rows) as digest:
             side_by_side(
@@ -118,8 +174,7 @@ class Monitor(TableJob):
                 lambda: self._set_aside(digest, batch),
             )
             if digest.record_count:
-                ranges = digest.ranges.withColumn("group_id", F.lit(self.settings.group_id))
-                self.store_offsets(ranges, batch)
+                self.store_offsets(self._with_idle_partitions(self._of_group(digest.ranges)), batch)
             counts = (digest.record_count, digest.order_count, digest.reject_count)
             logger.info("batch %d: %d records, %d orders, %d in quarantine", batch.number, *counts)
 
@@ -160,6 +215,23 @@ def recharge_monitor_resume(
     return monitor.catch_up()
 
 
+def stream_dictionary_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, dictionary: str | None = None
+) -> DataFrame:
+    """Run the monitor so that it picks up an edited dictionary, and give its province counters.
+
+    Before each batch it looks at `dictionary`, a text file or by default the table of lines. A new
+    name counts from that batch on, and what was counted under the old one stays there.
+    """
+    settings = MonitorSettings(
+        retained_log(data_dir),
+        dictionary or table_path(data_dir, "province_lines"),
+        output_folder(spark, "monitor", output),
+        refresh_dictionary=True,
+    )
+    return Monitor(spark, settings).catch_up().where(counters.IS_PROVINCE_KEY)
+
+
 def recharge_monitor_strict(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
