@@ -1,17 +1,29 @@
 """The properties of the plans on which the cost of a large run depends."""
 
 import re
+from datetime import timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.builders import FAILED, NOON, deliver, frame, notification, records, request_line, write_tables
+from tests.comparison import assert_rows
 from topuplens.catalog import all_jobs
 from topuplens.operators.digest import digest_groups, digest_input
+from topuplens.operators.offsets import POSITIONS_SCHEMA, unread_records
 from topuplens.operators.orders import classify, fail_if_bad
+from topuplens.plans.backfill import KpiTable, kpi_backfill_all_grains
 from topuplens.plans.consumers import offset_holes
+from topuplens.plans.ingest import clean_orders
 from topuplens.plans.kpis import kpi_day
+from topuplens.sinks.by_day import Days
+from topuplens.sinks.records import OrderTable
+from topuplens.sources.inputs import read_log_to_parse
 from topuplens.sources.tables import read_log
+from topuplens.streaming.failures import stream_failure_streaks
+from topuplens.streaming.requests import stream_request_notify_match
 from topuplens.workspace import shared_folder
 
 # The JVM interprets longer methods instead of compiling them, which triples the time of a parse.
@@ -81,6 +93,46 @@ def test_the_monitor_parses_each_line_once_in_compiled_code(session, sample_dir,
     assert longest_method(plan_of(groups, "codegen")) < LONGEST_COMPILED_METHOD
 
 
+def test_resuming_pushes_the_offsets_down_to_the_scan(session, sample_dir, plan_of):
+    positions = frame(session, [("log", partition, 1000 + partition) for partition in range(99)], POSITIONS_SCHEMA)
+    plan = plan_of(unread_records(read_log(session, sample_dir), positions))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(record_offset,1000\)", plan)
+
+
+def test_bounds_on_arrival_reach_the_scan(session, sample_dir, plan_of):
+    plan = plan_of(read_log_to_parse(session, sample_dir, NOON, NOON + timedelta(days=1)))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(appended_at.*LessThan\(appended_at", plan)
+
+
+def spoil_files(folder: str, pattern: str) -> None:
+    """Make some files unreadable, so that a query succeeds only if it leaves them alone."""
+    files = list(Path(folder).rglob(pattern))
+    assert files
+    for file in files:
+        file.write_bytes(bytes(file.stat().st_size))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "folder"), [(clean_orders, OrderTable, ""), (kpi_backfill_all_grains, KpiTable, "/kpis")]
+)
+def test_reading_one_day_opens_no_other_even_after_two_commits(spark, tmp_path, output, job, table, folder):
+    data_dir = write_tables(tmp_path, recharge_log=records([notification(), notification(NOON + timedelta(days=1))]))
+    for _ in range(2):
+        job(spark, data_dir, output, first_day="20240301")
+    spoil_files(output, "day_folder=20240301/*.parquet")
+    assert_rows(table(spark, output + folder).read_days(Days("20240302")).select("day").distinct(), [("20240302",)])
+
+
+@pytest.mark.parametrize("job", [stream_failure_streaks, stream_request_notify_match])
+def test_a_batch_opens_only_the_history_of_the_dates_it_reaches(spark, tmp_path, output, job):
+    lines = [request_line(), *[notification(result=FAILED)] * 3, notification()]
+    data_dir = write_tables(tmp_path, recharge_log=records(lines))
+    job(spark, data_dir, output)
+    spoil_files(output, "epoch_day=*/*.parquet")
+    deliver(data_dir, records(lines, first_offset=5, at=NOON + timedelta(days=1)))
+    assert job(spark, data_dir, output).count() == 2
+
+
 def longest_method(generated_code: str) -> int:
     return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated_code)))
 

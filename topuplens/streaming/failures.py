@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topuplens.functions.expressions import named
+from topuplens.functions.times import DAY
 from topuplens.operators import streaks
 from topuplens.operators.joins import narrowed_if_cheap
 from topuplens.operators.orders import dated, orders_of
 from topuplens.sources.streams import LogSource, retained_log
 from topuplens.sources.tables import POSITION
 from topuplens.streaming.base import Batch, TableJob
-from topuplens.streaming.lookback import Stretches
+from topuplens.streaming.lookback import History, Stretches
 from topuplens.streaming.running_kpis import RunningAggregate
 from topuplens.workspace import output_folder
 
@@ -53,9 +54,8 @@ class FailureStreaks(TableJob):
 
     def __init__(self, spark: SparkSession, source: LogSource, output: str):
         super().__init__(spark, source, output)
-        self.outcomes = self.open_table(
-            "outcomes", streaks.OUTCOME_SCHEMA, cluster_by=["block", *POSITION]
-        )
+        blocks_per_day = DAY // streaks.BLOCK_SECONDS
+        self.outcomes = History(spark, f"{output}/outcomes", streaks.OUTCOME_SCHEMA, "block", blocks_per_day)
         self.runs = self.open_table("runs", streaks.RUN_SCHEMA, slice_by=streaks.BLOCK)
 
     def transform(self, log: DataFrame) -> DataFrame:
@@ -65,12 +65,12 @@ class FailureStreaks(TableJob):
         return streaks.streaks_from_runs(self.runs.read(), SHORTEST_STREAK)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        self.outcomes.append(rows, batch.label)
-        arrived, has_history = self.outcomes.added_by(batch.label), self.outcomes.version > 1
+        arrived = self.outcomes.add(rows, batch.label)
+        has_history = self.outcomes.version > 1
         blocks = Stretches.covering(arrived, "block", has_history)
         if not blocks.bounds:
             return
-        reached = self.outcomes.read().where(blocks.within())
+        reached = self.outcomes.near(blocks)
         if has_history:
             reached = narrowed_if_cheap(reached, arrived.select(*streaks.BLOCK).distinct())
         runs = streaks.runs_in_pieces(streaks.in_pieces(reached), SHORTEST_STREAK)

@@ -3,9 +3,12 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topuplens.sinks.versioned import VersionedTable
+from topuplens.sources.tables import POSITION
+
 MOST_STRETCHES = 32
 
 
@@ -36,3 +39,24 @@ class Stretches:
         return " OR ".join(
             f"{self.time} >= {low - margin} AND {self.time} <= {high + margin}" for low, high in self.bounds
         )
+
+
+class History(VersionedTable):
+    """Records in folders by the date of their `time`, of which there are `per_day` to a day."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, time: str, per_day: int):
+        layout = {"partition_by": ["epoch_day"], "cluster_by": ["epoch_day", time, *POSITION]}
+        super().__init__(spark, path, f"{schema}, epoch_day bigint", **layout)
+        self._time, self._per_day = time, per_day
+
+    def add(self, rows: DataFrame, label: str) -> DataFrame:
+        """Commit a batch, and give it back as it is stored."""
+        day = f"({self._time} - pmod({self._time}, {self._per_day})) DIV {self._per_day}"
+        self.append(rows.selectExpr("*", f"{day} AS epoch_day").hint("rebalance", "epoch_day"), label)
+        return self.added_by(label)
+
+    def near(self, stretches: Stretches, margin: int = 0) -> DataFrame:
+        """The records at most `margin` from the stretches. The files of other dates are not opened."""
+        days = [((low - margin) // self._per_day, (high + margin) // self._per_day) for low, high in stretches.bounds]
+        in_folders = Stretches("epoch_day", sorted(set(days))).within()
+        return self.read(where=in_folders).where(stretches.within(margin)).drop("epoch_day")

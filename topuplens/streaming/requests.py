@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topuplens.functions.times import MINUTE
+from topuplens.functions.times import DAY, MINUTE
 from topuplens.operators import requests
 from topuplens.operators.joins import narrowed_if_cheap
 from topuplens.operators.orders import orders_of
 from topuplens.sources.streams import LogSource, retained_log
 from topuplens.sources.tables import POSITION
 from topuplens.streaming.base import Batch, TableJob
-from topuplens.streaming.lookback import Stretches
+from topuplens.streaming.lookback import History, Stretches
 from topuplens.workspace import output_folder
 
 MATCH_REACH_SECONDS = 10 * MINUTE
@@ -48,7 +48,7 @@ class RequestMatches(TableJob):
         super().__init__(spark, source, output)
         # The position alone is unique. With the tick in the key, a filter on it reaches the files.
         by_time = ("tick", *POSITION)
-        self.events = self.open_table("events", requests.EVENT_SCHEMA, cluster_by=by_time)
+        self.events = History(spark, f"{output}/events", requests.EVENT_SCHEMA, "tick", DAY * requests.TICKS_PER_SECOND)
         self.matches = self.open_table("matches", requests.MATCH_SCHEMA, key=by_time)
         self.open_requests = self.open_table(
             "unanswered", requests.MATCH_SCHEMA, key=by_time, cluster_by=by_time
@@ -65,14 +65,14 @@ class RequestMatches(TableJob):
         return self.open_requests.read().where(requests.IS_UNANSWERED).drop("tick")
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        self.events.append(rows, batch.label)
-        arrived, has_history = self.events.added_by(batch.label), self.events.version > 1
+        arrived = self.events.add(rows, batch.label)
+        has_history = self.events.version > 1
         ticks = Stretches.covering(arrived, "tick", has_history)
         if not ticks.bounds:
             return
         # The batch affects requests within reach of it, whose answers lie within twice the reach.
         reach = MATCH_REACH_SECONDS * requests.TICKS_PER_SECOND
-        affected, nearby = ticks.within(reach), self.events.read().where(ticks.within(2 * reach))
+        affected, nearby = ticks.within(reach), self.events.near(ticks, 2 * reach)
         if has_history:
             nearby = narrowed_if_cheap(nearby, arrived.select("request_id").distinct())
         self.matches.append(requests.match_requests(nearby, reach).where(affected), batch.label)
