@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topuplens.operators import backlog, batches, offsets, traffic
+from topuplens.operators import backlog, batches, lag_history, offsets, traffic
 from topuplens.sinks.versioned import VersionedTable
 from topuplens.sources.inputs import read_dictionary, read_orders
 from topuplens.sources.streams import RECORDS_PER_PARTITION_SECOND
@@ -30,6 +30,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.group_lag(read_log(spark, data_dir), read_table(spark, data_dir, "stored_offsets"))
 
 
+def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each group's backlog in records after each of its batches, to see whether it catches up."""
+    return lag_history.lag_after_batches(read_log(spark, data_dir), read_table(spark, data_dir, "batch_ranges"))
+
+
 def rate_capped_backlog_ranges(
     spark: SparkSession, data_dir: str, records_per_batch: int = RECORDS_PER_PARTITION_SECOND
 ) -> DataFrame:
