@@ -34,11 +34,11 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like `cut_lineage`, for rows as numerous as the log's: they are kept as compressed columns."""
     spark = rows.sparkSession
     path = output_folder(spark, "staged")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
