@@ -21,6 +21,7 @@ from topuplens.llm.arrays import CHUNK_BYTES, end_to_end, in_chunks
 from topuplens.llm.frames import id_and_text
 from topuplens.workspace import output_folder
 
+ZSTD_LEVEL = 2
 # Rows are large and already compressed; small row groups keep a reader's batch small.
 PARQUET_OPTIONS = {
     "compression": "none",
@@ -85,7 +86,7 @@ def owner_ids(documents: pa.RecordBatch) -> np.ndarray:
 
 
 def _compress(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", ZSTD_LEVEL), use_threads=False)
     for chunk in in_chunks(batches, chunk_bytes=block_bytes):
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, chunk.schema, options=options) as writer:

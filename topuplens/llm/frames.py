@@ -39,11 +39,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def staged_without_shuffles(rows: DataFrame) -> DataFrame:
-    """Like `staged`, and the executors free the shuffle files as soon as the rows are written."""
+    """Like `staged`, on less disk: compressed harder, and the shuffle files go once the rows are written."""
     settings = rows.sparkSession.conf
     before = settings.get(SHUFFLE_CLEANUP_SETTING)
     settings.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return staged(rows)
+        return staged(rows, compression="zstd")
     finally:
         settings.set(SHUFFLE_CLEANUP_SETTING, before)
