@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -11,16 +12,22 @@ from topuplens import models, plans, streaming
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job packages whose first parameters are spark and data_dir."""
     jobs = {}
     for package in (streaming, plans, models):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(found.name)).items():
-                if inspect.isfunction(member) and member.__module__ == found.name and _is_job(member):
-                    jobs[name] = member
+            jobs |= jobs_of(importlib.import_module(found.name))
     return jobs
 
 
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the module whose first parameters are spark and data_dir."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
+    }
+
+
 def _is_job(function: Callable) -> bool:
     parameters = list(inspect.signature(function).parameters)
     return parameters[:2] == ["spark", "data_dir"] and not function.__name__.startswith("_")

@@ -40,15 +40,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(options)
 
 
+def run_one_of(jobs: dict[str, Callable], program: str, description: str) -> None:
+    """The `run` command for another set of jobs."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
+    _add_jobs(parser, jobs)
+    _run(parser.parse_args())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="topuplens", description=__doc__)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="name the jobs and their purposes").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run one job over the tables of a folder")
-    jobs = run.add_subparsers(required=True, metavar="job")
-    for name, job in all_jobs().items():
-        _add_job_options(jobs.add_parser(name, description=job.__doc__), job)
+    _add_jobs(run, all_jobs())
 
     monitor = commands.add_parser("monitor", help="run the monitor as a file configures it")
     monitor.add_argument("config", help="a TOML file like monitor.example.toml")
@@ -70,6 +75,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_jobs(parser: argparse.ArgumentParser, jobs: dict[str, Callable]) -> None:
+    choices = parser.add_subparsers(required=True, metavar="job")
+    for name, job in jobs.items():
+        _add_job_options(choices.add_parser(name, description=job.__doc__), job)
+
+
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     parser.add_argument("--data", required=True, help="the folder of the input tables")
     parser.add_argument("--result", help="a new folder for the result; without it, rows are shown")
