@@ -7,6 +7,7 @@ retried task simply starts with a new database.
 import base64
 import heapq
 import os
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -198,22 +199,23 @@ class _Encoder:
 
 def contract_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The rule of `CONTRACT_PAIRS` in n log n steps, for a word too long for the query."""
-    stops = {start: start + 1 for start in range(len(word))}
-    starts = {stop: start for start, stop in stops.items()}
-    pairs: list[tuple[int, int, int]] = []
+    # For the token that starts at each byte: where it stops (0 once it is merged away), and the start before.
+    stops, previous = array("i", range(1, len(word) + 1)), array("i", range(-1, len(word)))
 
-    def offer(start: int | None) -> None:
-        stop = stops.get(stops.get(start))
-        if stop is not None and word[start:stop] in ranks:
-            heapq.heappush(pairs, (ranks[word[start:stop]], start, stop))
+    def pair_at(start: int) -> int | None:
+        """The rank and start of a token with its follower, as one number that sorts by both."""
+        if start < 0 or not 0 < stops[start] < len(word):
+            return None
+        rank = ranks.get(word[start : stops[stops[start]]])
+        return None if rank is None else rank * len(word) + start
 
-    for start in range(len(word)):
-        offer(start)
+    pairs = sorted(pair for pair in map(pair_at, range(len(word))) if pair is not None)
     while pairs:
-        _, start, stop = heapq.heappop(pairs)
-        if stops.get(stops.get(start)) == stop:
-            del stops[stops[start]]
-            stops[start], starts[stop] = stop, start
-            offer(starts.get(start))
-            offer(start)
-    return [ranks[word[start:stop]] for start, stop in stops.items()]
+        best = heapq.heappop(pairs)
+        if pair_at(start := best % len(word)) == best:
+            right = stops[start]
+            stops[start], stops[right] = stops[right], 0
+            previous[stops[start]] = start
+            for pair in {pair_at(previous[start]), pair_at(start)} - {None}:
+                heapq.heappush(pairs, pair)
+    return [ranks[word[start:stop]] for start, stop in enumerate(stops) if stop]
