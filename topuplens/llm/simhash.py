@@ -48,16 +48,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     classes = staged(prints.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("n_rows")))
     # Each of these narrow rows is about to enter dozens of grids, so all cores should get some.
     spread = classes.select("fingerprint").repartition(_n_partitions(docs), "fingerprint")
-    roots = component_roots(spanning_links(spread, max_distance)).withColumnRenamed("node", "fingerprint")
+    roots = broadcast_if_small(component_roots(spanning_links(spread, max_distance)).toDF("fingerprint", "root"))
 
-    rooted = classes.join(broadcast_if_small(roots), "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint")
-    )
-    groups = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("n_rows").alias("n_rows"))
+    def with_root(rows: DataFrame) -> DataFrame:
+        return rows.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+    groups = with_root(classes).groupBy("root").agg(F.min("first").alias("first"), F.sum("n_rows").alias("n_rows"))
     shared = broadcast_if_small(staged(groups.where("n_rows > 1").select("root", "first")))
     return (
-        prints.join(broadcast_if_small(roots), "fingerprint", "left")
-        .withColumn("root", F.coalesce("root", "fingerprint"))
+        with_root(prints)
         .join(shared, "root", "left")
         .withColumn("first", F.coalesce("first", rank))
         .withColumn("is_first", rank == F.col("first"))
