@@ -37,8 +37,7 @@ class CommitFolders:
         self._spark = spark
         self._path = path
         self._listed: dict[int, list[Part]] = {}
-        shelf = filesystem.highest_number_in(spark, f"{path}/volumes") or 0
-        newest = shelf * VOLUME_SIZE + (filesystem.highest_number_in(spark, f"{path}/volumes/{shelf}") or 0)
+        newest = self._newest_volume()
         # The newest volume may hold nothing but a write that broke off.
         parts = self._parts_in(newest) or self._parts_in(max(newest - 1, 0))
         self.version = max((part.last for part in parts), default=0)
@@ -82,6 +81,12 @@ class CommitFolders:
         """Forget the listings, so that a compaction by another process is noticed."""
         self._listed = {}
 
+    def _newest_volume(self) -> int:
+        shelves = f"{self._path}/volumes"
+        if (shelf := filesystem.highest_number_in(self._spark, shelves)) is None:
+            return 0
+        return shelf * VOLUME_SIZE + (filesystem.highest_number_in(self._spark, f"{shelves}/{shelf}") or 0)
+
     def _ending_at(self, version: int) -> list[Part]:
         return [part for part in self._parts_in(_volume_of(version)) if part.last == version]
 
