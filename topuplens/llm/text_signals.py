@@ -45,18 +45,20 @@ def with_signals(rows: DataFrame) -> DataFrame:
 
 def _words_in_repeated_triples(words: Column) -> Column:
     """Sort the windows of three words; one that equals a neighbour is repeated."""
-    starts = F.sequence(F.lit(0), F.size(words) - 3)
-    windows = F.transform(
-        starts,
-        lambda at: F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("words"), at.alias("at")),
-    )
 
-    def covered(ordered: Column) -> Column:
-        seconds = F.sequence(F.lit(1), F.size(ordered) - 1)
-        repeats = F.filter(seconds, lambda i: ordered[i]["words"] == ordered[i - 1]["words"])
-        places = F.transform(
-            repeats, lambda i: F.array(*(ordered[j]["at"] + step for j in (i - 1, i) for step in range(3)))
-        )
-        return F.size(F.array_distinct(F.flatten(places)))
+    def window(start: Column) -> Column:
+        spelled = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
+        return F.struct(spelled.alias("words"), start.alias("start"))
+
+    def repeated_starts(ordered: Column) -> Column:
+        def has_twin(own: Column, i: Column) -> Column:
+            return (own["words"] == F.get(ordered, i - 1)["words"]) | (own["words"] == F.get(ordered, i + 1)["words"])
+
+        return F.sort_array(F.filter(ordered, has_twin)["start"])
+
+    def n_covered(starts: Column) -> Column:
+        until_next = F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(3)))
+        return F.aggregate(until_next, F.lit(0), lambda total, n_words: total + n_words)
 
-    return let(F.sort_array(windows), covered)
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)
+    return let(let(F.sort_array(windows), repeated_starts), n_covered)
