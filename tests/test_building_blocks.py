@@ -97,8 +97,8 @@ def test_capped_ranges_count_records_not_offsets(spark, size):
     )
 
 
-def test_a_long_axis_is_packed_into_several_lists(spark, monkeypatch):
-    monkeypatch.setattr(grids, "AXIS_BYTES_PER_LIST", 48)
+def test_an_axis_too_long_to_broadcast_gives_the_whole_grid(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 48)
     axis = frame(spark, [(hour // 2,) for hour in range(40)], "hour int")
     grid = grids.along_axis(frame(spark, [("a",), (None,)], "name string"), axis)
     assert_rows(grid, list(product(["a", None], range(20))))
