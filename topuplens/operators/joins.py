@@ -20,9 +20,10 @@ CELLS_PER_SHUFFLED_RANGE = 4096
 
 
 def _row_bytes(rows: DataFrame) -> str:
-    """SQL for the approximate size of a row of numbers, times and strings in a hash table."""
+    """SQL for the approximate size of a row of numbers, times, strings and lists of numbers in a hash table."""
     texts = [f"ifnull(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    return " + ".join([f"{16 * len(rows.columns)}L", *texts])
+    lists = [f"8 * ifnull(array_size({name}), 0)" for name, kind in rows.dtypes if kind.startswith("array")]
+    return " + ".join([f"{16 * len(rows.columns)}L", *texts, *lists])
 
 
 def measured_bytes(rows: DataFrame) -> int:
