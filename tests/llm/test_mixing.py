@@ -57,6 +57,13 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark):
     assert dict(rows_of(draw(sizes, seed=2), "doc_id", "repeats")) != repeats
 
 
+def test_short_documents_fill_the_gap_before_a_long_one(spark):
+    sizes = sizes_of(spark, [(n, str(n % 10), 5000 if n < 10 else 10) for n in range(500)])
+    plan = mixing.plan_mix(sizes, mixing.weights_in_turn(sizes, [1]), budget_share=0.05)
+    taken = mixing.with_repeats(sizes, plan).selectExpr("source", "size * repeats AS taken").groupBy("source").sum()
+    assert_rows(taken, [(str(source), 270) for source in range(10)])
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), [(1, None)], []], ids=["odd", "no words", "empty"])
 def test_the_mix_has_each_row_as_often_as_planned(spark, rows):
     docs = documents(spark, rows)

@@ -15,6 +15,18 @@ from topuplens.workspace import cut_lineage, staged
 
 # A source's documents fall into 2**12 strata of draws, and only one stratum has to be put in order.
 STRATUM_BITS = 12
+# The gap before the first document that does not fit is filled from among this many next ones.
+FILLER_CHOICES = 64
+
+# Takes each of the `choices` that still fits, and then the smallest other one if that comes nearer.
+FILL_GAP = """aggregate(choices,
+    named_struct('gap', gap, 'draws', cast(array() AS array<long>),
+        'spare', cast(NULL AS struct<size long, draw long>)),
+    (fill, next) -> if(next.size <= fill.gap,
+        named_struct('gap', fill.gap - next.size, 'draws', array_append(fill.draws, next.draw), 'spare', fill.spare),
+        named_struct('gap', fill.gap, 'draws', fill.draws,
+            'spare', least(fill.spare, named_struct('size', next.size, 'draw', next.draw)))),
+    fill -> if(fill.spare.size < 2 * fill.gap, array_append(fill.draws, fill.spare.draw), fill.draws))"""
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -46,7 +58,8 @@ def plan_mix(
     nothing, and several weights of one source add up.
 
     Each document is taken for the whole epochs of its source. The fraction of an epoch is filled with
-    whole documents in a seeded random order, so a source misses its target by at most half a document.
+    whole documents in a seeded random order, passing over those that no longer fit at the end. So a
+    source misses its target by at most half a document, and mostly by half of a short one.
     Rows with one doc_id, null included, have one place in that order and count as one document there.
     """
     if budget_share < 0 or max_epochs < 0:
@@ -64,8 +77,10 @@ def plan_mix(
         .withColumn("epochs", F.expr("ifnull(floor(try_divide(target, source_size)), 0)"))
         .withColumn("remainder", F.expr("target - epochs * source_size"))
     )
-    last_draws = cut_lineage(_last_draws(sizes.withColumn("draw", _draw(F.lit(seed))), targets))
-    return cut_lineage(_by_source(targets, last_draws).withColumn("seed", F.lit(seed)).drop("remainder"))
+    draws = sizes.withColumn("draw", _draw(F.lit(seed)))
+    plan = cut_lineage(_by_source(targets, cut_lineage(_first_misfits(draws, targets))))
+    filled = _by_source(plan, cut_lineage(_fillers(draws, plan)))
+    return cut_lineage(filled.withColumn("seed", F.lit(seed)).drop("remainder", "gap"))
 
 
 def with_repeats(rows: DataFrame, plan: DataFrame) -> DataFrame:
@@ -98,8 +113,8 @@ def _water_filled(sources: DataFrame, budget_share: float, max_epochs: float) ->
         n_open = state.n_open
 
 
-def _last_draws(draws: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source, the last draw that is taken once more: the last whose middle is within the remainder."""
+def _first_misfits(draws: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per source, the first draw that would exceed the remainder (`misfit`), and the `gap` left before it."""
     draws = draws.withColumn("stratum", F.shiftright("draw", 64 - STRATUM_BITS))
     strata = (
         draws.groupBy("source", "stratum")
@@ -108,19 +123,32 @@ def _last_draws(draws: DataFrame, targets: DataFrame) -> DataFrame:
     )
     divided = cut_lineage(
         _by_source(strata, targets.select("source", "remainder"))
-        .where("before < remainder AND remainder <= before + size")
+        .where("0 < remainder AND before <= remainder AND remainder < before + size")
         .selectExpr("source", "stratum AS divided", "remainder - before AS wanted")
     )
-    middle = "sum(size) OVER (PARTITION BY source ORDER BY draw) - size / 2"
-    below_stratum = f"try_subtract(shiftleft(divided, {64 - STRATUM_BITS}), 1)"
     return (
         _by_source(draws, divided)
         .where("stratum = divided")
-        .groupBy("source", "divided", "wanted", "draw")
+        .groupBy("source", "wanted", "draw")
+        .agg(F.sum("size").alias("size"))
+        .withColumn("gap", F.expr("wanted - (sum(size) OVER (PARTITION BY source ORDER BY draw) - size)"))
+        .where("0 <= gap AND gap < size")
+        .selectExpr("source", "draw AS misfit", "gap")
+    )
+
+
+def _fillers(draws: DataFrame, plan: DataFrame) -> DataFrame:
+    """Per source, the draws from its misfit on that fill its gap. Each task sends only its first few."""
+    return (
+        _by_source(draws, plan.select("source", "misfit", "gap"))
+        .where("draw >= misfit")
+        .withColumn("place", F.dense_rank().over(Window.partitionBy("source").orderBy("draw")))
+        .where(f"place <= {FILLER_CHOICES}")
+        .groupBy("source", "gap", "draw")
         .agg(F.sum("size").alias("size"))
-        .selectExpr("source", f"if({middle} <= wanted, draw, {below_stratum}) AS draw")
-        .groupBy("source")
-        .agg(F.max("draw").alias("last_draw"))
+        .groupBy("source", "gap")
+        .agg(F.expr("sort_array(collect_list(struct(draw, size))) AS choices"))
+        .selectExpr("source", f"{FILL_GAP} AS fillers")
     )
 
 
@@ -129,7 +157,8 @@ def _draw(seed: Column) -> Column:
 
 
 def _repeats() -> Column:
-    once_more = F.when(_draw(F.col("plan.seed")) <= F.col("plan.last_draw"), 1).otherwise(0)
+    draw = _draw(F.col("plan.seed"))
+    once_more = F.when((draw < F.col("plan.misfit")) | F.array_contains("plan.fillers", draw), 1).otherwise(0)
     return F.coalesce(F.col("plan.epochs"), F.lit(0)) + once_more
 
 
