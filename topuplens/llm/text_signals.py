@@ -1,5 +1,7 @@
 """Counts that describe a text, from built-in functions within its row and in n log n steps."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ STOP_WORDS = """
     el los las y en del por con para se
 """.split()
 
-# The start of a word other than letters, hyphens and apostrophes between ordinary punctuation.
-ODD_WORD = r"""(?<!\S)(?![("«“„¿¡]?\p{L}[\p{L}\p{M}'’-]*+[)"»”“]?[.,;:!?]?[)"»”“]?(?!\S))\S"""
+# The space before a word other than letters, hyphens and apostrophes between ordinary punctuation.
+ODD_WORD = r"""\s(?![("«“„¿¡]?\p{L}[\p{L}\p{M}'’-]*+[)"»”“]?[.,;:!?]?[)"»”“]?(?!\S))\S"""
 
 
 def with_signals(rows: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def with_signals(rows: DataFrame) -> DataFrame:
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_outbursts": F.regexp_count(text, F.lit("[!?]{2,}")),
         "n_bare_marks": F.regexp_count(text, F.lit(r" \p{Punct}++(?!\S)")),
-        "n_odd_words": F.regexp_count(text, F.lit(ODD_WORD)),
+        "n_odd_words": F.regexp_count(F.concat(F.lit(" "), text), F.lit(ODD_WORD)),
         "n_distinct_stop_words": F.size(F.array_intersect(words, F.lit(STOP_WORDS))),
     }
     counts = {name: count.cast("long") for name, count in signals.items()}
@@ -44,21 +46,32 @@ def with_signals(rows: DataFrame) -> DataFrame:
 
 
 def _words_in_repeated_triples(words: Column) -> Column:
-    """Sort the windows of three words; one that equals a neighbour is repeated."""
+    """Windows of three words are first sorted as numbers, hash and start; only suspects are spelled out."""
 
-    def window(start: Column) -> Column:
-        spelled = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        return F.struct(spelled.alias("words"), start.alias("start"))
+    def triple(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(3)]
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(own: Column, i: Column) -> Column:
-            return (own["words"] == F.get(ordered, i - 1)["words"]) | (own["words"] == F.get(ordered, i + 1)["words"])
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*triple(start)), 32) + start
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(code: Column) -> Column:
+        start = code.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *triple(start)).alias("words"), start.alias("start"))
 
     def n_covered(starts: Column) -> Column:
         until_next = F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(3)))
         return F.aggregate(until_next, F.lit(0), lambda total, n_words: total + n_words)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)
-    return let(let(F.sort_array(windows), repeated_starts), n_covered)
+    codes = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
+    suspects = _sharing_a_key(codes, lambda code: F.shiftright(code, 32))
+    repeated = _sharing_a_key(F.transform(suspects, spelled), lambda window: window["words"])
+    return let(F.sort_array(repeated["start"]), n_covered)
+
+
+def _sharing_a_key(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose key another has too. Sorting must bring equal keys together."""
+
+    def with_twins(ordered: Column) -> Column:
+        return F.filter(ordered, lambda own, i: key(own).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))))
+
+    return let(F.sort_array(values), with_twins)
