@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from topuplens.llm import arrays
 from topuplens.llm.frames import id_and_text

@@ -39,10 +39,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, cell_capacity: in
         raise ValueError(f"max_distance must lie between 0 and {SEGMENTS - BANDS_PER_GRID}")
     bands = _bands(max_distance + BANDS_PER_GRID)
     grids = np.array([sum(chosen) for chosen in combinations(bands, BANDS_PER_GRID)], np.uint64)
-    cells = (
-        fingerprints.withColumn("grid", F.explode(F.lit(grids.view(np.int64).tolist())))
-        .withColumn("cell", F.expr(f"{segment_counts('fingerprint')} & grid"))
-    )
+    in_grids = fingerprints.withColumn("grid", F.explode(F.lit(grids.view(np.int64).tolist())))
+    cells = in_grids.withColumn("cell", F.expr(f"{segment_counts('fingerprint')} & grid"))
     members = F.expr(f"collect_list(struct(fingerprint, {segment_counts('fingerprint')} AS point))")
     tiles = (
         _in_tiles(cells, cell_capacity)

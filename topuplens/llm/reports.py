@@ -6,25 +6,13 @@ The reports give digests in place of texts and token ids, so that two runs are c
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topuplens import filesystem
 from topuplens.llm import backoff, bpe, licences, mixing, quality, simhash, suffix_dedup, window_dedup
 from topuplens.llm.licence_notices import NAMES, NOTICES
+from topuplens.llm.tables import read_corpus
 from topuplens.llm.warc import WarcArchive
-from topuplens.sources.tables import table_path
 from topuplens.workspace import output_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
-# A file of one row group is read by one task, and Parquet's row groups have up to this size.
-ROW_GROUP_BYTES = 128 << 20
-
-
-def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """A table as it is. Only if it is a single small file are its rows dealt out to all cores."""
-    path = table_path(data_dir, name)
-    rows = spark.read.parquet(path)
-    if filesystem.is_file(spark, path) and filesystem.size(spark, path) <= ROW_GROUP_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
 
 
 def token_digests(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
