@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topuplens.llm import mixing, quality, reports, simhash, suffix_dedup
+from topuplens.llm.tables import read_corpus
 from topuplens.workspace import staged
 
 
@@ -51,7 +52,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents` of a data folder. An empty table gives no rows."""
-    docs = reports.read_corpus(spark, sf_dir)
+    docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
