@@ -37,7 +37,7 @@ def test_lag_counts_records_and_tells_the_five_states_apart(run):
 
 
 def test_lag_history_follows_commits_and_rewinds_but_no_uncommitted_batch(run):
-    log = [record(0, None, TIMES[0]), record(5, None, TIMES[3]), record(9, None, TIMES[1]), record(0, None, TIMES[2], 1)]
+    log = [record(0, None), record(5, None, TIMES[3]), record(9, None, TIMES[1]), record(0, None, TIMES[2], 1)]
     batches = [(1, 10, False), (2, 6, True), (3, 10, False), (4, 5, True)]
     ranges = [("g", TIMES[minute], "log", 0, 0, until, committed) for minute, until, committed in batches * 2]
     assert_rows(

@@ -90,9 +90,10 @@ def _passed_before_arrival(log: DataFrame, ranges: DataFrame, partitions: DataFr
 
 def _arrived_later(starts: DataFrame, log: DataFrame, passed: DataFrame) -> DataFrame:
     """The second and third term for each start, as signed amounts of `pending`."""
-    records = log.selectExpr("*", *WHOLE_PARTITION).unionByName(_by_prefix(passed, "record_offset", bit=0))
+    prefixed = _by_prefix(passed, "record_offset", bit=0)
+    records = log.selectExpr("*", *WHOLE_PARTITION).unionByName(prefixed)
     arrivals = records.withColumn("record_offset", F.unix_micros("appended_at"))
-    in_use = _by_prefix(passed, "record_offset", bit=0).select(*ARRIVALS.keys).distinct()
+    in_use = prefixed.select(*ARRIVALS.keys).distinct()
     below = _by_prefix(starts, "start_offset", bit=1).join(in_use, list(ARRIVALS.keys), "left_semi")
     questions = (
         starts.selectExpr("*", *WHOLE_PARTITION, "-1 AS sign")

@@ -72,7 +72,7 @@ def kpi_backfill_all_grains(
             report = VersionedTable(spark, f"{output}/shrunk_days", SHRUNK_DAYS_SCHEMA)
             report.replace(table.days_shrunk_by(kpis))
             if count := report.read().count():
-                logger.warning("%d days get fewer orders than version %d had, see %s", count, table.version, report.path)
+                logger.warning("%d days lose orders since version %d, see %s", count, table.version, report.path)
         side_by_side(
             spark,
             lambda: table.replace_days(kpis),

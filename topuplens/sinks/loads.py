@@ -13,7 +13,7 @@ from topuplens.sinks.versioned import VersionedTable, unique_label
 from topuplens.sources.tables import PARTITION
 
 WORD = (*PARTITION, "word")
-# `bits` are the offsets that the table holds once the load `label` is in it, `new_bits` that load's own.
+# `bits` are the offsets that the table holds once the newest load is in it, `new_bits` that load's own.
 POSITIONS_SCHEMA = """topic string, partition_id bigint, word bigint, bits bigint, new_bits bigint,
     last_arrival timestamp"""
 
@@ -40,7 +40,8 @@ class Loads:
         words = log.groupBy(*PARTITION, *named(word=WORD_OF_OFFSET)).agg(
             *named(bits=BITS_OF_OFFSETS, last_arrival="max(appended_at)")
         )
-        self.positions.replace(words.selectExpr("*", "bits AS new_bits") if is_first else self._beside_held(words), label)
+        words = words.selectExpr("*", "bits AS new_bits") if is_first else self._beside_held(words)
+        self.positions.replace(words, label)
         if is_first:
             commit(log, label)
         elif not (new := self.positions.read().where("new_bits != 0").select(*WORD, "new_bits")).isEmpty():

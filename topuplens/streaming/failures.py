@@ -9,7 +9,6 @@ from topuplens.operators import streaks
 from topuplens.operators.joins import narrowed_if_cheap
 from topuplens.operators.orders import dated, orders_of
 from topuplens.sources.streams import LogSource, retained_log
-from topuplens.sources.tables import POSITION
 from topuplens.streaming.base import Batch, TableJob
 from topuplens.streaming.lookback import History, Stretches
 from topuplens.streaming.running_kpis import RunningAggregate
