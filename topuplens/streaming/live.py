@@ -85,8 +85,8 @@ class LiveMonitor(Monitor):
         stored = positions_of(self.database.read(self.spark, group_id), group_id)
         batch = self.batch_to_replay()
         own_versions = [version, version - 1] if batch and self.has_offsets_of(batch) else [version]
-        known = [set(), *(set(positions_of(self.offsets.read(own), group_id).collect()) for own in own_versions)]
-        if set(stored.collect()) not in known:
+        own = (set(positions_of(self.offsets.read(as_of), group_id).collect()) for as_of in own_versions)
+        if (found := set(stored.collect())) and found not in own:
             logger.warning("the offsets of %s are taken from the database", group_id)
             super().reposition(stored, keep_others=False)
 
