@@ -34,7 +34,7 @@ def test_quantiles_miss_their_rank_by_half_a_percent_at_most(spark, data_dir):
 
 def test_stored_summaries_answer_for_days_that_the_log_has_dropped(spark, tmp_path, output):
     for day in (0, 1):
-        log = records([notification(NOON + timedelta(days=day), millis=100 + day)])
+        log = records([notification(NOON + timedelta(days=day), millis=100 + day)], first_offset=day)
         data_dir = write_tables(tmp_path / str(day), recharge_log=log)
         quantiles = approx_processing_time_quantiles(spark, data_dir, output)
     assert_rows(quantiles.where("period = '202403'"), [("202403", 2, 100, 101, 101)])
