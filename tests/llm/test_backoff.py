@@ -7,6 +7,7 @@ import pytest
 
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import documents, odd_rows, prose
+from topuplens.llm import relay
 from topuplens.llm.backoff import score_documents
 
 
@@ -41,8 +42,9 @@ def assert_scores(result, expected):
     assert [row[2] for row in actual] == pytest.approx([row[2] for row in expected])
 
 
-@pytest.mark.parametrize("order", [1, 3])
-def test_each_row_is_scored_by_all_the_others(spark, order):
+@pytest.mark.parametrize("order, blocks_per_team", [(1, 2), (3, relay.BLOCKS_PER_TEAM)])
+def test_each_row_is_scored_by_all_the_others(spark, monkeypatch, order, blocks_per_team):
+    monkeypatch.setattr(relay, "BLOCKS_PER_TEAM", blocks_per_team)
     rows = odd_rows()
     counts = ngram_counts([text for _, text in rows], order)
     expected = [(doc_id, text, log10_score(text, counts, ngram_counts([text], order), order)) for doc_id, text in rows]

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import documents, odd_rows
-from topuplens.llm import reports, shards
+from topuplens.llm import relay, reports, shards
 from topuplens.llm.blocks import Blocks
 from topuplens.llm.suffix_array import COVER, PERIOD, sorted_buckets
 from topuplens.llm.suffix_dedup import HOT_ANCHOR_COUNT, remove_repeated_bytes
@@ -49,11 +49,16 @@ def noise(letters: list[str]) -> list[tuple[int, str]]:
 
 
 @pytest.mark.parametrize(
-    "rows, length, hot_anchor_count",
-    [(odd_rows(), 50, HOT_ANCHOR_COUNT), (odd_rows(), 50, 3), (noise(["a", "b", "é"]), 11, 5), ([], 50, 1)],
-    ids=["odd", "hot anchors", "noise", "empty"],
+    "rows, length, hot_anchor_count, blocks_per_team",
+    [
+        pytest.param(odd_rows(), 50, HOT_ANCHOR_COUNT, relay.BLOCKS_PER_TEAM, id="odd"),
+        pytest.param(odd_rows(), 50, 3, 2, id="hot anchors and teams"),
+        pytest.param(noise(["a", "b", "é"]), 11, 5, relay.BLOCKS_PER_TEAM, id="noise"),
+        pytest.param([], 50, 1, 2, id="empty"),
+    ],
 )
-def test_repeated_bytes_are_those_of_brute_force(spark, rows, length, hot_anchor_count):
+def test_repeated_bytes_are_those_of_brute_force(spark, monkeypatch, rows, length, hot_anchor_count, blocks_per_team):
+    monkeypatch.setattr(relay, "BLOCKS_PER_TEAM", blocks_per_team)
     result = remove_repeated_bytes(documents(spark, rows), length, hot_anchor_count)
     expected = [
         (doc_id, len(text), len(text) - len(kept), bytes(kept), " ".join(spans), "extra")
@@ -63,11 +68,16 @@ def test_repeated_bytes_are_those_of_brute_force(spark, rows, length, hot_anchor
 
 
 @pytest.mark.parametrize(
-    "rows, length, slice_width",
-    [(odd_rows(), 13, SLICE_WIDTH), (odd_rows(), 13, 2), (noise(["a ", "A\n", " é\t"]), 6, 4096), ([], 13, 2)],
-    ids=["odd", "overfull sketch", "noise", "empty"],
+    "rows, length, slice_width, blocks_per_team",
+    [
+        pytest.param(odd_rows(), 13, SLICE_WIDTH, relay.BLOCKS_PER_TEAM, id="odd"),
+        pytest.param(odd_rows(), 13, 2, relay.BLOCKS_PER_TEAM, id="overfull sketch"),
+        pytest.param(noise(["a ", "A\n", " é\t"]), 6, 4096, 2, id="noise and teams"),
+        pytest.param([], 13, 2, 2, id="empty"),
+    ],
 )
-def test_repeated_windows_are_those_of_brute_force(spark, rows, length, slice_width):
+def test_repeated_windows_are_those_of_brute_force(spark, monkeypatch, rows, length, slice_width, blocks_per_team):
+    monkeypatch.setattr(relay, "BLOCKS_PER_TEAM", blocks_per_team)
     result = remove_repeated_windows(documents(spark, rows), length, slice_width)
     expected = [
         (doc_id, len(words), len(words) - len(kept), b" ".join(kept).decode(), " ".join(spans), "extra")

@@ -73,6 +73,12 @@ def least_by_group(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     return least
 
 
+def sum_by_group(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    sums = np.zeros(groups.max(initial=-1) + 1, np.int64)
+    np.add.at(sums, groups, values)
+    return sums
+
+
 def mixed(hashes: np.ndarray) -> np.ndarray:
     """A one-to-one scramble after which the high bits depend on all bits."""
     return (hashes ^ (hashes >> np.uint64(32))) * GOLDEN

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from topuplens.llm import arrays, shards
 from topuplens.llm.blocks import Blocks
 from topuplens.llm.frames import id_and_text, staged_without_shuffles
+from topuplens.llm.relay import Relay, merge_counts
 from topuplens.llm.words import LOWER_CASED, split_words, window_hashes
 
 TEXT_BYTES_PER_SHARD = 4 << 20
@@ -43,24 +44,24 @@ def score_documents(
     blocks = Blocks.of(id_and_text(docs))
     evidence = blocks if training is None else Blocks.of(id_and_text(training))
     n_shards = max(blocks.n_shards(TEXT_BYTES_PER_SHARD), evidence.n_shards(TEXT_BYTES_PER_SHARD))
-    # Once a row's own n-grams are taken off, one that the corpus has only once is unknown anyway.
     leave_out = training is None
 
     def counts_of(n: int, table: DataFrame | None = None) -> DataFrame:
         ngrams = exploded_ngrams(blocks, n, n_shards)
         if table is None:
             seen = ngrams if leave_out else exploded_ngrams(evidence, n, n_shards)
-            table = shards.count_table(seen, min_count=2 if leave_out else 1)
-        return staged_without_shuffles(shards.join_counts(ngrams, table))
+            # Once a row's own n-grams are taken off, one that the corpus has only once is unknown anyway.
+            table = shards.count_table(seen.packs(), min_count=2 if leave_out else 1)
+        return staged_without_shuffles(ngrams.to_blocks(shards.join_counts(ngrams.packs(), table)))
 
-    vocabulary = staged_without_shuffles(shards.count_table(exploded_ngrams(evidence, 1, n_shards), 1))
+    vocabulary = staged_without_shuffles(shards.count_table(exploded_ngrams(evidence, 1, n_shards).packs(), 1))
     n_words = vocabulary.mapInArrow(_totals, "total long").agg(F.sum("total")).first()[0] or 0
     counts = [counts_of(1, vocabulary), *map(counts_of, range(2, order + 1))]
     scores = blocks.revisit(counts, partial(_score, n_words, penalty, leave_out), SCORES)
     return scores.withColumn("perplexity", F.expr("pow(10, try_divide(-log10_score, n_words))"))
 
 
-def exploded_ngrams(blocks: Blocks, n: int, n_shards: int) -> DataFrame:
+def exploded_ngrams(blocks: Blocks, n: int, n_shards: int) -> Relay:
     """The 64-bit hashes of all n-grams, counted per block and packed by shard."""
 
     def explode(block: int, documents: pa.RecordBatch) -> pa.Table:
@@ -68,7 +69,7 @@ def exploded_ngrams(blocks: Blocks, n: int, n_shards: int) -> DataFrame:
         ngrams = window_hashes(words.hashes(), n)[arrays.window_starts(words.bounds, n)]
         return shards.counted(block, ngrams, n_shards)
 
-    return blocks.visit(explode, shards.PACKS)
+    return Relay(blocks.visit(explode, shards.PACKS), blocks.count, merge_counts)
 
 
 def _totals(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

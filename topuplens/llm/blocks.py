@@ -37,6 +37,7 @@ Visit = Callable[..., pa.Table]
 @dataclass(frozen=True)
 class Blocks:
     rows: DataFrame
+    count: int
     n_bytes: int
     others: StructField
 
@@ -51,8 +52,8 @@ class Blocks:
         path = output_folder(spark, "blocks")
         blocks.write.options(**PARQUET_OPTIONS).parquet(path)
         stored = spark.read.schema(blocks.schema).parquet(path)
-        n_bytes = stored.agg(F.sum("n_bytes")).first()[0] or 0
-        return cls(stored.select("block", "content"), n_bytes, documents.schema["others"])
+        count, n_bytes = stored.selectExpr("count(*)", "ifnull(sum(n_bytes), 0)").first()
+        return cls(stored.select("block", "content"), count, n_bytes, documents.schema["others"])
 
     def n_shards(self, text_bytes_per_shard: int) -> int:
         """The number of shards grows with the corpus, so that their size does not."""

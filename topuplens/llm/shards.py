@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from topuplens.llm.arrays import cut_at, end_to_end, run_heads
+from topuplens.llm.arrays import cut_at, end_to_end, run_heads, sum_by_group
 
 PACKS = "block long, shard long, keys binary, values binary"
 ANSWERS = "block long, shard long, answer binary"
@@ -84,8 +84,7 @@ def join_counts(packs: DataFrame, table: DataFrame) -> DataFrame:
 
 def _sum_counts(min_count: int, packs: pa.Table) -> pa.Table:
     keys, inverse = np.unique(unpacked(packs["keys"], np.uint64)[0], return_inverse=True)
-    counts = np.zeros(len(keys), np.int64)
-    np.add.at(counts, inverse, unpacked(packs["values"], np.int64)[0])
+    counts = sum_by_group(inverse, unpacked(packs["values"], np.int64)[0])
     listed = counts >= min_count
     return pa.table(
         {"shard": packs["shard"][:1], "keys": [keys[listed].tobytes()], "counts": [counts[listed].tobytes()]}

@@ -26,6 +26,7 @@ from topuplens.llm import arrays, shards
 from topuplens.llm.blocks import Blocks, owner_ids
 from topuplens.llm.cuts import SPANS, covered_by
 from topuplens.llm.frames import staged_without_shuffles
+from topuplens.llm.relay import Merged, Relay, merge_counts
 from topuplens.llm.suffix_array import sorted_buckets
 
 RESULT = f"text string, kept_bytes binary, n_bytes long, n_removed long, removed_spans {SPANS}"
@@ -61,12 +62,14 @@ def remove_repeated_bytes(
     search = _Search(min_length, hot_anchor_count)
 
     count_anchors = partial(search.count_anchors, blocks.n_shards(TEXT_BYTES_PER_COUNT_SHARD))
-    anchors = blocks.visit(count_anchors, shards.PACKS)
-    counts = staged_without_shuffles(shards.join_counts(anchors, shards.count_table(anchors, min_count=2)))
+    anchors = Relay(blocks.visit(count_anchors, shards.PACKS), blocks.count, merge_counts)
+    repeated = shards.count_table(anchors.packs(), min_count=2)
+    counts = staged_without_shuffles(anchors.to_blocks(shards.join_counts(anchors.packs(), repeated)))
 
     send_excerpts = partial(search.send_excerpts, blocks.n_shards(TEXT_BYTES_PER_SUFFIX_SHARD))
-    excerpts = blocks.revisit([counts], send_excerpts, shards.PACKS)
-    matches = staged_without_shuffles(shards.by_shard(excerpts, partial(_match, min_length)))
+    excerpts = Relay(blocks.revisit([counts], send_excerpts, shards.PACKS), blocks.count, partial(_merge, min_length))
+    by_shard = shards.by_shard(excerpts.packs(), partial(_match, min_length))
+    matches = staged_without_shuffles(excerpts.to_blocks(by_shard))
 
     cut = blocks.revisit([counts, matches], search.cut, StructType([blocks.others, *added]))
     return cut.select("others.*", *added.names)
@@ -102,7 +105,7 @@ class _Search(NamedTuple):
 
     def cut(self, block: int, documents: pa.RecordBatch, counts: bytes, matches: bytes) -> pa.Table:
         data, bounds = arrays.end_to_end(documents["text"])
-        windows = self._repeated_windows(self._excerpts(documents, counts), np.frombuffer(matches, bool))
+        windows = self._repeated_windows(self._excerpts(documents, counts), matches)
         cuts = covered_by(windows, self.length, bounds, documents["doc_id"])
         kept = [[data[start:stop] for start, stop in pieces] for pieces in cuts.kept()]
         return pa.table(
@@ -134,31 +137,49 @@ class _Search(NamedTuple):
         firsts = np.unique(numbers, return_index=True)[1]
         return _Excerpts(texts, routes[firsts], arrays.least_by_group(numbers, owners), numbers, starts, owners)
 
-    def _repeated_windows(self, excerpts: _Excerpts, has_earlier: np.ndarray) -> np.ndarray:
-        """A shard answered for the earliest document of each excerpt; later ones lose all of it."""
-        sizes = np.fromiter(map(len, excerpts.texts), np.int64) - self.length + 1
-        numbers = excerpts.place_excerpts
-        is_repeated = has_earlier[arrays.ranges(arrays.bounds_of(sizes)[numbers], sizes[numbers])]
-        is_repeated |= np.repeat(excerpts.place_owners > excerpts.least_owners[numbers], sizes[numbers])
+    def _repeated_windows(self, excerpts: _Excerpts, matches: bytes) -> np.ndarray:
+        sizes, numbers = _n_windows(excerpts.texts, self.length), excerpts.place_excerpts
+        is_repeated = _at_places(matches, sizes, numbers, excerpts.place_owners > excerpts.least_owners[numbers])
         return arrays.ranges(excerpts.place_starts, sizes[numbers])[is_repeated]
 
 
-def _match(length: int, packs: pa.Table) -> pa.Table:
-    """For each window of each excerpt of a shard: does a document before the excerpt's have it?"""
+def _merge(length: int, packs: pa.Table) -> Merged:
+    """The distinct excerpts of some packs, each with its earliest document."""
     owners, pack_bounds = shards.unpacked(packs["values"], np.int64)
     texts, numbers = _distinct(arrays.end_to_end(packs["keys"])[0].split(TERMINATOR)[:-1])
-    joined, bounds = _terminated(texts)
+    least_owners, sizes = arrays.least_by_group(numbers, owners), _n_windows(texts, length)
+
+    def share_out(answer: bytes) -> pa.Table:
+        has_earlier = _at_places(answer, sizes, numbers, owners > least_owners[numbers])
+        return shards.answered(packs, has_earlier, arrays.bounds_of(sizes[numbers])[pack_bounds])
+
+    return Merged(TERMINATOR.join([*texts, b""]), least_owners.tobytes(), share_out)
+
+
+def _match(length: int, packs: pa.Table) -> pa.Table:
+    """For each window of each excerpt of a shard: does a document before the excerpt's have it?"""
+    merged = _merge(length, packs)
     # Adding one keeps the order of the bytes, and leaves zero free for the end of the text.
-    text = joined + np.uint8(1)
-    windows = arrays.overlapping(text, f"S{length}")
-    earliest = np.repeat(arrays.least_by_group(numbers, owners), np.diff(bounds))
-    for bucket in sorted_buckets(text, arrays.window_starts(bounds, length + len(TERMINATOR))):
+    text = np.frombuffer(merged.keys, np.uint8) + np.uint8(1)
+    bounds = np.concatenate([[0], np.flatnonzero(text == TERMINATOR[0] + 1) + 1])
+    suffixes, windows = arrays.window_starts(bounds, length + len(TERMINATOR)), arrays.overlapping(text, f"S{length}")
+    owners = np.repeat(np.frombuffer(merged.values, np.int64), np.diff(bounds))
+    has_earlier = np.zeros(len(text), bool)
+    for bucket in sorted_buckets(text, suffixes):
         heads = arrays.run_heads(windows[bucket])
-        least = np.minimum.reduceat(earliest[bucket], heads)
-        earliest[bucket] = np.repeat(least, np.diff(heads, append=len(bucket)))
-    sizes = np.diff(bounds)[numbers] - length
-    has_earlier = earliest[arrays.ranges(bounds[numbers], sizes)] < np.repeat(owners, sizes)
-    return shards.answered(packs, has_earlier, arrays.bounds_of(sizes)[pack_bounds])
+        earliest = np.minimum.reduceat(owners[bucket], heads)
+        has_earlier[bucket] = np.repeat(earliest, np.diff(heads, append=len(bucket))) < owners[bucket]
+    return merged.share_out(has_earlier[suffixes].tobytes())
+
+
+def _at_places(answer: bytes, sizes: np.ndarray, numbers: np.ndarray, is_later: np.ndarray) -> np.ndarray:
+    """An answer holds for the earliest document of each excerpt; a later one loses all its windows."""
+    own = np.frombuffer(answer, bool)[arrays.ranges(arrays.bounds_of(sizes)[numbers], sizes[numbers])]
+    return own | np.repeat(is_later, sizes[numbers])
+
+
+def _n_windows(texts: list[bytes], length: int) -> np.ndarray:
+    return np.fromiter(map(len, texts), np.int64) - length + 1
 
 
 def _anchored_runs(data: bytes, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

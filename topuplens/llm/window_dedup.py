@@ -24,6 +24,7 @@ from topuplens.llm import arrays, shards
 from topuplens.llm.blocks import Blocks, owner_ids
 from topuplens.llm.cuts import SPANS, covered_by
 from topuplens.llm.frames import staged_without_shuffles
+from topuplens.llm.relay import Relay, merge_equal_keys
 from topuplens.llm.words import Words, split_words, window_hashes
 
 RESULT = f"text string, n_words long, n_removed long, removed_spans {SPANS}"
@@ -55,11 +56,14 @@ def remove_repeated_windows(docs: DataFrame, length: int = 13, slice_width: int
     blocks = Blocks.of(docs.drop(*added.names[1:]))
     search = _Search(length, blocks.n_shards(TEXT_BYTES_PER_SLICE))
 
-    sketches = blocks.visit(search.sketch, shards.PACKS)
-    estimates = staged_without_shuffles(shards.by_shard(sketches, partial(estimate, slice_width)))
+    merge_sketches = partial(merge_equal_keys, np.uint32, np.uint8, _sum_up_to_two)
+    sketches = Relay(blocks.visit(search.sketch, shards.PACKS), blocks.count, merge_sketches)
+    by_slice = shards.by_shard(sketches.packs(), partial(estimate, slice_width))
+    estimates = staged_without_shuffles(sketches.to_blocks(by_slice))
 
-    suspects = blocks.revisit([estimates], search.send_suspects, shards.PACKS)
-    earliest = staged_without_shuffles(shards.by_shard(suspects, _earliest_owners))
+    merge_suspects = partial(merge_equal_keys, DIGEST, np.int64, arrays.least_by_group)
+    suspects = Relay(blocks.revisit([estimates], search.send_suspects, shards.PACKS), blocks.count, merge_suspects)
+    earliest = staged_without_shuffles(suspects.to_blocks(shards.by_shard(suspects.packs(), _earliest_owners)))
 
     cut = blocks.revisit([estimates, earliest], search.cut, StructType([blocks.others, *added]))
     return cut.select("others.*", *added.names)
@@ -77,6 +81,10 @@ def estimate(slice_width: int, sketches: pa.Table) -> pa.Table:
     return shards.answered(sketches, least >= 2, bounds)
 
 
+def _sum_up_to_two(groups: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.minimum(arrays.sum_by_group(groups, counts), 2)
+
+
 def _earliest_owners(packs: pa.Table) -> pa.Table:
     digests, bounds = shards.unpacked(packs["keys"], DIGEST)
     groups = arrays.cut_at(digests, np.arange(len(digests) + 1)).dictionary_encode().indices.to_numpy()
