@@ -16,7 +16,7 @@ FUNCTION_WORDS = "the of and to a in is that".split()
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """block content others words lines size repeats target source_size draw seed epochs text_hash
     fingerprint root first n_words n_bytes n_removed removed_spans kept_bytes kept votes quality ids decoded
-    matches payload original refers_to count rows plan docs keys document a.b""".split()
+    matches payload original refers_to count row rows copy plan docs keys a.b""".split()
 
 
 def prose(seed: int, n_words: int) -> str:
@@ -75,4 +75,5 @@ def documents(spark: SparkSession, rows: Sequence[Row]) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("extra")))
+    of_other_types = ("timestamp_seconds(0) AS fetched_at", "map('size', array(1.5)) AS details")
+    return rows.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("extra"))).selectExpr("*", *of_other_types)

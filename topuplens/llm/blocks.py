@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from topuplens.llm.arrays import CHUNK_BYTES, end_to_end, in_chunks
@@ -71,11 +72,13 @@ class Blocks:
     def revisit(self, answers: Sequence[DataFrame], visit: Visit, schema: StructType | str) -> DataFrame:
         """Visit each block with its answers, which are put back in the order in which it asked."""
         numbers = range(len(answers))
+        # Spark hands timestamps over in the session's zone, but takes them back only in UTC.
+        expected = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
         def one_block(blocks: pa.Table, replies: pa.Table) -> pa.Table:
             replies = replies.sort_by("shard")
             joined = [end_to_end(replies.filter(pc.field("table") == n)["answer"])[0] for n in numbers]
-            return visit(blocks["block"][0].as_py(), _decompress(blocks["content"][0]), *joined)
+            return visit(blocks["block"][0].as_py(), _decompress(blocks["content"][0]), *joined).cast(expected)
 
         replies = reduce(DataFrame.union, [answers[n].withColumn("table", F.lit(n)) for n in numbers])
         return self.rows.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(one_block, schema)
