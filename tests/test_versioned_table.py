@@ -100,6 +100,14 @@ def test_a_write_that_broke_off_is_never_seen(spark, output):
     assert_rows(table.read(), [("a", 1), ("b", 2)])
 
 
+def test_prepared_rows_count_only_once_they_are_committed(spark, output):
+    table = VersionedTable(spark, output, SCHEMA)
+    table.prepare(frame(spark, [("a", 1)], SCHEMA), "batch.0")
+    assert_rows(VersionedTable(spark, output, SCHEMA).read(), [])
+    table.commit_prepared()
+    assert_rows(VersionedTable(spark, output, SCHEMA).read(), [("a", 1)])
+
+
 def test_old_commits_are_merged_and_can_then_be_expired(spark, tmp_path, output):
     table = VersionedTable(spark, output, SCHEMA, fold=add_up, cluster_by=["name"])
     for batch in range(MERGE_FACTOR + 2):

@@ -1,4 +1,4 @@
-"""Looking at paths through Hadoop, so that local, HDFS and object store locations all work."""
+"""Reaching paths through Hadoop, so that local, HDFS and object store locations all work."""
 
 import re
 from contextlib import closing
@@ -27,6 +27,11 @@ def size(spark: SparkSession, location: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
+def create_empty_file(spark: SparkSession, location: str) -> None:
+    system, path = _locate(spark, location)
+    system.create(path, False).close()
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     system, path = _locate(spark, location)
     with closing(system.open(path)) as stream:

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from topuplens import filesystem
 
 VOLUME_SIZE = 256
+FINISHED = "_SUCCESS"
 FOLDER_PATTERN = re.compile(r"commit=(\d+)-(\d+)-([\w.-]*)-[0-9a-f]{8}", re.ASCII)
 
 
@@ -97,7 +98,7 @@ class CommitFolders:
 
     def _list(self, volume: int) -> list[Part]:
         folder = self._volume_path(volume)
-        names = map(FOLDER_PATTERN.fullmatch, sorted(filesystem.folders_holding(self._spark, folder, "_SUCCESS")))
+        names = map(FOLDER_PATTERN.fullmatch, sorted(filesystem.folders_holding(self._spark, folder, FINISHED)))
         parts = [Part(int(name[1]), int(name[2]), name[3], folder, name[0]) for name in names if name]
         commits: dict[int, Part] = {}
         for part in parts:

@@ -1,6 +1,6 @@
 """A Parquet table whose writes become visible all at once and can be repeated safely.
 
-Every write goes to a folder of its own and counts from the moment Spark puts `_SUCCESS` there.
+Every write goes to a folder of its own and counts from the moment that `_SUCCESS` is there.
 Nothing is overwritten or deleted, so a reader keeps the version it opened and a write that broke
 off is never seen. A table has one writer at a time; only `compact` may run beside it.
 """
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from topuplens import filesystem
 from topuplens.functions.expressions import same_keys
-from topuplens.sinks.commit_folders import CommitFolders, Part
+from topuplens.sinks.commit_folders import FINISHED, CommitFolders, Part
 
 # Every 16 commits are merged into one folder, every 16 of those again, and so on, as long as that
 # is quick. Larger merges are left to `compact`, so that no batch waits for its history.
@@ -64,6 +64,7 @@ class VersionedTable:
         self._partition_by = partition_by
         self._cluster_by = cluster_by
         self._folders = CommitFolders(spark, path)
+        self._prepared: Part | None = None
 
     @property
     def version(self) -> int:
@@ -97,6 +98,19 @@ class VersionedTable:
             self._merge_recent()
             self._write(rows, self.version + 1, self.version + 1, label or unique_label())
 
+    def prepare(self, rows: DataFrame, label: str) -> None:
+        """The slow half of `append`: write the rows, which count only from `commit_prepared` on."""
+        self._prepared = None
+        if not self.has(label):
+            self._merge_recent()
+            self._prepared = self._write(rows, self.version + 1, self.version + 1, label, finish=False)
+
+    def commit_prepared(self) -> None:
+        if self._prepared:
+            filesystem.create_empty_file(self._spark, f"{self._prepared.path}/{FINISHED}")
+            self._folders.add(self._prepared)
+            self._prepared = None
+
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Commit rows as the table's whole content. A label that the table `has` is skipped."""
         if not self.has(label):
@@ -160,14 +174,16 @@ class VersionedTable:
                 rows = rows.hint("rebalance", *self._partition_by)
             self._write(rows, parts[-1].first, parts[0].last, label="")
 
-    def _write(self, rows: DataFrame, first: int, last: int, label: str) -> None:
+    def _write(self, rows: DataFrame, first: int, last: int, label: str, finish: bool = True) -> Part:
         part = self._folders.new_part(first, last, label)
         (
             rows.selectExpr(*self.columns)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finish)
             .parquet(part.path, partitionBy=list(self._partition_by) or None)
         )
-        self._folders.add(part)
+        if finish:
+            self._folders.add(part)
+        return part
 
 
 def unique_label() -> str:

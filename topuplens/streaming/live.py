@@ -69,8 +69,8 @@ class LiveMonitor(Monitor):
         if self.key_value_store and not self.has_offsets_of(batch):
             self.key_value_store.send(commands, batch.stream_id, batch.number)
 
-    def store_offsets(self, ranges: DataFrame, batch: Batch) -> None:
-        super().store_offsets(ranges, batch)
+    def store_offsets(self, batch: Batch) -> None:
+        super().store_offsets(batch)
         if self.database:
             self._write_database()
         if self.key_value_store and self.outbox.has(batch.label):

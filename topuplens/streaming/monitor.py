@@ -119,8 +119,9 @@ class Monitor(TableJob):
     def store_counters(self, increments: DataFrame, batch: Batch) -> None:
         self.counters.append(counters.as_writes(increments, self.now()), batch.label)
 
-    def store_offsets(self, ranges: DataFrame, batch: Batch) -> None:
-        self.offsets.append(ranges, self._offsets_label(batch))
+    def store_offsets(self, batch: Batch) -> None:
+        """The offsets were written beside the counters; now that those are stored, they take effect."""
+        self.offsets.commit_prepared()
 
     def has_offsets_of(self, batch: Batch) -> bool:
         return self.offsets.has(self._offsets_label(batch))
@@ -172,9 +173,10 @@ class Monitor(TableJob):
                 self.spark,
                 lambda: self._count_orders(digest, batch),
                 lambda: self._set_aside(digest, batch),
+                lambda: self._prepare_offsets(digest, batch),
             )
             if digest.record_count:
-                self.store_offsets(self._with_idle_partitions(self._of_group(digest.ranges)), batch)
+                self.store_offsets(batch)
             counts = (digest.record_count, digest.order_count, digest.reject_count)
             logger.info("batch %d: %d records, %d orders, %d in quarantine", batch.number, *counts)
 
@@ -186,6 +188,10 @@ class Monitor(TableJob):
         if digest.reject_count:
             self.quarantine.append(digest.rejects, batch.label)
 
+    def _prepare_offsets(self, digest: LogDigest, batch: Batch) -> None:
+        if digest.record_count:
+            self.offsets.prepare(self._with_idle_partitions(self._of_group(digest.ranges)), self._offsets_label(batch))
+
     def _report(self, unread: DataFrame) -> None:
         report = VersionedTable(self.spark, f"{self.output}/unread_partitions", unread.schema)
         report.replace(unread)

@@ -29,12 +29,12 @@ class StoppingMonitor(Monitor):
         self._batches_left = whole_batches
         self._has_stopped = False
 
-    def store_offsets(self, ranges: DataFrame, batch: Batch) -> None:
+    def store_offsets(self, batch: Batch) -> None:
         if not self._batches_left:
             self._has_stopped = True
             raise DrillStop(f"stopped before storing the offsets of batch {batch.number}")
         self._batches_left -= 1
-        super().store_offsets(ranges, batch)
+        super().store_offsets(batch)
 
     def run_until_stop(self) -> None:
         try:

@@ -1,4 +1,4 @@
-"""Submitting Spark jobs from a second thread."""
+"""Submitting Spark jobs from further threads."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -7,12 +7,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def side_by_side(spark: SparkSession, first: Callable[[], None], second: Callable[[], None]) -> None:
-    """Run two independent writes at once. Both have ended on return, even if one of them failed."""
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        other = pool.submit(inheritable_thread_target(spark)(second))
+def side_by_side(spark: SparkSession, first: Callable[[], None], *others: Callable[[], None]) -> None:
+    """Run independent writes at once. All have ended on return, even if one of them failed."""
+    with ThreadPoolExecutor(max_workers=len(others)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(other)) for other in others]
         first()
-        other.result()
+        for other in running:
+            other.result()
 
 
 def run_to_end(spark: SparkSession, work: Callable[[], None]) -> None:
