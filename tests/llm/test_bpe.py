@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
@@ -11,6 +12,7 @@ import tiktoken
 from tests.comparison import assert_rows
 from tests.llm.corpora import documents, odd_rows
 from topuplens.llm import bpe, reports
+from topuplens.llm.word_split import split_texts
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -38,6 +40,20 @@ def test_odd_texts_get_the_ids_of_tiktoken_and_come_back(spark, ranks):
     assert_rows(bpe.encode(documents(spark, rows), ranks, round_trip=True), list(expected_rows(rows, ranks)))
 
 
+def test_recently_assigned_letters_and_digits_get_the_ids_of_tiktoken(spark, ranks):
+    recent = "\u0558\u088f\ua7ce\U00011de0\U000323b0\U0003d000"
+    rows = [(n, f"word{letter}'s 12{letter}'ll {letter}. \uffff{letter}") for n, letter in enumerate(recent)]
+    assert_rows(bpe.encode(documents(spark, rows), ranks, round_trip=True), list(expected_rows(rows, ranks)))
+
+
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_of_the_kind_that_tiktoken_takes_it_for(kind):
+    everything = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    by_bytes = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=SINGLE_BYTES, special_tokens={})
+    (found,) = split_texts(pa.array([everything]), kind)
+    assert not set(found) ^ set(bytes(by_bytes.encode_ordinary(everything)).decode())
+
+
 def test_the_leftmost_pair_of_least_rank_goes_first_even_if_ranks_are_shuffled(spark):
     dice = random.Random(2)
     tokens = sorted({"".join(dice.choices("ab", k=dice.randint(2, 5))).encode() for _ in range(40)})

@@ -15,14 +15,12 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
 from topuplens.llm import arrays
 from topuplens.llm.frames import id_and_text
+from topuplens.llm.word_split import SPLIT_PATTERN, split_texts
 
-# The pattern by which the published 50k byte-level vocabularies split a text into words.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 ID = np.dtype("<u4")
 
@@ -83,6 +81,7 @@ def encode(
 
     Each match of `pattern` is encoded by itself, and there are no special tokens. With `round_trip`,
     the same task also decodes the ids into the bytes `decoded`. A null or empty text has no tokens.
+    Texts and words of any length are encoded whole, and of pairs that tie the leftmost merges first.
     `doc_id` is only passed through and may be null or repeated; other columns are ignored. An empty
     table gives an empty result.
     """
@@ -92,7 +91,7 @@ def encode(
         with _database(shared.value[0]) as database:
             encoder = _Encoder(database, *shared.value, pattern)
             for chunk in arrays.in_chunks(batches):
-                ids = encoder.encode(chunk["text"].to_pylist())
+                ids = encoder.encode(chunk["text"])
                 decoded = {"decoded": _decode(database, ids)} if round_trip else {}
                 yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids, **decoded})
 
@@ -156,16 +155,15 @@ def _decode(database: duckdb.DuckDBPyConnection, ids: pa.Array) -> pa.Array:
 
 class _Encoder:
     def __init__(self, database: duckdb.DuckDBPyConnection, ranks: dict[bytes, int], merges: pa.Table, pattern: str):
-        self.database, self.ranks = database, ranks
-        self.split = regex.compile(pattern).findall
+        self.database, self.ranks, self.pattern = database, ranks, pattern
         self.byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self.remembered: dict[str, bytes] = {}
         _store(database, "merges", merges)
 
-    def encode(self, texts: list[str]) -> pa.Array:
+    def encode(self, texts: pa.Array) -> pa.Array:
         if len(self.remembered) > MOST_REMEMBERED_WORDS:
             self.remembered.clear()
-        documents = [self.split(text, concurrent=False) for text in texts]
+        documents = split_texts(texts, self.pattern)
         self._learn(set(chain.from_iterable(documents)).difference(self.remembered))
         return pa.array([b"".join(map(self.remembered.get, words)) for words in documents], pa.binary())
 
