@@ -9,7 +9,7 @@ import xxhash
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import documents, odd_rows
 from topuplens.llm.components import component_roots
-from topuplens.llm.hamming_join import segment_counts, spanning_links
+from topuplens.llm.hamming_join import bands_for, segment_counts, spanning_links
 from topuplens.llm.simhash import drop_near_duplicates, near_duplicate_groups
 
 
@@ -62,8 +62,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_rows(kept.select("doc_id"), [(first,) for first, _ in {row[2:] for row in first_ids(odd_rows())}])
 
 
-@pytest.mark.parametrize("max_distance, cell_capacity", [(4, 512), (4, 20), (2, 512)])
-def test_no_link_is_lost_or_invented_even_in_crowded_cells(spark, max_distance, cell_capacity):
+@pytest.mark.parametrize(
+    "max_distance, cell_capacity, bands_per_grid", [(4, 512, 4), (4, 20, 4), (2, 512, 4), (4, 20, 5), (4, 512, 8)]
+)
+def test_no_link_is_lost_or_invented_even_in_crowded_cells(spark, max_distance, cell_capacity, bands_per_grid):
     dice = random.Random(5)
 
     def flipped(bits, n_bits):
@@ -73,10 +75,15 @@ def test_no_link_is_lost_or_invented_even_in_crowded_cells(spark, max_distance,
     prints = {*centres, *(flipped(centre, dice.randint(1, 6)) for centre in centres)}
     prints |= {flipped(centres[0], dice.randint(2, 6)) for _ in range(400)}
     rows = spark.createDataFrame([(bits,) for bits in prints], "fingerprint long")
-    links = rows_of(spanning_links(rows, max_distance, cell_capacity))
+    links = rows_of(spanning_links(rows, max_distance, cell_capacity, bands_per_grid))
     assert roots_of(prints, links) == roots_by_all_pairs(prints, max_distance)
 
 
+def test_the_cells_get_finer_as_the_corpus_grows():
+    assert [bands_for(n, max_distance=4) for n in (0, 10**8, 10**9, 10**10, 10**13)] == [4, 4, 5, 6, 8]
+    assert bands_for(10**13, max_distance=28) == 4
+
+
 def test_the_points_differ_by_the_manhattan_distance_of_the_counts(spark):
     pairs = spark.range(200).selectExpr("xxhash64(id) AS one", "xxhash64(id, 1) AS other")
     gap = f"bit_count({segment_counts('one')} ^ {segment_counts('other')})"

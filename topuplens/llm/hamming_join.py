@@ -4,10 +4,12 @@ A fingerprint becomes a point with 32 coordinates: the number of set bits in eac
 The Manhattan distance of two points is a lower bound of the Hamming distance.
 
 One grid in 32 dimensions has too many neighbouring cells to visit, so the range join uses several
-grids. The axes form d + 4 bands, of which points within distance d differ in at most d. There is
-a grid for every choice of four bands, with cells one count wide along those axes and unbounded
+grids. The axes form d + k bands, of which points within distance d differ in at most d. There is
+a grid for every choice of k bands, with cells one count wide along those axes and unbounded
 along the others. Points in range therefore share a cell in at least one grid. Within a cell they
 are filtered by Manhattan distance and then verified on the bits.
+
+A larger k makes more grids with finer cells. It changes the amount of work, never the components.
 """
 
 from collections.abc import Iterator
@@ -24,21 +26,37 @@ from topuplens.workspace import cut_lineage
 
 SEGMENTS = 32
 LOW_BITS = 0x5555555555555555
-BANDS_PER_GRID = 4
 CELL_CAPACITY = 512
-
-
-def spanning_links(fingerprints: DataFrame, max_distance: int, cell_capacity: int = CELL_CAPACITY) -> DataFrame:
+FEWEST_BANDS, MOST_BANDS = 4, 8
+# The chance that two random segments have the same count.
+EQUAL_COUNTS = 3 / 8
+# Comparing a point with this many unrelated ones costs about as much as sending it to one more grid.
+MOST_CHANCE_NEIGHBOURS = 128
+
+
+def bands_for(n_fingerprints: int, max_distance: int) -> int:
+    """The fewest bands per grid with which unrelated fingerprints do not crowd the cells."""
+    choices = range(FEWEST_BANDS, min(MOST_BANDS, SEGMENTS - max_distance) + 1)
+    for n_bands in choices:
+        n_axes = SEGMENTS * n_bands / (max_distance + n_bands)
+        if n_fingerprints * EQUAL_COUNTS**n_axes <= MOST_CHANCE_NEIGHBOURS:
+            return n_bands
+    return max(choices, default=FEWEST_BANDS)
+
+
+def spanning_links(
+    fingerprints: DataFrame, max_distance: int, cell_capacity: int = CELL_CAPACITY, bands_per_grid: int = FEWEST_BANDS
+) -> DataFrame:
     """Rows `(one, other)` with the same components as all pairs within `max_distance` bits.
 
     `fingerprints` has one column of distinct longs, `fingerprint`. A cell returns a spanning forest,
     not its pairs. A cell above `cell_capacity` is dealt into parts, and each two parts are a tile that
     is compared by itself; so no link is lost, and no task holds more than two parts of a cell.
     """
-    if not 0 <= max_distance <= SEGMENTS - BANDS_PER_GRID:
-        raise ValueError(f"max_distance must lie between 0 and {SEGMENTS - BANDS_PER_GRID}")
-    bands = _bands(max_distance + BANDS_PER_GRID)
-    grids = np.array([sum(chosen) for chosen in combinations(bands, BANDS_PER_GRID)], np.uint64)
+    if not 0 <= max_distance <= SEGMENTS - bands_per_grid:
+        raise ValueError(f"max_distance must lie between 0 and {SEGMENTS - bands_per_grid}")
+    bands = _bands(max_distance + bands_per_grid)
+    grids = np.array([sum(chosen) for chosen in combinations(bands, bands_per_grid)], np.uint64)
     in_grids = fingerprints.withColumn("grid", F.explode(F.lit(grids.view(np.int64).tolist())))
     cells = in_grids.withColumn("cell", F.expr(f"{segment_counts('fingerprint')} & grid"))
     members = F.expr(f"collect_list(struct(fingerprint, {segment_counts('fingerprint')} AS point))")

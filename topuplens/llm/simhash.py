@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from topuplens.llm import arrays
 from topuplens.llm.components import component_roots
 from topuplens.llm.frames import id_and_text, matching, text_hash
-from topuplens.llm.hamming_join import spanning_links
+from topuplens.llm.hamming_join import bands_for, spanning_links
 from topuplens.llm.words import LOWER_CASED, split_words
 from topuplens.operators.joins import broadcast_if_small
 from topuplens.workspace import staged
@@ -26,7 +26,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
     Words are runs of anything but ASCII whitespace, with A-Z lower-cased. A bit is set if it is set
     in more than half of the shingles' XXH64 hashes, repeats included. A text with too few words is
-    one shingle, and one without words, null included, has the fingerprint 0.
+    one shingle, and one without words, null included, has the fingerprint 0. In a very long text, too,
+    every shingle counts.
     """
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
@@ -48,7 +49,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     classes = staged(prints.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("n_rows")))
     # Each of these narrow rows is about to enter dozens of grids, so all cores should get some.
     spread = classes.select("fingerprint").repartition(_n_partitions(docs), "fingerprint")
-    roots = broadcast_if_small(component_roots(spanning_links(spread, max_distance)).toDF("fingerprint", "root"))
+    links = spanning_links(spread, max_distance, bands_per_grid=bands_for(classes.count(), max_distance))
+    roots = broadcast_if_small(component_roots(links).toDF("fingerprint", "root"))
 
     def with_root(rows: DataFrame) -> DataFrame:
         return rows.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
