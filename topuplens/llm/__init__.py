@@ -2,7 +2,8 @@
 
 The operators take a DataFrame with an integer `doc_id` and a `text`. Unless an operator says
 otherwise, a null text is an empty one, every input row gives one output row, an empty table gives
-an empty result, and other columns are ignored whatever their names.
+an empty result, and other columns are ignored whatever their names. No text is ever cut short, so
+a task needs memory in proportion to the longest one.
 """
 
 import sys

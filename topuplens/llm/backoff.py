@@ -37,7 +37,8 @@ def score_documents(
     Returns `doc_id`, `n_words`, `n_unknown`, `n_full_order` (the words whose longest n-gram was
     known), `log10_score` (the sum) and `perplexity`. A text without words, null included, scores 0
     and has a null perplexity. Repeated rows are each other's evidence. `doc_id` is only passed
-    through and may be null or repeated; other columns are ignored. No rows give no scores.
+    through and may be null or repeated; other columns are ignored. No rows give no scores, and in a
+    very long text every word is scored.
     """
     if order < 1 or not 0 < penalty <= 1:
         raise ValueError("order must be at least 1, and penalty above 0 and at most 1")

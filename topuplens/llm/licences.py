@@ -47,7 +47,7 @@ def scan_licences(docs: DataFrame, notices: Sequence[Notice] = NOTICES, min_scor
 
     A null or empty text has no words and no matches. Repeated rows each count towards the IDF.
     `doc_id` is only passed through and may be null or repeated; other columns are ignored. An empty
-    table gives an empty result.
+    table gives an empty result, and a very long text is scanned to its end.
     """
     vocabulary, templates = _compile(notices)
     texts = id_and_text(docs)

@@ -30,7 +30,11 @@ FILL_GAP = """aggregate(choices,
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `source` and `size` (words; 0 for a null text) of every row, stored for the plan."""
+    """`doc_id`, `source` and `size` of every row, stored for the plan.
+
+    The size is the number of words, however long the text; 0 for a null or empty one. Repeated rows
+    each count, other columns are ignored, and an empty table gives no sizes and so an empty plan.
+    """
     size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long")
     return staged(docs.select("doc_id", "source", size.alias("size")))
 

@@ -101,7 +101,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: flo
     `quality` is the posterior probability of being good. A row is kept if that reaches `threshold`
     and the base test passes, which a null or empty text never does. Repeated rows each count in the
     fit and get the same verdict. `doc_id` is only passed through and may be null or repeated; other
-    columns are ignored. An empty table gives an empty result.
+    columns are ignored. A very long text is counted whole. An empty table gives an empty result.
     """
     if not 0 < len(rules) <= MOST_RULES:
         raise ValueError(f"give between 1 and {MOST_RULES} rules")

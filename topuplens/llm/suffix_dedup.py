@@ -53,7 +53,8 @@ def remove_repeated_bytes(
     - `text`: the same without the remains of characters that a cut went through
 
     A null text comes back empty. Rows with equal doc_ids take nothing from each other, and a row
-    without a doc_id neither loses bytes nor takes any. An empty table gives an empty result.
+    without a doc_id neither loses bytes nor takes any. An empty table gives an empty result. A very long
+    text is searched whole, and its suffixes are spread over the shards like any others.
     """
     if min_length < 8:
         raise ValueError("min_length must be at least 8 bytes")

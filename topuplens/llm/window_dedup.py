@@ -48,7 +48,8 @@ def remove_repeated_windows(docs: DataFrame, length: int = 13, slice_width: int
 
     A null text comes back empty. Rows with equal doc_ids take nothing from each other, and a row
     without a doc_id neither loses words nor takes any. An empty table gives an empty result.
-    The sketch's `slice_width` changes the amount of work, never the result.
+    A very long text is searched whole. The sketch's `slice_width` changes the amount of work, never
+    the result.
     """
     if length < 1:
         raise ValueError("length must be at least one word")
