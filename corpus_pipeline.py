@@ -2,6 +2,9 @@
 
 Each stage's result is written to the shared folder and read again, so no stage repeats the work of
 an earlier one, even after the loss of an executor.
+
+Every stage reads whole texts, however long, and turns an empty table into an empty one. The first
+four return the columns that they were given, whatever their names and with their nulls.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +16,7 @@ from topuplens.workspace import staged
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that the quality rules keep, unchanged. Null and empty texts go."""
+    """The rows that the quality rules keep, unchanged. Null and empty texts go; repeated rows fare alike."""
     return quality.keep_good_documents(docs)
 
 
@@ -23,7 +26,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row, without the strings of 50 bytes that a smaller doc_id has. A null text becomes empty."""
+    """Every row, without the strings of 50 bytes that a smaller doc_id has, and with its new `n_chars`.
+
+    A null text becomes empty. Rows with equal or null doc_ids take nothing from each other.
+    """
     wrapped = docs.withColumn("row", F.struct("*")).select(
         "doc_id", "text", F.col("row").withField("text", F.lit("")).alias("row")
     )
@@ -37,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, with the digests that prove the round trip. A null text has none."""
+    """The token ids of every row, repeats too, with digests that prove the round trip. A null text has none."""
     return reports.token_digests(docs)
 
 
