@@ -6,11 +6,14 @@ adaptive execution splits the partitions of hot keys.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from topuplens.functions.expressions import first_that_applies, same_keys
 from topuplens.sources.tables import PARTITION
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+# What a column of a hash table and an element of a list take, besides contents of varying length.
+FIELD_BYTES, ELEMENT_BYTES = 16, 8
 
 # A range is indexed in cells of 2**shift offsets, by the least shift that needs few enough cells.
 CELL_SHIFTS = (6, 14, 22, 30, 38, 46, 54, 62)
@@ -20,10 +23,29 @@ CELLS_PER_SHUFFLED_RANGE = 4096
 
 
 def _row_bytes(rows: DataFrame) -> str:
-    """SQL for the approximate size of a row of numbers, times, strings and lists of numbers in a hash table."""
-    texts = [f"ifnull(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    lists = [f"8 * ifnull(array_size({name}), 0)" for name, kind in rows.dtypes if kind.startswith("array")]
-    return " + ".join([f"{16 * len(rows.columns)}L", *texts, *lists])
+    """SQL for the approximate size of a row in a hash table."""
+    return _fields_bytes("", rows.schema)
+
+
+def _fields_bytes(prefix: str, fields: StructType) -> str:
+    contents = (_content_bytes(f"{prefix}`{field.name}`", field.dataType) for field in fields)
+    return " + ".join([f"{FIELD_BYTES * len(fields)}L", *contents])
+
+
+def _content_bytes(value: str, kind: DataType) -> str:
+    match kind:
+        case StringType() | BinaryType():
+            return f"ifnull(octet_length({value}), 0)"
+        case StructType():
+            return _fields_bytes(f"{value}.", kind)
+        case ArrayType():
+            one_more = f"(total, item) -> total + {ELEMENT_BYTES} + {_content_bytes('item', kind.elementType)}"
+            return f"ifnull(aggregate({value}, 0L, {one_more}), 0)"
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            return _content_bytes(f"map_entries({value})", ArrayType(entry))
+        case _:
+            return "0"
 
 
 def measured_bytes(rows: DataFrame) -> int:
