@@ -50,6 +50,10 @@ def test_every_page_comes_back_as_a_response_or_a_revisit(spark, output, min_byt
     assert_rows(archive.records().select(*columns), list(expected_records(min_bytes)))
 
 
+def test_the_pages_come_back_whole_although_copies_are_stored_once(archive):
+    assert_rows(archive.pages().select("page_id", "html"), [(page_id, html or "") for page_id, _, html in PAGES])
+
+
 def test_the_index_leads_to_single_records(archive):
     wanted = archive.index().where("page_id IN (1, 30, 105, 124)")
     assert rows_of(archive.index(), "max(frame) > 0", "max(offset) > 0", "count(DISTINCT bundle) > 2") == [(True,) * 3]
@@ -83,3 +87,4 @@ def test_no_pages_give_no_records(spark, output):
     archive = WarcArchive(spark, output)
     archive.write(pages_of(spark, []))
     assert_rows(archive.records(), [])
+    assert_rows(archive.pages(), [])

@@ -94,6 +94,16 @@ class WarcArchive:
         frames = places.groupBy("bundle", "frame").agg(F.collect_list(F.array("offset", "length")).alias("places"))
         return self._spread(frames).mapInArrow(partial(_read_places, self.path), from_arrow_schema(RECORDS))
 
+    def pages(self) -> DataFrame:
+        """`page_id`, `url` and `html` of every record. A revisit gets the payload of its response."""
+        records, original = self.records(), ["refers_to", "payload_digest"]
+        revisits = staged(records.where("record_type = 'revisit'").select("page_id", "url", *original))
+        revisited = self.index().join(revisits.selectExpr("refers_to AS page_id").distinct(), "page_id")
+        payloads = self.fetch(revisited).selectExpr("page_id AS refers_to", "payload_digest", "payload")
+        restored = revisits.join(broadcast_if_small(staged(payloads.dropDuplicates(original))), original)
+        whole = records.where("record_type = 'response'").unionByName(restored, allowMissingColumns=True)
+        return whole.selectExpr("page_id", "url", "string(payload) AS html")
+
     def _spread(self, work: DataFrame) -> DataFrame:
         """These few small rows stand for much reading, which adaptive execution cannot know."""
         return work.repartition(4 * self.spark.sparkContext.defaultParallelism, "bundle")
