@@ -36,7 +36,8 @@ def compare_versions(rows: DataFrame, original: str, versions: Sequence[str]) ->
     - `likeness`: the Jaccard similarity of the two sets of paragraphs, from 0 to 1
 
     A repeated paragraph counts once. A null text is an empty one, and two of those are alike. Rows are
-    independent and keep their columns, except any with the names of the added ones.
+    independent and keep their columns, except any with the names of the added ones. A very long text
+    is sketched whole, into as few cells as any other. An empty table gives an empty result.
     """
     texts, sketches = [original, *versions], F.col("sketches")
     added = {f"{name}_fingerprint": _spelled(sketches[place]) for place, name in enumerate(texts)}
@@ -87,7 +88,9 @@ def _compare(old: Column, new: Column) -> Column:
 
     def retry(last: Column, width: Column) -> Column:
         larger = attempt(_table(old["digests"], width), _table(new["digests"], width), width)
-        return F.when(last["found"].isNull(), larger).otherwise(last)
+        # Each peeled digest empties a cell, so a table with fewer cells than differences is not worth building.
+        may_fit = F.abs(F.size(old["digests"]) - F.size(new["digests"])) <= CELLS_PER_DIGEST * width
+        return F.when(last["found"].isNull() & may_fit, larger).otherwise(last)
 
     def summary(last: Column) -> Column:
         removed, added, n_old = last["found"]["removed"], last["found"]["added"], F.size(old["digests"])
