@@ -29,6 +29,13 @@ STREAM_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# On a mounted folder, Spark's usual manager starts several processes for each file that it renames.
+MOUNTED_CHECKPOINT_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 # Streams start one at a time, so that none starts with the settings of another.
 _STARTING = threading.Lock()
 
@@ -80,7 +87,8 @@ class StreamJob(ABC):
         """Spark settings for this job's stream alone."""
         # State keeps the number of partitions that it began with, so Spark's fixed 200 would be for good.
         partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        defaults = STREAM_DEFAULTS | partitions
+        is_mounted = filesystem.qualified(self.spark, self.checkpoint).startswith("file:")
+        defaults = STREAM_DEFAULTS | partitions | (MOUNTED_CHECKPOINT_DEFAULTS if is_mounted else {})
         return {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
 
     def start(self, batch_seconds: float = DEFAULT_BATCH_SECONDS, follow: bool = True) -> StreamingQuery:
