@@ -1,13 +1,14 @@
 """Stupid-backoff scores against the textbook recursion."""
 
 import math
+import re
 from collections import Counter
 
 import pytest
 
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import documents, odd_rows, prose
-from topuplens.llm import relay
+from topuplens.llm import backoff, relay
 from topuplens.llm.backoff import score_documents
 
 
@@ -67,6 +68,34 @@ def test_a_sentence_worked_by_hand(spark):
     ]
 
 
+@pytest.mark.parametrize("blocks_per_team", [2, relay.BLOCKS_PER_TEAM])
+def test_repeated_rows_and_rows_without_an_id_are_evidence_too(spark, monkeypatch, blocks_per_team):
+    monkeypatch.setattr(relay, "BLOCKS_PER_TEAM", blocks_per_team)
+    rows = [(1, "a b"), (1, "a b"), (None, "B x x"), (2, None), (3, ""), (4, " \n")]
+    scores = score_documents(documents(spark, rows), order=2)
+    assert_rows(
+        scores.selectExpr("doc_id", "n_words", "n_unknown", "n_full_order", "pow(10, log10_score)"),
+        [
+            *[(1, 2, 0, 1, 1 / 5 * (1 / 1))] * 2,
+            (None, 3, 2, 0, 2 / 4 * (0.4**2 / 4) ** 2),
+            *((doc_id, 0, 0, 0, 1.0) for doc_id in (2, 3, 4)),
+        ],
+    )
+
+
+def test_each_order_is_counted_and_looked_up_in_one_shuffle(spark, monkeypatch, capsys):
+    shuffles = []
+
+    def note_shuffles(rows):
+        rows.explain()
+        shuffles.append(re.findall(r"Exchange hashpartitioning\((\w+)", capsys.readouterr().out))
+        return rows
+
+    monkeypatch.setattr(backoff, "staged_without_shuffles", note_shuffles)
+    score_documents(documents(spark, [(1, "a b c"), (2, "a b d")]), order=3)
+    assert shuffles == [["shard"]] * 3
+
+
 def test_a_lone_document_has_only_unknown_words(spark):
     assert rows_of(score_documents(documents(spark, [(1, prose(1, 30))]), order=2), "n_unknown") == [(30,)]
 

@@ -6,7 +6,6 @@ where each word takes the longest n-gram that is known and the logarithms are su
 is never gathered in one place, and it has no limit on its vocabulary or its size.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -47,17 +46,16 @@ def score_documents(
     n_shards = max(blocks.n_shards(TEXT_BYTES_PER_SHARD), evidence.n_shards(TEXT_BYTES_PER_SHARD))
     leave_out = training is None
 
-    def counts_of(n: int, table: DataFrame | None = None) -> DataFrame:
+    def counts_of(n: int) -> DataFrame:
         ngrams = exploded_ngrams(blocks, n, n_shards)
-        if table is None:
-            seen = ngrams if leave_out else exploded_ngrams(evidence, n, n_shards)
-            # Once a row's own n-grams are taken off, one that the corpus has only once is unknown anyway.
-            table = shards.count_table(seen.packs(), min_count=2 if leave_out else 1)
-        return staged_without_shuffles(ngrams.to_blocks(shards.join_counts(ngrams.packs(), table)))
-
-    vocabulary = staged_without_shuffles(shards.count_table(exploded_ngrams(evidence, 1, n_shards).packs(), 1))
-    n_words = vocabulary.mapInArrow(_totals, "total long").agg(F.sum("total")).first()[0] or 0
-    counts = [counts_of(1, vocabulary), *map(counts_of, range(2, order + 1))]
+        asked = ngrams.packs()
+        seen = asked if leave_out else exploded_ngrams(evidence, n, n_shards).packs()
+        # Once a row's own n-grams are taken off, one that the corpus has only once is unknown anyway.
+        table = shards.count_table(seen, min_count=2 if leave_out and n > 1 else 1)
+        return staged_without_shuffles(ngrams.to_blocks(shards.join_counts(asked, table)))
+
+    n_words = evidence.visit(_totals, "total long").agg(F.sum("total")).first()[0] or 0
+    counts = [counts_of(n) for n in range(1, order + 1)]
     scores = blocks.revisit(counts, partial(_score, n_words, penalty, leave_out), SCORES)
     return scores.withColumn("perplexity", F.expr("pow(10, try_divide(-log10_score, n_words))"))
 
@@ -73,9 +71,8 @@ def exploded_ngrams(blocks: Blocks, n: int, n_shards: int) -> Relay:
     return Relay(blocks.visit(explode, shards.PACKS), blocks.count, merge_counts)
 
 
-def _totals(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in tables:
-        yield pa.record_batch({"total": [shards.unpacked(table["counts"], np.int64)[0].sum()]})
+def _totals(block: int, documents: pa.RecordBatch) -> pa.Table:
+    return pa.table({"total": split_words(documents["text"], LOWER_CASED).bounds[-1:]})
 
 
 def _score(

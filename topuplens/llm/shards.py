@@ -8,6 +8,7 @@ answer is an array in the order of the keys asked, and need not repeat them.
 
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -72,14 +73,29 @@ def by_shard(packs: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str
     return packs.groupBy("shard").applyInArrow(one_shard, schema)
 
 
-def count_table(packs: DataFrame, min_count: int) -> DataFrame:
+class CountTable(NamedTuple):
+    """Rows of COUNTS, and what they are summed from."""
+
+    rows: DataFrame
+    packs: DataFrame
+    min_count: int
+
+
+def count_table(packs: DataFrame, min_count: int) -> CountTable:
     """Sum `counted` packs to one row per shard: its keys in order, with their counts in the corpus."""
-    return by_shard(packs, partial(_sum_counts, min_count), COUNTS)
+    return CountTable(by_shard(packs, partial(_sum_counts, min_count), COUNTS), packs, min_count)
+
 
+def join_counts(packs: DataFrame, table: CountTable) -> DataFrame:
+    """Left-join packs to a count table, shard by shard. A key that the table lacks is answered 0.
 
-def join_counts(packs: DataFrame, table: DataFrame) -> DataFrame:
-    """Left-join packs to a count table, shard by shard. A key that the table lacks is answered 0."""
-    return packs.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(_look_up, ANSWERS)
+    Packs meet their own table in the task that sums it. Spark cannot see that both lie in the same
+    partitions: it would shuffle the table and fetch all the packs a second time.
+    """
+    if packs is table.packs:
+        row_of = partial(_sum_counts, table.min_count)
+        return by_shard(packs, lambda shard: _look_up(shard, row_of(shard)))
+    return packs.groupBy("shard").cogroup(table.rows.groupBy("shard")).applyInArrow(_look_up, ANSWERS)
 
 
 def _sum_counts(min_count: int, packs: pa.Table) -> pa.Table:
