@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,13 +10,15 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import NOON, PROVINCE_LINES, deliver, frame, notification, record, records, write_tables
 from tests.comparison import assert_rows, rows_of
 from tests.fake_services import FakeConnection
+from topuplens.operators import offsets
 from topuplens.operators.offsets import POSITIONS_SCHEMA
 from topuplens.sinks.offset_database import OffsetDatabase
+from topuplens.sources.streams import BoundedLog, FileLog
 from topuplens.sources.tables import SCHEMAS
 from topuplens.streaming.live import LiveMonitor
 from topuplens.streaming.monitor import Monitor, MonitorSettings
 from topuplens.streaming.recovery import StoppingMonitor
-from topuplens.streaming.steering import recharge_monitor_handover
+from topuplens.streaming.steering import REWIND, recharge_monitor_handover, recharge_monitor_reposition
 
 FEBRUARY = NOON - timedelta(days=3)
 
@@ -73,6 +76,33 @@ def test_an_edit_in_the_database_decides_the_next_start(spark, tmp_path):
         assert stored == {("log", 0, "kpi-monitor"): 5}
 
 
+def test_the_reposition_drill_counts_a_record_once_per_run_that_reads_it(spark, tmp_path):
+    log = [
+        *records([notification(fee=1), notification(fee=1), notification(fee=10), None, notification(fee=100), ""]),
+        record(6, notification(fee=1000), at=REWIND),
+        record(7, notification(fee=10_000), partition=1),
+        record(0, notification(fee=100_000), at=REWIND, partition=2),
+    ]
+    stored = [*(("log", partition, "kpi-monitor", 2) for partition in (0, 1, 3)), ("log", 2, "billing", 0)]
+    counters = recharge_monitor_reposition(spark, write_tables(tmp_path, recharge_log=log, stored_offsets=stored))
+    money = counters.where("counter_key LIKE 'A-%' AND counter_field = 'money'")
+    assert_rows(money, [("A-20240301", "money", 1 + 1 + 100 + 2 * 1000 + 10_000)])
+
+
+def test_the_reposition_drill_looks_up_its_partitions_and_stops_once(spark, tmp_path):
+    stored = [("log", 0, "kpi-monitor", 1)]
+    data_dir = write_tables(tmp_path, recharge_log=records([notification()] * 2, at=REWIND), stored_offsets=stored)
+    with (
+        patch.object(FileLog, "partitions", autospec=True, side_effect=FileLog.partitions) as listings,
+        patch.object(offsets, "unassigned_partitions", wraps=offsets.unassigned_partitions) as starts,
+        patch.object(BoundedLog, "of", wraps=BoundedLog.of) as bounds,
+    ):
+        recharge_monitor_reposition(spark, data_dir)
+    assert listings.call_count == 1
+    assert [start.args[0].inputFiles() for start in starts.call_args_list] == [[]] * 3
+    assert [bound.args[1].inputFiles() for bound in bounds.call_args_list] == [[]] * 2
+
+
 def test_a_partition_that_was_idle_until_the_handover_is_not_lost(spark, tmp_path):
     log = [
         *records([notification(), "{}"], at=FEBRUARY),

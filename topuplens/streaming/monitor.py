@@ -71,11 +71,19 @@ class Monitor(TableJob):
         self.counters = CounterTable(spark, f"{self.output}/counters")
         self.offsets = self.open_table("offsets", f"{offsets.LEDGER_SCHEMA}, orders bigint", fold=offsets.fold_ledger)
         self.quarantine = QuarantineTable(spark, f"{self.output}/quarantine")
+        self._known_partitions: DataFrame | None = None
         self._choose_checkpoint()
 
     def tables(self) -> list[VersionedTable]:
         return [self.counters, self.offsets, self.quarantine]
 
+    def assume_partitions(self, partitions: DataFrame) -> None:
+        """Go by this list of the source's partitions instead of asking for it at every start.
+
+        Listing the partitions of files scans the whole log, so runs over the same ones may share a list.
+        """
+        self._known_partitions = partitions
+
     def take_over(self, stored_offsets: DataFrame) -> None:
         """Begin with a copy of another deployment's offset table, unless there is one already."""
         if not self.offsets.version:
@@ -102,7 +110,7 @@ class Monitor(TableJob):
         is_begun = filesystem.exists(self.spark, f"{self.checkpoint}/metadata")
         if self.offsets.version and not is_begun:
             stored = offsets.positions_of(self.offsets.read(), self.settings.group_id)
-            lacking = offsets.unassigned_partitions(self.source.partitions(self.spark), stored)
+            lacking = offsets.unassigned_partitions(self._partitions(), stored)
             if self.settings.adopt_partitions:
                 positions.replace(stored.unionByName(offsets.from_earliest(lacking)))
             else:
@@ -141,6 +149,9 @@ class Monitor(TableJob):
         self._suffix = f".from-{self._begun_from}" if self._begun_from else ""
         self.checkpoint = f"{self.output}/checkpoint{self._suffix}"
 
+    def _partitions(self) -> DataFrame:
+        return self.source.partitions(self.spark) if self._known_partitions is None else self._known_partitions
+
     def _kept_positions(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.checkpoint}/starting_positions", offsets.POSITIONS_SCHEMA)
 
@@ -161,7 +172,7 @@ class Monitor(TableJob):
         """A checkpoint's first batch gives every assigned partition a row, so that a successor reads it."""
         if self.offsets.version > self._begun_from:
             return ranges
-        firsts = self.source.partitions(self.spark).selectExpr(*PARTITION, "first_offset AS record_offset")
+        firsts = self._partitions().selectExpr(*PARTITION, "first_offset AS record_offset")
         if (positions := self._kept_positions()).version:
             firsts = offsets.unread_records(firsts, positions.read())
         idle = self._of_group(firsts.withColumnRenamed("record_offset", "until_offset"))

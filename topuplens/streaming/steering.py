@@ -37,14 +37,17 @@ def recharge_monitor_reposition(spark: SparkSession, data_dir: str, rewind_to: d
     """
     log, stored = read_log(spark, data_dir), read_table(spark, data_dir, "stored_offsets")
     settings = MonitorSettings.for_tables(data_dir, output_folder(spark, "reposition_drill"))
-    stops = offsets.positions_of(stored, settings.group_id)
+    stops = cut_lineage(offsets.positions_of(stored, settings.group_id))
 
     first = _reading_up_to(spark, settings, stops)
+    partitions = cut_lineage(first.source.partitions(spark))
+    first.assume_partitions(partitions)
     first.take_over(stored)
     first.reposition(offsets.from_earliest(stops))
     first.catch_up()
 
     monitor = _reading_up_to(spark, settings, stops.selectExpr(*PARTITION, "bigint(NULL) AS until_offset"))
+    monitor.assume_partitions(partitions)
     monitor.reposition(past_next_bad_record(log, stops))
     monitor.catch_up()
     monitor.reposition(offsets.positions_at(log, rewind_to).join(stops, list(PARTITION), "left_semi"))
