@@ -4,6 +4,7 @@ import re
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,12 +12,13 @@ from pyspark.sql import DataFrame
 from tests.builders import FAILED, NOON, deliver, frame, notification, records, request_line, write_tables
 from tests.comparison import assert_rows
 from topuplens.catalog import all_jobs
+from topuplens.operators import quality
 from topuplens.operators.digest import digest_groups, digest_input
 from topuplens.operators.offsets import POSITIONS_SCHEMA, unread_records
 from topuplens.operators.orders import classify, fail_if_bad
 from topuplens.plans.backfill import KpiTable, kpi_backfill_all_grains
 from topuplens.plans.consumers import offset_holes
-from topuplens.plans.ingest import clean_orders
+from topuplens.plans.ingest import clean_orders, duplicate_notifications
 from topuplens.plans.kpis import kpi_day
 from topuplens.sinks.by_day import Days
 from topuplens.sinks.records import OrderTable
@@ -55,6 +57,20 @@ def test_a_kpi_reads_one_column_and_shuffles_only_sums(session, sample_dir, plan
     assert steps == ["HashAggregate", "Exchange", "HashAggregate"]
 
 
+def test_repeated_requests_are_found_with_one_shuffle_and_one_sort(session, sample_dir, plan_of):
+    plan = plan_of(duplicate_notifications(session, sample_dir))
+    assert re.findall(r"\(\d+\) (Exchange|Sort|BroadcastExchange)\b", plan) == ["Exchange", "Sort"]
+
+
+def test_the_orders_of_a_crowded_request_do_not_meet_in_one_task(spark, tmp_path):
+    crowd = [notification(traceId=number) for number in range(2 * quality.CROWDED_BY_LINES)]
+    data_dir = write_tables(tmp_path, recharge_log=records([*crowd, *[notification(serial=1)] * 2]))
+    with patch.object(quality, "_without_lone_orders", wraps=quality._without_lone_orders) as by_request:
+        repeated = duplicate_notifications(spark, data_dir)
+    assert by_request.call_args.args[0].count() == 2
+    assert_rows(repeated.select("notifications", "distinct_payloads"), [(len(crowd), len(crowd)), (2, 1)])
+
+
 def test_offset_jobs_read_no_payloads(session, sample_dir, plan_of):
     assert "payload" not in plan_of(offset_holes(session, sample_dir))
 

@@ -8,6 +8,7 @@ import pytest
 from tests.builders import FAILED, NOON, PROVINCE_LINES, compact, notification, record, records, write_tables
 from tests.comparison import assert_rows, assert_same_rows, run_duckdb
 from topuplens.catalog import all_jobs
+from topuplens.operators import quality
 from topuplens.verification import duckdb_sql
 
 MINUTE, DAY = timedelta(minutes=1), timedelta(days=1)
@@ -144,6 +145,25 @@ def test_the_excess_is_the_money_of_all_successes_but_the_first(run):
     )
 
 
+@pytest.mark.parametrize("crowded_by_lines", [0, 2, quality.CROWDED_BY_LINES])
+def test_odd_repeats_count_the_same_whether_their_ids_are_crowded_or_not(run, monkeypatch, crowded_by_lines):
+    monkeypatch.setattr(quality, "CROWDED_BY_LINES", crowded_by_lines)
+    # Made up for the test: an id spelled with an escape, and lines that are missing, empty or cut off.
+    escaped = notification(fee=5).replace('"requestId": "2', r'"requestId": "\u0032')
+    unusable = [None, "", notification()[:-1], notification(requestId=None), notification(requestId=None)]
+    log = [
+        *[record(0, notification(fee=7), TIMES[2])] * 2,
+        record(1, escaped, TIMES[1]),
+        record(2, notification(fee=30, serial=1), TIMES[3]),
+        record(3, notification(fee=20, serial=1), None),
+        *records([notification(serial=2), *unusable], first_offset=4),
+    ]
+    assert_rows(
+        run("duplicate_notifications", recharge_log=log).drop("request_id"),
+        [(3, 2, 3, False, TIMES[1], TIMES[2], 14), (2, 2, 2, False, TIMES[3], TIMES[3], 30)],
+    )
+
+
 def test_percentiles_are_values_of_the_group(run):
     log = records([*(notification(millis=millis) for millis in range(-1, 19)), notification(code=None, millis=7)])
     assert_rows(

Find repeated requests with one shuffle of the orders

Symptom: duplicate_notifications shuffled 237 MB for a log of 0.08 GB, to return 30,860 rows.
Evidence: Its three exchanges each carried about 1.1 million rows (103, 64 and 71 MB). Most requests have one order, so partial sums shrank nothing, and lone orders were dropped only at the end.
Fix: Orders are shuffled and sorted once by request, lone ones are dropped, and the rest is summed in place. A count of ids in 1024 hash buckets, without a JSON parse, finds crowded ids; those keep the stepwise aggregation so that they do not land in one task. Nothing is broadcast.
Effect: at 1 GB of input CPU 850 -> 689 s, shuffle 2.46 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.40 GB, longest task 35 -> 30 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3042 -> 2192 s, shuffle 14.78 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 8.43 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 268 -> 151 MB; with hot keys, at 1 GB of input CPU 826 -> 647 s, shuffle 2.46 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.40 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -1,13 +1,14 @@
 """How well the log serves its purpose: refused, resent and late records, and drifting fields."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topuplens.functions.expressions import first_that_applies, magnitude_block, named, same_keys
-from topuplens.functions.payloads import with_json_object
+from topuplens.functions.payloads import may_spell, with_json_object
 from topuplens.functions.times import DAY, HOUR, MINUTE, millis_between, utc_date
-from topuplens.operators.orders import IS_ORDER, IS_REQUEST, classify, orders_of
-from topuplens.workspace import cut_lineage
+from topuplens.operators.orders import IS_ORDER, IS_REQUEST, NOTIFY_LETTER, classify, orders_of
+from topuplens.sources.tables import POSITION
+from topuplens.workspace import cut_lineage, staged
 
 SEEN = {"records": "count(*)", "first_seen": "min(appended_at)", "last_seen": "max(appended_at)"}
 SEEN_ROLLED_UP = {
@@ -36,6 +37,11 @@ REQUEST_STATUSES = {
     "settled": "true",
 }
 
+# Request ids are counted in buckets by hash. One with so many more lines than the average is crowded.
+ID_BUCKETS = 1024
+CROWDED_BY_LINES = 10_000
+WRITTEN_REQUEST_ID = r'"requestId"\s*:\s*"?([^",}\s]{12,})'
+
 
 def outcomes_by_arrival_date(log: DataFrame) -> DataFrame:
     """The number and share of each outcome among the records of each arrival date."""
@@ -88,15 +94,51 @@ def field_profile(log: DataFrame) -> DataFrame:
 def repeated_requests(log: DataFrame) -> DataFrame:
     """The requests with several orders, and the money of their successes after the first.
 
-    Payloads are told apart by their SHA-256, which is an eighth of their size in the shuffle. Money
-    is first summed by order of magnitude, and the first success is taken only from its own sum, so
-    that a huge first fee cannot swallow small later ones.
+    Payloads are told apart by their SHA-256, which is an eighth of their size in the shuffle. Most
+    requests have one order, so partial sums would shrink nothing: the orders are shuffled just once,
+    by request. Only those of crowded ids, too many for one task, are summed in several steps.
+    """
+    orders = orders_of(log, "unhex(sha2(payload, 256)) AS payload_digest").select(
+        *(*POSITION, "appended_at", "request_id", "payload_digest", "s_order", "money"),
+        magnitude_block("money").alias("magnitude"),
+    )
+    crowded = _crowded_buckets(log)
+    if not crowded:
+        return _sum_repeats(_without_lone_orders(orders))
+    orders, is_crowded = staged(orders), _id_bucket().isin(crowded)
+    ordinary = _sum_repeats(_without_lone_orders(orders.where(~is_crowded)))
+    return ordinary.unionByName(_sum_repeats(orders.where(is_crowded)))
+
+
+def _id_bucket() -> Column:
+    return F.pmod(F.xxhash64("request_id"), ID_BUCKETS)
+
+
+def _crowded_buckets(log: DataFrame) -> list[int]:
+    """Ids are read off the text, without a parse. A misread one can change the plan, never the result."""
+    ids = F.explode(F.regexp_extract_all("payload", F.lit(WRITTEN_REQUEST_ID))).alias("request_id")
+    lines = dict(log.where(may_spell("payload", NOTIFY_LETTER)).select(ids).groupBy(_id_bucket()).count().collect())
+    most = sum(lines.values()) / ID_BUCKETS + CROWDED_BY_LINES
+    return [bucket for bucket, count in lines.items() if count > most]
+
+
+def _without_lone_orders(orders: DataFrame) -> DataFrame:
+    """The rest is left partitioned and sorted as `_sum_repeats` needs it."""
+    request = Window.partitionBy("request_id").orderBy("magnitude", "payload_digest")
+    of_request = F.count("*").over(request.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return orders.withColumn("of_request", of_request).where("of_request > 1")
+
+
+def _sum_repeats(orders: DataFrame) -> DataFrame:
+    """One row per request with several orders.
+
+    Money is first summed by order of magnitude, and the first success is taken only from its own
+    sum, so that a huge first fee cannot swallow small later ones.
     """
     arrival = "struct(appended_at, topic, partition_id, record_offset, money)"
     later_money = "part.money - if(part.first = min(first), part.first.money, 0)"
     return (
-        orders_of(log, "unhex(sha2(payload, 256)) AS payload_digest")
-        .groupBy("request_id", magnitude_block("money"))
+        orders.groupBy("request_id", "magnitude")
         .agg(
             *named(
                 **SEEN,
